@@ -20,10 +20,15 @@ def clean_accidents(raw: DataFrame, extra_date_formats: Sequence[str] = ()) -> D
     unknown ones pass through. Unreadable dates and numbers become null. ``MES``, the month, is
     added if there is a date column.
     """
-    named = rename_columns(normalize_headers(raw), ACCIDENT_RENAMES).drop(*UNUSED_ACCIDENT_COLUMNS)
+    named = with_trusted_names(raw).drop(*UNUSED_ACCIDENT_COLUMNS)
     return clean_values(named, named.columns, extra_date_formats)
 
 
+def with_trusted_names(raw: DataFrame) -> DataFrame:
+    """The raw columns under the names that the trusted zone gives them."""
+    return rename_columns(normalize_headers(raw), ACCIDENT_RENAMES)
+
+
 def clean_values(
     named: DataFrame, columns: Sequence[str], extra_date_formats: Sequence[str] = ()
 ) -> DataFrame:

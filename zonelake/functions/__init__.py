@@ -1,13 +1,23 @@
 """Column expressions, all built from Spark's own functions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL spells it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(value: ColumnOrName) -> Column:
-    """Take a string as a column's literal name, whatever characters it holds."""
-    if isinstance(value, str):
-        return F.col("`" + value.replace("`", "``") + "`")
-    return value
+    """Take a string as a column's literal name."""
+    return F.expr(quoted(value)) if isinstance(value, str) else value
+
+
+def name_array(names: Iterable[str]) -> Column:
+    """A constant array of plain names."""
+    return F.expr(f"array({', '.join(map(repr, names))})")

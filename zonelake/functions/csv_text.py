@@ -5,14 +5,15 @@ through broken quotes. Deliveries differ from file to file, so these take them a
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from zonelake.functions import ColumnOrName, as_column
+from zonelake.functions.text import WHITE_SPACE
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-TRAILING_COMMA = r"(?U),\s*+\z"
 
 # Whole fields that stand for a missing value, as spreadsheet and pandas exports write them.
 NULL_TOKENS = (
@@ -60,9 +61,15 @@ def decode_line(content: Column, latin1: Column, is_first: Column) -> Column:
     return F.when(latin1, F.decode(body, "ISO-8859-1")).otherwise(body.cast("string"))
 
 
-def without_trailing_comma(line: ColumnOrName) -> Column:
+def has_trailing_comma(line: Column) -> Column:
+    """Whether the line ends with a comma and optional white space."""
+    return _without_trailing_space(line).endswith(",")
+
+
+def without_trailing_comma(line: Column) -> Column:
     """Remove one final comma and the white space after it, which some exporters add."""
-    return F.regexp_replace(line, TRAILING_COMMA, "")
+    trimmed = _without_trailing_space(line)
+    return F.when(trimmed.endswith(","), F.left(trimmed, F.length(trimmed) - 1)).otherwise(line)
 
 
 def has_text(line: ColumnOrName) -> Column:
@@ -81,20 +88,28 @@ def first_delimiter(line: Column, candidates: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(bare.contains(mark), mark) for mark in candidates))
 
 
-def split_fields(line: Column, delimiter: str) -> Column:
-    """The line's fields, unquoted; null if a quoted field does not end with its closing quote."""
-    tokens = _tokens(line, delimiter)
-    return F.when(~line.contains('"'), F.split(line, delimiter)).when(
-        _is_well_quoted(line, delimiter), F.transform(tokens, _unquote)
-    )
+def tokenize(line: Column, delimiter: Column) -> Column:
+    """The line's fields as written, quotes included, for a delimiter such as ``,`` or ``;``.
 
+    A quoted field that does not end with its closing quote swallows the rest of the line, which
+    :func:`is_misquoted` then sees.
+    """
+    # Possessive quantifiers keep matching linear and off the stack, however long the line is.
+    field = r'(?s)\G("(?:[^"]++|"")*+"(?=;)|".*+|[^;]*+(?=;));?'
+    pattern = F.replace(F.lit(field), F.lit(";"), delimiter)
+    quoted = F.regexp_extract_all(F.concat(line, delimiter), pattern, 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, delimiter))
 
-def count_fields(line: Column, delimiter: str) -> Column:
-    """The size of :func:`split_fields`, without building the fields of a plain line."""
-    delimiters = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(delimiter)))
-    return F.when(~line.contains('"'), delimiters + 1).when(
-        _is_well_quoted(line, delimiter), F.size(_tokens(line, delimiter))
-    )
+
+def is_misquoted(tokens: ColumnOrName, delimiter: Column) -> Column:
+    """Whether :func:`tokenize` met broken quotes; no sound token ends with the delimiter."""
+    return F.element_at(tokens, -1).endswith(delimiter)
+
+
+def unquote(token: Column) -> Column:
+    """A token's value: without its outer quotes, if it has any, and with inner ones undoubled."""
+    inner = F.substring(token, 2, F.length(token) - 2)
+    return F.when(token.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(token)
 
 
 def unless_missing(field: ColumnOrName) -> Column:
@@ -111,26 +126,11 @@ def format_field(value: ColumnOrName) -> Column:
     return F.coalesce(F.when(special, quoted).otherwise(text), F.lit(""))
 
 
-def format_line(values: Column) -> Column:
-    """An array of strings as one comma CSV line."""
+@cache
+def format_line(values: str) -> Column:
+    """The named array of strings as one comma CSV line."""
     return F.array_join(F.transform(values, format_field), ",")
 
 
-def _field_pattern(delimiter: str) -> str:
-    # Possessive quantifiers keep matching linear and off the stack, however long the line is.
-    return f'"(?:[^"]++|"")*+"|(?!")[^{delimiter}]*+'
-
-
-def _is_well_quoted(line: Column, delimiter: str) -> Column:
-    field = f"(?:{_field_pattern(delimiter)})"
-    return line.rlike(rf"\A{field}(?:{delimiter}{field})*+\z")
-
-
-def _tokens(line: Column, delimiter: str) -> Column:
-    pattern = rf"\G({_field_pattern(delimiter)}){delimiter}"
-    return F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(pattern), 1)
-
-
-def _unquote(token: Column) -> Column:
-    inner = F.substring(token, 2, F.length(token) - 2)
-    return F.when(token.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(token)
+def _without_trailing_space(line: Column) -> Column:
+    return F.rtrim(line, F.lit(WHITE_SPACE))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonelake.functions import ColumnOrName
+from zonelake.functions import ColumnOrName, quoted
 
 # Every character with the Unicode White_Space property. Spark's trim knows only the space.
 WHITE_SPACE = (
@@ -12,12 +12,21 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Trimming by a set of characters is ten times slower than seeing that both end bytes are visible
+# ASCII, as they are in most values. Only a stored column is cheap enough to be looked at twice.
+_STRIP = f"""if(
+    substring(binary({{0}}), 1, 1) BETWEEN X'21' AND X'7E'
+    AND substring(binary({{0}}), -1, 1) BETWEEN X'21' AND X'7E',
+    {{0}}, btrim({{0}}, '{WHITE_SPACE}'))"""
+
 # The lead-in that holiday names lose: "Dia d", "Dia de", "Dia do" or "Dia da".
 HOLIDAY_PREFIX = r"(?iU)^\s*Dia d[eoa]?\s+"
 
 
 def strip(text: ColumnOrName) -> Column:
     """Remove leading and trailing Unicode white space."""
+    if isinstance(text, str):
+        return F.expr(_STRIP.format(quoted(text)))
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
@@ -26,6 +35,12 @@ def tidy(text: ColumnOrName) -> Column:
     return F.nullif(strip(text), F.lit(""))
 
 
+def tidy_each(array: str) -> Column:
+    """:func:`tidy` every element of the named array column."""
+    stripped = f"transform({quoted(array)}, element -> {_STRIP.format('element')})"
+    return F.expr(f"transform({stripped}, element -> if(element = '', NULL, element))")
+
+
 def tidy_upper(text: ColumnOrName) -> Column:
     """The form in which states, cities and categories are compared."""
     return F.upper(tidy(text))

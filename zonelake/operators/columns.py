@@ -25,9 +25,7 @@ def rename_columns(frame: DataFrame, renames: Mapping[str, str]) -> DataFrame:
 def strip_strings(frame: DataFrame, among: Sequence[str] | None = None) -> DataFrame:
     """Strip every string column, or those ``among`` some; values left empty become null."""
     strings = [name for name, kind in frame.dtypes if kind == "string"]
-    return frame.withColumns(
-        {name: tidy(as_column(name)) for name in strings if among is None or name in among}
-    )
+    return frame.withColumns({name: tidy(name) for name in strings if name in (among or strings)})
 
 
 def apply_types(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -62,9 +60,8 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     for each mention. It leaves the output of a generator alone, here one of exactly one row.
     """
     row = F.struct(*(value.alias(name) for name, value in columns.items()))
-    replaced = {name.lower() for name in columns}
-    kept = [as_column(name) for name in frame.columns if name.lower() not in replaced]
-    return frame.select(*kept, F.inline(F.array(row)))
+    generated = frame.withColumn("_computed", F.explode(F.array(row))).drop(*columns)
+    return generated.select("*", "_computed.*").drop("_computed")
 
 
 def with_overall(frame: DataFrame, over: DataFrame | None = None, **figures: Column) -> DataFrame:

@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.session import shuffle_partitions
+from zonelake.session import broadcast_limit, estimated_bytes, shuffle_partitions
 from zonelake.workspace import materialize
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
 def measured(lookup: DataFrame) -> DataFrame:

@@ -19,15 +19,21 @@ PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 SKETCH_SIZE = 4096
 
 
-def revenue_in_range(
+def in_months_between(
     orders: DataFrame, start: datetime = DISPLAY_FROM, end: datetime = DISPLAY_TO
 ) -> DataFrame:
-    """The points of the revenue series whose month begins in the range; months count whole."""
+    """The orders of the months that begin in the range; such months count whole."""
     # This filter changes no result, but lets the scan skip the files of other months.
-    after_last_month = F.add_months(local_time(end).cast("date"), 1).cast("timestamp_ntz")
-    near = orders.where(F.col("data_atualizacao").between(local_time(start), after_last_month))
-    in_range = F.col("time").between(local_time(start), local_time(end))
-    return panels.monthly_revenue(near).where(in_range)
+    beyond = F.date_add(F.last_day(local_time(end)), 1).cast("timestamp_ntz")
+    near = orders.where(F.col("data_atualizacao").between(local_time(start), beyond))
+    return near.where(panels.order_month().between(local_time(start), local_time(end)))
+
+
+def revenue_in_range(
+    orders: DataFrame, start: datetime = DISPLAY_FROM, end: datetime = DISPLAY_TO
+) -> DataFrame:
+    """The points of the revenue series that lie in the range."""
+    return panels.monthly_revenue(in_months_between(orders, start, end))
 
 
 def latest_ticket(orders: DataFrame) -> DataFrame:

@@ -16,11 +16,12 @@ from zonelake.functions.csv_text import format_line
 from zonelake.functions.keys import from_label, to_label
 from zonelake.operators.columns import union_by_name
 from zonelake.schemas import DELIVERY
-from zonelake.session import shuffle_partitions
+from zonelake.session import estimated_bytes, shuffle_partitions
 from zonelake.sources.tables import read_or_empty
 from zonelake.workspace import new_folder
 
 LINES_PER_PART = 250_000
+STORED_BYTES_PER_TASK = 32 * 2**20
 
 
 def replace_csv_files(
@@ -42,12 +43,12 @@ def replace_csv_files(
     headers = files.select(
         *place,
         F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
-        format_line(F.col("columns")).alias("line"),
+        format_line("columns").alias("line"),
     )
     body = rows.select(
         *place,
         F.pmod(F.xxhash64("line_no"), parts).alias("part"),
-        format_line(F.col("values")).alias("line"),
+        format_line("values").alias("line"),
         "line_no",
     )
     # Parts go to tasks by number: two that met in one task would put two headers in one file.
@@ -79,14 +80,15 @@ def restore_deliveries(lines: DataFrame) -> str:
     Each delivery becomes a folder of consecutive pieces, so a huge one is written in parallel.
     Returns the new root folder, which lies in the scratch space.
     """
-    order = [*DELIVERY, "line_no"]
-    labelled = lines.repartitionByRange(*order).select(
+    spark, order = lines.sparkSession, [*DELIVERY, "line_no"]
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(lines) // STORED_BYTES_PER_TASK)
+    labelled = lines.repartitionByRange(min(tasks, shuffle_partitions(spark)), *order).select(
         to_label("object_key").alias("object_key"),
         to_label(F.col("delivered_at").cast("string")).alias("delivered_at"),
         "line_no",
         F.col("content").cast("string"),
     )
-    root = new_folder(lines.sparkSession, "restored")
+    root = new_folder(spark, "restored")
     labelled.sortWithinPartitions(*order).drop("line_no").write.partitionBy(*DELIVERY).text(root)
     return root
 

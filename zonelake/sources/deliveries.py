@@ -3,14 +3,17 @@
 Reading takes two passes. The first boils each delivery down to its *layout*: encoding,
 delimiter and column names. The second joins the layouts back to the lines and splits each line
 on its own. No delivery is ever gathered in one task, so file size does not matter.
+
+The larger expressions are cached, because streams need them again for every batch.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.functions import csv_text, keys
+from zonelake.functions import csv_text, keys, name_array, quoted
 from zonelake.functions.text import strip
 from zonelake.operators.columns import computed_once
 from zonelake.operators.joins import lookup_join, measured
@@ -27,39 +30,18 @@ SLOT = ("dataset", "file_name")
 VERSION = ("delivered_at", "object_key", "line_count")
 
 
-def describe(lines: DataFrame, repair: bool, *more: Column) -> DataFrame:
+def describe(lines: DataFrame, *more: Column, repair: bool) -> DataFrame:
     """One row per delivery with its encoding and ``head``, the text of its first non-blank line.
 
     With ``repair``, lines lose one trailing comma first. ``more`` are further aggregates.
     """
-    content = F.col("content")
-
-    def text(line: Column, latin1: Column, is_first: Column) -> Column:
-        decoded = csv_text.decode_line(line, latin1, is_first)
-        return csv_text.without_trailing_comma(decoded) if repair else decoded
-
-    def head_if(latin1: bool) -> Column:
-        is_filled = csv_text.has_text(text(content, F.lit(latin1), F.lit(True)))
-        return F.min(F.when(is_filled, F.struct("line_no", "content")))
-
-    # What is blank depends on the encoding, which only the whole file tells; so track both.
-    files = lines.groupBy(*DELIVERY).agg(
-        F.count("*").alias("line_count"),
-        F.min("line_no").alias("first_line_no"),
-        F.bool_or(~csv_text.is_utf8(content)).alias("latin1"),
-        head_if(latin1=False).alias("utf8_head"),
-        head_if(latin1=True).alias("latin1_head"),
-        *more,
+    files = lines.groupBy(*DELIVERY).agg(*_summary(repair), *more)
+    heads = files.selectExpr(
+        "* EXCEPT (utf8_head, latin1_head)",
+        "inline(array(if(latin1, latin1_head, utf8_head)))",
     )
-    head = F.when(F.col("latin1"), F.col("latin1_head")).otherwise(F.col("utf8_head"))
-    is_first = head["line_no"] == F.col("first_line_no")
-    return files.withColumns(
-        {
-            "repair": F.lit(repair),
-            "head_no": head["line_no"],
-            "head": text(head["content"], F.col("latin1"), is_first),
-        }
-    ).drop("utf8_head", "latin1_head")
+    named = _with_text(heads).withColumnsRenamed({"line_no": "head_no", "text": "head"})
+    return named.drop("content")
 
 
 def raw_layouts(lines: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
@@ -68,49 +50,20 @@ def raw_layouts(lines: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     Accident files bring a header, which ``header`` holds normalised and ``names`` renamed for the
     trusted zone. Holiday files have none: their kind names their columns, of six at most.
     """
-    files = describe(lines.where(keys.is_zone_csv("object_key", prefix)), True)
-    files = files.withColumns(
-        {"dataset": keys.dataset_of("object_key"), "file_name": keys.trusted_name("object_key")}
-    )
-    head, has_header = F.col("head"), F.col("dataset") == keys.ACCIDENTS
-    found = F.when(has_header, F.when(head.contains(";"), ";")).otherwise(
-        csv_text.first_delimiter(head, [",", ";"])
-    )
-    files = files.withColumn("delimiter", F.coalesce(found, F.lit(",")))
-    header = F.transform(_by_delimiter(csv_text.split_fields, head), _normalized_name)
-    files = computed_once(files, header=F.when(has_header, header))
-
-    holiday_names = F.slice(F.lit(list(HOLIDAY_COLUMNS)), 1, keys.holiday_width("object_key"))
-    return files.withColumns(
-        {
-            "header_no": F.when(has_header, F.col("head_no")),
-            "names": F.when(has_header, F.transform("header", _renamed)).otherwise(holiday_names),
-            "width": F.when(has_header, _header_width()).otherwise(len(HOLIDAY_COLUMNS)),
-        }
-    ).drop("head", "head_no")
+    files = describe(lines.where(keys.is_zone_csv("object_key", prefix)), repair=True)
+    routed = _with_header(files.withColumns(_raw_route()))
+    return routed.withColumns(_raw_columns()).drop("head", "head_no")
 
 
 def trusted_layouts(lines: DataFrame, prefix: str = TRUSTED_PREFIX) -> DataFrame:
     """The layout of each CSV delivered to the trusted zone: commas and a header, taken as written.
 
     A trusted file is replaced only under the same key, so its ``file_name`` is the whole key.
+    Older files say ``MUNICIPIO``, which ``names`` takes for an absent ``CIDADE``.
     """
-    files = describe(lines.where(keys.is_zone_csv("object_key", prefix)), False)
-    files = computed_once(files, header=csv_text.split_fields(F.col("head"), ","))
-    with_city = F.transform(
-        "header", lambda name: F.when(name == "MUNICIPIO", "CIDADE").otherwise(name)
-    )
-    names = F.when(F.array_contains("header", "CIDADE"), F.col("header")).otherwise(with_city)
-    return files.withColumns(
-        {
-            "dataset": keys.dataset_of("object_key"),
-            "file_name": F.col("object_key"),
-            "delimiter": F.lit(","),
-            "header_no": F.col("head_no"),
-            "names": names,
-            "width": _header_width(),
-        }
-    ).drop("head", "head_no")
+    files = describe(lines.where(keys.is_zone_csv("object_key", prefix)), repair=False)
+    headed = _with_header(files.withColumn("delimiter", F.lit(",")))
+    return headed.withColumns(_trusted_columns()).drop("head", "head_no")
 
 
 def of_dataset(frame: DataFrame, dataset: str) -> DataFrame:
@@ -120,7 +73,7 @@ def of_dataset(frame: DataFrame, dataset: str) -> DataFrame:
 
 def datasets_in(layouts: DataFrame) -> set[str]:
     """Which of the two datasets the deliveries feed."""
-    return {row.dataset for row in layouts.select("dataset").dropna().distinct().collect()}
+    return set(layouts.agg(F.collect_set("dataset")).first()[0])
 
 
 def current(layouts: DataFrame) -> DataFrame:
@@ -130,69 +83,153 @@ def current(layouts: DataFrame) -> DataFrame:
 
 def decoded_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every line of the given deliveries, with their layout and its repaired ``text``."""
-    joined = lookup_join(lines, measured(layouts), DELIVERY, spread_by=["line_no"])
-    is_first = F.col("line_no") == F.col("first_line_no")
-    text = csv_text.decode_line(F.col("content"), F.col("latin1"), is_first)
-    repaired = F.when(F.col("repair"), csv_text.without_trailing_comma(text)).otherwise(text)
-    return computed_once(joined, text=repaired)
+    return _with_text(lookup_join(lines, measured(layouts), DELIVERY, spread_by=["line_no"]))
 
 
 def judged_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor a header, each with its ``field_count``.
+    """The lines that are neither blank nor a header, each with its ``tokens``.
 
     ``problem`` says why a line gives no row; it is null for usable lines, short ones included.
     """
-    body = decoded_lines(lines, layouts).where(
-        csv_text.has_text("text") & ~F.col("line_no").eqNullSafe(F.col("header_no"))
-    )
-    body = computed_once(body, field_count=_by_delimiter(csv_text.count_fields, F.col("text")))
-    count = F.col("field_count")
-    problem = F.when(count.isNull(), MISQUOTED).when(count > F.col("width"), TOO_WIDE)
-    return body.withColumn("problem", problem)
+    body = decoded_lines(lines, layouts).where("NOT line_no <=> header_no")
+    tokens, problem = _judgement()
+    split = computed_once(body.where(csv_text.has_text("text")), tokens=tokens)
+    return split.withColumn("problem", problem)
 
 
 def usable_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The lines that give a row."""
-    return judged_lines(lines, layouts).where(F.col("problem").isNull())
+    return judged_lines(lines, layouts).where("problem IS NULL")
 
 
-def split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The usable lines with their ``fields``, in the order of the file."""
-    fields = _by_delimiter(csv_text.split_fields, F.col("text"))
-    return computed_once(usable_lines(lines, layouts), fields=fields)
+def locate(layouts: DataFrame, wanted: Column) -> DataFrame:
+    """Add ``positions``: where each wanted name first stands in a file, from 0; -1 if nowhere."""
+    found = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    return layouts.withColumn("positions", found)
 
 
-def read_columns(lines: DataFrame, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The usable lines with one text column per wanted name, found through each file's layout.
+def read_values(lines: DataFrame, located: DataFrame) -> DataFrame:
+    """The usable lines with the ``values`` at their layout's ``positions``.
 
-    Of equal names in a header the first counts. Absent and empty fields and null tokens are null.
+    Absent and empty fields and null tokens are null.
     """
-    located = layouts.withColumn("positions", positions_of(F.lit(list(columns))))
-    return split_lines(lines, located).withColumns(
-        {
-            name: csv_text.unless_missing(F.get("fields", F.col("positions")[index]))
-            for index, name in enumerate(columns)
-        }
+    return computed_once(usable_lines(lines, located), values=_values())
+
+
+def read_columns(lines: DataFrame, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The usable lines with one text column per wanted name, found through each file's layout."""
+    rows = read_values(lines, locate(layouts, name_array(columns)))
+    return rows.selectExpr(
+        "*", *(f"`values`[{index}] AS {quoted(name)}" for index, name in enumerate(columns))
     )
 
 
-def positions_of(wanted: Column) -> Column:
-    """For a layout: where each wanted name lies among its fields, from 0; -1 if it is absent."""
-    return F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+def _with_text(lines: DataFrame) -> DataFrame:
+    decoded, repaired = _decoding()
+    return computed_once(lines.withColumn("text", decoded), text=repaired)
 
 
-def _by_delimiter(reader, line: Column) -> Column:
-    return F.when(F.col("delimiter") == ";", reader(line, ";")).otherwise(reader(line, ","))
+def _with_header(files: DataFrame) -> DataFrame:
+    """Add ``header``, the fields of ``head``, and their number; a misquoted one names nothing."""
+    tokens, header = _header_fields()
+    named = computed_once(files.withColumn("header", tokens), header=header)
+    return named.withColumn("width", F.expr("coalesce(array_size(header), 0)"))
 
 
-def _header_width() -> Column:
-    # A misquoted header names no column, so every line below it is too wide.
-    return F.coalesce(F.array_size("header"), F.lit(0))
+@cache
+def _summary(repair: bool) -> list[Column]:
+    content = F.col("content")
+    first_byte = F.substring(content, 1, 1)
+    starts_with_text = first_byte.between(b"!", b"~") & (first_byte != b",")
 
+    # What is blank depends on the encoding, which only the whole file tells; so track both.
+    def head_if(latin1: bool) -> Column:
+        text = csv_text.decode_line(content, F.lit(latin1), is_first=F.lit(True))
+        has_text = csv_text.has_text(csv_text.without_trailing_comma(text) if repair else text)
+        return F.min(F.when(starts_with_text | has_text, F.struct("line_no", "content")))
 
-def _normalized_name(name: Column) -> Column:
-    return F.replace(F.upper(strip(name)), F.lit(","))
+    return [
+        F.count("*").alias("line_count"),
+        F.min("line_no").alias("first_line_no"),
+        F.bool_or(~csv_text.is_utf8(content)).alias("latin1"),
+        F.lit(repair).alias("repair"),
+        head_if(latin1=False).alias("utf8_head"),
+        head_if(latin1=True).alias("latin1_head"),
+    ]
+
+
+@cache
+def _decoding() -> tuple[Column, Column]:
+    is_first, text = F.expr("line_no = first_line_no"), F.col("text")
+    return (
+        csv_text.decode_line(F.col("content"), F.col("latin1"), is_first),
+        F.when(F.col("repair"), csv_text.without_trailing_comma(text)).otherwise(text),
+    )
 
 
-def _renamed(name: Column) -> Column:
-    return F.coalesce(*(F.when(name == old, new) for old, new in ACCIDENT_RENAMES.items()), name)
+@cache
+def _header_fields() -> tuple[Column, Column]:
+    delimiter = F.col("delimiter")
+    is_sound = ~csv_text.is_misquoted("header", delimiter)
+    return (
+        csv_text.tokenize(F.col("head"), delimiter),
+        F.when(is_sound, F.transform("header", csv_text.unquote)),
+    )
+
+
+@cache
+def _judgement() -> tuple[Column, Column]:
+    delimiter = F.col("delimiter")
+    misquoted = F.when(csv_text.is_misquoted("tokens", delimiter), MISQUOTED)
+    return (
+        csv_text.tokenize(F.col("text"), delimiter),
+        misquoted.when(F.expr("size(tokens) > width"), TOO_WIDE),
+    )
+
+
+@cache
+def _values() -> Column:
+    tokens = F.transform("positions", lambda position: F.get("tokens", position))
+    return F.transform(F.transform(tokens, csv_text.unquote), csv_text.unless_missing)
+
+
+@cache
+def _raw_route() -> dict[str, Column]:
+    head, dataset = F.col("head"), keys.dataset_of("object_key")
+    found = F.when(dataset == keys.ACCIDENTS, F.when(head.contains(";"), ";")).otherwise(
+        csv_text.first_delimiter(head, [",", ";"])
+    )
+    return {
+        "dataset": dataset,
+        "file_name": keys.trusted_name("object_key"),
+        "delimiter": F.coalesce(found, F.lit(",")),
+    }
+
+
+@cache
+def _raw_columns() -> dict[str, Column]:
+    def renamed(name: Column) -> Column:
+        return F.coalesce(*(F.when(name == old, new) for old, new in ACCIDENT_RENAMES.items()), name)
+
+    has_header = F.col("dataset") == keys.ACCIDENTS
+    header = F.transform("header", lambda name: F.replace(F.upper(strip(name)), F.lit(",")))
+    holiday_names = F.slice(name_array(HOLIDAY_COLUMNS), 1, keys.holiday_width("object_key"))
+    return {
+        "header_no": F.when(has_header, F.col("head_no")),
+        "header": F.when(has_header, header),
+        "names": F.when(has_header, F.transform(header, renamed)).otherwise(holiday_names),
+        "width": F.when(has_header, F.col("width")).otherwise(len(HOLIDAY_COLUMNS)),
+    }
+
+
+@cache
+def _trusted_columns() -> dict[str, Column]:
+    lacks_city = ~F.array_contains("header", "CIDADE")
+    return {
+        "dataset": keys.dataset_of("object_key"),
+        "file_name": F.col("object_key"),
+        "header_no": F.col("head_no"),
+        "names": F.transform(
+            "header", lambda name: F.when(lacks_city & (name == "MUNICIPIO"), "CIDADE").otherwise(name)
+        ),
+    }

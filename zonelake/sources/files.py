@@ -14,6 +14,7 @@ the key, so several versions of one file can lie side by side.
 """
 
 from collections.abc import Sequence
+from functools import cache
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -25,8 +26,9 @@ from zonelake.functions.csv_text import BYTE_ORDER_MARK
 from zonelake.functions.dates import utc_time
 from zonelake.functions.keys import from_label
 from zonelake.functions.text import mentions
+from zonelake.operators.columns import computed_once
 from zonelake.operators.joins import lookup_join
-from zonelake.schemas import DELIVERY
+from zonelake.schemas import DELIVERY, LINE_TYPES
 from zonelake.workspace import materialize
 
 LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.[cC][sS][vV],part-*.txt}"}
@@ -52,21 +54,19 @@ def read_deliveries(
     copy = materialize(_scan(text, containing), "delivered-lines")
     depth = storage.depth(spark, root)
     splits = materialize(_describe_splits(copy, depth), "file-splits")
-
-    position = F.col("row") - F.col("first_row")
-    lost_its_mark = F.col("had_mark") & (position == 0)
-    content = F.when(lost_its_mark, F.concat(F.lit(BYTE_ORDER_MARK), "content"))
     lines = (
         lookup_join(copy, splits, ["uri", "split_start"], spread_by=["row"])
-        .where(position >= F.col("repeated_headers"))
-        .select(
+        .where("row >= first_row + repeated_headers")
+        .selectExpr(
             *DELIVERY,
-            (F.col("lines_before") + position - F.col("repeated_headers") + 1).alias("line_no"),
-            content.otherwise(F.col("content")).alias("content"),
+            "lines_before + row - first_row - repeated_headers + 1 AS line_no",
+            f"if(had_mark AND row = first_row, X'{BYTE_ORDER_MARK.hex()}' || content, content)",
         )
+        .toDF(*LINE_TYPES)
     )
     listed = [uri for uri in text.inputFiles() if containing.lower() in uri.lower()]
-    return lines.unionByName(_lines_of_empty_files(listed, splits, depth))
+    empty = _without_lines(listed, splits, depth)
+    return lines.unionByName(_one_blank_line_each(spark, empty, depth)) if empty else lines
 
 
 def count_files(spark: SparkSession, root: str) -> int:
@@ -80,12 +80,12 @@ def delivery_location(uri: Column) -> Column:
 
 
 def _scan(text: DataFrame, containing: str) -> DataFrame:
-    lines = text.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.unix_millis("_metadata.file_modification_time").alias("modified"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").cast("binary").alias("content"),
+    lines = text.selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_size AS file_size",
+        "unix_millis(_metadata.file_modification_time) AS modified",
+        "_metadata.file_block_start AS split_start",
+        "binary(value) AS content",
     )
     wanted = lines.where(mentions("uri", containing)) if containing else lines
     return wanted.withColumn("row", F.monotonically_increasing_id())
@@ -93,82 +93,76 @@ def _scan(text: DataFrame, containing: str) -> DataFrame:
 
 def _describe_splits(copy: DataFrame, depth: int) -> DataFrame:
     """One row per split of a file: its delivery and how many lines of that come before it."""
-    splits = copy.groupBy("uri", "split_start").agg(
-        F.min("row").alias("first_row"),
-        F.count("*").alias("lines"),
-        F.sum(F.length("content") + 1).alias("bytes_read"),
-        F.max("file_size").alias("file_size"),
-        F.max("modified").alias("modified"),
-    )
-    path = _below_root(F.col("uri"), depth)
-    splits = splits.withColumns(
-        {
-            "location": delivery_location(path),
-            "part_no": F.regexp_extract(path, _PART, 2).try_cast("bigint"),
-        }
+    splits = copy.groupBy("uri", "file_size", "modified", "split_start").agg(
+        F.expr("min(row) AS first_row"),
+        F.expr("count(*) AS lines"),
+        F.expr("sum(length(content) + 1) AS bytes_read"),
     )
-    delivery = Window.partitionBy("location")
-    in_order = delivery.orderBy("part_no", "uri", "split_start")
-    starts_file = F.col("split_start") == 0
-    repeats_header = F.col("location").rlike(r"(?:\A|/)file_name=[^/]*\z")
-    is_later_part = starts_file & (F.row_number().over(in_order) > 1)
-    # The text source swallows a byte order mark, which shows as bytes that no line accounts for.
-    unread = F.col("file_size") - F.sum("bytes_read").over(Window.partitionBy("location", "uri"))
-    splits = splits.withColumns(
-        {
-            "repeated_headers": (repeats_header & is_later_part).cast("int"),
-            "had_mark": starts_file & (unread > 0),
-            "modified": F.max("modified").over(delivery),
-        }
+    in_order = "(PARTITION BY location ORDER BY part_no, uri, split_start)"
+    splits = computed_once(splits, **_place_of_file(depth)).selectExpr(
+        "* EXCEPT (modified)",
+        "max(modified) OVER (PARTITION BY location) AS modified",
+        f"int(repeats_header AND split_start = 0 AND row_number() OVER {in_order} > 1)"
+        " AS repeated_headers",
+        # The text source swallows a byte order mark, which shows as bytes that no line holds.
+        "split_start = 0 AND file_size > sum(bytes_read) OVER (PARTITION BY location, uri)"
+        " AS had_mark",
     )
-    kept = F.col("lines") - F.col("repeated_headers")
-    return splits.select(
-        *_delivery_columns(F.col("location"), F.col("modified")),
+    return splits.withColumns(_delivery_of_file()).selectExpr(
+        *DELIVERY,
         "uri",
         "split_start",
         "first_row",
         "repeated_headers",
         "had_mark",
-        (F.sum(kept).over(in_order) - kept).alias("lines_before"),
+        f"sum(lines - repeated_headers) OVER {in_order} - lines + repeated_headers AS lines_before",
     )
 
 
-def _lines_of_empty_files(listed: list[str], splits: DataFrame, depth: int) -> DataFrame:
-    """One blank line for each listed delivery in which the scan found nothing."""
-    spark = splits.sparkSession
-    location = delivery_location(_below_root(F.col("uri"), depth))
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(listed, pa.string())}))
-    unread = listing.withColumn("location", location).join(
-        splits.select(location.alias("location")), "location", "left_anti"
-    )
-    uris = list({row.location: row.uri for row in unread.collect()}.values())
-    modified = [storage.modified_millis(spark, unquote(uri)) for uri in uris]
-    empty = pa.table({"uri": pa.array(uris, pa.string()), "modified": pa.array(modified, pa.int64())})
-    return spark.createDataFrame(empty).select(
-        *_delivery_columns(location, F.col("modified")),
-        F.lit(1).cast("bigint").alias("line_no"),
-        F.lit(b"").alias("content"),
-    )
+def _without_lines(listed: list[str], splits: DataFrame, depth: int) -> list[str]:
+    """One file of each listed delivery in which the scan found nothing."""
+    if splits.where("split_start = 0").count() == len(listed):
+        return []
+    location = _place_of_file(depth)["location"].alias("location")
+    listing = splits.sparkSession.createDataFrame(pa.table({"uri": listed})).select("uri", location)
+    unread = listing.join(splits.select(location), "location", "left_anti")
+    return list({row.location: row.uri for row in unread.collect()}.values())
 
 
-def _delivery_columns(location: Column, modified: Column) -> list[Column]:
-    stated_time = F.regexp_extract(location, r"(?:\A|/)delivered_at=([^/]*)", 1)
-    path = F.regexp_replace(location, r"\Adelivered_at=[^/]*/|/delivered_at=[^/]*", "")
+def _one_blank_line_each(spark: SparkSession, uris: list[str], depth: int) -> DataFrame:
+    modified = [storage.modified_millis(spark, unquote(uri)) for uri in uris]
+    files = spark.createDataFrame(pa.table({"uri": uris, "modified": modified}))
+    named = files.withColumns(_place_of_file(depth)).withColumns(_delivery_of_file())
+    return named.selectExpr(*DELIVERY, "1L AS line_no", "X'' AS content")
+
+
+@cache
+def _place_of_file(depth: int) -> dict[str, Column]:
+    """From a ``uri``: its delivery's location below a root of that depth, and its part in it."""
+    relative = F.regexp_replace("uri", rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/", "")
+    path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    return {
+        "location": delivery_location(path),
+        "part_no": F.get(F.regexp_extract_all("uri", F.lit(_PART), 2), 0).cast("bigint"),
+        "repeats_header": F.regexp_extract("uri", _PART, 1).startswith("/file_name="),
+    }
+
+
+@cache
+def _delivery_of_file() -> dict[str, Column]:
+    """From a ``location`` and when it was ``modified``: the delivery's key and time."""
+    stated_time = F.regexp_extract("location", r"(?:\A|/)delivered_at=([^/]*)", 1)
+    path = F.regexp_replace("location", r"\Adelivered_at=[^/]*/|/delivered_at=[^/]*", "")
     labelled = r"(?s)\A(.*/)?(?:file_name|object_key)=([^/]*)\z"
     decoded = F.concat(
         F.regexp_extract(path, labelled, 1), from_label(F.regexp_extract(path, labelled, 2))
     )
-    delivered_at = F.coalesce(from_label(stated_time).try_cast("timestamp_ntz"), utc_time(modified))
-    return [
-        F.when(path.rlike(labelled), decoded).otherwise(path).alias("object_key"),
-        delivered_at.alias("delivered_at"),
-    ]
-
-
-def _below_root(uri: Column, depth: int) -> Column:
-    """The decoded path of ``uri`` without its first ``depth`` folders."""
-    relative = F.regexp_replace(uri, rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/", "")
-    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    return {
+        "object_key": F.when(path.rlike(labelled), decoded).otherwise(path),
+        "delivered_at": F.coalesce(
+            from_label(stated_time).try_cast("timestamp_ntz"), utc_time("modified")
+        ),
+    }
 
 
 def _literal_path(uri: str) -> str:
