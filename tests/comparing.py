@@ -1,5 +1,8 @@
-"""Compare Spark results with DuckDB's."""
+"""Look at results, plans and written files, and compare results with DuckDB's."""
 
+import csv
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -38,6 +41,19 @@ def in_any_order(rows):
     return sorted(map(tuple, rows), key=exact_values_first)
 
 
+def plan_of(frame):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def csv_parts(folder):
+    """The rows of each part below a folder, as Python's own CSV reader sees them."""
+    texts = (path.read_bytes().decode() for path in sorted(Path(folder).rglob("part-*")))
+    return [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
+
+
 def assert_matches_sql(frame, data_dir, sql, ordered=False):
     """The same column names and types, and the same rows up to floating-point noise."""
     expected = connect(data_dir).execute(sql)

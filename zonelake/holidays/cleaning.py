@@ -9,9 +9,8 @@ from zonelake.functions.keys import holiday_width
 from zonelake.functions.parsing import parse_date
 from zonelake.functions.text import is_state, without_float_suffix, without_holiday_prefix
 from zonelake.operators.columns import union_by_name
-from zonelake.schemas import HOLIDAY_COLUMNS, HOLIDAY_TYPES
+from zonelake.schemas import HOLIDAY_COLUMNS
 from zonelake.settings import HOME_STATE
-from zonelake.sources.tables import empty_table
 
 # The archive's names for the six holiday columns.
 ARCHIVE_FIELDS = ("data_feriado", "dia", "tipo", "descricao", "estado", "codigo_municipio")
@@ -37,10 +36,7 @@ def merge_calendar(tables: Iterable[DataFrame]) -> DataFrame:
 
     Repeated rows stay, so the calendar has as many rows as the tables together.
     """
-    stacked = union_by_name(tables)
-    padded = union_by_name([empty_table(stacked.sparkSession, HOLIDAY_TYPES), stacked])
-    calendar = padded.select(*HOLIDAY_COLUMNS)
-    return calendar.withColumn("CODIGO_MUNICIPIO", without_float_suffix("CODIGO_MUNICIPIO"))
+    return _with_all_columns(union_by_name(tables)).select(*HOLIDAY_COLUMNS)
 
 
 def is_client_holiday(state: str = HOME_STATE) -> Column:
@@ -53,8 +49,19 @@ def is_client_holiday(state: str = HOME_STATE) -> Column:
 
 
 def refine_holidays(trusted: DataFrame, state: str = HOME_STATE) -> DataFrame:
-    """The holidays that apply in ``state``, with a typed ``DATA`` and its month in ``MES``."""
-    selected = trusted.where(is_client_holiday(state)).withColumns(
-        {"DATA": parse_date("DATA"), "CODIGO_MUNICIPIO": without_float_suffix("CODIGO_MUNICIPIO")}
-    )
-    return selected.withColumn("MES", F.month("DATA"))
+    """The holidays that apply in ``state``, with a typed ``DATA`` and its month in ``MES``.
+
+    A table from several files must say which rows are ``nationwide``. One that does not is taken
+    for a single file, and passes whole if it has no ``ESTADO``.
+    """
+    if "nationwide" not in trusted.columns:
+        trusted = trusted.withColumn("nationwide", F.lit("ESTADO" not in trusted.columns))
+    selected = _with_all_columns(trusted).where(is_client_holiday(state)).drop("nationwide")
+    return selected.withColumn("DATA", parse_date("DATA")).withColumn("MES", F.month("DATA"))
+
+
+def _with_all_columns(trusted: DataFrame) -> DataFrame:
+    """Add the holiday columns that the table lacks, and repair its city codes."""
+    absent = [name for name in HOLIDAY_COLUMNS if name not in trusted.columns]
+    padded = trusted.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+    return padded.withColumn("CODIGO_MUNICIPIO", without_float_suffix("CODIGO_MUNICIPIO"))

@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.functions import as_column
+from zonelake.functions import as_column, quoted
 from zonelake.functions.parsing import parse_as
-from zonelake.functions.text import WHITE_SPACE, tidy
+from zonelake.functions.text import WHITE_SPACE, tidy_each
 
 
 def normalize_headers(frame: DataFrame) -> DataFrame:
@@ -24,8 +24,16 @@ def rename_columns(frame: DataFrame, renames: Mapping[str, str]) -> DataFrame:
 
 def strip_strings(frame: DataFrame, among: Sequence[str] | None = None) -> DataFrame:
     """Strip every string column, or those ``among`` some; values left empty become null."""
-    strings = [name for name, kind in frame.dtypes if kind == "string"]
-    return frame.withColumns({name: tidy(name) for name in strings if name in (among or strings)})
+    chosen = frame.columns if among is None else among
+    names = [name for name, kind in frame.dtypes if kind == "string" and name in chosen]
+    if not names:
+        return frame
+    # One loop over an array: an expression per column would, on a wide table, generate a method
+    # too long for the JVM to compile, which runs four times slower.
+    gathered = frame.withColumn("_strings", F.array(*map(as_column, names)))
+    stripped = gathered.withColumn("_strings", tidy_each("_strings"))
+    columns = {name: F.expr(f"_strings[{index}]") for index, name in enumerate(names)}
+    return stripped.withColumns(columns).drop("_strings")
 
 
 def apply_types(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -60,8 +68,9 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     for each mention. It leaves the output of a generator alone, here one of exactly one row.
     """
     row = F.struct(*(value.alias(name) for name, value in columns.items()))
-    generated = frame.withColumn("_computed", F.explode(F.array(row))).drop(*columns)
-    return generated.select("*", "_computed.*").drop("_computed")
+    replaced = {name.lower() for name in columns}
+    old = ", ".join(quoted(name) for name in frame.columns if name.lower() in replaced)
+    return frame.select(F.expr(f"* EXCEPT ({old})" if old else "*"), F.inline(F.array(row)))
 
 
 def with_overall(frame: DataFrame, over: DataFrame | None = None, **figures: Column) -> DataFrame:
@@ -77,6 +86,8 @@ def with_overall(frame: DataFrame, over: DataFrame | None = None, **figures: Col
 
 def _named(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """Name the columns by position; of several with one name, the first stays."""
+    if len(set(names)) == len(names):
+        return frame.toDF(*names)
     numbered = frame.toDF(*(f"column_{position}" for position in range(len(names))))
     return numbered.select(
         *(F.col(f"column_{names.index(name)}").alias(name) for name in dict.fromkeys(names))

@@ -1,7 +1,6 @@
 """The steps of cleaning and refining accidents and holidays."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zonelake.accidents import cleaning as accidents
 from zonelake.functions import keys
