@@ -13,6 +13,7 @@ from zonelake.schemas import ORDERS_TABLE, RAW_ACCIDENT_FIELDS, SHOP_TYPES, ddl
 
 _LINE = "object_key string, delivered_at timestamp_ntz, line_no bigint"
 _FIELDS = ddl(dict.fromkeys(RAW_ACCIDENT_FIELDS, "string"))
+_ORDER = ddl(SHOP_TYPES[ORDERS_TABLE])
 SCHEMAS = {
     "raw_lines": f"{_LINE}, content binary",
     "trusted_lines": f"{_LINE}, content string",
@@ -20,7 +21,7 @@ SCHEMAS = {
     "holiday_records": ddl(dict.fromkeys(["source_key", *ARCHIVE_FIELDS], "string")),
     "municipalities": "codigo_municipio string, nome string, estado string",
     **{name: ddl(types) for name, types in SHOP_TYPES.items()},
-    "order_updates": f"update_id bigint, {ddl(SHOP_TYPES[ORDERS_TABLE])}, received_at timestamp_ntz",
+    "order_updates": f"update_id bigint, {_ORDER}, received_at timestamp_ntz",
 }
 ARROW_TYPES = {
     "string": pa.string(),
@@ -124,7 +125,9 @@ def _odd_raw_lines():
             "99999999999999999999",
             f'9;;SP;"falhas mec {"long, " * 5000}"',
         ),
-        *delivery("analise/raw_datatran_latin.csv", early, NBSP, header, failure, encoding="latin-1"),
+        *delivery(
+            "analise/raw_datatran_latin.csv", early, NBSP, header, failure, encoding="latin-1"
+        ),
         *delivery("analise/raw_datatran_mixed.csv", early, BOM + header, failure, b"2;;SP;caf\xe9"),
         *delivery("analise/RAW_DATATRAN ç+%~*[1].CSV", early, "uf,id", "SP,1,", "RJ,2,,", "MG"),
         *delivery("analise/raw_datatran_bad_header.csv", early, 'id;"uf', "1;SP", '"2'),
@@ -247,22 +250,30 @@ def _odd_shop(pick):
         price = pick.choice(["0", "-5.01", "10.10", "10.10", "9999999999999999.99", None])
         day = datetime(2023, 11, 1) + timedelta(days=pick.choice([0, 29, 30, 61, 426, 760, 1030]))
         times = [day, day, day - timedelta(microseconds=1), SKIPPED_HOUR, None]
-        status = pick.choice(["FINALIZADO", "FINALIZADO", "finalizado", "CANCELADO", "ABERTO", None])
-        return price and Decimal(price), status, pick.choice([1, 1, 1, 0, 2, None]), pick.choice(times)
+        status = pick.choice(
+            ["FINALIZADO", "FINALIZADO", "finalizado", "CANCELADO", "ABERTO", None]
+        )
+        active = pick.choice([1, 1, 1, 0, 2, None])
+        return price and Decimal(price), status, active, pick.choice(times)
 
     order_ids = [*range(-2, 60), 2**62]
-    updates = [(n, pick.choice([1, pick.randrange(-5, 70)]), *version(), SKIPPED_HOUR) for n in range(300)]
+    updates = [
+        (n, pick.choice([1, pick.randrange(-5, 70)]), *version(), SKIPPED_HOUR) for n in range(300)
+    ]
     items = [
         (pick.choice([*order_ids[5:], 99, None]), pick.choice([1, 1, 2, 3, 4, 5, 6, 999, None]))
         for _ in range(250)
     ]
     # Three huge orders that overlap in just a few products.
-    items += [(order, product) for order in range(3) for product in range(70 * order, 70 * order + 144)]
+    items += [
+        (order, product) for order in range(3) for product in range(70 * order, 70 * order + 144)
+    ]
     return {
         "ordem_de_servicos": [(number, *version()) for number in order_ids],
         "order_updates": updates + updates[:20],
         "produtos": [(n, pick.choice(["Filtro", "Filtro", " Óleo ", None])) for n in range(1, 300)],
         "itens_produtos": [
-            (number, *item, pick.choice([1, 2, 5, 0, -3, None])) for number, item in enumerate(items)
+            (number, *item, pick.choice([1, 2, 5, 0, -3, None]))
+            for number, item in enumerate(items)
         ],
     }

@@ -44,7 +44,8 @@ def test_holidays_are_filtered_only_if_they_have_a_state_column(spark):
     national = table(spark, "DATA string", [("soon",)])
     assert rows_of(cleaning.refine_holidays(national).select("DATA", "MES")) == [(None, None)]
     optional = table(spark, "DATA string, ESTADO string", [("3/4/2030", "sp"), ("4/4/2030", None)])
-    assert rows_of(cleaning.refine_holidays(optional).select("DATA", "MES")) == [(date(2030, 4, 3), 4)]
+    refined = cleaning.refine_holidays(optional)
+    assert rows_of(refined.select("DATA", "MES")) == [(date(2030, 4, 3), 4)]
 
 
 def test_spellings_of_one_feast_get_one_name(spark):

@@ -7,12 +7,12 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.comparing import connect
 from zonelake.accidents import queries as accidents
 from zonelake.accidents import statistics
+from zonelake.models import order_value
 from zonelake.models import queries as models
 from zonelake.shop import products, trends
 from zonelake.shop import queries as shop
@@ -59,7 +59,8 @@ def assert_as_good_as_the_rate_per_kind(scored, outcome, kinds, is_training):
 def test_injury_odds(spark, data_dir, facts):
     scored = models.predict_accident_injuries(spark, data_dir).toPandas().set_index("record_id")
     taken = facts.dropna(subset=["dead", "injured", "accident_date"]).query("dead >= 0 <= injured")
-    outcome, is_training = (taken.dead + taken.injured > 0).astype(bool), taken.accident_date < CUTOFF
+    outcome = (taken.dead + taken.injured > 0).astype(bool)
+    is_training = taken.accident_date < CUTOFF
     assert scored.has_victims.to_dict() == outcome[~is_training].to_dict()
     assert_as_good_as_the_rate_per_kind(scored, outcome, taken.crash_kind, is_training)
 
@@ -99,7 +100,9 @@ def test_failure_forecast(spark, data_dir, facts):
 
 def test_order_forecast(spark, data_dir, read):
     forecasts = models.forecast_shop_orders(spark, data_dir).toPandas().assign(series=1)
-    orders = read("SELECT 1 AS series, data_atualizacao::DATE AS day FROM ordem_de_servicos WHERE ativo = 1")
+    orders = read(
+        "SELECT 1 AS series, data_atualizacao::DATE AS day FROM ordem_de_servicos WHERE ativo = 1"
+    )
     assert_as_good_as_the_weekday_mean(forecasts, orders.dropna(), CUTOFF)
 
 
@@ -110,7 +113,9 @@ def test_a_day_never_changes_its_own_or_earlier_forecasts(spark, tmp_path):
 
     def forecasts(folder, times, reports):
         tables = {
-            "ordem_de_servicos": [(number, None, None, 1, time) for number, time in enumerate(times)],
+            "ordem_de_servicos": [
+                (number, None, None, 1, time) for number, time in enumerate(times)
+            ],
             "accident_records": made_up.accidents(*reports),
         }
         result = models.forecast_shop_orders(spark, made_up.write_data_folder(folder, tables))
@@ -125,7 +130,8 @@ def test_a_day_never_changes_its_own_or_earlier_forecasts(spark, tmp_path):
 def test_order_quotes(spark, data_dir, read):
     quotes = models.estimate_order_value(spark, data_dir).toPandas().set_index("id_ordem_servico")
     orders = read(
-        """SELECT id_ordem_servico, valor_total::DOUBLE AS price, data_atualizacao, count(id_item) AS n
+        """SELECT id_ordem_servico, valor_total::DOUBLE AS price, data_atualizacao,
+                  count(id_item) AS n
            FROM ordem_de_servicos LEFT JOIN itens_produtos ON fk_ordem_servico = id_ordem_servico
            WHERE ativo = 1 GROUP BY ALL"""
     ).set_index("id_ordem_servico")
@@ -134,7 +140,27 @@ def test_order_quotes(spark, data_dir, read):
     assert quotes.item_count.to_dict() == others.n.to_dict()
     assert np.isfinite(quotes.estimate).all()
     baseline = others.n.map(training.groupby("n").price.median()).fillna(training.price.median())
-    assert (quotes.estimate - others.price).abs().mean() < 0.9 * (baseline - others.price).abs().mean()
+    error = (quotes.estimate - others.price).abs().mean()
+    assert error < 0.6 * (baseline - others.price).abs().mean()
+
+
+def test_a_stored_price_model_is_not_misled_by_a_huge_order_or_a_typo(spark, tmp_path):
+    unit_prices = {1: 20, 2: 150, 3: 60}
+    lines = [(order, order % 3 + 1, order % 4 + 1) for order in range(600)]
+    prices = [(order, Decimal(100 + units * unit_prices[item])) for order, item, units in lines]
+    lines += [(600, product, 1) for product in range(3000)]
+    prices += [(600, Decimal(500)), (601, Decimal(10**15))]
+
+    def described(orders, items, slots):
+        items = made_up.table(spark, "itens_produtos", [(0, *item) for item in items])
+        orders = made_up.table(spark, "ordem_de_servicos", orders)
+        return order_value.with_features(orders, items, slots)
+
+    path = str(tmp_path / "model")
+    order_value.train(described(prices, lines, 50), 50, path)
+    new_orders = described([(1,), (2,)], [(1, 2, 3), (2, 1, 2)], order_value.slots_of_model(path))
+    quotes = order_value.predict(new_orders, path).select("id_ordem_servico", "estimate")
+    assert dict(quotes.collect()) == pytest.approx({1: 550, 2: 140}, rel=0.1)
 
 
 def test_suggestions(spark, data_dir, read):
@@ -146,7 +172,8 @@ def test_suggestions(spark, data_dir, read):
     )
     uses = items[items.data_atualizacao < CUTOFF].groupby("id_produto").id_ordem_servico.nunique()
     popular = uses.sort_values(ascending=False, kind="stable").index
-    held_out = items[items.data_atualizacao >= CUTOFF].groupby("id_ordem_servico").id_produto.agg(list)
+    later = items[items.data_atualizacao >= CUTOFF]
+    held_out = later.groupby("id_ordem_servico").id_produto.agg(list)
     held_out = held_out[held_out.map(set).map(len) > 1]
     assert set(suggested.id_ordem_servico) == set(held_out.index)
 
@@ -196,7 +223,8 @@ def test_service_bases(spark, data_dir, facts):
 
 def test_distinct_accidents(spark, data_dir, read):
     exact = read(
-        f"""SELECT estado, year(accident_date) AS ano, count(*) AS n, count(DISTINCT accident_id) AS ids
+        f"""SELECT estado, year(accident_date) AS ano, count(*) AS n,
+                   count(DISTINCT accident_id) AS ids
             FROM ({statement("accident_facts")})
             WHERE COLUMNS(['estado', 'accident_date', 'accident_id']) IS NOT NULL
             GROUP BY ROLLUP (estado, ano)"""
@@ -209,14 +237,18 @@ def test_distinct_accidents(spark, data_dir, read):
 
 def test_an_id_counts_once_in_a_total(spark):
     records = spark.range(300_000).selectExpr(
-        "string(id % 100000) AS id", "'SP' AS uf", "concat('1/1/', 2020 + id DIV 100000) AS data_inversa"
+        "string(id % 100000) AS id",
+        "'SP' AS uf",
+        "concat('1/1/', 2020 + id DIV 100000) AS data_inversa",
     )
     estimates = statistics.distinct_accidents(statistics.id_sketches(records)).collect()
     assert [row.accidents for row in estimates] == [pytest.approx(100_000, rel=0.03)] * 5
 
 
 def test_percentiles_are_prices_of_nearly_the_right_rank(spark, data_dir, read):
-    orders = read(statement("filter_active_finished")).dropna(subset=["valor_total", "data_atualizacao"])
+    orders = read(statement("filter_active_finished")).dropna(
+        subset=["valor_total", "data_atualizacao"]
+    )
     months = orders.groupby(orders.data_atualizacao.dt.to_period("M").dt.start_time).valor_total
     estimates = shop.approx_ticket_percentiles(spark, data_dir).collect()
     assert {row.time: row.order_count for row in estimates} == months.size().to_dict()
@@ -229,9 +261,11 @@ def test_percentiles_are_prices_of_nearly_the_right_rank(spark, data_dir, read):
 
 def test_percentiles_of_far_more_orders_than_the_sketch_holds(spark):
     lowest = Decimal("9999999999000000.01")
-    orders = spark.range(500_000).select(
-        (F.col("id") + lowest).cast("decimal(18,2)").alias("valor_total"),
-        *map(F.expr, ["1 AS ativo", "'FINALIZADO' AS status", "DATE'2024-01-01' AS data_atualizacao"]),
+    orders = spark.range(500_000).selectExpr(
+        f"CAST(id + {lowest} AS decimal(18,2)) AS valor_total",
+        "1 AS ativo",
+        "'FINALIZADO' AS status",
+        "DATE'2024-01-01' AS data_atualizacao",
     )
     row = trends.ticket_percentiles(orders).first()
     for name, share in trends.PERCENTILES.items():
@@ -240,7 +274,8 @@ def test_percentiles_of_far_more_orders_than_the_sketch_holds(spark):
 
 
 def test_frequent_products_among_far_more_than_the_sketch_holds(spark):
-    product = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 99 = 1 THEN -2 WHEN id % 201 = 2 THEN -3 ELSE id END"
+    product = """CASE WHEN id % 3 = 0 THEN -1 WHEN id % 99 = 1 THEN -2
+                      WHEN id % 201 = 2 THEN -3 ELSE id END"""
     items = spark.range(600_000).selectExpr(f"{product} AS fk_produto")
     found = dict(products.frequent_products(items).collect())
     assert found == {-1: pytest.approx(200_000, abs=600), -2: pytest.approx(6061, abs=600)}

@@ -75,7 +75,9 @@ def test_newest_and_top_rows(spark):
 def skewed_groups(spark, as_if_large):
     """A table of ``key``, ``position`` and ``value``, and each key's values in order."""
     pick = random.Random(1)
-    groups = {"hot": [pick.choice([1, 1, 1, 2, None]) for _ in range(150)] + [7] * 200 + [None] * 90}
+    groups = {
+        "hot": [pick.choice([1, 1, 1, 2, None]) for _ in range(150)] + [7] * 200 + [None] * 90
+    }
     groups |= {key: [pick.choice([1, 2, None]) for _ in range(5)] for key in (None, *"abxyz")}
     rows = [(key, *entry) for key, values in groups.items() for entry in enumerate(values)]
     pick.shuffle(rows)
@@ -108,10 +110,16 @@ def test_runs_continue_across_slices(skewed_groups):
 
 def test_exact_medians(spark, as_if_large):
     pick = random.Random(2)
-    groups = {size: [pick.randrange(size + 1) for _ in range(size)] for size in (1, 2, 3, 4, 300, 301)}
+    groups = {
+        size: [pick.randrange(size + 1) for _ in range(size)] for size in (1, 2, 3, 4, 300, 301)
+    }
     rows = [(key, *entry) for key, values in groups.items() for entry in Counter(values).items()]
-    found = ordered.exact_median(table(spark, "key int, value int, n int", rows), ["key"], "value", "n")
-    assert dict(found.collect()) == {key: statistics.median(values) for key, values in groups.items()}
+    found = ordered.exact_median(
+        table(spark, "key int, value int, n int", rows), ["key"], "value", "n"
+    )
+    assert dict(found.collect()) == {
+        key: statistics.median(values) for key, values in groups.items()
+    }
 
 
 @pytest.mark.parametrize("threshold", ["10MB", "-1"])
@@ -128,7 +136,13 @@ def test_merging_changes_with_and_without_a_broadcast(spark, configure, threshol
 def test_close_pairs_are_found_once_across_cell_borders(spark, as_if_large):
     pick = random.Random(3)
     points = [
-        (number, number // 2, pick.choice("aab"), pick.randrange(-20, 20), Decimal(pick.randrange(-30, 30)) / 10)
+        (
+            number,
+            number // 2,
+            pick.choice("aab"),
+            pick.randrange(-20, 20),
+            Decimal(pick.randrange(-30, 30)) / 10,
+        )
         for number in range(200)
     ]
     frame = table(spark, "n int, id int, key string, t int, x decimal(18,2)", points)
@@ -210,4 +224,6 @@ def test_a_huge_basket_is_counted_without_listing_its_five_billion_pairs(spark):
 def test_frequent_sets_of_any_size(baskets):
     members, contents = baskets
     found = itemsets.frequent_sets(members, 2).collect()
-    assert {tuple(items): count for items, count in found} == count_subsets(contents, range(1, 15), 2)
+    assert {tuple(items): count for items, count in found} == count_subsets(
+        contents, range(1, 15), 2
+    )

@@ -41,7 +41,10 @@ def test_plain_files_are_read_byte_for_byte_at_any_depth(spark, tmp_path):
 @pytest.mark.parametrize("threshold", ["10MB", "-1"])
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, configure, tmp_path, threshold):
     configure(
-        {"spark.sql.files.maxPartitionBytes": "999", "spark.sql.autoBroadcastJoinThreshold": threshold}
+        {
+            "spark.sql.files.maxPartitionBytes": "999",
+            "spark.sql.autoBroadcastJoinThreshold": threshold,
+        }
     )
     put(tmp_path, "long.csv", *range(1, 2001))
     lines = read_deliveries(spark, str(tmp_path)).collect()
@@ -58,9 +61,14 @@ def test_a_large_delivery_is_restored_in_pieces_and_reads_back_whole(spark):
 
 
 def test_a_long_csv_is_written_in_parts_that_each_have_the_header(spark, tmp_path):
-    files = spark.sql("SELECT 'x.csv' AS file_name, 100 AS line_count, array('N', 'a,b') AS columns")
+    files = spark.sql(
+        "SELECT 'x.csv' AS file_name, 100 AS line_count, array('N', 'a,b') AS columns"
+    )
     rows = spark.range(100).selectExpr(
-        "'x.csv' AS file_name", "100 AS line_count", "id AS line_no", "array(string(id), NULL) AS values"
+        "'x.csv' AS file_name",
+        "100 AS line_count",
+        "id AS line_no",
+        "array(string(id), NULL) AS values",
     )
     replace_csv_files(rows, files, str(tmp_path), lines_per_part=30)
 

@@ -46,7 +46,9 @@ def test_corrections_count_each_record_once_however_they_are_split(spark, tmp_pa
 
 def test_stale_updates_lose_even_in_a_later_merge(spark, tmp_path):
     stored = StoredOrders(spark, str(tmp_path))
-    stored.load(table(spark, "ordem_de_servicos", [(1, None, "a", 1, EARLY), (2, None, "b", 1, LATE)]))
+    stored.load(
+        table(spark, "ordem_de_servicos", [(1, None, "a", 1, EARLY), (2, None, "b", 1, LATE)])
+    )
 
     def merge(*updates):
         stored.merge(table(spark, "order_updates", updates))
@@ -76,7 +78,7 @@ def test_statuses_can_be_compared_like_a_database_that_ignores_case(spark):
     orders = table(spark, "ordem_de_servicos", rows)
     assert panels.average_ticket(orders).first()[0] == 1
     assert panels.average_ticket(orders, collation="UNICODE_CI_AI").first()[0] == 1.5
-    assert [row.quantidade for row in panels.orders_by_status(orders, "UNICODE_CI_AI").collect()] == [2]
+    assert rows_of(panels.orders_by_status(orders, "UNICODE_CI_AI").drop("status")) == [(2,)]
 
 
 def test_the_import_copies_every_value_unchanged(spark, tmp_path):

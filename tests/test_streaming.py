@@ -76,7 +76,8 @@ def test_a_return_lets_an_unchanged_product_move_up(spark, feed, out):
     products = table(spark, "produtos", [(1, "Filtro"), (2, "Filtro"), (3, "Vela")])
 
     def panel_after(*items):
-        panels.follow_top_products(feed("itens_produtos", items), products, out, k=2).awaitTermination()
+        stream = feed("itens_produtos", items)
+        panels.follow_top_products(stream, products, out, k=2).awaitTermination()
         return rows_of(panels.read_panel(spark, out).select("place", "id_produto"))
 
     assert panel_after((1, 1, 1, 9), (2, 1, 2, 5), (3, 1, 3, 5), (4, 1, 99, 50)) == [(1, 1), (2, 2)]
@@ -135,8 +136,9 @@ def test_a_trusted_file_replaces_only_its_own_share_of_the_extract(spark, tmp_pa
 def test_an_extract_that_was_published_whole_is_not_added_to(spark, tmp_path, out):
     put(out, "client/client_feriados_sp.csv/part-0.csv", "DIA", "a")
     put(tmp_path / "trusted", "trusted/feriado.csv", "DIA", "a")
+    client = ClientZone(spark, out)
     with pytest.raises(StreamingQueryException, match="published whole"):
-        zones.follow_trusted_zone(str(tmp_path / "trusted"), ClientZone(spark, out)).awaitTermination()
+        zones.follow_trusted_zone(str(tmp_path / "trusted"), client).awaitTermination()
 
 
 def test_both_stages_resume_and_forget_superseded_rows(spark, tmp_path, out):

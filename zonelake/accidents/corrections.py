@@ -60,8 +60,6 @@ class CurrentAccidents:
 
 
 def _collapse(versions: DataFrame) -> DataFrame:
-    merged = versions.groupBy("ID").agg(
-        newest_row(["record_id", "received_at", *VALUES], ["received_at", "record_id"]).alias("last"),
-        F.sum("versions").alias("versions"),
-    )
+    last = newest_row(["record_id", "received_at", *VALUES], ["received_at", "record_id"])
+    merged = versions.groupBy("ID").agg(last.alias("last"), F.sum("versions").alias("versions"))
     return merged.select("ID", "versions", "last.*").select(*versions.columns)

@@ -1,6 +1,6 @@
 """Dangerous stretches of road, hotspots on the map, and where to wait for breakdowns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.accidents import facts
@@ -24,7 +24,7 @@ def worst_stretches(records: DataFrame, length_km: int = 10) -> DataFrame:
     placed = facts.read_facts(records, *ROAD, "km", "mechanical").dropna()
     spots = placed.groupBy(*ROAD, "km").agg(*facts.accident_counts())
 
-    def change(shift: int, sign: int):
+    def change(shift: int, sign: int) -> Column:
         return F.struct(
             (F.col("km") + shift).alias("km"),
             (F.col("accidents") * sign).alias("accidents"),

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.accidents.facts import read_facts
+from zonelake.functions import name_array
+from zonelake.functions.dates import SECONDS_PER_DAY
 from zonelake.functions.parsing import parse_date, parse_integer, parse_second_of_day
 from zonelake.functions.text import strip
-from zonelake.operators.columns import computed_once
+from zonelake.operators.columns import computed_once, union_by_name
 from zonelake.operators.joins import lookup_join, measured
 from zonelake.operators.proximity import close_pairs
 from zonelake.schemas import RAW_ACCIDENT_FIELDS
@@ -19,7 +21,6 @@ from zonelake.workspace import materialize
 
 FATES = ("mortos", "feridos", "ilesos", "ignorados")
 COUNTS = ("pessoas", *FATES, "veiculos")
-SECONDS_PER_DAY = 86_400
 
 
 def profile_columns(records: DataFrame, columns: Sequence[str] = RAW_ACCIDENT_FIELDS) -> DataFrame:
@@ -34,6 +35,10 @@ def profile_columns(records: DataFrame, columns: Sequence[str] = RAW_ACCIDENT_FI
         F.count_if(F.col("raw") != F.col("value")).alias("padded"),
         F.max(F.length("raw")).alias("max_length"),
     )
+    every_column = records.sparkSession.range(1, numPartitions=1).select(
+        F.explode(name_array(columns)).alias("column_name"), F.lit(0).alias("rows")
+    )
+    values = union_by_name([values, every_column])
     value, rows = F.col("value"), F.col("rows")
     is_filled = value != ""
     profile = values.groupBy("column_name").agg(
@@ -53,7 +58,9 @@ def broken_rules(records: DataFrame) -> DataFrame:
 
     The rules name the values that cleaning would turn null, and head counts that don't add up.
     """
-    counted = computed_once(records, **{name: parse_integer(name).cast("bigint") for name in COUNTS})
+    counted = computed_once(
+        records, **{name: parse_integer(name).cast("bigint") for name in COUNTS}
+    )
     counts_are_sound = F.coalesce(reduce(and_, (F.col(name) >= 0 for name in COUNTS)), F.lit(False))
     broken = {
         "bad_id": parse_integer("id", "bigint").isNull(),
@@ -85,7 +92,8 @@ def double_reports(
 
     sightings = reports.groupBy(*sighting).agg(F.min("record_id").alias("sighting_no"))
     tolerances = {"km": max_km, "second": max_seconds}
-    pairs = materialize(close_pairs(sightings, ["estado", "br"], tolerances, "accident_id"), "pairs")
+    pairs = close_pairs(sightings, ["estado", "br"], tolerances, identity="accident_id")
+    pairs = materialize(pairs, "pairs")
 
     paired = measured(pairs.select(F.inline(F.array("a", "b"))).distinct())
     copies = lookup_join(reports, paired, sighting, spread_by=["record_id"])

@@ -34,9 +34,10 @@ def tag_holidays(
 def holiday_rates(records: DataFrame, calendar: HolidayCalendar) -> DataFrame:
     """Per state, accidents per holiday against accidents per other day over the archive's span."""
     daily = _daily_counts(records)
-    holidays = with_overall(calendar.observed_in(daily), daily, first=F.min("day"), last=F.max("day"))
-    holidays = holidays.where("day BETWEEN first AND last").withColumn("holiday", F.lit(True))
-    days = daily.join(holidays, ["estado", "day"], "full").fillna({"holiday": False, "accidents": 0})
+    holidays = calendar.observed_in(daily).withColumn("holiday", F.lit(True))
+    holidays = with_overall(holidays, daily, first=F.min("day"), last=F.max("day"))
+    days = daily.join(holidays.where("day BETWEEN first AND last"), ["estado", "day"], "full")
+    days = days.fillna({"holiday": False, "accidents": 0})
 
     on_holiday = F.col("holiday")
     states = days.groupBy("estado").agg(

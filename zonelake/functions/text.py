@@ -36,8 +36,8 @@ def tidy(text: ColumnOrName) -> Column:
 
 
 def tidy_each(array: str) -> Column:
-    """:func:`tidy` every element of the named array column."""
-    stripped = f"transform({quoted(array)}, element -> {_STRIP.format('element')})"
+    """:func:`tidy` every element of an array, which is given as a SQL expression."""
+    stripped = f"transform({array}, element -> {_STRIP.format('element')})"
     return F.expr(f"transform({stripped}, element -> if(element = '', NULL, element))")
 
 

@@ -1,14 +1,13 @@
 """Checks of the holiday sources."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonelake.functions.keys import to_label
 from zonelake.functions.parsing import parse_date
 from zonelake.functions.text import tidy, tidy_lower, tidy_upper, without_float_suffix
 from zonelake.holidays.cleaning import ARCHIVE_FIELDS
 from zonelake.operators.joins import lookup_join, measured
-from zonelake.sinks.by_file import replace_csv_files
-from zonelake.workspace import materialize
 
 
 def faults_by_source(records: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ def faults_by_source(records: DataFrame, municipalities: DataFrame) -> DataFrame
 def filled_columns_by_source(records: DataFrame) -> DataFrame:
     """Per source file, which columns hold a value somewhere and which are null throughout."""
 
-    def names(is_kept: bool):
+    def names(is_kept: bool) -> Column:
         chosen = (F.when((F.count(name) > 0) == is_kept, name) for name in ARCHIVE_FIELDS)
         return F.array_compact(F.array(*chosen))
 
@@ -62,18 +61,11 @@ def filled_columns_by_source(records: DataFrame) -> DataFrame:
 
 
 def export_without_empty_columns(records: DataFrame, path: str) -> DataFrame:
-    """Write each source as a CSV of only its filled columns, and return which those are."""
-    sources = materialize(filled_columns_by_source(records), "sources")
-    files = sources.select(
-        "source_key",
-        F.col("source_key").alias("file_name"),
-        F.col("row_count").alias("line_count"),
-        F.col("kept_columns").alias("columns"),
-    )
-    by_name = F.map_from_arrays(F.lit(list(ARCHIVE_FIELDS)), F.array(*ARCHIVE_FIELDS))
-    # The archive keeps no line numbers; the position in its own files tells equal rows apart.
-    numbered = materialize(records.withColumn("line_no", F.monotonically_increasing_id()), "rows")
-    rows = lookup_join(numbered, files, ["source_key"], spread_by=["line_no"])
-    rows = rows.withColumn("values", F.transform("columns", lambda name: by_name[name]))
-    replace_csv_files(rows, files, path)
-    return sources
+    """Write each source to its own folder with only its filled columns, and return which those are.
+
+    The format is JSON lines without null fields. An empty column then appears nowhere in its
+    source's folder, and sources of any width are written in one pass without a shuffle.
+    """
+    rows = records.select(to_label("source_key").alias("source"), *ARCHIVE_FIELDS)
+    rows.write.mode("overwrite").partitionBy("source").json(path, ignoreNullFields=True)
+    return filled_columns_by_source(records)

@@ -1 +1,4 @@
-"""Learned estimates. Each model is trained and stored by one call and applied by another."""
+"""Learned estimates.
+
+One call trains a model and stores it under a path that must not exist yet, and another applies it.
+"""

@@ -14,7 +14,15 @@ from zonelake.accidents import facts
 from zonelake.operators.columns import union_by_name
 from zonelake.workspace import materialize
 
-CIRCUMSTANCES = ("crash_kind", "weather", "lanes", "road_shape", "land_use", "day_phase", "vehicles")
+CIRCUMSTANCES = (
+    "crash_kind",
+    "weather",
+    "lanes",
+    "road_shape",
+    "land_use",
+    "day_phase",
+    "vehicles",
+)
 HASH_SLOTS = 2**14
 # The weight of the penalty in records: a category needs about this many to be believed.
 PRIOR_RECORDS = 2
@@ -51,7 +59,7 @@ class OddsModel:
         regression = LogisticRegression(
             weightCol="weight", regParam=penalty, standardization=False, maxIter=30, tol=1e-4
         )
-        Pipeline(stages=[hasher, regression]).fit(training).write().overwrite().save(path)
+        Pipeline(stages=[hasher, regression]).fit(training).save(path)
 
     def predict(self, rows: DataFrame, path: str) -> DataFrame:
         """The rows with the ``probability`` that the model stored at ``path`` gives them."""

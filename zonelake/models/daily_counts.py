@@ -111,12 +111,13 @@ def train(days: DataFrame, path: str) -> None:
     regression = GeneralizedLinearRegression(
         family="poisson", offsetCol="offset", regParam=penalty, tol=1e-3
     )
-    Pipeline(stages=[assembler, regression]).fit(examples).write().overwrite().save(path)
+    Pipeline(stages=[assembler, regression]).fit(examples).save(path)
 
 
 def predict(days: DataFrame, path: str) -> DataFrame:
     """The days with the stored model's ``forecast``; a series without history stays at 0."""
-    scored = PipelineModel.load(path).transform(days.select("*", "inputs.*", F.lit(0.0).alias("offset")))
+    at_level_one = days.select("*", "inputs.*", F.lit(0.0).alias("offset"))
+    scored = PipelineModel.load(path).transform(at_level_one)
     return scored.withColumn("forecast", F.col("prediction") * F.col("level"))
 
 

@@ -5,76 +5,107 @@ price. Each product's price is a common price plus its own difference. The diffe
 towards zero, so rare and unseen products cost about the common price.
 """
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from zonelake.workspace import materialize
-
 ORDER_ID = "id_ordem_servico"
-# Beyond this many products, several share one price difference. It bounds an order's vector.
+# Beyond this many products, several share one price difference. It bounds an order's entries.
 MAX_SLOTS = 2**20
-# Prices beyond these shares of the training orders are mostly typing errors.
-PLAUSIBLE_SHARES = (0.002, 0.998)
+# The features that follow the product slots.
+TOTALS = ("units", "item_count")
+# An order of more items and units than this is described by its totals alone: the differences of
+# so many products average out, and its one price says nothing about any of them.
+BULK_SIZE = 64
+# The weight of the penalty in orders: a product needs about this many for a price of its own.
+PRIOR_ORDERS = 6
+# Prices per size beyond these shares of the orders are mostly typing errors, and are pulled in.
+PLAUSIBLE_SHARES = (0.005, 0.995)
 
 
-def train(priced_orders: DataFrame, items: DataFrame, path: str) -> None:
-    """Learn the prices from orders with a ``valor_total`` and store the model at ``path``."""
-    products = items.agg(F.approx_count_distinct("fk_produto")).first()[0]
-    slots = min(2 * products + 1, MAX_SLOTS)
-    price = F.col("valor_total").cast("double")
-    count, bounds = priced_orders.agg(
-        F.count("*"), F.percentile_approx(price, list(PLAUSIBLE_SHARES))
-    ).first()
-    if count == 0:
-        priced_orders = items.sparkSession.range(1).selectExpr(
-            f"CAST(NULL AS bigint) AS {ORDER_ID}", "0 AS valor_total"
-        )
-    low, high = bounds or (0.0, 0.0)
-    label = F.least(F.greatest(price, F.lit(low)), F.lit(high)).alias("label")
-    examples = _with_features(priced_orders, items, slots).select("features", label)
-    regression = LinearRegression(
-        solver="l-bfgs", regParam=1 / max(count, 1), standardization=False, maxIter=40, tol=1e-4
-    )
-    regression.fit(materialize(examples, "training")).write().overwrite().save(path)
+def slots_for(items: DataFrame) -> int:
+    """How many product slots a new model needs for the products of these items."""
+    return min(2 * items.agg(F.approx_count_distinct("fk_produto")).first()[0] + 1, MAX_SLOTS)
 
 
-def predict(orders: DataFrame, items: DataFrame, path: str) -> DataFrame:
-    """The orders with their ``item_count`` and the stored model's price ``estimate``."""
-    model = LinearRegressionModel.load(path)
-    quoted = model.transform(_with_features(orders, items, model.numFeatures - 2))
-    return quoted.select(*orders.columns, "item_count", F.col("prediction").alias("estimate"))
+def slots_of_model(path: str) -> int:
+    """How many product slots the model stored at ``path`` was trained with."""
+    return PipelineModel.load(path).stages[0].numFeatures - len(TOTALS)
 
 
-def _with_features(orders: DataFrame, items: DataFrame, slots: int) -> DataFrame:
-    """A sparse vector per order: the units in each product slot, all units, and the item count."""
+def with_features(orders: DataFrame, items: DataFrame, slots: int) -> DataFrame:
+    """The orders with their ``item_count``, ``size`` and sparse ``features``.
+
+    The features are the units per product slot and the totals. A null quantity is one unit.
+    """
     slot = F.pmod("fk_produto", F.lit(slots)).cast("int").alias("slot")
     per_slot = items.groupBy(F.col("fk_ordem_servico").alias(ORDER_ID), slot).agg(
         F.count("*").alias("item_count"),
         F.sum(F.coalesce("quantidade", F.lit(1)).cast("double")).alias("units"),
     )
     entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "units"))
-    contents = (
-        per_slot.dropna(subset=ORDER_ID)
-        .groupBy(ORDER_ID)
-        .agg(
-            F.sum("item_count").alias("item_count"),
-            F.sum("units").alias("units"),
-            F.sort_array(F.collect_list(entry)).alias("entries"),
-        )
+    contents = per_slot.groupBy(ORDER_ID).agg(
+        *(F.sum(name).alias(name) for name in TOTALS),
+        F.sum(F.abs("units") + F.col("item_count")).alias("size"),
+        F.sort_array(F.collect_list(entry)).alias("entries"),
     )
-    filled = orders.join(contents, ORDER_ID, "left").fillna(0, ["item_count", "units"])
-    indices = F.concat(F.coalesce("entries.slot", F.array()), F.lit([slots, slots + 1]))
-    values = F.concat(F.coalesce("entries.units", F.array()), F.array("units", "item_count"))
-    return filled.withColumn("features", _sparse_vector(slots + 2, indices, values))
+    filled = orders.join(contents, ORDER_ID, "left").fillna(0, [*TOTALS, "size"])
+    entries = F.when(F.col("size") <= BULK_SIZE, F.col("entries"))
+    width = slots + len(TOTALS)
+    indices = F.concat(F.coalesce(entries["slot"], F.array()), F.lit(list(range(slots, width))))
+    values = F.concat(F.coalesce(entries["units"], F.array()), F.array(*TOTALS))
+    features = _sparse_vector(width, indices, values)
+    return filled.select(*orders.columns, "item_count", "size", features)
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """No SQL function builds a sparse vector, but Spark reads one from its JSON form."""
-    vector = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+def train(priced: DataFrame, slots: int, path: str) -> None:
+    """Learn from orders with features and a ``valor_total``, and store the model at ``path``.
+
+    The model never quotes below the lowest or above the highest price that it has seen.
+    """
+    price, size = F.col("valor_total").cast("double"), F.col("size") + 1
+    count, lowest, highest, rates = priced.agg(
+        F.count("*"),
+        F.min(price),
+        F.max(price),
+        F.percentile_approx(price / size, PLAUSIBLE_SHARES),
+    ).first()
+    if count:
+        label = F.least(F.greatest(price, size * rates[0]), size * rates[1])
+        # Errors grow with the size, so a single bulk order would otherwise outvote all others.
+        weight = F.when(F.col("size") > BULK_SIZE, size**-2).otherwise(1.0)
+        examples = priced.select("features", label, weight)
+    else:
+        nothing = _sparse_vector(slots + len(TOTALS), F.array(), F.array())
+        examples = priced.sparkSession.range(1).select(nothing, F.lit(0.0), F.lit(1.0))
+    examples = examples.toDF("features", "label", "weight")
+
+    # Spark divides the penalty by the spread of the labels, which this undoes.
+    spread = examples.where("weight = 1").agg(F.stddev_pop("label")).first()[0] or 1.0
+    regression = LinearRegression(
+        weightCol="weight",
+        solver="l-bfgs",
+        regParam=PRIOR_ORDERS * spread / max(count, 1),
+        standardization=False,
+        maxIter=20,
     )
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), schema)["vector"]
+    estimate = f"least(greatest(prediction, {lowest or 0}D), {highest or 0}D)"
+    bounds = SQLTransformer(statement=f"SELECT *, {estimate} AS estimate FROM __THIS__")
+    Pipeline(stages=[regression, bounds]).fit(examples).save(path)
+
+
+def predict(orders: DataFrame, path: str) -> DataFrame:
+    """Orders with features, and the price ``estimate`` of the model stored at ``path``."""
+    return PipelineModel.load(path).transform(orders).drop("prediction")
+
+
+def _sparse_vector(width: int, indices: Column, values: Column) -> Column:
+    """No SQL function builds a sparse vector, but Spark reads one from its JSON form."""
+    parts = {"type": F.lit(0), "size": F.lit(width), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("features")
+    schema = StructType([StructField("features", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(vector)), schema)["features"].alias("features")

@@ -14,7 +14,7 @@ from zonelake.models import accident_odds, daily_counts, order_value, suggestion
 from zonelake.shop.panels import active
 from zonelake.sinks.parquet import replace_table
 from zonelake.sources import tables
-from zonelake.workspace import new_folder
+from zonelake.workspace import materialize, new_folder
 
 TRAINING_ENDS = date(2026, 1, 1)
 
@@ -84,15 +84,21 @@ def estimate_order_value(
     is_early = F.col("data_atualizacao").cast("date") < cutoff
     teaches = (F.col("valor_total").isNotNull() & is_early).eqNullSafe(True)
     path = new_folder(spark, "price-model")
-    order_value.train(orders.where(teaches), items, path)
-    quotes = order_value.predict(orders.where(~teaches), items, path)
+    slots = order_value.slots_for(items)
+    described = materialize(order_value.with_features(orders, items, slots), "order-features")
+    order_value.train(described.where(teaches), slots, path)
+    quotes = order_value.predict(described.where(~teaches), path)
     return quotes.select("id_ordem_servico", "item_count", "valor_total", "estimate")
 
 
-def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_ENDS) -> DataFrame:
+def recommend_products(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_ENDS
+) -> DataFrame:
     """Suggest five products for each order from the cutoff on, with its last product hidden."""
     used = suggestions.used_products(
-        tables.items(spark, data_dir), tables.products(spark, data_dir), tables.orders(spark, data_dir)
+        tables.items(spark, data_dir),
+        tables.products(spark, data_dir),
+        tables.orders(spark, data_dir),
     )
     is_early = F.col("updated_at").cast("date") < cutoff
     path = new_folder(spark, "suggestion-model")

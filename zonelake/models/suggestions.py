@@ -5,15 +5,15 @@ share of them that did. An order is offered the best followers of any of its pro
 from the list of the most used products.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonelake.functions import ColumnOrName
 from zonelake.operators import itemsets
 from zonelake.operators.columns import union_by_name, with_overall
 from zonelake.operators.joins import lookup_join, measured
 from zonelake.operators.ordered import running_totals
 from zonelake.operators.ranking import top_k_per_group
-from zonelake.sinks.parquet import replace_table
 from zonelake.workspace import materialize
 
 # Each product is taken to have had this many more orders without any follower, so that a share
@@ -52,7 +52,7 @@ def train(members: DataFrame, path: str, min_orders: int = 3) -> None:
     score = F.col("baskets") / (F.col("orders") + PRIOR_ORDERS)
     lists = union_by_name([followers, popular]).select("leader", "item", score.alias("score"))
     ranked = running_totals(lists, ["leader"], [F.desc("score"), "item"], {"entries": F.lit(1)})
-    replace_table(ranked, path)
+    ranked.write.parquet(path)
 
 
 def suggest(members: DataFrame, path: str, k: int = 5) -> DataFrame:
@@ -67,7 +67,7 @@ def suggest(members: DataFrame, path: str, k: int = 5) -> DataFrame:
     readers = union_by_name([leaders.withColumnRenamed("item", "leader"), sizes])
 
     # Lists are read in pages that double in length, which makes "the first n" an equi-join.
-    def page(length):
+    def page(length: ColumnOrName) -> Column:
         return F.length(F.bin(length))
 
     named = F.struct("leader").alias("list")

@@ -26,14 +26,9 @@ def strip_strings(frame: DataFrame, among: Sequence[str] | None = None) -> DataF
     """Strip every string column, or those ``among`` some; values left empty become null."""
     chosen = frame.columns if among is None else among
     names = [name for name, kind in frame.dtypes if kind == "string" and name in chosen]
-    if not names:
-        return frame
-    # One loop over an array: an expression per column would, on a wide table, generate a method
-    # too long for the JVM to compile, which runs four times slower.
-    gathered = frame.withColumn("_strings", F.array(*map(as_column, names)))
-    stripped = gathered.withColumn("_strings", tidy_each("_strings"))
-    columns = {name: F.expr(f"_strings[{index}]") for index, name in enumerate(names)}
-    return stripped.withColumns(columns).drop("_strings")
+    # An array function takes the projection out of whole-stage code generation. On a wide table
+    # that would give one method too long for the JVM to compile, which runs four times slower.
+    return frame.withColumns({name: tidy_each(f"array({quoted(name)})")[0] for name in names})
 
 
 def apply_types(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -88,7 +88,9 @@ def _best_start(summary: np.ndarray, k: int, rng: np.random.Generator) -> list[t
     return [(x, y) for x, y in places.tolist()]
 
 
-def _run_once(places: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator):
+def _run_once(
+    places: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """The cost and the centres of one k-means++ run over the summary."""
 
     def distances(centres: np.ndarray) -> np.ndarray:

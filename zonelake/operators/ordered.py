@@ -7,7 +7,7 @@ slice. A group that holds most of the table is therefore spread over most of the
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonelake.functions import ColumnOrName
@@ -32,6 +32,7 @@ def running_totals(
     sliced = _in_slices(frame.withColumns({own[name]: amounts[name] for name in own}), keys, order)
     sums = sliced.groupBy(_SLICE, *keys).agg(*(F.sum(own[name]).alias(own[name]) for name in own))
 
+    # This window sees one row per slice, so it stays small even without keys.
     slices = Window.partitionBy(*keys).orderBy(_SLICE)
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -58,7 +59,9 @@ def exact_median(weighted: DataFrame, keys: Sequence[str], value: str, weight: s
     return middle.groupBy(*keys).agg(F.avg(F.col(value).cast("double")).alias("median"))
 
 
-def value_runs(frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+def value_runs(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
     """One row per maximal run of consecutive rows with the same ``value``, null equalling null.
 
     Besides the keys and the value, a run has its ``run_no`` from 1, its ``run_length`` in rows,
@@ -126,7 +129,7 @@ def _in_slices(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
 
 def _behind_carried_row(
     sliced: DataFrame, carried: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
-):
+) -> tuple[DataFrame, WindowSpec]:
     """Both tables stacked, and a window that puts the carried row first in each slice's group."""
     rows = union_by_name(
         [sliced.withColumn("_carried", F.lit(False)), carried.withColumn("_carried", F.lit(True))]

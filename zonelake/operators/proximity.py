@@ -6,10 +6,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.operators.joins import lookup_join
-
-# A cell is this many tolerances wide, so a row looks into one and a half cells per dimension.
-CELL_WIDTH = 4
+# A cell is this many tolerances wide, so only one row in four also looks into a second one.
+CELL_WIDTH = 8
 
 
 def close_pairs(
@@ -18,23 +16,25 @@ def close_pairs(
     """Pairs with equal ``keys`` that differ by at most the tolerance in each named column.
 
     The result holds the two rows as structs ``a`` and ``b``, ``a`` having the smaller
-    ``identity``; rows with the same identity never pair. Rows meet through an equi-join on grid
-    cells, so each is compared only with those in its own neighbourhood.
+    ``identity``; rows with the same identity never pair.
+
+    Rows meet through an equi-join on grid cells, so each is compared only with its neighbours and
+    a busy key is spread over its cells. Both sides come straight from a shuffle, which lets
+    adaptive execution split a cell that is still too large. Merge copies beforehand.
     """
-    cells = {name: f"_{name}_cell" for name in tolerances}
 
     def cell(name: str, shift: int) -> Column:
         edge = F.col(name) + F.lit(shift * tolerances[name])
         return F.floor(edge.cast("double") / float(CELL_WIDTH * tolerances[name] or 1))
 
-    row = F.struct(*points.columns)
-    homes = points.select(*keys, *(cell(name, 0).alias(cells[name]) for name in cells), row.alias("b"))
+    cells = {f"_{name}_cell": name for name in tolerances}
+    homes = points.withColumns({column: cell(name, 0) for column, name in cells.items()})
     probes = points
-    for name in cells:
-        probes = probes.withColumn(cells[name], F.explode(F.sequence(cell(name, -1), cell(name, 1))))
-    probes = probes.select(*keys, *cells.values(), row.alias("a"))
+    for column, name in cells.items():
+        probes = probes.withColumn(column, F.explode(F.sequence(cell(name, -1), cell(name, 1))))
 
-    pairs = lookup_join(probes, homes, [*keys, *cells.values()], spread_by=["a"])
+    on, row = [*keys, *cells], F.struct(*points.columns)
+    pairs = probes.select(*on, row.alias("a")).join(homes.select(*on, row.alias("b")), on)
     for name, tolerance in tolerances.items():
         pairs = pairs.where(F.abs(F.col("a")[name] - F.col("b")[name]) <= F.lit(tolerance))
     return pairs.where(F.col("a")[identity] < F.col("b")[identity]).select("a", "b")

@@ -1,5 +1,10 @@
-"""A Spark session with the settings that suit the jobs."""
+"""A Spark session with the settings that suit the jobs, and what jobs need to ask of it."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
@@ -25,6 +30,18 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+    """Run a few independent actions at once, so that small ones don't leave the cluster idle.
+
+    Returns when all have ended, and then raises the first one's error if any failed.
+    """
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(copy_context().run, in_session(action)) for action in actions]
+    for run in runs:
+        run.result()
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's estimate of a table's size, which for a stored one is that of its files."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -66,9 +66,9 @@ def status_counts_by_month(updates: DataFrame) -> DataFrame:
     A version adds one to its status when it starts and takes it back when the next one does.
     Summing these changes spares copying every order into every later month.
     """
-    dated = updates.dropna(subset="data_atualizacao").select(
-        ORDER_ID, first_of_month("data_atualizacao").alias("month"), "status", "ativo", *ORDER_VERSION
-    )
+    month = first_of_month("data_atualizacao").alias("month")
+    dated = updates.dropna(subset="data_atualizacao")
+    dated = dated.select(ORDER_ID, month, "status", "ativo", *ORDER_VERSION)
     closing = keep_newest(dated, [ORDER_ID, "month"], ORDER_VERSION)
     replaced_in = F.lead("month").over(Window.partitionBy(ORDER_ID).orderBy("month"))
     steps = F.stack(F.lit(2), "month", F.lit(1), "until", F.lit(-1)).alias("month", "change")

@@ -38,7 +38,7 @@ def top_products_by_month(
 
 
 def abc_classes(items: DataFrame, products: DataFrame) -> DataFrame:
-    """The whole catalogue ranked by units sold and classed A, B, C or unsold; returns are ignored."""
+    """The whole catalogue ranked by units sold, returns ignored, and classed A, B, C or unsold."""
     sold = panels.units_sold(items.where(F.col("quantidade") > 0))
     catalogue = products.join(sold, "id_produto", "left").select(
         "id_produto", F.coalesce("total_vendido", F.lit(0)).alias("units")
@@ -85,7 +85,7 @@ def basket_members(items: DataFrame) -> DataFrame:
 
 
 def bought_together(items: DataFrame, min_baskets: int = 3) -> DataFrame:
-    """Pairs of products that share orders, and their ``lift``: how many times more than by chance."""
+    """Pairs of products that share orders, with the ``lift`` over what chance would give."""
     members = basket_members(items)
     counts = measured(itemsets.basket_counts(members))
     pairs = itemsets.frequent_pairs(members, min_baskets)

@@ -62,7 +62,9 @@ def revenue_growth(orders: DataFrame) -> DataFrame:
 
     within_year = Window.partitionBy(F.year("time")).orderBy("time")
     series = series.withColumn("year_to_date", F.sum("faturamento").over(within_year))
-    return series.select(F.col("time").cast("timestamp_ntz"), "faturamento", "year_to_date", *ratios)
+    return series.select(
+        F.col("time").cast("timestamp_ntz"), "faturamento", "year_to_date", *ratios
+    )
 
 
 def ticket_percentiles(orders: DataFrame) -> DataFrame:

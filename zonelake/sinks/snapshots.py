@@ -1,11 +1,14 @@
 """Parquet tables that change together, or not at all."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake import storage
+from zonelake.session import run_together
+from zonelake.sinks.parquet import replace_table
 
 SLOTS = 3
 
@@ -53,10 +56,11 @@ class Snapshots:
         """
         current = self.version()
         version = 0 if current is None else current + 1
-        for name, frame in tables.items():
-            frame.write.mode("overwrite").parquet(f"{self._folder(version)}/{name}")
+        targets = {f"{self._folder(version)}/{name}": frame for name, frame in tables.items()}
         for name, frame in (logs or {}).items():
-            frame.write.mode("overwrite").parquet(f"{self.path}/{name}/version={version}")
+            targets[f"{self.path}/{name}/version={version}"] = frame
+        writes = (partial(replace_table, frame, path) for path, frame in targets.items())
+        run_together(self.spark, writes)
         storage.write_marker(self.spark, self._marker(version), version)
 
     def _published(self) -> int:

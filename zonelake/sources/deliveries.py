@@ -209,7 +209,8 @@ def _raw_route() -> dict[str, Column]:
 @cache
 def _raw_columns() -> dict[str, Column]:
     def renamed(name: Column) -> Column:
-        return F.coalesce(*(F.when(name == old, new) for old, new in ACCIDENT_RENAMES.items()), name)
+        new_names = (F.when(name == old, new) for old, new in ACCIDENT_RENAMES.items())
+        return F.coalesce(*new_names, name)
 
     has_header = F.col("dataset") == keys.ACCIDENTS
     header = F.transform("header", lambda name: F.replace(F.upper(strip(name)), F.lit(",")))
@@ -224,12 +225,13 @@ def _raw_columns() -> dict[str, Column]:
 
 @cache
 def _trusted_columns() -> dict[str, Column]:
-    lacks_city = ~F.array_contains("header", "CIDADE")
+    def renamed(name: Column) -> Column:
+        stands_in = (name == "MUNICIPIO") & ~F.array_contains("header", "CIDADE")
+        return F.when(stands_in, "CIDADE").otherwise(name)
+
     return {
         "dataset": keys.dataset_of("object_key"),
         "file_name": F.col("object_key"),
         "header_no": F.col("head_no"),
-        "names": F.transform(
-            "header", lambda name: F.when(lacks_city & (name == "MUNICIPIO"), "CIDADE").otherwise(name)
-        ),
+        "names": F.transform("header", renamed),
     }

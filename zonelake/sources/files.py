@@ -33,6 +33,9 @@ from zonelake.workspace import materialize
 
 LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.[cC][sS][vV],part-*.txt}"}
 
+# A dictionary would shrink repeated lines to nothing, and Spark would give them all to one task.
+_COPY_OPTIONS = {"parquet.enable.dictionary#content": "false"}
+
 # A part file, with the folder that gathers the parts of one delivery as group 1.
 _PART = r"((?:\A|/)(?:file_name=[^/]*|object_key=[^/]*/delivered_at=[^/]*))/part-([0-9]+)[^/]*\z"
 
@@ -51,7 +54,7 @@ def read_deliveries(
     """
     paths = [root] if uris is None else [_literal_path(uri) for uri in uris]
     text = spark.read.options(**LISTING_OPTIONS).text(paths, lineSep="\n")
-    copy = materialize(_scan(text, containing), "delivered-lines")
+    copy = materialize(_scan(text, containing), "delivered-lines", **_COPY_OPTIONS)
     depth = storage.depth(spark, root)
     splits = materialize(_describe_splits(copy, depth), "file-splits")
     lines = (

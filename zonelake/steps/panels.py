@@ -27,12 +27,16 @@ def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the month that it counts in."""
-    return orders(spark, data_dir).select("id_ordem_servico", "data_atualizacao", panels.order_month())
+    return orders(spark, data_dir).select(
+        "id_ordem_servico", "data_atualizacao", panels.order_month()
+    )
 
 
 def sort_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active orders in the order of the revenue series."""
-    listed = filter_active(spark, data_dir).select(panels.order_month(), "id_ordem_servico", "valor_total")
+    listed = filter_active(spark, data_dir).select(
+        panels.order_month(), "id_ordem_servico", "valor_total"
+    )
     return listed.orderBy("time", "id_ordem_servico")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonelake.accidents.facts import read_facts
-from zonelake.functions.dates import seconds_between
+from zonelake.functions.dates import SECONDS_PER_DAY, seconds_between
 from zonelake.operators.columns import with_overall
 from zonelake.settings import CANCELLED, FINISHED
 from zonelake.shop import panels
@@ -13,8 +13,6 @@ from zonelake.shop.history import ORDER_ID, current_versions
 from zonelake.sinks.snapshots import Snapshots
 from zonelake.streaming.batches import publish_each_batch
 
-SECONDS_PER_DAY = 86_400
-
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
     """What one of the jobs below has stored at ``path`` after its latest batch."""
@@ -22,7 +20,11 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
 
 
 def follow_top_products(
-    items: DataFrame, products: DataFrame, path: str, k: int = panels.TOP, interval: str | None = None
+    items: DataFrame,
+    products: DataFrame,
+    path: str,
+    k: int = panels.TOP,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the ``k`` best sellers of the static catalogue current as ``items`` arrive.
 
@@ -86,7 +88,9 @@ def follow_stalled_orders(
         clock = store.read_like("clock", times).unionByName(times).agg(F.max("now").alias("now"))
 
         is_open = F.col("status").isNull() | ~F.col("status").isin(FINISHED, CANCELLED)
-        opened = panels.active(changed).where(is_open).select(ORDER_ID, "status", "data_atualizacao")
+        opened = panels.active(changed).where(is_open).select(
+            ORDER_ID, "status", "data_atualizacao"
+        )
         unchanged = store.read_like("open", opened).join(changed, ORDER_ID, "left_anti")
         still_open = unchanged.unionByName(opened)
 

@@ -35,13 +35,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_scope_folder.get() or _process_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
+def materialize(frame: DataFrame, label: str = "table", **write_options: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table.
 
     This cuts the lineage, and it tells the optimizer the real size for later joins.
     """
     path = new_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.options(**write_options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
