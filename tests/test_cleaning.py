@@ -7,6 +7,7 @@ from tests.made_up import NBSP, table
 from zonelake.accidents.cleaning import clean_accidents, refine_accidents
 from zonelake.holidays import cleaning
 from zonelake.holidays.names import unify_names
+from zonelake.holidays.quality import export_without_empty_columns
 
 
 def test_accident_columns_may_be_spelled_loosely_missing_or_unknown(spark):
@@ -70,3 +71,12 @@ def test_spellings_of_one_feast_get_one_name(spark):
     unified = unify_names(table(spark, "holiday_records", rows)).collect()
     assert {row.dia: row.feast for row in unified} == {name: feast for _, name, feast in sightings}
     assert sum(row.entries for row in unified) == len(sightings)
+
+
+def test_each_source_is_written_with_only_its_filled_columns(spark, tmp_path):
+    rows = [("a.csv", "1/1/2030"), ("a.csv", None, ""), ("b.csv",), ("b.csv",)]
+    export_without_empty_columns(table(spark, "holiday_records", rows), str(tmp_path))
+    filled, empty = (spark.read.json(f"{tmp_path}/source={name}") for name in ("a.csv", "b.csv"))
+    assert filled.columns == ["data_feriado", "dia"]
+    assert rows_of(filled) == in_any_order([("1/1/2030", None), (None, "")])
+    assert (empty.columns, empty.count()) == ([], 2)

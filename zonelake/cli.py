@@ -31,6 +31,7 @@ OPTIONS = {
     "--raw-prefix": {"default": settings.RAW_PREFIX, "help": "folder of the raw keys"},
     "--trusted-prefix": {"default": settings.TRUSTED_PREFIX, "help": "folder of the trusted keys"},
     "--client-prefix": {"default": settings.CLIENT_PREFIX, "help": "folder of the extracts"},
+    "--only": {"nargs": "+", "metavar": "KEY", "help": "read just these raw files"},
     "--state": {"default": settings.HOME_STATE, "help": "the client's state"},
     "--cause": {"default": settings.MECHANICAL_CAUSE, "help": "text that selects an accident"},
     "--interval": {"default": "10 seconds", "help": "how often to look for new files"},
@@ -58,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for_client = ("--trusted-prefix", "--client-prefix", "--state", "--cause")
     for_zones = ("raw", "trusted", "client", "--raw-prefix", *for_client)
     for_trusted = ("raw", "trusted", "--raw-prefix", "--trusted-prefix")
-    add("raw-to-trusted", _raw_to_trusted, *for_trusted, "--output")
+    add("raw-to-trusted", _raw_to_trusted, *for_trusted, "--only", "--output")
     add("trusted-to-client", _trusted_to_client, "trusted", "client", *for_client, "--output")
     add("all-zones", _all_zones, *for_zones, "--output")
     add("follow-zones", _follow_zones, *for_zones, "--interval", "--until-done")
@@ -72,8 +73,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _raw_to_trusted(args: argparse.Namespace) -> None:
     """Clean the raw files into the trusted zone."""
-    prefixes = (args.trusted_prefix, args.raw_prefix)
-    _report(raw_stage.raw_to_trusted(build_session(), args.raw, args.trusted, *prefixes), args)
+    choices = (args.trusted_prefix, args.raw_prefix, args.only)
+    _report(raw_stage.raw_to_trusted(build_session(), args.raw, args.trusted, *choices), args)
 
 
 def _trusted_to_client(args: argparse.Namespace) -> None:

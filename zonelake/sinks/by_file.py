@@ -81,10 +81,9 @@ def restore_deliveries(lines: DataFrame) -> str:
     Returns the new root folder, which lies in the scratch space.
     """
     spark, order = lines.sparkSession, [*DELIVERY, "line_no"]
-    tasks = max(
-        spark.sparkContext.defaultParallelism, estimated_bytes(lines) // STORED_BYTES_PER_TASK
-    )
-    labelled = lines.repartitionByRange(min(tasks, shuffle_partitions(spark)), *order).select(
+    needed = estimated_bytes(lines) // STORED_BYTES_PER_TASK
+    tasks = min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+    labelled = lines.repartitionByRange(tasks, *order).select(
         to_label("object_key").alias("object_key"),
         to_label(F.col("delivered_at").cast("string")).alias("delivered_at"),
         "line_no",

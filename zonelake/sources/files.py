@@ -13,6 +13,7 @@ A folder ``delivered_at=<label>`` anywhere in a path states the time of delivery
 the key, so several versions of one file can lie side by side.
 """
 
+import re
 from collections.abc import Sequence
 from functools import cache
 from urllib.parse import unquote
@@ -22,10 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake import storage
+from zonelake.functions import ColumnOrName
 from zonelake.functions.csv_text import BYTE_ORDER_MARK
 from zonelake.functions.dates import utc_time
 from zonelake.functions.keys import from_label
-from zonelake.functions.text import mentions
 from zonelake.operators.columns import computed_once
 from zonelake.operators.joins import lookup_join
 from zonelake.schemas import DELIVERY, LINE_TYPES
@@ -40,21 +41,18 @@ _COPY_OPTIONS = {"parquet.enable.dictionary#content": "false"}
 _PART = r"((?:\A|/)(?:file_name=[^/]*|object_key=[^/]*/delivered_at=[^/]*))/part-([0-9]+)[^/]*\z"
 
 
-def read_deliveries(
-    spark: SparkSession, root: str, containing: str = "", uris: Sequence[str] | None = None
-) -> DataFrame:
+def read_deliveries(spark: SparkSession, root: str, only: Sequence[str] | None = None) -> DataFrame:
     """One row per line of every CSV file below ``root``, numbered from 1, with its exact bytes.
 
     Files are read once, in splits, into a scratch table. Later passes read that copy, so a file
     that is sent again while a job runs cannot change under it. A file of no bytes counts as one
     blank line, so that it still replaces its earlier version.
 
-    ``containing`` spares reading files whose path lacks that word in any case. ``uris`` limits
-    the read to those deliveries, as :func:`delivery_location` names them.
+    ``only`` limits the read to some deliveries, given as paths below the root.
     """
-    paths = [root] if uris is None else [_literal_path(uri) for uri in uris]
-    text = spark.read.options(**LISTING_OPTIONS).text(paths, lineSep="\n")
-    copy = materialize(_scan(text, containing), "delivered-lines", **_COPY_OPTIONS)
+    paths = [root] if only is None else [f"{root}/{_without_wildcards(path)}" for path in only]
+    text = spark.read.options(**LISTING_OPTIONS).text(sorted(set(paths)), lineSep="\n")
+    copy = materialize(_scan(text), "delivered-lines", **_COPY_OPTIONS)
     depth = storage.depth(spark, root)
     splits = materialize(_describe_splits(copy, depth), "file-splits")
     lines = (
@@ -67,8 +65,7 @@ def read_deliveries(
         )
         .toDF(*LINE_TYPES)
     )
-    listed = [uri for uri in text.inputFiles() if containing.lower() in uri.lower()]
-    empty = _without_lines(listed, splits, depth)
+    empty = _without_lines(text.inputFiles(), splits, depth)
     return lines.unionByName(_one_blank_line_each(spark, empty, depth)) if empty else lines
 
 
@@ -77,21 +74,25 @@ def count_files(spark: SparkSession, root: str) -> int:
     return len(spark.read.options(**LISTING_OPTIONS).text(root).inputFiles())
 
 
-def delivery_location(uri: Column) -> Column:
-    """Where the whole delivery lies that a file belongs to: its folder of parts, or itself."""
-    return F.regexp_replace(uri, _PART, "$1")
+def delivery_location(uri: ColumnOrName, depth: int) -> Column:
+    """Where the delivery that a file belongs to lies below a root folder of the given depth.
 
+    That is the file's folder if it is one of several parts, and else the file itself.
+    """
+    relative = F.regexp_replace(uri, rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/", "")
+    path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, _PART, "$1")
 
-def _scan(text: DataFrame, containing: str) -> DataFrame:
-    lines = text.selectExpr(
+
+def _scan(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_size AS file_size",
         "unix_millis(_metadata.file_modification_time) AS modified",
         "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS row",
         "binary(value) AS content",
     )
-    wanted = lines.where(mentions("uri", containing)) if containing else lines
-    return wanted.withColumn("row", F.monotonically_increasing_id())
 
 
 def _describe_splits(copy: DataFrame, depth: int) -> DataFrame:
@@ -126,7 +127,7 @@ def _without_lines(listed: list[str], splits: DataFrame, depth: int) -> list[str
     """One file of each listed delivery in which the scan found nothing."""
     if splits.where("split_start = 0").count() == len(listed):
         return []
-    location = _place_of_file(depth)["location"].alias("location")
+    location = delivery_location("uri", depth).alias("location")
     listing = splits.sparkSession.createDataFrame(pa.table({"uri": listed})).select("uri", location)
     unread = listing.join(splits.select(location), "location", "left_anti")
     return list({row.location: row.uri for row in unread.collect()}.values())
@@ -142,10 +143,8 @@ def _one_blank_line_each(spark: SparkSession, uris: list[str], depth: int) -> Da
 @cache
 def _place_of_file(depth: int) -> dict[str, Column]:
     """From a ``uri``: its delivery's location below a root of that depth, and its part in it."""
-    relative = F.regexp_replace("uri", rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/", "")
-    path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
     return {
-        "location": delivery_location(path),
+        "location": delivery_location("uri", depth),
         "part_no": F.get(F.regexp_extract_all("uri", F.lit(_PART), 2), 0).cast("bigint"),
         "repeats_header": F.regexp_extract("uri", _PART, 1).startswith("/file_name="),
     }
@@ -168,6 +167,6 @@ def _delivery_of_file() -> dict[str, Column]:
     }
 
 
-def _literal_path(uri: str) -> str:
-    """A URI as a path in which Spark's readers see no wildcards."""
-    return "".join("\\" + char if char in "\\*?[]{}" else char for char in unquote(uri))
+def _without_wildcards(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
