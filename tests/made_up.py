@@ -233,7 +233,7 @@ def _odd_accidents(pick):
 
 def _odd_holidays(pick):
     choices = (
-        ["a/Feriado_NACIONAL.csv", "a/estadual.csv", "a/municipal ç*.csv", ""],
+        ["a/Feriado_NACIONAL.csv", "a/estadual.csv", "a/municipal ç*.csv", "", "ç" * 300],
         _odd_dates(),
         ["Dia de Folia", f" DIA DA{NBSP}Folia ", "Dia dos Pais", "Dia de ", "Dia de", "", None],
         ["NACIONAL", " estadual", "ESTADUAL", "MUNICIPAL", "municipal ", "FACULTATIVO", "", None],

@@ -81,6 +81,7 @@ def test_a_long_csv_is_written_in_parts_that_each_have_the_header(spark, tmp_pat
 
 def test_an_export_keeps_any_text_and_replaces_the_earlier_one(spark, tmp_path):
     texts = ['x "y", z', "two\nlines", "cr\r\nlf", "back\\", '\\"', " padded ", "#", "NA", "😀"]
+    texts += ['\0"', '"\0']
     rows = [(text, None) for text in texts] + [(None, None)]
     write_csv(spark.range(3), str(tmp_path))
     write_csv(table(spark, "a string, b string", rows), str(tmp_path))

@@ -5,6 +5,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.comparing import in_any_order, rows_of
@@ -14,7 +15,7 @@ from zonelake.shop import dashboard, panels
 from zonelake.shop.database import import_shop
 from zonelake.shop.history import StoredOrders
 from zonelake.sources import tables
-from zonelake.sources.jdbc import Database
+from zonelake.sources.jdbc import Database, read_sql_table
 
 EARLY, LATE = datetime(2024, 1, 1), datetime(2024, 2, 1)
 SHOP = {
@@ -81,10 +82,22 @@ def test_statuses_can_be_compared_like_a_database_that_ignores_case(spark):
     assert rows_of(panels.orders_by_status(orders, "UNICODE_CI_AI").drop("status")) == [(2,)]
 
 
-def test_the_import_copies_every_value_unchanged(spark, tmp_path):
-    # Derby ships with Spark and runs inside its JVM, without a server.
+@pytest.fixture
+def database(spark, tmp_path):
+    """An empty Derby database, which ships with Spark and runs inside its JVM without a server."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=4)
+
+
+def test_connections_share_a_table_evenly_despite_a_far_key(spark, database):
+    spark.range(1000).selectExpr(f"if(id = 0, {2**63 - 1}, id) AS ID").write.jdbc(database.url, "t")
+    rows = read_sql_table(spark, database, "t", {"id": "bigint"})
+    shares = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+    assert shares == pytest.approx(dict.fromkeys(range(4), 250), abs=2)
+    assert sum(shares.values()) == 1000
+
+
+def test_the_import_copies_every_value_unchanged(spark, database, tmp_path):
     for name, rows in SHOP.items():
         source = table(spark, name, rows)
         if "ativo" in source.columns:

@@ -16,6 +16,9 @@ NATIONAL_WORD = "nacional"
 STATE_WORD = "estadual"
 CALENDAR_KINDS = ("nacional", "estadual", "facultativo", "municipal")
 
+# Most file systems allow 255 bytes in a name, and a label follows its column's name.
+MAX_LABEL_LENGTH = 240
+
 
 def is_csv(key: ColumnOrName) -> Column:
     """Whether the key ends with ``.csv`` in any case."""
@@ -68,6 +71,12 @@ def to_label(text: ColumnOrName) -> Column:
     return F.replace(encoded, F.lit("%"), F.lit("~"))
 
 
+def shortened(text: ColumnOrName) -> Column:
+    """The text, or its hash if its label would be too long for a folder name."""
+    is_too_long = F.length(to_label(text)) > MAX_LABEL_LENGTH
+    return F.when(is_too_long, F.sha2(text, 256)).otherwise(as_column(text))
+
+
 def from_label(label: ColumnOrName) -> Column:
     """Undo :func:`to_label`."""
     return F.try_url_decode(F.replace(label, F.lit("~"), F.lit("%")))

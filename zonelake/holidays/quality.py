@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.functions.keys import to_label
+from zonelake.functions.keys import shortened, to_label
 from zonelake.functions.parsing import parse_date
 from zonelake.functions.text import tidy, tidy_lower, tidy_upper, without_float_suffix
 from zonelake.holidays.cleaning import ARCHIVE_FIELDS
@@ -66,6 +66,6 @@ def export_without_empty_columns(records: DataFrame, path: str) -> DataFrame:
     The format is JSON lines without null fields. An empty column then appears nowhere in its
     source's folder, and sources of any width are written in one pass without a shuffle.
     """
-    rows = records.select(to_label("source_key").alias("source"), *ARCHIVE_FIELDS)
+    rows = records.select(to_label(shortened("source_key")).alias("source"), *ARCHIVE_FIELDS)
     rows.write.mode("overwrite").partitionBy("source").json(path, ignoreNullFields=True)
     return filled_columns_by_source(records)

@@ -231,7 +231,7 @@ def _trusted_columns() -> dict[str, Column]:
 
     return {
         "dataset": keys.dataset_of("object_key"),
-        "file_name": F.col("object_key"),
+        "file_name": keys.shortened("object_key"),
         "header_no": F.col("head_no"),
         "names": F.transform("header", renamed),
     }
