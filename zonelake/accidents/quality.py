@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from zonelake.accidents.facts import read_facts
 from zonelake.functions import name_array
-from zonelake.functions.dates import SECONDS_PER_DAY
+from zonelake.functions.dates import SECONDS_PER_DAY, first_of_month
 from zonelake.functions.parsing import parse_date, parse_integer, parse_second_of_day
 from zonelake.functions.text import strip
 from zonelake.operators.columns import computed_once, union_by_name
 from zonelake.operators.joins import lookup_join, measured
 from zonelake.operators.proximity import close_pairs
 from zonelake.schemas import RAW_ACCIDENT_FIELDS
+from zonelake.settings import HOME_STATE
 from zonelake.workspace import materialize
 
 FATES = ("mortos", "feridos", "ilesos", "ignorados")
 COUNTS = ("pessoas", *FATES, "veiculos")
+SOMETHING_MECHANICAL = "(?iu)mec[aâ]nic"
 
 
 def profile_columns(records: DataFrame, columns: Sequence[str] = RAW_ACCIDENT_FIELDS) -> DataFrame:
@@ -74,6 +76,33 @@ def broken_rules(records: DataFrame) -> DataFrame:
     return counted.select("record_id", F.explode(rules).alias("rule")).dropna(subset="rule")
 
 
+def arrival_delays(records: DataFrame, deadlines: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Per month of accidents, how many reports had come within each deadline, given in days.
+
+    This tells how long to wait before a month's figures can be taken for complete.
+    """
+    dated = read_facts(records, "accident_date", "received_at").dropna()
+    delay = F.datediff(F.col("received_at").cast("date"), "accident_date")
+    return dated.groupBy(first_of_month("accident_date").alias("month_start")).agg(
+        F.count("*").alias("reports"),
+        *(F.count_if(delay <= days).alias(f"by_day_{days}") for days in deadlines),
+        F.max(delay).alias("longest_delay"),
+    )
+
+
+def overlooked_causes(records: DataFrame, state: str = HOME_STATE) -> DataFrame:
+    """The causes that speak of something mechanical, but not in the words that select a failure.
+
+    ``in_state`` is how many rows the client's extract lacks because of that wording.
+    """
+    worded = records.where(F.col("causa_acidente").rlike(SOMETHING_MECHANICAL))
+    missed = read_facts(worded, "cause", "estado", "mechanical").where("NOT mechanical")
+    return missed.groupBy("cause").agg(
+        F.count("*").alias("accidents"),
+        F.count_if(F.col("estado") == state.upper()).alias("in_state"),
+    )
+
+
 def double_reports(
     records: DataFrame, max_km: Decimal = Decimal("0.5"), max_seconds: int = 600
 ) -> DataFrame:

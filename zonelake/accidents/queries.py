@@ -30,6 +30,16 @@ def validate_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(findings, new_folder(spark, "accident-findings"))
 
 
+def report_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each month's reports came, and so when a month is complete."""
+    return quality.arrival_delays(accident_records(spark, data_dir))
+
+
+def overlooked_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the wordings of mechanical causes that the client's extract misses."""
+    return quality.overlooked_causes(accident_records(spark, data_dir))
+
+
 def find_double_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """List pairs of records that are probably one crash under two ids."""
     return quality.double_reports(accident_records(spark, data_dir))

@@ -119,6 +119,11 @@ def infer_trusted_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.inferred_types(trusted_lines(spark, data_dir))
 
 
+def trusted_file_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the accidents that the trusted files would hand to the client more than once."""
+    return audit.id_overlaps(trusted_lines(spark, data_dir))
+
+
 def diff_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each file that was sent again has changed."""
     return audit.redelivery_changes(raw_lines(spark, data_dir))
