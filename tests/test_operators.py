@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import in_any_order, plan_of, rows_of
 from tests.made_up import NBSP, table
-from zonelake.operators import columns, itemsets, joins, ordered, ranking
+from zonelake.operators import columns, heavy_hitters, itemsets, joins, ordered, ranking
 from zonelake.operators.grid_clusters import cluster_cells
 from zonelake.operators.kmeans import cluster_points
 from zonelake.operators.merge import merge_changes
@@ -62,6 +62,14 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, as_if_large)
     assert max(tasks.values()) < 3500
 
 
+def test_heavy_hitters_add_up_over_both_levels_of_merging(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(heavy_hitters, "MERGE_FAN_IN", 2)
+    value = F.expr("CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id END")
+    found = heavy_hitters.heavy_hitters(spark.range(1200, numPartitions=7), value, 0.1)
+    assert rows_of(found) == [(-1, 300, pytest.approx(1 / 3))]
+    assert heavy_hitters.heavy_hitters(spark.range(0), value, 0.1).isEmpty()
+
+
 def test_newest_and_top_rows(spark):
     rows = [("a", None, 9, "old"), ("a", 1, 1, "tied"), ("a", 1, 2, None), (None, None, 3, "only")]
     frame = table(spark, "key string, time int, id int, value string", rows)

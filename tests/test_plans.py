@@ -7,6 +7,7 @@ from zonelake.accidents.cleaning import clean_accidents, refine_accidents
 from zonelake.catalogue import all_queries
 from zonelake.plans.raw_stage import TrustedZone
 from zonelake.schemas import ACCIDENT_COLUMNS
+from zonelake.shop.history import status_periods
 from zonelake.sources import deliveries, tables
 from zonelake.workspace import materialize
 
@@ -63,6 +64,13 @@ def test_calendars_are_matched_by_equi_joins(plan, name):
     assert "CartesianProduct" not in text
 
 
+def test_order_histories_take_one_shuffle_while_no_order_is_hot(spark):
+    updates = spark.range(1000).selectExpr(
+        "id AS update_id", "id % 100 AS id_ordem_servico", "id AS data_atualizacao", "id AS status"
+    )
+    assert plan_of(status_periods(updates)).count("Exchange") == 1
+
+
 def test_the_client_stage_reads_only_the_trusted_files_it_asks_for(spark, data_dir, tmp_path):
     lines = tables.raw_lines(spark, data_dir)
     trusted = TrustedZone(spark, str(tmp_path))

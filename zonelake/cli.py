@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from zonelake import settings
@@ -32,6 +33,7 @@ OPTIONS = {
     "--trusted-prefix": {"default": settings.TRUSTED_PREFIX, "help": "folder of the trusted keys"},
     "--client-prefix": {"default": settings.CLIENT_PREFIX, "help": "folder of the extracts"},
     "--only": {"nargs": "+", "metavar": "KEY", "help": "read just these raw files"},
+    "--new": {"action": "store_true", "help": "read just the raw files that the zone lacks"},
     "--state": {"default": settings.HOME_STATE, "help": "the client's state"},
     "--cause": {"default": settings.MECHANICAL_CAUSE, "help": "text that selects an accident"},
     "--interval": {"default": "10 seconds", "help": "how often to look for new files"},
@@ -59,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for_client = ("--trusted-prefix", "--client-prefix", "--state", "--cause")
     for_zones = ("raw", "trusted", "client", "--raw-prefix", *for_client)
     for_trusted = ("raw", "trusted", "--raw-prefix", "--trusted-prefix")
-    add("raw-to-trusted", _raw_to_trusted, *for_trusted, "--only", "--output")
+    add("raw-to-trusted", _raw_to_trusted, *for_trusted, "--only", "--new", "--output")
     add("trusted-to-client", _trusted_to_client, "trusted", "client", *for_client, "--output")
     add("all-zones", _all_zones, *for_zones, "--output")
     add("follow-zones", _follow_zones, *for_zones, "--interval", "--until-done")
@@ -68,13 +70,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     add("query", _query, "name", "data", "--output")
     add("list", _list)
     parsed = parser.parse_args(arguments)
-    parsed.run(parsed)
+    try:
+        parsed.run(parsed)
+    except (AnalysisException, OSError, ValueError) as error:
+        raise SystemExit(f"zonelake: {error}") from error
 
 
 def _raw_to_trusted(args: argparse.Namespace) -> None:
     """Clean the raw files into the trusted zone."""
-    choices = (args.trusted_prefix, args.raw_prefix, args.only)
-    _report(raw_stage.raw_to_trusted(build_session(), args.raw, args.trusted, *choices), args)
+    spark, only = build_session(), args.only
+    if args.new and only is None:
+        trusted = raw_stage.TrustedZone(spark, args.trusted, args.trusted_prefix)
+        only = trusted.lacking(args.raw, args.raw_prefix)
+    choices = (args.trusted_prefix, args.raw_prefix, only)
+    _report(raw_stage.raw_to_trusted(spark, args.raw, args.trusted, *choices), args)
 
 
 def _trusted_to_client(args: argparse.Namespace) -> None:
@@ -86,7 +95,7 @@ def _trusted_to_client(args: argparse.Namespace) -> None:
 
 def _all_zones(args: argparse.Namespace) -> None:
     """Run both stages and write the holiday counts."""
-    _deliver(all_zones.run_all_zones(build_session(), _zones(args)), args)
+    _deliver(all_zones.run_all_zones(build_session(), _zones(args)).orderBy("file_name"), args)
 
 
 def _follow_zones(args: argparse.Namespace) -> None:
@@ -131,7 +140,7 @@ def _zones(args: argparse.Namespace) -> Zones:
 
 
 def _report(report: StageReport, args: argparse.Namespace) -> None:
-    _deliver(report.processed, args)
+    _deliver(report.processed.orderBy("in_key", "delivered_at"), args)
     if not report.skipped.isEmpty():
         print("Skipped, because their kind is unknown:")
         report.skipped.show(SHOWN_ROWS, truncate=False)

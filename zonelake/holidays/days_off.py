@@ -11,6 +11,8 @@ from zonelake.operators.columns import computed_once, with_overall
 from zonelake.operators.joins import lookup_join, measured
 from zonelake.workspace import materialize
 
+NATIONAL, STATE, MUNICIPAL = "NACIONAL", "ESTADUAL", "MUNICIPAL"
+
 
 def one_row_per_day_and_place(records: DataFrame) -> DataFrame:
     """The dated holiday rows collapsed so that a join to them cannot multiply rows."""
@@ -36,31 +38,30 @@ class HolidayCalendar:
     """
 
     def __init__(self, records: DataFrame):
-        rows = computed_once(records, day=parse_date("data_feriado"), tipo=tidy_upper("tipo"))
-        code = without_float_suffix(tidy_upper("codigo_municipio"))
-        days = rows.dropna(subset="day").select(
-            "day",
-            F.col("tipo").eqNullSafe("NACIONAL").alias("national"),
-            F.when(F.col("tipo") == "ESTADUAL", tidy_upper("estado")).alias("estado"),
-            F.when(F.col("tipo") == "MUNICIPAL", code).alias("code"),
-        )
+        self._records = records.withColumn("tipo", tidy_upper("tipo"))
+        # Few days are national or state holidays, and most uses need them more than once.
+        state = F.when(F.col("tipo") == STATE, tidy_upper("estado")).alias("estado")
+        days = self._dated(NATIONAL, STATE).select("tipo", state, "day")
         self._days = materialize(days.distinct(), "holidays")
 
     def years(self) -> DataFrame:
         """Each ``ano`` in which any holiday row is dated."""
-        return self._days.select(F.year("day").alias("ano")).distinct()
+        written = self._records.select("data_feriado").distinct()
+        years = computed_once(written, ano=F.year(parse_date("data_feriado")))
+        return years.select("ano").dropna().distinct()
 
     def national(self) -> DataFrame:
         """Each national holiday's ``day``."""
-        return measured(self._days.where("national").select("day"))
+        return self._days.where(F.col("tipo") == NATIONAL).select("day")
 
     def of_states(self) -> DataFrame:
         """``estado`` and ``day`` of the states' own holidays."""
-        return measured(self._days.select("estado", "day").dropna())
+        return self._days.select("estado", "day").dropna()
 
     def of_cities(self, municipalities: DataFrame) -> DataFrame:
         """``codigo_municipio``, ``estado``, ``cidade`` and ``day`` of the cities' own holidays."""
-        days = self._days.select("code", "day").dropna()
+        code = without_float_suffix(tidy_upper("codigo_municipio"))
+        days = computed_once(self._dated(MUNICIPAL), code=code).select("code", "day").distinct()
         return _cities(municipalities).join(days, "code").drop("code")
 
     def observed_in(self, states: DataFrame) -> DataFrame:
@@ -73,9 +74,13 @@ class HolidayCalendar:
 
     def observed_in_state(self, state: str) -> DataFrame:
         """Each ``day`` that is a national holiday or one of ``state``."""
-        applies = F.col("national") | (F.col("estado") == state.upper())
+        applies = (F.col("tipo") == NATIONAL) | (F.col("estado") == state.upper())
         return self._days.where(applies).select("day").distinct()
 
+    def _dated(self, *categories: str) -> DataFrame:
+        rows = self._records.where(F.col("tipo").isin(*categories))
+        return computed_once(rows, day=parse_date("data_feriado")).dropna(subset="day")
+
 
 def working_days(municipalities: DataFrame, calendar: HolidayCalendar) -> DataFrame:
     """Each city's holidays and working days in every year of the calendar.

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.session import broadcast_limit, estimated_bytes, shuffle_partitions
+from zonelake.operators.heavy_hitters import HotKeys
+from zonelake.session import broadcast_limit, estimated_bytes
 from zonelake.workspace import materialize
 
 
@@ -51,26 +52,11 @@ def salted_join(
     Only the lookup rows of hot keys are copied, at most two per task in all. The salt is a hash
     of the row's own values, so a task that runs again sends every row to the same place.
     """
-    hot = _hot_keys(facts, on)
-    salted = _with_parts(facts, hot, on).withColumn(
-        "_salt", F.pmod(F.xxhash64(*spread_by), "_parts")
-    )
-    copies = _with_parts(lookup, hot, on).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    hot = HotKeys(facts, on)
+    lookup = lookup.withColumns(
+        {key: F.col(key).try_cast(facts.schema[key].dataType) for key in on}
     )
+    salted = hot.with_parts(facts).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_parts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    copies = hot.with_parts(lookup).withColumn("_salt", every_salt)
     return salted.drop("_parts").join(copies.drop("_parts"), [*on, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys, null included, with more than one task's share of the rows: fewer than tasks."""
-    counts = materialize(facts.groupBy(*on).agg(F.count("*").alias("_rows")), "key-counts")
-    total = counts.agg(F.sum("_rows")).first()[0] or 1
-    parts = F.ceil(F.col("_rows") / total * shuffle_partitions(facts.sparkSession))
-    keys = [F.col(name).alias(f"_hot_{name}") for name in on]
-    return counts.select(*keys, parts.alias("_parts")).where(F.col("_parts") > 1)
-
-
-def _with_parts(frame: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
-    same_key = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in on]
-    joined = frame.join(F.broadcast(hot), same_key, "left")
-    return joined.drop(*(f"_hot_{name}" for name in on)).fillna({"_parts": 1})

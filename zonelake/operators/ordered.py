@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from zonelake.functions import ColumnOrName
 from zonelake.operators.columns import union_by_name
+from zonelake.operators.heavy_hitters import HotKeys
 from zonelake.workspace import materialize
 
 _SLICE = "_slice"
@@ -66,10 +67,40 @@ def value_runs(
 
     Besides the keys and the value, a run has its ``run_no`` from 1, its ``run_length`` in rows,
     its ``run_start`` (the first ``order`` column of its first row), and the following run's
-    ``next_start`` and ``next_value``.
+    ``next_start`` and ``next_value``. Copies of a row count once.
+
+    Only hot groups are sliced. All others take a single shuffle and an ordinary window.
     """
-    sliced = _in_slices(frame.select(*keys, *order, value), keys, order)
-    pieces = materialize(_runs_within_slices(sliced, keys, order, value), "run-pieces")
+    rows = frame.select(*keys, *order, value)
+    hot = HotKeys(rows, keys)
+    if not hot.exist():
+        return _runs_of_small_groups(rows, keys, order, value)
+    rows = hot.with_parts(rows)
+    small = _runs_of_small_groups(rows.where("_parts = 1"), keys, order, value)
+    return small.unionByName(_runs_of_large_groups(rows.where("_parts > 1"), keys, order, value))
+
+
+def _runs_of_small_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    runs = _pieces_of_runs(rows.repartition(*keys).distinct(), keys, order, value)
+    in_order = Window.partitionBy(*keys).orderBy("_piece")
+    return runs.select(
+        *keys,
+        F.col("_piece").alias("run_no"),
+        value,
+        "run_length",
+        "run_start",
+        F.lead("run_start").over(in_order).alias("next_start"),
+        F.lead(value).over(in_order).alias("next_value"),
+    )
+
+
+def _runs_of_large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    sliced = _in_slices(rows.distinct(), keys, order)
+    pieces = materialize(_pieces_of_runs(sliced, [_SLICE, *keys], order, value), "run-pieces")
 
     # A run may span several slices: their first piece then continues the one before it.
     summaries = pieces.groupBy(_SLICE, *keys).agg(
@@ -85,8 +116,8 @@ def value_runs(
     carried = summaries.withColumn("_continues", continues).select(
         _SLICE, *keys, (runs_so_far - F.col("_pieces")).alias("_offset")
     )
-    rows, within = _behind_carried_row(pieces, carried, keys, ["_piece"])
-    numbered = rows.withColumn("_run", F.first("_offset").over(within) + F.col("_piece"))
+    stacked, within = _behind_carried_row(pieces, carried, keys, ["_piece"])
+    numbered = stacked.withColumn("_run", F.first("_offset").over(within) + F.col("_piece"))
 
     # Each piece reports to its own run and, as the follower, to the run before it.
     reports = numbered.where("NOT _carried").withColumn(
@@ -106,17 +137,16 @@ def value_runs(
     )
 
 
-def _runs_within_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+def _pieces_of_runs(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
-    within = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    changes = (F.row_number().over(within) == 1) | ~F.lag(value).over(within).eqNullSafe(
-        F.col(value)
-    )
+    """The runs within each of the ``groups``, numbered from 1 in ``_piece``."""
+    within = Window.partitionBy(*groups).orderBy(*order)
+    is_same = F.lag(value).over(within).eqNullSafe(F.col(value))
     return (
-        sliced.withColumn("_changes", changes)
+        rows.withColumn("_changes", (F.row_number().over(within) == 1) | ~is_same)
         .withColumn("_piece", F.count_if("_changes").over(within))
-        .groupBy(_SLICE, *keys, "_piece", value)
+        .groupBy(*groups, "_piece", value)
         .agg(F.min(order[0]).alias("run_start"), F.count("*").alias("run_length"))
     )
 

@@ -29,3 +29,10 @@ class Zones:
     client_prefix: str = CLIENT_PREFIX
     state: str = HOME_STATE
     cause: str = MECHANICAL_CAUSE
+
+
+def zone_folder(root: str, prefix: str) -> str:
+    """The folder that holds a zone's keys."""
+    if prefix and not prefix.endswith("/"):
+        raise ValueError(f"The prefix {prefix!r} must be a folder, ending with '/'.")
+    return f"{root}/{prefix}".rstrip("/")

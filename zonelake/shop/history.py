@@ -117,8 +117,8 @@ class StoredOrders:
 
 
 def _status_runs(updates: DataFrame) -> DataFrame:
-    dated = updates.dropna(subset="data_atualizacao").select(ORDER_ID, *ORDER_VERSION, "status")
-    return value_runs(dated.distinct(), [ORDER_ID], ORDER_VERSION, "status")
+    dated = updates.dropna(subset="data_atualizacao")
+    return value_runs(dated, [ORDER_ID], ORDER_VERSION, "status")
 
 
 def _as_stored(versions: DataFrame, update_id: Column, action: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from zonelake.operators import itemsets
 from zonelake.operators.columns import with_overall
+from zonelake.operators.heavy_hitters import heavy_hitters
 from zonelake.operators.joins import lookup_join, measured
 from zonelake.operators.ordered import running_totals
 from zonelake.operators.ranking import top_k_per_group
@@ -16,8 +17,6 @@ from zonelake.workspace import materialize
 
 # A product is in the first class whose percentage of all units its betters stay below.
 STOCK_CLASSES = {"A": 80, "B": 95}
-# With this many counters a frequent-items sketch is off by less than 0.03% of the rows.
-TRACKED_PRODUCTS = 10_000
 
 
 def top_products_by_month(
@@ -65,17 +64,8 @@ def frequent_products(items: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     The cut is made a quarter lower, so that the sketch's error cannot hide such a product.
     """
-    threshold = 0.75 * min_share
-    listed = math.ceil(1 / threshold)
-    sketch = F.call_function(
-        "approx_top_k", F.col("fk_produto"), F.lit(listed), F.lit(TRACKED_PRODUCTS)
-    )
-    summary = items.dropna(subset="fk_produto").agg(sketch.alias("top"), F.count("*").alias("rows"))
-    return (
-        summary.select("rows", F.inline("top"))
-        .where(F.col("count") >= F.col("rows") * threshold)
-        .select(F.col("item").alias("fk_produto"), F.col("count").alias("item_count"))
-    )
+    frequent = heavy_hitters(items, F.col("fk_produto"), 0.75 * min_share)
+    return frequent.select(F.col("value").alias("fk_produto"), F.col("rows").alias("item_count"))
 
 
 def basket_members(items: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ DISPLAY_FROM = datetime(2025, 8, 30, 12, 0, 0)
 DISPLAY_TO = datetime(2026, 8, 30, 11, 59, 59, 999_000)
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A KLL sketch of this size is off by less than 0.1% in rank, however many values it has seen.
-SKETCH_SIZE = 4096
+# A KLL sketch of this size is off by about 0.1% in rank, however many values it has seen.
+SKETCH_SIZE = 2048
 
 
 def in_months_between(

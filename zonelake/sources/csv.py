@@ -33,7 +33,8 @@ def read_csv(
 def read_csv_by_file(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
     """Read a folder with one CSV per ``file_name``, adding that name as a column.
 
-    Files may hold fewer or more columns than declared: the rest are null or left out.
+    Files may hold fewer or more columns than declared: the rest are null or left out, and Spark
+    logs a harmless warning about the header.
     """
     rows = _read(spark, path, {**types, "file_name": "string"})
     return rows.withColumn("file_name", from_label("file_name"))

@@ -30,6 +30,7 @@ from zonelake.functions.keys import from_label
 from zonelake.operators.columns import computed_once
 from zonelake.operators.joins import lookup_join
 from zonelake.schemas import DELIVERY, LINE_TYPES
+from zonelake.sources.tables import empty_table
 from zonelake.workspace import materialize
 
 LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.[cC][sS][vV],part-*.txt}"}
@@ -50,6 +51,8 @@ def read_deliveries(spark: SparkSession, root: str, only: Sequence[str] | None =
 
     ``only`` limits the read to some deliveries, given as paths below the root.
     """
+    if only is not None and not only:
+        return empty_table(spark, LINE_TYPES)
     paths = [root] if only is None else [f"{root}/{_without_wildcards(path)}" for path in only]
     text = spark.read.options(**LISTING_OPTIONS).text(sorted(set(paths)), lineSep="\n")
     copy = materialize(_scan(text), "delivered-lines", **_COPY_OPTIONS)
@@ -65,8 +68,21 @@ def read_deliveries(spark: SparkSession, root: str, only: Sequence[str] | None =
         )
         .toDF(*LINE_TYPES)
     )
-    empty = _without_lines(text.inputFiles(), splits, depth)
-    return lines.unionByName(_one_blank_line_each(spark, empty, depth)) if empty else lines
+    scanned = splits.where("split_start = 0")
+    if scanned.count() == len(text.inputFiles()):
+        return lines
+    empty = _without_lines(text.inputFiles(), scanned, depth).withColumns(_delivery_of_file())
+    return lines.unionByName(empty.selectExpr(*DELIVERY, "1L AS line_no", "X'' AS content"))
+
+
+def list_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The key, time and ``location`` of each delivery below ``root``, without reading any."""
+    listing = spark.read.format("binaryFile").options(**LISTING_OPTIONS).load(root)
+    depth = storage.depth(spark, root)
+    parts = listing.groupBy(delivery_location("_metadata.file_path", depth).alias("location"))
+    filled = parts.agg(F.max(F.unix_millis("modificationTime")).alias("modified"))
+    listed = filled.unionByName(_without_lines(listing.inputFiles(), filled, depth))
+    return listed.withColumns(_delivery_of_file()).select(*DELIVERY, "location")
 
 
 def count_files(spark: SparkSession, root: str) -> int:
@@ -114,6 +130,7 @@ def _describe_splits(copy: DataFrame, depth: int) -> DataFrame:
     )
     return splits.withColumns(_delivery_of_file()).selectExpr(
         *DELIVERY,
+        "location",
         "uri",
         "split_start",
         "first_row",
@@ -123,21 +140,16 @@ def _describe_splits(copy: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _without_lines(listed: list[str], splits: DataFrame, depth: int) -> list[str]:
-    """One file of each listed delivery in which the scan found nothing."""
-    if splits.where("split_start = 0").count() == len(listed):
-        return []
-    location = delivery_location("uri", depth).alias("location")
-    listing = splits.sparkSession.createDataFrame(pa.table({"uri": listed})).select("uri", location)
-    unread = listing.join(splits.select(location), "location", "left_anti")
-    return list({row.location: row.uri for row in unread.collect()}.values())
-
-
-def _one_blank_line_each(spark: SparkSession, uris: list[str], depth: int) -> DataFrame:
-    modified = [storage.modified_millis(spark, unquote(uri)) for uri in uris]
-    files = spark.createDataFrame(pa.table({"uri": uris, "modified": modified}))
-    named = files.withColumns(_place_of_file(depth)).withColumns(_delivery_of_file())
-    return named.selectExpr(*DELIVERY, "1L AS line_no", "X'' AS content")
+def _without_lines(uris: list[str], scanned: DataFrame, depth: int) -> DataFrame:
+    """The ``location`` and time ``modified`` of the empty files, which no Spark scan returns."""
+    spark = scanned.sparkSession
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    listed = listed.withColumn("location", delivery_location("uri", depth))
+    empty = {
+        row.location: storage.modified_millis(spark, unquote(row.uri))
+        for row in listed.join(scanned, "location", "left_anti").collect()
+    }
+    return spark.createDataFrame(list(empty.items()), "location string, modified bigint")
 
 
 @cache
