@@ -10,6 +10,7 @@ from tests.comparing import in_any_order, rows_of
 from tests.made_up import SCHEMAS, accidents, put, table, write_file
 from zonelake.plans.accident_table import AccidentTable
 from zonelake.plans.client_stage import ClientZone
+from zonelake.plans.raw_stage import TrustedZone, raw_to_trusted
 from zonelake.settings import Zones
 from zonelake.sinks.snapshots import Snapshots
 from zonelake.streaming import panels, revenue, zones
@@ -118,6 +119,23 @@ def test_accident_files_replace_each_other_in_any_order_of_arrival(spark, tmp_pa
     assert ids() == [1, 1]
 
 
+def test_the_calendar_stays_right_when_batch_and_stream_take_turns(spark, tmp_path, out):
+    raw, trusted = str(tmp_path / "raw"), TrustedZone(spark, out)
+
+    def names_after(day, kind, *lines):
+        put(raw, f"delivered_at=2024-01-0{day}/analise/feriado_{kind}.csv", *lines)
+        zones.follow_raw_zone(raw, trusted).awaitTermination()
+        return sorted(row.DIA for row in trusted.calendar().collect())
+
+    put(raw, "analise/feriado_escolar.csv", "1/1/2024,other kind")
+    put(raw, "analise/feriado_nacional.csv", "1/1/2024,a")
+    assert names_after(1, "estadual", "1/1/2024,b") == ["a", "b"]
+    assert names_after(2, "estadual", "") == ["a"]
+    put(raw, "analise/feriado_nacional.csv", "1/1/2024,c")
+    raw_to_trusted(spark, raw, out)
+    assert names_after(3, "municipal", "1/1/2024,d") == ["c", "d"]
+
+
 def test_a_trusted_file_replaces_only_its_own_share_of_the_extract(spark, tmp_path, out):
     trusted, client = tmp_path / "trusted", ClientZone(spark, out)
 

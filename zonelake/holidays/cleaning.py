@@ -36,7 +36,7 @@ def merge_calendar(tables: Iterable[DataFrame]) -> DataFrame:
 
     Repeated rows stay, so the calendar has as many rows as the tables together.
     """
-    return _with_all_columns(union_by_name(tables)).select(*HOLIDAY_COLUMNS)
+    return with_calendar_columns(union_by_name(tables)).select(*HOLIDAY_COLUMNS)
 
 
 def is_client_holiday(state: str = HOME_STATE) -> Column:
@@ -56,11 +56,11 @@ def refine_holidays(trusted: DataFrame, state: str = HOME_STATE) -> DataFrame:
     """
     if "nationwide" not in trusted.columns:
         trusted = trusted.withColumn("nationwide", F.lit("ESTADO" not in trusted.columns))
-    selected = _with_all_columns(trusted).where(is_client_holiday(state)).drop("nationwide")
+    selected = with_calendar_columns(trusted).where(is_client_holiday(state)).drop("nationwide")
     return selected.withColumn("DATA", parse_date("DATA")).withColumn("MES", F.month("DATA"))
 
 
-def _with_all_columns(trusted: DataFrame) -> DataFrame:
+def with_calendar_columns(trusted: DataFrame) -> DataFrame:
     """Add the holiday columns that the table lacks, and repair its city codes."""
     absent = [name for name in HOLIDAY_COLUMNS if name not in trusted.columns]
     padded = trusted.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))

@@ -35,13 +35,12 @@ def cluster_points(points: DataFrame, k: int, tolerance: float, seed: int = 0) -
             _mean("y").alias("y"),
         )
         found = clusters.collect()
-        means = [(row.x, row.y) for row in found]
         shifts = [np.hypot(row.x - row.centre_x, row.y - row.centre_y) for row in found]
         if len(found) < wanted:
             stray = assigned.orderBy(F.desc("distance"), "x", "y").first()
             centres = [(row.centre_x, row.centre_y) for row in found] + [(stray.x, stray.y)]
-        elif len(found) < len(centres) or max(shifts, default=0) > tolerance:
-            centres = means
+        elif max(shifts, default=0) > tolerance:
+            centres = [(row.x, row.y) for row in found]
         else:
             return clusters.drop("x", "y")
     raise RuntimeError(f"The centres did not settle within {MAX_PASSES} passes.")

@@ -3,7 +3,7 @@
 Spark's dynamic partition overwrite replaces just the folders that receive rows. Each named file
 therefore gets at least one row, a header or a placeholder, which clears a file that is now empty.
 
-Both writers take ``files``, one row per ``file_name`` to replace with its ``line_count``, and
+The writers take ``files``, one row per ``file_name`` to replace with its ``line_count``, and
 ``rows`` that carry the same two columns and their ``line_no``.
 """
 
@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from zonelake import storage
+from zonelake.functions import name_array
 from zonelake.functions.csv_text import format_line
 from zonelake.functions.keys import from_label, to_label
 from zonelake.operators.columns import union_by_name
@@ -61,6 +63,17 @@ def replace_csv_files(
     _replacing(lines.select(*folders, "file_name", "line"), folders).text(path)
 
 
+def replace_csv_shares(
+    rows: DataFrame, files: DataFrame, path: str, columns: Sequence[str]
+) -> None:
+    """Replace the files' shares of one CSV that gathers the ``columns`` of many files."""
+    if storage.holds_parts(rows.sparkSession, path):
+        raise ValueError(f"{path} was published whole and cannot be updated file by file.")
+    values = F.expr(f"array({', '.join(f'string({name})' for name in columns)})")
+    headed = files.withColumn("columns", name_array(columns))
+    replace_csv_files(rows.withColumn("values", values), headed, path)
+
+
 def replace_table_files(rows: DataFrame, files: DataFrame, path: str) -> None:
     """Write each file's rows to a Parquet table, after a placeholder with a null ``line_no``."""
     stacked = union_by_name([rows, files.select("file_name")])

@@ -1,6 +1,9 @@
-"""Read back the CSV folders that the jobs write."""
+"""Read back the CSV folders that the jobs write. One that is not written yet has no rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from zonelake import schemas, storage
 from zonelake.functions.keys import from_label
@@ -27,21 +30,27 @@ def read_csv(
 
     Set ``multiline`` where values may hold line breaks; a part is then read by a single task.
     """
-    return _read(spark, path, types, recursiveFileLookup=True, multiLine=multiline)
+    if not storage.exists(spark, path):
+        return empty_table(spark, types)
+    rows = _reader(spark, types).csv(path, recursiveFileLookup=True, multiLine=multiline)
+    return apply_types(rows, types)
 
 
 def read_csv_by_file(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
-    """Read a folder with one CSV per ``file_name``, adding that name as a column.
+    """Read a folder with one CSV per ``file_name``, adding that name and a ``line_no``.
 
+    The number only tells the splits of a long file apart, which is enough to spread its rows.
     Files may hold fewer or more columns than declared: the rest are null or left out, and Spark
     logs a harmless warning about the header.
     """
-    rows = _read(spark, path, {**types, "file_name": "string"})
-    return rows.withColumn("file_name", from_label("file_name"))
+    types = {**types, "file_name": "string"}
+    if not storage.exists(spark, path):
+        return empty_table(spark, {**types, "line_no": "bigint"})
+    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    rows = _reader(spark, types).csv(path)
+    named = rows.withColumns({"file_name": from_label("file_name"), "line_no": split})
+    return apply_types(named, types)
 
 
-def _read(spark: SparkSession, path: str, types: dict[str, str], **options) -> DataFrame:
-    if not storage.exists(spark, path):
-        return empty_table(spark, types)
-    text = schemas.ddl(dict.fromkeys(types, "string"))
-    return apply_types(spark.read.schema(text).options(**DIALECT, **options).csv(path), types)
+def _reader(spark: SparkSession, columns: Iterable[str]) -> DataFrameReader:
+    return spark.read.schema(schemas.ddl(dict.fromkeys(columns, "string"))).options(**DIALECT)

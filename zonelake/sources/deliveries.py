@@ -86,20 +86,20 @@ def decoded_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return _with_text(lookup_join(lines, measured(layouts), DELIVERY, spread_by=["line_no"]))
 
 
-def judged_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def checked_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The lines that are neither blank nor a header, each with its ``tokens``.
 
     ``problem`` says why a line gives no row; it is null for usable lines, short ones included.
     """
     body = decoded_lines(lines, layouts).where("NOT line_no <=> header_no")
-    tokens, problem = _judgement()
+    tokens, problem = _tokens_and_problem()
     split = computed_once(body.where(csv_text.has_text("text")), tokens=tokens)
     return split.withColumn("problem", problem)
 
 
 def usable_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The lines that give a row."""
-    return judged_lines(lines, layouts).where("problem IS NULL")
+    return checked_lines(lines, layouts).where("problem IS NULL")
 
 
 def locate(layouts: DataFrame, wanted: Column) -> DataFrame:
@@ -178,7 +178,7 @@ def _header_fields() -> tuple[Column, Column]:
 
 
 @cache
-def _judgement() -> tuple[Column, Column]:
+def _tokens_and_problem() -> tuple[Column, Column]:
     delimiter = F.col("delimiter")
     misquoted = F.when(csv_text.is_misquoted("tokens", delimiter), MISQUOTED)
     return (

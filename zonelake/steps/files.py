@@ -8,7 +8,7 @@ from zonelake.functions import keys, name_array
 from zonelake.operators.columns import apply_types
 from zonelake.operators.joins import lookup_join, measured
 from zonelake.plans.accident_table import AccidentTable
-from zonelake.plans.raw_stage import preview
+from zonelake.plans.raw_stage import report_deliveries
 from zonelake.schemas import (
     ACCIDENT_COLUMNS,
     ACCIDENT_TYPES,
@@ -120,7 +120,7 @@ def sink_replace_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the raw stage would report for each delivery, without writing a zone."""
     lines = raw_lines(spark, data_dir)
-    return preview(lines, materialize(deliveries.raw_layouts(lines), "layouts")).processed
+    return report_deliveries(lines, materialize(deliveries.raw_layouts(lines), "layouts")).processed
 
 
 def _decoded(lines: DataFrame, repair: bool) -> DataFrame:

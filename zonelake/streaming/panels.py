@@ -34,6 +34,7 @@ def follow_top_products(
     def rank(totals: DataFrame, _store: Snapshots) -> dict[str, DataFrame]:
         best = panels.best_sellers(totals, products, k)
         total = F.col("total_vendido")
+        # Number the k rows as one sorted array: nulls last, totals descending, then by id.
         entry = F.struct(total.isNull(), F.bitwise_not(total), *best.columns)
         ranked = best.agg(F.posexplode(F.sort_array(F.collect_list(entry))))
         columns = (f"col.{name}" for name in best.columns)
@@ -88,9 +89,8 @@ def follow_stalled_orders(
         clock = store.read_like("clock", times).unionByName(times).agg(F.max("now").alias("now"))
 
         is_open = F.col("status").isNull() | ~F.col("status").isin(FINISHED, CANCELLED)
-        opened = panels.active(changed).where(is_open).select(
-            ORDER_ID, "status", "data_atualizacao"
-        )
+        opened = panels.active(changed).where(is_open)
+        opened = opened.select(ORDER_ID, "status", "data_atualizacao")
         unchanged = store.read_like("open", opened).join(changed, ORDER_ID, "left_anti")
         still_open = unchanged.unionByName(opened)
 
