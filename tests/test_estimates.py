@@ -1,6 +1,7 @@
 """Sketches stay within their error, and models beat simple baselines on held-out rows."""
 
 import math
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ from tests import made_up
 from tests.comparing import connect
 from zonelake.accidents import queries as accidents
 from zonelake.accidents import statistics
-from zonelake.models import order_value
+from zonelake.models import order_value, suggestions
 from zonelake.models import queries as models
 from zonelake.shop import products, trends
 from zonelake.shop import queries as shop
@@ -189,6 +190,39 @@ def test_suggestions(spark, data_dir, read):
     assert hits > 1.2 * popular_hits
 
 
+def test_models_answer_without_any_training_rows(spark, tmp_path):
+    late = {"data_inversa": "1/6/2026", "mortos": "0", "feridos": "1", "tipo_acidente": "Novo"}
+    tables = {
+        "accident_records": made_up.accidents(late),
+        "ordem_de_servicos": [(1, None, None, 1)],
+    }
+    folder = made_up.write_data_folder(tmp_path, tables)
+    assert models.predict_accident_injuries(spark, folder).collect() == [(1, True, 0.5)]
+    assert models.score_missing_causes(spark, folder).collect() == [(1, None, 0.5)]
+    assert models.estimate_order_value(spark, folder).collect() == [(1, 0, None, 0.0)]
+    forecasts = models.forecast_shop_orders(spark, folder).collect()
+    assert [row.forecast for row in forecasts] == [0] * 365
+    assert models.forecast_daily_failures(spark, folder).isEmpty()
+    assert models.recommend_products(spark, folder).isEmpty()
+
+
+def test_suggestions_equal_those_from_reading_every_list_to_its_end(spark, tmp_path):
+    pick = random.Random(6)
+    training = [(order, item) for order in range(150) for item in pick.sample(range(24), 4)]
+    asked = {size: pick.sample(range(24), size) for size in (1, 2, 7, 18, 22)} | {0: [99]}
+    members = "basket bigint, item bigint"
+    path = str(tmp_path / "model")
+    suggestions.train(made_up.table(spark, members, training), path)
+    shown = [(basket, item) for basket, items in asked.items() for item in items]
+    found = sorted(suggestions.suggest(made_up.table(spark, members, shown), path).collect())
+
+    entries = sorted(spark.read.parquet(path).collect(), key=lambda row: (-row.score, row.item))
+    for basket, items in asked.items():
+        offered = (row.item for row in entries if row.leader in [None, *items])
+        best = [item for item in dict.fromkeys(offered) if item not in items][:5]
+        assert [row.item for row in found if row.basket == basket] == best
+
+
 def best_of_ten_kmeans_runs(points, k):
     pick, costs = np.random.default_rng(11), []
     for _ in range(10):

@@ -29,6 +29,7 @@ def comparisons(request, spark, data_root, tmp_path_factory):
     folders = {
         "sample": f"{data_root}/sf0.01",
         "odd": made_up.write_data_folder(tmp_path_factory.mktemp("odd"), made_up.odd_tables()),
+        "empty": made_up.write_data_folder(tmp_path_factory.mktemp("empty"), {}),
     }
 
     def compare(name, tables):
@@ -41,7 +42,7 @@ def comparisons(request, spark, data_root, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd"])
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(request, comparisons, name, tables):
     comparisons[request.node.nodeid].result()
