@@ -59,7 +59,7 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, as_if_large)
     joined = joins.lookup_join(facts, spark.range(8000).toDF("key"), ["key"], ["id"])
     tasks = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
     assert sum(tasks.values()) == 8000
-    assert max(tasks.values()) < 3500
+    assert max(tasks.values()) < 2000
 
 
 def test_heavy_hitters_add_up_over_both_levels_of_merging(spark, as_if_large, monkeypatch):

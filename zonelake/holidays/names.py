@@ -2,7 +2,7 @@
 
 Spellings differ in case, accents and spacing, in lead-ins such as "Festa da", and by typos.
 Looking alike is not enough to be one feast, so the dates serve as evidence: two spellings are
-merged only if they were seen on the same day of the year.
+merged only if they were seen on the same day of the year, or if the rarer one has no date at all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from zonelake.functions import ColumnOrName
 from zonelake.functions.parsing import parse_date
 from zonelake.functions.text import tidy
 from zonelake.operators.joins import lookup_join, measured
+from zonelake.session import shuffle_partitions
 from zonelake.workspace import materialize
 
 ACCENTED, PLAIN = "áàâãäéèêëíìîïóòôõöúùûüçñ", "aaaaaeeeeiiiiooooouuuucn"
@@ -98,6 +99,8 @@ def _typo_corrections(sightings: DataFrame) -> DataFrame:
     )
     # Typos drop letters more often than they add them, so the longer key wins a tie.
     standing = F.struct("entries", F.length("key").alias("length"), "key")
+    # The keys are few bytes but many stubs, so adaptive execution must not merge their tasks.
+    keys = keys.repartition(shuffle_partitions(keys.sparkSession), F.xxhash64("key"))
     stubbed = keys.withColumn("stub", F.explode(F.array_distinct(stubs))).select(
         "stub",
         standing.alias("own"),

@@ -100,8 +100,9 @@ def forecast_orders(
 
 def train(days: DataFrame, path: str) -> None:
     """Fit how the ``inputs`` scale the ``level`` to give ``actual``, and store the model."""
-    # A bulk load dated on a single day must not teach the model its weekday and season.
-    label = F.least("actual", 4 * F.col("level") + 10).alias("label")
+    # A bulk load dated on a single day must not teach the model its weekday and season, so no day
+    # counts for much more than an ordinary week.
+    label = F.least("actual", 7 * F.col("level") + PRIOR_EVENTS).alias("label")
     # One neutral day keeps the fit defined where there is no history.
     neutral = days.sparkSession.range(1, numPartitions=1).selectExpr("1D AS label", "1D AS level")
     examples = union_by_name([days.select(label, "level", "inputs.*"), neutral]).fillna(0)

@@ -15,6 +15,8 @@ TRACKED_VALUES = 6000
 MERGE_FAN_IN = 1000
 # Keys below this share are left to adaptive execution, however many tasks there are.
 SMALLEST_HOT_SHARE = 0.001
+# Parts reach tasks by their hash, and only come out even if each task gets several small ones.
+PARTS_PER_TASK = 8
 
 
 def heavy_hitters(frame: DataFrame, value: Column, min_share: float) -> DataFrame:
@@ -45,15 +47,15 @@ class HotKeys:
         tasks = shuffle_partitions(frame.sparkSession)
         self._hash = F.xxhash64(*keys)
         hot = heavy_hitters(frame, self._hash, max(1 / tasks, SMALLEST_HOT_SHARE))
-        parts = hot.select("value", F.ceil(F.col("share") * tasks)).toDF("_key_hash", "_parts")
-        self._table = materialize(parts, "hot-keys")
+        parts = hot.select("value", F.ceil(F.col("share") * tasks * PARTS_PER_TASK))
+        self._table = materialize(parts.toDF("_key_hash", "_parts"), "hot-keys")
 
     def exist(self) -> bool:
         """Whether any key is hot."""
         return not self._table.isEmpty()
 
     def with_parts(self, frame: DataFrame) -> DataFrame:
-        """Add ``_parts``, the number of tasks that each row's key would fill; 1 unless it is hot.
+        """Add ``_parts``, how many parts each row's key should be split into; 1 unless it is hot.
 
         The key columns must have the same types as in the table that was examined.
         """

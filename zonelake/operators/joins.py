@@ -47,9 +47,9 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """A shuffle join that splits each hot key into as many parts as it would fill tasks.
+    """A shuffle join that splits each hot key into parts, in proportion to its rows.
 
-    Only the lookup rows of hot keys are copied, at most two per task in all. The salt is a hash
+    Only the lookup rows of hot keys are copied, once for each part. The salt is a hash
     of the row's own values, so a task that runs again sends every row to the same place.
     """
     hot = HotKeys(facts, on)

@@ -35,8 +35,9 @@ from zonelake.workspace import materialize
 
 LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.[cC][sS][vV],part-*.txt}"}
 
-# A dictionary would shrink repeated lines to nothing, and Spark would give them all to one task.
-_COPY_OPTIONS = {"parquet.enable.dictionary#content": "false"}
+# Spark shares out a table by the bytes of its row groups. For parsing to be shared out evenly,
+# these must be small, and repeated lines must not shrink to nothing in a dictionary.
+_COPY_OPTIONS = {"parquet.block.size": str(4 * 2**20), "parquet.enable.dictionary#content": "false"}
 
 # A part file, with the folder that gathers the parts of one delivery as group 1.
 _PART = r"((?:\A|/)(?:file_name=[^/]*|object_key=[^/]*/delivered_at=[^/]*))/part-([0-9]+)[^/]*\z"
