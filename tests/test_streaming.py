@@ -137,9 +137,10 @@ def test_the_calendar_stays_right_when_batch_and_stream_take_turns(spark, tmp_pa
 
 
 def test_a_trusted_file_replaces_only_its_own_share_of_the_extract(spark, tmp_path, out):
-    trusted, client = tmp_path / "trusted", ClientZone(spark, out)
+    trusted = tmp_path / "trusted"
 
-    def names():
+    def names(state="SP"):
+        client = ClientZone(spark, out, state=state)
         zones.follow_trusted_zone(str(trusted), client).awaitTermination()
         return sorted(row.DIA for row in client.read("holidays").collect())
 
@@ -149,6 +150,7 @@ def test_a_trusted_file_replaces_only_its_own_share_of_the_extract(spark, tmp_pa
     assert names() == ["a", "b"]
     put(trusted, "delivered_at=2024-01-02/trusted/feriado.csv", "DIA,ESTADO", "a,RJ")
     assert names() == ["b"]
+    assert names("RJ") == ["a", "b"]
 
 
 def test_an_extract_that_was_published_whole_is_not_added_to(spark, tmp_path, out):

@@ -10,7 +10,7 @@ from zonelake.functions.parsing import parse_date
 from zonelake.functions.text import is_state, without_float_suffix, without_holiday_prefix
 from zonelake.operators.columns import union_by_name
 from zonelake.schemas import HOLIDAY_COLUMNS
-from zonelake.settings import HOME_STATE
+from zonelake.settings import HOME_STATE, NATIONAL
 
 # The archive's names for the six holiday columns.
 ARCHIVE_FIELDS = ("data_feriado", "dia", "tipo", "descricao", "estado", "codigo_municipio")
@@ -60,6 +60,11 @@ def refine_holidays(trusted: DataFrame, state: str = HOME_STATE) -> DataFrame:
     return selected.withColumn("DATA", parse_date("DATA")).withColumn("MES", F.month("DATA"))
 
 
+def refine_calendar(calendar: DataFrame, state: str = HOME_STATE) -> DataFrame:
+    """:func:`refine_holidays` for a merged calendar, whose national rows go by their category."""
+    return refine_holidays(calendar.withColumn("nationwide", F.col("TIPO") == NATIONAL), state)
+
+
 def with_calendar_columns(trusted: DataFrame) -> DataFrame:
     """Add the holiday columns that the table lacks, and repair its city codes."""
     absent = [name for name in HOLIDAY_COLUMNS if name not in trusted.columns]

@@ -9,10 +9,9 @@ from zonelake.functions.text import tidy, tidy_upper, without_float_suffix
 from zonelake.holidays.cleaning import name_by_kind
 from zonelake.operators.columns import computed_once, with_overall
 from zonelake.operators.joins import lookup_join, measured
+from zonelake.settings import MUNICIPAL, NATIONAL, STATE
 from zonelake.workspace import materialize
 
-NATIONAL, STATE, MUNICIPAL = "NACIONAL", "ESTADUAL", "MUNICIPAL"
-
 
 def one_row_per_day_and_place(records: DataFrame) -> DataFrame:
     """The dated holiday rows collapsed so that a join to them cannot multiply rows."""

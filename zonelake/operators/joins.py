@@ -49,10 +49,11 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that splits each hot key into parts, in proportion to its rows.
 
-    Only the lookup rows of hot keys are copied, once for each part. The salt is a hash
-    of the row's own values, so a task that runs again sends every row to the same place.
+    Only the lookup rows of hot keys are copied, once for each part. The salt is a hash of the
+    row's own values, so a task that runs again sends every row to the same place.
     """
     hot = HotKeys(facts, on)
+    # Equal keys must hash alike, which an int and a bigint would not.
     lookup = lookup.withColumns(
         {key: F.col(key).try_cast(facts.schema[key].dataType) for key in on}
     )

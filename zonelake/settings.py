@@ -6,9 +6,14 @@ HOME_STATE = "SP"
 # Text that marks an accident's cause as a mechanical failure.
 MECHANICAL_CAUSE = "falhas mec"
 
+# The holiday categories that make a day off.
+NATIONAL, STATE, MUNICIPAL = "NACIONAL", "ESTADUAL", "MUNICIPAL"
+
+# The statuses in which a service order is closed.
 FINISHED = "FINALIZADO"
 CANCELLED = "CANCELADO"
 
+# The folders of the zones' keys.
 RAW_PREFIX = "analise/"
 TRUSTED_PREFIX = "trusted/"
 CLIENT_PREFIX = "client/"

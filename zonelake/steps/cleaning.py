@@ -95,9 +95,8 @@ def filter_state_if_present(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's holidays that reach the client, typed."""
-    trusted = clean_holidays(spark, data_dir).withColumn(
-        "nationwide", keys.is_national("source_key")
-    )
+    trusted = clean_holidays(spark, data_dir)
+    trusted = trusted.withColumn("nationwide", keys.is_national("source_key"))
     return holidays.refine_holidays(trusted).select(*CLIENT_HOLIDAY_TYPES)
 
 

@@ -34,9 +34,8 @@ def month_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active orders in the order of the revenue series."""
-    listed = filter_active(spark, data_dir).select(
-        panels.order_month(), "id_ordem_servico", "valor_total"
-    )
+    active = filter_active(spark, data_dir)
+    listed = active.select(panels.order_month(), "id_ordem_servico", "valor_total")
     return listed.orderBy("time", "id_ordem_servico")
 
 
