@@ -133,4 +133,6 @@ def format_line(values: str) -> Column:
 
 
 def _without_trailing_space(line: Column) -> Column:
-    return F.rtrim(line, F.lit(WHITE_SPACE))
+    # Trimming walks the whole line, and a visible last byte shows that there is no need.
+    ends_visibly = F.substring(line.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(ends_visibly, line).otherwise(F.rtrim(line, F.lit(WHITE_SPACE)))

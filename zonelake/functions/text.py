@@ -14,10 +14,10 @@ WHITE_SPACE = (
 
 # Trimming by a set of characters is ten times slower than seeing that both end bytes are visible
 # ASCII, as they are in most values. Only a stored column is cheap enough to be looked at twice.
-_STRIP = f"""if(
-    substring(binary({{0}}), 1, 1) BETWEEN X'21' AND X'7E'
-    AND substring(binary({{0}}), -1, 1) BETWEEN X'21' AND X'7E',
-    {{0}}, btrim({{0}}, '{WHITE_SPACE}'))"""
+_IS_BARE = "{0} >= '!' AND {0} < '~' AND substring(binary({0}), -1, 1) BETWEEN X'21' AND X'7E'"
+_TRIMMED = f"btrim({{0}}, '{WHITE_SPACE}')"
+_STRIP = f"if({_IS_BARE}, {{0}}, {_TRIMMED})"
+_TIDY = f"if({_IS_BARE}, {{0}}, nullif({_TRIMMED}, ''))"
 
 # The lead-in that holiday names lose: "Dia d", "Dia de", "Dia do" or "Dia da".
 HOLIDAY_PREFIX = r"(?iU)^\s*Dia d[eoa]?\s+"
@@ -37,8 +37,7 @@ def tidy(text: ColumnOrName) -> Column:
 
 def tidy_each(array: str) -> Column:
     """:func:`tidy` every element of an array, which is given as a SQL expression."""
-    stripped = f"transform({array}, element -> {_STRIP.format('element')})"
-    return F.expr(f"transform({stripped}, element -> if(element = '', NULL, element))")
+    return F.expr(f"transform({array}, element -> {_TIDY.format('element')})")
 
 
 def tidy_upper(text: ColumnOrName) -> Column:

@@ -189,8 +189,8 @@ def _tokens_and_problem() -> tuple[Column, Column]:
 
 @cache
 def _values() -> Column:
-    tokens = F.transform("positions", lambda position: F.get("tokens", position))
-    return F.transform(F.transform(tokens, csv_text.unquote), csv_text.unless_missing)
+    fields = F.transform("positions", lambda position: csv_text.unquote(F.get("tokens", position)))
+    return F.transform(fields, csv_text.unless_missing)
 
 
 @cache
