@@ -39,6 +39,16 @@ def make_folder(spark: SparkSession, uri: str) -> None:
     system.mkdirs(path)
 
 
+def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
+    """Write a small file."""
+    system, path = locate(spark, uri)
+    stream = system.create(path, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def write_marker(spark: SparkSession, uri: str, number: int) -> None:
     """Write a marker file that holds one number."""
     system, path = locate(spark, uri)

@@ -4,11 +4,15 @@ Intermediate tables are written below ``spark.checkpoint.dir``, so they outlive
 Only folders that this module created in the running process are ever removed.
 """
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +20,8 @@ from zonelake import storage
 
 _process_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_supplied_contexts: WeakSet = WeakSet()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,7 +48,31 @@ def materialize(frame: DataFrame, label: str = "table", **write_options: str) ->
     """
     path = new_folder(frame.sparkSession, label)
     frame.write.options(**write_options).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        system, path = storage.locate(table.sparkSession, _table_folders.pop(table))
+        system.delete(path, True)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this library on executors where it is not installed."""
+    if spark.sparkContext in _supplied_contexts:
+        return
+    package = Path(__file__).parent
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    uri = f"{_process_folder(spark)}/library-{uuid.uuid4().hex[:12]}.zip"
+    storage.write_bytes(spark, uri, content.getvalue())
+    spark.sparkContext.addPyFile(storage.locate(spark, uri)[1].toString())
+    _supplied_contexts.add(spark.sparkContext)
 
 
 @contextmanager
