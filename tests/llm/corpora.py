@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +13,18 @@ SYLLABLES = {
     "east": ["ко", "ли", "ст", "на", "ов", "ый", "пр", "же", "ч", "ть"],
 }
 
+SCHEMAS = {
+    "documents": {
+        "doc_id": pa.int64(),
+        "text": pa.string(),
+        "lang": pa.string(),
+        "source": pa.string(),
+        "n_chars": pa.int64(),
+    },
+    "benchmark": {"item_id": pa.int64(), "text": pa.string()},
+    "labels": {"doc_id": pa.int64(), "quality": pa.int32()},
+}
+
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = (
     "key tag spans stays bucket score kept shard slot size weight digest node root fingerprint "
@@ -65,3 +78,19 @@ def assert_clashing_columns_survive(rows):
 def sample_rows(data_dir, name="documents", columns=("doc_id", "text")):
     stored = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
     return list(zip(*stored.to_pydict().values()))
+
+
+def alphanumeric_words(text):
+    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+
+def data_folder(folder, **tables):
+    """Write tables whose rows may lack their last columns, and that all have clashing ones."""
+    for name, rows in tables.items():
+        columns = {
+            field: pa.array([row[at] if at < len(row) else None for row in rows], kind)
+            for at, (field, kind) in enumerate(SCHEMAS[name].items())
+        }
+        columns |= dict.fromkeys(CLASHING_NAMES, pa.array(["mine"] * len(rows), pa.string()))
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)

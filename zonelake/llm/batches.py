@@ -1,11 +1,12 @@
-"""Column functions that work on a bounded number of text bytes at a time."""
+"""Passes over all texts that work on a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake.llm.arrays import portions
@@ -14,6 +15,8 @@ from zonelake.workspace import ship_library
 
 CHUNK_BYTES = 1 << 20
 
+_COUNTS = "number long, times long"
+
 Item = TypeVar("Item")
 
 
@@ -48,3 +51,23 @@ def gathered(
             pending, weight = [], 0
     if pending:
         yield pending
+
+
+def count_over_texts(
+    documents: DataFrame, find: Callable[[pa.Array], np.ndarray], size: int
+) -> np.ndarray:
+    """How often ``find`` returns each number below ``size``, over all chunks of all texts."""
+    ship_library(documents.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(size, np.int64)
+        for batch in batches:
+            for texts in chunks(batch["text"]):
+                times += np.bincount(find(texts), minlength=size)
+        yield pa.record_batch({"number": np.flatnonzero(times), "times": times[times > 0]})
+
+    by_task = documents.select(text_bytes().alias("text")).mapInArrow(count, _COUNTS)
+    numbers, sums = by_task.groupBy("number").sum("times").toArrow().columns
+    totals = np.zeros(size, np.int64)
+    totals[numbers.to_numpy()] = sums.to_numpy()
+    return totals
