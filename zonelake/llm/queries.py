@@ -3,9 +3,39 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelake.llm import language_model, simhash, suffix_dedup
+from zonelake.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    licenses,
+    pieces,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    suffix_dedup,
+)
+from zonelake.llm.license_templates import FAMILY_NAMES, NOTICES
 from zonelake.sources.tables import read_table
 
+SHARDS = 16
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where it names one of the four big families."""
+    scanned = licenses.scan_licenses(_documents(spark, data_dir), FAMILY_NAMES + NOTICES)
+    names = F.filter("matches", lambda match: match["template"] < len(FAMILY_NAMES))
+    return scanned.withColumn("names", names).select(
+        "doc_id",
+        "n_words",
+        F.size("names").cast("long").alias("n_base"),
+        F.array_min("names.start").alias("first_word"),
+        F.array_max("names.start").alias("last_word"),
+        _listed("names.label").alias("base_labels"),
+        _listed("matches.label").alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier ones, with a digest of what is left."""
@@ -18,12 +48,66 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a classifier learned from two thirds of the corpus."""
+    documents, held_out = _documents(spark, data_dir), _in_fold(1, of=3)
+    classifier = language_id.train_language_classifier(documents.where(~held_out))
+    predicted = language_id.identify_languages(documents, classifier)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
     groups = simhash.find_near_duplicates(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, checked for parity and by decoding them again."""
+    return pieces.encode_documents(_documents(spark, data_dir))
+
+
+def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in one of sixteen shards of near-equal bytes."""
+    return sharding.assign_shards(_documents(spark, data_dir), SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's odds of good quality, learned from the labels of two thirds of the ids."""
+    documents, held_out = _documents(spark, data_dir), _in_fold(1, of=3)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = quality_classifier.train_quality_classifier(documents, labels)
+    score = quality_classifier.quality_score(model).alias("score")
+    scored = documents.select("doc_id", held_out.alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether they are usual for its language and source."""
+    return quality_rules.judge_documents(_documents(spark, data_dir))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document quotes the benchmark, with a digest of the quoted items' ids."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(_listed("item_ids"), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a trigram model of nine tenths of the corpus."""
     held_out = _in_fold(0, of=10)
@@ -38,3 +122,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _in_fold(fold: int, of: int) -> Column:
     """Whether ``doc_id`` falls into one of several even folds; a null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
+def _listed(strings: str) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(strings)), ",")
