@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from zonelake.llm.arrays import as_lists, bounds_of, portions, run_bounds, scramble
 from zonelake.llm.frames import store, text_bytes
-from zonelake.llm.packed import bucket_count, pack, unpack
+from zonelake.llm.packed import bucket_count, by_bucket, pack, unpack
 from zonelake.llm.words import WHITE_SPACE, Words
 from zonelake.workspace import ship_library
 
@@ -160,7 +160,7 @@ def _count_wave(blocks: DataFrame, order: int, wave: int, buckets: int) -> DataF
             counts = np.bincount(3 * inverse + roles[in_wave], minlength=3 * len(keys))
             counts = counts.reshape(-1, 3)[:, [RETAINED, DELETED]]
             counts[:, 0] += counts[:, 1]
-            bucket = (keys // width).astype(np.int64)
+            bucket = (keys // width).astype(np.int32)
             bounds = run_bounds(bucket)
             yield pa.record_batch(
                 {
@@ -172,10 +172,10 @@ def _count_wave(blocks: DataFrame, order: int, wave: int, buckets: int) -> DataF
             )
 
     requests = blocks.drop("doc_ids").mapInArrow(
-        ask, f"block long, bucket long, ngrams binary, {_COUNTS}"
+        ask, f"block long, bucket int, ngrams binary, {_COUNTS}"
     )
-    schema = f"block long, bucket long, distinct_tokens long, {_COUNTS}"
-    return store(requests.groupBy("bucket").applyInArrow(_answer, schema), "ngram-counts")
+    schema = f"block long, bucket int, distinct_tokens long, {_COUNTS}"
+    return store(by_bucket(requests, buckets).applyInArrow(_answer, schema), "ngram-counts")
 
 
 def _answer(requests: pa.Table) -> pa.Table:

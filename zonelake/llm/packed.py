@@ -9,20 +9,26 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from zonelake.llm.arrays import run_bounds
 from zonelake.session import shuffle_partitions
 
 Records = dict[str, np.ndarray]
 
-# Buckets reach tasks by their hash, and only come out even if each task gets several.
-BUCKETS_PER_TASK = 4
+# A bucket is not worth a task of its own below this share of its capacity.
+LEAST_FILL = 1 / 64
 
 
 def bucket_count(spark: SparkSession, amount: float, per_bucket: int) -> int:
     """Enough buckets to keep each below ``per_bucket`` and all tasks busy."""
-    return max(math.ceil(amount / per_bucket), BUCKETS_PER_TASK * shuffle_partitions(spark))
+    needed = max(amount, 1) / per_bucket
+    return math.ceil(max(needed, min(needed / LEAST_FILL, shuffle_partitions(spark))))
+
+
+def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """The rows grouped by ``bucket``, with consecutive buckets in different tasks."""
+    return rows.repartitionById(buckets, "bucket").groupBy("bucket")
 
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -59,7 +65,7 @@ class Layout:
 
     def __init__(self, **fields):
         self.fields = fields
-        self.schema = ", ".join(["bucket long", *(f"{name} binary" for name in fields)])
+        self.schema = ", ".join(["bucket int", *(f"{name} binary" for name in fields)])
 
     def deal(self, records: Records, buckets: np.ndarray) -> pa.RecordBatch:
         """One row for each bucket that gets records. They keep their order within it."""
@@ -70,7 +76,7 @@ class Layout:
             name: pack(records[name][order].astype(dtype, copy=False), bounds)
             for name, dtype in self.fields.items()
         }
-        return pa.record_batch({"bucket": narrow[order[bounds[:-1]]].astype(np.int64), **cells})
+        return pa.record_batch({"bucket": narrow[order[bounds[:-1]]].astype(np.int32), **cells})
 
     def read(self, rows: pa.Table) -> Records:
         """The records of these rows."""

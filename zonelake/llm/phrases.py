@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from zonelake.llm.arrays import bounds_of, leading_words, run_bounds, scramble
 from zonelake.llm.batches import gathered
-from zonelake.llm.packed import Layout, Records, bucket_count, concatenate, take
+from zonelake.llm.packed import Layout, Records, bucket_count, by_bucket, concatenate, take
 
 # Texts are parsed in segments that fit the processor's cache.
 SEGMENT_BYTES = 1 << 16
@@ -40,7 +40,7 @@ def shared_phrases(texts: DataFrame, length: int) -> DataFrame:
     document has in a different phrase, or it repeats whole phrases of earlier documents.
     """
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = np.uint64(bucket_count(texts.sparkSession, total_bytes, BUCKET_BYTES))
+    buckets = bucket_count(texts.sparkSession, total_bytes, BUCKET_BYTES)
 
     def by_document(phrases: Records) -> np.ndarray:
         identity = scramble(phrases["doc_id"].view(np.uint64)) + phrases["tag"].view(np.uint32)
@@ -63,13 +63,10 @@ def shared_phrases(texts: DataFrame, length: int) -> DataFrame:
     def as_ranges(rows: pa.Table) -> pa.Table:
         return _ranges(_FINDINGS.read(rows), length)
 
-    return (
-        texts.mapInArrow(parse, _PHRASES.schema)
-        .groupBy("bucket")
-        .applyInArrow(compare, _FINDINGS.schema)
-        .groupBy("bucket")
-        .applyInArrow(as_ranges, "doc_id long, tag int, start int, end int, contested boolean")
-    )
+    parsed = texts.mapInArrow(parse, _PHRASES.schema)
+    findings = by_bucket(parsed, buckets).applyInArrow(compare, _FINDINGS.schema)
+    schema = "doc_id long, tag int, start int, end int, contested boolean"
+    return by_bucket(findings, buckets).applyInArrow(as_ranges, schema)
 
 
 def _segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[Segment]:

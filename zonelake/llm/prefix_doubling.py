@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from zonelake.llm.arrays import bounds_of, leading_words, owners_of, run_bounds, scramble
 from zonelake.llm.batches import gathered
 from zonelake.llm.frames import store
-from zonelake.llm.packed import Layout, Records, bucket_count, concatenate
+from zonelake.llm.packed import Layout, Records, bucket_count, by_bucket, concatenate
 from zonelake.workspace import release
 
 # Strings are shorter than this, and the position of each one's first byte is a multiple of it.
@@ -96,6 +96,7 @@ class _Ranking:
     """Stored ranks, bucketed by string, and the true rank of each task's first pair."""
 
     table: DataFrame
+    buckets: int
     first_ranks: np.ndarray
 
     @property
@@ -108,14 +109,14 @@ class _Ranking:
             paired = position[later] == position + offset
             return {"head": rank[paired], "tail": rank[later[paired]], "position": position[paired]}
 
-        return self._by_bucket(pair_up, _PAIRS)
+        return self._map_buckets(pair_up, _PAIRS)
 
     def rows(self) -> DataFrame:
-        return self._by_bucket(
+        return self._map_buckets(
             lambda position, rank: {"position": position, "rank": rank}, "position long, rank long"
         )
 
-    def _by_bucket(self, compute: Callable[..., Records], schema: str) -> DataFrame:
+    def _map_buckets(self, compute: Callable[..., Records], schema: str) -> DataFrame:
         first_ranks = self.first_ranks
 
         def in_text_order(rows: pa.Table) -> pa.Table:
@@ -127,7 +128,7 @@ class _Ranking:
             return pa.table(compute(suffixes["position"][order], rank))
 
         ranks = self.table.where("bucket IS NOT NULL").drop("edges")
-        return ranks.groupBy("bucket").applyInArrow(in_text_order, schema)
+        return by_bucket(ranks, self.buckets).applyInArrow(in_text_order, schema)
 
 
 def _sort_and_rank(pairs: DataFrame, buckets: int) -> _Ranking:
@@ -147,7 +148,8 @@ def _sort_and_rank(pairs: DataFrame, buckets: int) -> _Ranking:
 
     in_order = pairs.orderBy("head", "tail", "position")
     table = store(in_order.mapInArrow(rank, f"{_RANKS.schema}, edges array<long>"), "suffix-ranks")
-    return _Ranking(table, _first_ranks(table.where("bucket IS NULL").select("edges").collect()))
+    summaries = table.where("bucket IS NULL").select("edges").collect()
+    return _Ranking(table, buckets, _first_ranks(summaries))
 
 
 def _count(suffixes: Records) -> int:
