@@ -27,13 +27,14 @@ from zonelake.workspace import release
 
 # Strings are shorter than this, and the position of each one's first byte is a multiple of it.
 STRIDE = 1024
-# So many bytes are their own rank, as they fit a signed 64-bit number.
-SEED_BYTES = 7
+# So many bytes are their own rank without any sorting, as they fit two signed 64-bit numbers.
+SEED_BYTES = 14
 SUFFIXES_PER_BUCKET = 1 << 20
 
 _RANKS_PER_TASK = 1 << 40
 _RANKS = Layout(position=np.int64, rank=np.int64)
 _PAIRS = "head long, tail long, position long"
+_SEED_PAIRS = ("head", "head_end", "tail", "tail_end", "position")
 
 
 def rank_suffixes(strings: DataFrame, depth: int) -> DataFrame:
@@ -59,7 +60,7 @@ def rank_suffixes(strings: DataFrame, depth: int) -> DataFrame:
 def _schedule(depth: int) -> tuple[int, list[int]]:
     """The length to start from, and the offsets that take it to exactly ``depth``."""
     offsets = []
-    while depth > SEED_BYTES:
+    while depth > SEED_BYTES or not offsets:
         offsets.insert(0, depth // 2)
         depth -= depth // 2
     return depth, offsets
@@ -70,6 +71,8 @@ def _seed_pairs(strings: DataFrame, depth: int, seed_bytes: int, offsets: list[i
     reaches = {0}
     for offset in offsets[1:]:
         reaches |= {reach + offset for reach in reaches}
+    halves = [start + half for start in (0, offsets[0]) for half in (0, seed_bytes // 2)]
+    unused_bits = np.uint64(64 - 8 * (seed_bytes - seed_bytes // 2))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,13 +85,13 @@ def _seed_pairs(strings: DataFrame, depth: int, seed_bytes: int, offsets: list[i
                 needed |= (at >= reach) & (at <= last_start + reach)
             chosen = np.flatnonzero(needed)
             words = leading_words(b"".join(batch["bytes"].to_pylist()))
-            seeds = (words >> np.uint64(64 - 8 * seed_bytes)).view(np.int64)
+            seeds = (words >> unused_bits).view(np.int64)
             position = batch["origin"].to_numpy()[string[chosen]] + at[chosen]
-            yield pa.record_batch(
-                {"head": seeds[chosen], "tail": seeds[chosen + offsets[0]], "position": position}
-            )
+            columns = [*(seeds[chosen + half] for half in halves), position]
+            yield pa.record_batch(columns, names=_SEED_PAIRS)
 
-    return strings.select("origin", "bytes").mapInArrow(pairs, _PAIRS)
+    schema = ", ".join(f"{name} long" for name in _SEED_PAIRS)
+    return strings.select("origin", "bytes").mapInArrow(pairs, schema)
 
 
 @dataclass(frozen=True)
@@ -146,7 +149,7 @@ def _sort_and_rank(pairs: DataFrame, buckets: int) -> _Ranking:
         if rows is not None:
             yield pa.RecordBatch.from_pylist([{"edges": ranker.edges()}], rows.schema)
 
-    in_order = pairs.orderBy("head", "tail", "position")
+    in_order = pairs.orderBy(*pairs.columns)
     table = store(in_order.mapInArrow(rank, f"{_RANKS.schema}, edges array<long>"), "suffix-ranks")
     summaries = table.where("bucket IS NULL").select("edges").collect()
     return _Ranking(table, buckets, _first_ranks(summaries))
@@ -165,12 +168,12 @@ class _Ranker:
         self._last_rank = task * _RANKS_PER_TASK - 1
 
     def rank(self, batch: pa.RecordBatch) -> Records:
-        head, tail, position = (column.to_numpy() for column in batch.columns)
-        sizes = np.diff(run_bounds(head, tail))
-        first_pair = int(head[0]), int(tail[0])
+        *pair, position = (column.to_numpy() for column in batch.columns)
+        sizes = np.diff(run_bounds(*pair))
+        first_pair, last_pair = ([int(part[end]) for part in pair] for end in (0, -1))
         ranks = self._last_rank + (first_pair != self._last_pair) + np.arange(len(sizes))
         self._first_pair = self._first_pair or first_pair
-        self._last_pair, self._last_rank = (int(head[-1]), int(tail[-1])), int(ranks[-1])
+        self._last_pair, self._last_rank = last_pair, int(ranks[-1])
 
         stays = np.repeat(sizes > 1, sizes)
         # The pairs at a batch's ends may go on in its neighbours.
@@ -187,8 +190,9 @@ def _first_ranks(summaries: list[Row]) -> np.ndarray:
     first_ranks = np.arange(edges[-1][0] + 1 if edges else 0) * _RANKS_PER_TASK
     open_pair = open_rank = None
     for task, last_rank, *pairs in edges:
-        if pairs[:2] == open_pair:
+        first_pair, last_pair = pairs[: len(pairs) // 2], pairs[len(pairs) // 2 :]
+        if first_pair == open_pair:
             first_ranks[task] = open_rank
-        has_one_pair = pairs[:2] == pairs[2:]
-        open_pair, open_rank = pairs[2:], first_ranks[task] if has_one_pair else last_rank
+        open_pair = last_pair
+        open_rank = first_ranks[task] if first_pair == last_pair else last_rank
     return first_ranks
