@@ -19,16 +19,16 @@ from zonelake.llm.arrays import bounds_of, leading_words, run_bounds, scramble
 from zonelake.llm.batches import gathered
 from zonelake.llm.packed import Layout, Records, bucket_count, by_bucket, concatenate, take
 
-# Texts are parsed in segments that fit the processor's cache.
+# Texts are parsed in segments that fit the processor's cache, and whose offsets fit 16 bits.
 SEGMENT_BYTES = 1 << 16
 # The phrases of this much text are compared within the task before the shuffle, and after it.
 COMBINED_BYTES = 8 << 20
 BUCKET_BYTES = 8 << 20
 
 _ALONE, _CONTESTED, _COPY = range(3)
-_PLACE = {"doc_id": np.int64, "tag": np.int32, "start": np.int32, "windows": np.uint8}
-_PHRASES = Layout(core=np.uint32, digest=np.uint64, **_PLACE, state=np.uint8)
-_FINDINGS = Layout(**_PLACE, state=np.uint8)
+_PLACE = {"doc_id": np.int64, "tag": np.int32, "base": np.int32, "offset": np.uint16}
+_FINDINGS = Layout(**_PLACE, windows=np.uint8, state=np.uint8)
+_PHRASES = Layout(core=np.uint32, digest=np.uint64, **_FINDINGS.fields)
 
 Segment = tuple[int, int, int, bytes]
 
@@ -85,7 +85,7 @@ def _size(segment: Segment) -> int:
 
 def _cut(segments: list[Segment], length: int) -> Records:
     """The phrases of the segments."""
-    ids, tags, offsets, texts = zip(*segments)
+    ids, tags, bases, texts = zip(*segments)
     bounds = bounds_of([len(text) for text in texts])
     words = leading_words(b"".join(texts))
     most_windows = (length - 5) // 3
@@ -103,7 +103,8 @@ def _cut(segments: list[Segment], length: int) -> Records:
         "digest": _hash_ranges(words, starts, windows + length - 1, most_windows + length - 1),
         "doc_id": np.array(ids, np.int64)[segment],
         "tag": np.array(tags, np.int32)[segment],
-        "start": (starts + (offsets - bounds[:-1])[segment]).astype(np.int32),
+        "base": np.array(bases, np.int32)[segment],
+        "offset": (starts - bounds[segment]).astype(np.uint16),
         "windows": windows.astype(np.uint8),
         "state": np.full(len(starts), _ALONE, np.uint8),
     }
@@ -168,6 +169,7 @@ def _with_repeated_core(cores: np.ndarray) -> np.ndarray:
 
 def _ranges(found: Records, length: int) -> pa.Table:
     """One row for each contested phrase and for each run of copied ones."""
+    found["start"] = found["base"] + found["offset"]
     found = take(found, np.lexsort([found[name] for name in ("start", "state", "tag", "doc_id")]))
     start, contested = found["start"], found["state"] == _CONTESTED
     after = start + found["windows"]
