@@ -13,7 +13,7 @@ from tests import made_up
 from tests.comparing import connect
 from zonelake.accidents import queries as accidents
 from zonelake.accidents import statistics
-from zonelake.models import order_value, suggestions
+from zonelake.models import daily_counts, order_value, suggestions
 from zonelake.models import queries as models
 from zonelake.shop import products, trends
 from zonelake.shop import queries as shop
@@ -145,23 +145,42 @@ def test_order_quotes(spark, data_dir, read):
     assert error < 0.6 * (baseline - others.price).abs().mean()
 
 
-def test_a_stored_price_model_is_not_misled_by_a_huge_order_or_a_typo(spark, tmp_path):
-    unit_prices = {1: 20, 2: 150, 3: 60}
-    lines = [(order, order % 3 + 1, order % 4 + 1) for order in range(600)]
+def test_a_stored_price_model_prices_every_product_and_size_despite_odd_orders(spark, tmp_path):
+    cheap, dear, middling = 1, 1 + 2**40, 3
+    unit_prices = {cheap: 20, dear: 150, middling: 60}
+    lines = [(order, [*unit_prices][order % 3], order % 4 + 1) for order in range(600)]
     prices = [(order, Decimal(100 + units * unit_prices[item])) for order, item, units in lines]
     lines += [(600, product, 1) for product in range(3000)]
     prices += [(600, Decimal(500)), (601, Decimal(10**15))]
 
-    def described(orders, items, slots):
+    def described(orders, items):
         items = made_up.table(spark, "itens_produtos", [(0, *item) for item in items])
-        orders = made_up.table(spark, "ordem_de_servicos", orders)
-        return order_value.with_features(orders, items, slots)
+        return order_value.with_terms(made_up.table(spark, "ordem_de_servicos", orders), items)
 
     path = str(tmp_path / "model")
-    order_value.train(described(prices, lines, 50), 50, path)
-    new_orders = described([(1,), (2,)], [(1, 2, 3), (2, 1, 2)], order_value.slots_of_model(path))
-    quotes = order_value.predict(new_orders, path).select("id_ordem_servico", "estimate")
-    assert dict(quotes.collect()) == pytest.approx({1: 550, 2: 140}, rel=0.1)
+    order_value.train(described(prices, lines), path)
+    wanted = [(1, dear, 3), (2, cheap, 2), (3, cheap, 63), (4, cheap, 64), (5, dear, 64)]
+    quotes = order_value.predict(described([item[:1] for item in wanted], wanted), path)
+    assert dict(quotes.select("id_ordem_servico", "estimate").collect()) == pytest.approx(
+        {order: 100 + units * unit_prices[item] for order, item, units in wanted}, rel=0.1
+    )
+
+
+def test_every_training_day_counts_as_it_was_without_misleading(spark, tmp_path, monkeypatch):
+    days = [day for day in pd.date_range("2025-01-01", "2025-12-31") if day.month != 6]
+    times = [day.to_pydatetime() for day in days] * 20 + [datetime(2025, 3, 3)] * 4000
+    orders = [(number, None, None, 1, time) for number, time in enumerate(times)]
+    labels = []
+
+    def watched(fitted, weigh=daily_counts._with_weights):
+        labels[:] = [row.label for row in fitted.select("label").collect()]
+        return weigh(fitted)
+
+    monkeypatch.setattr(daily_counts, "_with_weights", watched)
+    folder = made_up.write_data_folder(tmp_path, {"ordem_de_servicos": orders})
+    forecasts = [row.forecast for row in models.forecast_shop_orders(spark, folder).collect()]
+    assert (labels.count(0), labels.count(20), max(labels)) == (30, 334, 4020)
+    assert forecasts == pytest.approx([20] * 365, rel=0.1)
 
 
 def test_suggestions(spark, data_dir, read):

@@ -1,7 +1,8 @@
 """Forecasts of daily counts: mechanical failures per state, and the shop's orders.
 
-Both are Poisson regressions that scale a series' mean level by factors for the weekday, holidays
-and, given two years of history, the season and the trend.
+Both are Poisson regressions that scale a series' mean level by factors for the weekday, holidays,
+the season and the trend. Every training day enters with its true count. A robust loss keeps a bulk
+load or a closed month from teaching the model its weekday and season.
 """
 
 import math
@@ -11,12 +12,12 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.accidents import facts
 from zonelake.demand.shop_activity import failures_per_day, orders_per_day
-from zonelake.functions.dates import each_day, first_of_month
+from zonelake.functions.dates import each_day
 from zonelake.holidays.days_off import HolidayCalendar
 from zonelake.operators.columns import union_by_name, with_overall
 from zonelake.settings import HOME_STATE
@@ -26,6 +27,9 @@ DAYS_PER_YEAR = 365.25
 LOOKBACK_DAYS = 7
 # The weight of the penalty in events: a factor needs about this many to be believed.
 PRIOR_EVENTS = 10
+# A day that is more than this many standard deviations off pulls the less, the further off it is.
+ORDINARY_DEVIATIONS = 3
+MAX_REWEIGHTINGS = 5
 
 
 def forecast_failures(
@@ -89,20 +93,14 @@ def forecast_orders(
     momentum = F.log1p("recent_orders") - F.log1p(F.col("level") * LOOKBACK_DAYS)
     inputs = [F.col("holiday"), F.col("after_holiday"), F.tanh(momentum), *failures]
     series = _with_inputs(series, first_day, inputs)
-
-    # A month without any order is a closure or a gap in the feed, and says nothing about demand.
-    month_total = F.sum("actual").over(Window.partitionBy(first_of_month("day")))
-    training = series.where(F.col("day") < first_day).withColumn("month_total", month_total)
-    train(training.where(F.col("month_total") > 0), model_path)
+    train(series.where(F.col("day") < first_day), model_path)
     forecasts = predict(series.where(F.col("day") >= first_day), model_path)
     return forecasts.select(F.col("day").alias("forecast_date"), "actual", "forecast")
 
 
 def train(days: DataFrame, path: str) -> None:
     """Fit how the ``inputs`` scale the ``level`` to give ``actual``, and store the model."""
-    # A bulk load dated on a single day must not teach the model its weekday and season, so no day
-    # counts for much more than an ordinary week.
-    label = F.least("actual", 7 * F.col("level") + PRIOR_EVENTS).alias("label")
+    label = F.col("actual").cast("double").alias("label")
     # One neutral day keeps the fit defined where there is no history.
     neutral = days.sparkSession.range(1, numPartitions=1).selectExpr("1D AS label", "1D AS level")
     examples = union_by_name([days.select(label, "level", "inputs.*"), neutral]).fillna(0)
@@ -110,9 +108,17 @@ def train(days: DataFrame, path: str) -> None:
     penalty = PRIOR_EVENTS / examples.agg(F.sum("label")).first()[0]
     assembler = VectorAssembler(inputCols=days.select("inputs.*").columns, outputCol="features")
     regression = GeneralizedLinearRegression(
-        family="poisson", offsetCol="offset", regParam=penalty, tol=1e-3
+        family="poisson", offsetCol="offset", weightCol="weight", regParam=penalty, tol=1e-3
     )
-    Pipeline(stages=[assembler, regression]).fit(examples).save(path)
+    fitted, last_weight = examples.withColumn("prediction", F.col("level")), 0
+    for _ in range(MAX_REWEIGHTINGS):
+        weighted = materialize(_with_weights(fitted).select(*examples.columns, "weight"))
+        total_weight = weighted.agg(F.sum("weight")).first()[0]
+        if math.isclose(total_weight, last_weight, rel_tol=2e-3):
+            break
+        model = Pipeline(stages=[assembler, regression]).fit(weighted)
+        fitted, last_weight = model.transform(examples), total_weight
+    model.save(path)
 
 
 def predict(days: DataFrame, path: str) -> DataFrame:
@@ -122,13 +128,26 @@ def predict(days: DataFrame, path: str) -> DataFrame:
     return scored.withColumn("forecast", F.col("prediction") * F.col("level"))
 
 
+def _with_weights(fitted: DataFrame) -> DataFrame:
+    """Weigh each day by how far its ``label`` is from its ``prediction``, on Anscombe's scale.
+
+    There a Poisson count has deviation 1. The median error widens that for noisier series.
+    """
+    error = 2 * F.abs(F.sqrt(F.col("label") + 3 / 8) - F.sqrt(F.col("prediction") + 3 / 8))
+    deviation = F.greatest(F.lit(1.0), 1.4826 * F.percentile_approx(error, 0.5))
+    scaled = with_overall(fitted, ordinary=ORDINARY_DEVIATIONS * deviation)
+    return scaled.withColumn("weight", F.greatest(F.lit(1.0), error / F.col("ordinary")) ** -3)
+
+
 def _with_inputs(series: DataFrame, first_day: date, own: Sequence[Column]) -> DataFrame:
     """Gather a series' own inputs and those of the calendar in the struct ``inputs``."""
     weekdays = [F.weekday("day") == number for number in range(7)]
     years = F.datediff("day", F.lit(first_day)) / DAYS_PER_YEAR
-    knows_seasons = F.datediff(F.lit(first_day), "start") >= 2 * DAYS_PER_YEAR
+    # A smaller input needs a larger factor, so a short history penalises trend and season more.
+    history = F.datediff(F.lit(first_day), "start") / DAYS_PER_YEAR
+    trust = history**4 / (history**4 + 1)
     slow = [years, F.sin(2 * math.pi * years), F.cos(2 * math.pi * years)]
-    inputs = [*own, *weekdays, *(F.when(knows_seasons, term).otherwise(0) for term in slow)]
+    inputs = [*own, *weekdays, *(trust * term for term in slow)]
     named = (value.cast("double").alias(f"input_{number}") for number, value in enumerate(inputs))
     return materialize(series.withColumn("inputs", F.struct(*named)), "series")
 

@@ -1,111 +1,135 @@
 """Quote an order's price from the products it uses.
 
-The tables hold no unit prices, so they are learned: price = labour + the sum of units times unit
-price. Each product's price is a common price plus its own difference. The differences are pulled
-towards zero, so rare and unseen products cost about the common price.
+The tables hold no unit prices, so they are learned. An order costs the sum of its *terms*: labour,
+a common price per item and per unit, and for each of its products that product's own difference
+per unit. The model is a table with one row per term, and so has a price for every real product.
+
+Every order takes part with its true price and all its products. Errors are measured per unit, and
+the loss grows only linearly in large ones, so neither a typing error nor a bulk order can outvote
+the rest. It is minimised by preconditioned conjugate gradients, with two joins per step.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-ORDER_ID = "id_ordem_servico"
-# Beyond this many products, several share one price difference. It bounds an order's entries.
-MAX_SLOTS = 2**20
-# The features that follow the product slots.
-TOTALS = ("units", "item_count")
-# An order of more items and units than this is described by its totals alone: the differences of
-# so many products average out, and its one price says nothing about any of them.
-BULK_SIZE = 64
-# The weight of the penalty in orders: a product needs about this many for a price of its own.
-PRIOR_ORDERS = 6
-# Prices per size beyond these shares of the orders are mostly typing errors, and are pulled in.
-PLAUSIBLE_SHARES = (0.005, 0.995)
 
+from zonelake.operators.columns import union_by_name
+from zonelake.operators.joins import lookup_join
+from zonelake.sinks.parquet import replace_table
+from zonelake.workspace import materialize, release
 
-def slots_for(items: DataFrame) -> int:
-    """How many product slots a new model needs for the products of these items."""
-    return min(2 * items.agg(F.approx_count_distinct("fk_produto")).first()[0] + 1, MAX_SLOTS)
-
+ORDER_ID = "id_ordem_servico"
+# Each product's difference is pulled to zero as if by an order in which it has this share.
+PRIOR_SHARE = 0.3
+MAX_STEPS = 30
+# The fit has converged once a step lowers the mean loss by less than this.
+TOLERANCE = 1e-4
 
-def slots_of_model(path: str) -> int:
-    """How many product slots the model stored at ``path`` was trained with."""
-    return PipelineModel.load(path).stages[0].numFeatures - len(TOTALS)
+_STRIDES = np.append(0.0, 2.0 ** np.arange(-6, 5)).tolist()
 
 
-def with_features(orders: DataFrame, items: DataFrame, slots: int) -> DataFrame:
-    """The orders with their ``item_count``, ``size`` and sparse ``features``.
+def with_terms(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per order and ``term``, with its ``amount`` and the order's ``item_count``.
 
-    The features are the units per product slot and the totals. A null quantity is one unit.
+    A product's term is its id as text. A null quantity is one unit. ``size`` is the order's number
+    of units, returned ones included, plus one for the labour.
     """
-    slot = F.pmod("fk_produto", F.lit(slots)).cast("int").alias("slot")
-    per_slot = items.groupBy(F.col("fk_ordem_servico").alias(ORDER_ID), slot).agg(
+    per_product = items.groupBy(F.col("fk_ordem_servico").alias(ORDER_ID), "fk_produto").agg(
         F.count("*").alias("item_count"),
         F.sum(F.coalesce("quantidade", F.lit(1)).cast("double")).alias("units"),
     )
-    entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "units"))
-    contents = per_slot.groupBy(ORDER_ID).agg(
-        *(F.sum(name).alias(name) for name in TOTALS),
-        F.sum(F.abs("units") + F.col("item_count")).alias("size"),
-        F.sort_array(F.collect_list(entry)).alias("entries"),
+    per_product = materialize(per_product, "order-products")
+    totals = per_product.groupBy(ORDER_ID).agg(
+        F.sum("item_count").alias("item_count"),
+        F.sum("units").alias("all_units"),
+        (F.sum(F.abs("units")) + 1).alias("size"),
+    )
+    without_items = {"item_count": 0, "all_units": 0, "size": 1}
+    sized = materialize(orders.join(totals, ORDER_ID, "left").fillna(without_items), "order-totals")
+    common = "stack(3, 'labour', 1D, 'item', double(item_count), 'unit', all_units)"
+    own = sized.join(per_product.drop("item_count").dropna(subset="fk_produto"), ORDER_ID)
+    about_order = [*orders.columns, "item_count", "size"]
+    return sized.selectExpr(*about_order, f"{common} AS (term, amount)").union(
+        own.selectExpr(*about_order, "string(fk_produto)", "units")
     )
-    filled = orders.join(contents, ORDER_ID, "left").fillna(0, [*TOTALS, "size"])
-    entries = F.when(F.col("size") <= BULK_SIZE, F.col("entries"))
-    width = slots + len(TOTALS)
-    indices = F.concat(F.coalesce(entries["slot"], F.array()), F.lit(list(range(slots, width))))
-    values = F.concat(F.coalesce(entries["units"], F.array()), F.array(*TOTALS))
-    features = _sparse_vector(width, indices, values)
-    return filled.select(*orders.columns, "item_count", "size", features)
 
 
-def train(priced: DataFrame, slots: int, path: str) -> None:
-    """Learn from orders with features and a ``valor_total``, and store the model at ``path``.
+def train(priced: DataFrame, path: str) -> None:
+    """Learn from the terms of orders with a ``valor_total``, and store the prices at ``path``."""
+    per_unit = (F.col("valor_total").cast("double") / F.col("size")).alias("per_unit")
+    orders = priced.where("term = 'labour'").select(ORDER_ID, per_unit)
+    low, usual, high = orders.approxQuantile("per_unit", [0.25, 0.5, 0.75], 1e-4) or [0.0] * 3
+    spread = (high - low) / 2 or abs(usual) or 1.0
 
-    The model never quotes below the lowest or above the highest price that it has seen.
-    """
-    price, size = F.col("valor_total").cast("double"), F.col("size") + 1
-    count, lowest, highest, rates = priced.agg(
-        F.count("*"),
-        F.min(price),
-        F.max(price),
-        F.percentile_approx(price / size, PLAUSIBLE_SHARES),
-    ).first()
-    if count:
-        label = F.least(F.greatest(price, size * rates[0]), size * rates[1])
-        # Errors grow with the size, so a single bulk order would otherwise outvote all others.
-        weight = F.when(F.col("size") > BULK_SIZE, size**-2).otherwise(1.0)
-        examples = priced.select("features", label, weight)
-    else:
-        nothing = _sparse_vector(slots + len(TOTALS), F.array(), F.array())
-        examples = priced.sparkSession.range(1).select(nothing, F.lit(0.0), F.lit(1.0))
-    examples = examples.toDF("features", "label", "weight")
-
-    # Spark divides the penalty by the spread of the labels, which this undoes.
-    spread = examples.where("weight = 1").agg(F.stddev_pop("label")).first()[0] or 1.0
-    regression = LinearRegression(
-        weightCol="weight",
-        solver="l-bfgs",
-        regParam=PRIOR_ORDERS * spread / max(count, 1),
-        standardization=False,
-        maxIter=20,
-    )
-    estimate = f"least(greatest(prediction, {lowest or 0}D), {highest or 0}D)"
-    bounds = SQLTransformer(statement=f"SELECT *, {estimate} AS estimate FROM __THIS__")
-    Pipeline(stages=[regression, bounds]).fit(examples).save(path)
+    # An equation asks that an order's terms add up to its price, or that a difference be zero.
+    of_order = F.col(ORDER_ID).cast("string").alias("equation")
+    products = priced.select("term").where("try_cast(term AS bigint) IS NOT NULL").distinct()
+    priors = products.selectExpr("'~' || term AS equation", "term", f"{PRIOR_SHARE}D AS share")
+    shares = priced.select(of_order, "term", (F.col("amount") / F.col("size")).alias("share"))
+    shares = materialize(shares.union(priors), "shares")
+    errors = orders.select(of_order, (F.col("per_unit") / spread).alias("error"))
+    prices = _minimise(shares, errors.union(priors.selectExpr("equation", "0D")))
+    replace_table(prices.select("term", (F.col("price") * spread).alias("price")), path)
 
 
-def predict(orders: DataFrame, path: str) -> DataFrame:
-    """Orders with features, and the price ``estimate`` of the model stored at ``path``."""
-    return PipelineModel.load(path).transform(orders).drop("prediction")
+def predict(terms: DataFrame, path: str) -> DataFrame:
+    """The orders of these terms with the stored model's ``estimate``.
 
-
-def _sparse_vector(width: int, indices: Column, values: Column) -> Column:
-    """No SQL function builds a sparse vector, but Spark reads one from its JSON form."""
-    parts = {"type": F.lit(0), "size": F.lit(width), "indices": indices, "values": values}
-    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("features")
-    schema = StructType([StructField("features", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(vector)), schema)["features"].alias("features")
+    A product that the model has not seen costs the common price.
+    """
+    priced = lookup_join(terms, terms.sparkSession.read.parquet(path), ["term"], [ORDER_ID], "left")
+    estimate = F.coalesce(F.sum(F.col("amount") * F.col("price")), F.lit(0.0))
+    about_order = [name for name in terms.columns if name not in ("term", "amount", "size")]
+    return priced.groupBy(*about_order).agg(estimate.alias("estimate"))
+
+
+def _weight(error: Column) -> Column:
+    """The slope of the loss ``sqrt(1 + error ** 2)`` per error, which also bounds its curvature."""
+    return 1 / F.hypot(error, 1.0)
+
+
+def _minimise(shares: DataFrame, errors: DataFrame) -> DataFrame:
+    """Each ``term``'s ``price``, given each ``equation``'s ``error`` while all prices are zero."""
+    prices = shares.selectExpr("term", "0D AS price", "0D AS direction", "0D AS last_pull").limit(0)
+    error, share, spent = F.col("error"), F.col("share"), []
+    last_descent = np.inf
+    for _ in range(MAX_STEPS):
+        weighted = shares.join(errors, "equation").select(
+            "term",
+            (_weight(error) * share * error).alias("slope"),
+            (_weight(error) * share**2).alias("curvature"),
+        )
+        terms = _summed_by("term", weighted, prices)
+        terms = materialize(terms.selectExpr("*", "nvl(try_divide(slope, curvature), 0) AS pull"))
+        descent, overlap = terms.selectExpr("sum(slope * pull)", "sum(slope * last_pull)").first()
+        if not descent:
+            break
+        # The Polak-Ribiere rule.
+        momentum, last_descent = max(0.0, (descent - overlap) / last_descent), descent
+        moves = terms.withColumn("direction", F.col("pull") + momentum * F.col("direction"))
+
+        effects = shares.join(moves, "term").selectExpr("equation", "share * direction AS effect")
+        equations = materialize(_summed_by("equation", effects, errors))
+        stride, gain = _best_stride(equations)
+        errors = equations.select("equation", (error - stride * F.col("effect")).alias("error"))
+        price = (F.col("price") + stride * F.col("direction")).alias("price")
+        prices = moves.select("term", price, "direction", F.col("pull").alias("last_pull"))
+        release(*spent)
+        spent = [terms, equations]
+        if gain < TOLERANCE:
+            break
+    return prices
+
+
+def _summed_by(key: str, *tables: DataFrame) -> DataFrame:
+    stacked = union_by_name(tables).fillna(0)
+    return stacked.groupBy(key).agg(*(F.sum(own).alias(own) for own in stacked.drop(key).columns))
+
+
+def _best_stride(equations: DataFrame) -> tuple[float, float]:
+    """How far along a direction the mean loss keeps falling, and by about how much."""
+    remaining = (F.col("error") - stride * F.col("effect") for stride in _STRIDES)
+    averages = (F.avg(-F.col("effect") * own * _weight(own)) for own in remaining)
+    slopes = equations.agg(*averages).first()
+    stride = float(np.interp(0, slopes, _STRIDES))
+    return stride, -stride * slopes[0] / 2

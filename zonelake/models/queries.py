@@ -14,7 +14,7 @@ from zonelake.models import accident_odds, daily_counts, order_value, suggestion
 from zonelake.shop.panels import active
 from zonelake.sinks.parquet import replace_table
 from zonelake.sources import tables
-from zonelake.workspace import materialize, new_folder
+from zonelake.workspace import new_folder
 
 TRAINING_ENDS = date(2026, 1, 1)
 
@@ -84,9 +84,8 @@ def estimate_order_value(
     is_early = F.col("data_atualizacao").cast("date") < cutoff
     teaches = (F.col("valor_total").isNotNull() & is_early).eqNullSafe(True)
     path = new_folder(spark, "price-model")
-    slots = order_value.slots_for(items)
-    described = materialize(order_value.with_features(orders, items, slots), "order-features")
-    order_value.train(described.where(teaches), slots, path)
+    described = order_value.with_terms(orders.drop("status", "ativo"), items)
+    order_value.train(described.where(teaches), path)
     quotes = order_value.predict(described.where(~teaches), path)
     return quotes.select("id_ordem_servico", "item_count", "valor_total", "estimate")
 
