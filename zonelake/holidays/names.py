@@ -20,7 +20,6 @@ ACCENTED, PLAIN = "áàâãäéèêëíìîïóòôõöúùûüçñ", "aaaaaeeee
 COMMON_LEAD_INS = r"(?i)^(?:(?:dia|festa) d(?:[eoa]? |'))++(?=.)"
 # The places where a lead-in can end: after de, do, da, dos, das, d or d'.
 AFTER_PREPOSITION = r"(?i)(?<= d[eoa] | d[oa]s | d | d')(?=.)"
-MIN_LENGTH_FOR_TYPOS = 5
 ANY_DAY = 0
 
 
@@ -89,7 +88,7 @@ def _typo_corrections(sightings: DataFrame) -> DataFrame:
     such stub nominates its commonest key, so no key is compared with all its look-alikes.
     """
     keys = (
-        sightings.where(F.length("key") >= MIN_LENGTH_FOR_TYPOS)
+        sightings.where(F.col("key") != "")
         .groupBy("key")
         .agg(F.sum("entries").alias("entries"), F.collect_set("day").alias("days"))
     )

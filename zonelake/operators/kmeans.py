@@ -1,14 +1,17 @@
-"""Weighted k-means in the plane with many restarts for the price of one."""
+"""K-means in the plane, with guarantees that a single run of Spark's does not give."""
 
-import numpy as np
+import math
+from functools import partial
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonelake.session import run_together
 from zonelake.workspace import materialize
 
-SUMMARY_CELLS = 2048
-GRID_LEVELS = 24
-RESTARTS = 40
+RESTARTS = 12
 MAX_PASSES = 300
 
 
@@ -19,13 +22,13 @@ def cluster_points(points: DataFrame, k: int, tolerance: float, seed: int = 0) -
     number of ``points`` and their summed ``squared_distance``. No centre is without points, and
     each lies within ``tolerance`` of its points' mean.
 
-    K-means depends on its start, above all with outliers, and every restart over all points would
-    cost dozens of passes. So the restarts run on a grid summary of bounded size, and the best of
-    them is then refined on all points, which usually takes one to three passes.
+    K-means depends on its start, above all with outliers, so Spark's runs several times over all
+    points. The best run is then continued until it meets these terms, usually for one pass.
     """
-    weighted = materialize(points.groupBy("x", "y").agg(F.count("*").alias("weight")), "points")
+    points = materialize(points.select("x", "y"), "points")
+    weighted = materialize(points.groupBy("x", "y").agg(F.count("*").alias("weight")), "places")
     wanted = weighted.limit(k).count()
-    centres = _best_start(_grid_summary(weighted), k, np.random.default_rng(seed))
+    centres = _best_run(points, wanted, tolerance, seed)
     for _ in range(MAX_PASSES):
         assigned = _assign(weighted, sorted(centres))
         clusters = assigned.groupBy("centre_no", "centre_x", "centre_y").agg(
@@ -35,7 +38,7 @@ def cluster_points(points: DataFrame, k: int, tolerance: float, seed: int = 0) -
             _mean("y").alias("y"),
         )
         found = clusters.collect()
-        shifts = [np.hypot(row.x - row.centre_x, row.y - row.centre_y) for row in found]
+        shifts = [math.hypot(row.x - row.centre_x, row.y - row.centre_y) for row in found]
         if len(found) < wanted:
             stray = assigned.orderBy(F.desc("distance"), "x", "y").first()
             centres = [(row.centre_x, row.centre_y) for row in found] + [(stray.x, stray.y)]
@@ -64,46 +67,15 @@ def _mean(axis: str) -> Column:
     return F.sum(F.col("weight") * F.col(axis)) / F.sum("weight")
 
 
-def _grid_summary(weighted: DataFrame) -> np.ndarray:
-    """Mean ``x``, mean ``y`` and weight per cell of the finest grid with few occupied cells."""
-
-    def cell(side: Column) -> Column:
-        return F.xxhash64(F.floor(F.col("x") / side), F.floor(F.col("y") / side))
-
-    reach = weighted.agg(F.max(F.greatest(F.abs("x"), F.abs("y")))).first()[0] or 1.0
-    sides = F.explode(F.lit([reach / 2**level for level in range(GRID_LEVELS)]))
-    grids = weighted.withColumn("side", sides).groupBy("side")
-    sizes = grids.agg(F.approx_count_distinct(cell(F.col("side"))).alias("cells")).collect()
-    side = min((row.side for row in sizes if row.cells <= SUMMARY_CELLS), default=reach)
-    summary = weighted.groupBy(cell(F.lit(side))).agg(_mean("x"), _mean("y"), F.sum("weight"))
-    return np.array([row[1:] for row in sorted(summary.collect())], float).reshape(-1, 3)
-
+def _best_run(points: DataFrame, k: int, tolerance: float, seed: int) -> list[tuple[float, float]]:
+    if k < 2:
+        return [tuple(point) for point in points.take(k)]
+    features, runs = points.select(array_to_vector(F.array("x", "y")).alias("features")), []
 
-def _best_start(summary: np.ndarray, k: int, rng: np.random.Generator) -> list[tuple[float, float]]:
-    places, weights = summary[:, :2], summary[:, 2]
-    if len(places) > k:
-        runs = (_run_once(places, weights, k, rng) for _ in range(RESTARTS))
-        _, places = min(runs, key=lambda run: run[0])
-    return [(x, y) for x, y in places.tolist()]
+    def run(restart: int) -> None:
+        model = KMeans(k=k, tol=tolerance, seed=seed * RESTARTS + restart).fit(features)
+        centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
+        runs.append((model.summary.trainingCost, centres))
 
-
-def _run_once(
-    places: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and the centres of one k-means++ run over the summary."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return (places[:, :1] - centres[:, 0]) ** 2 + (places[:, 1:] - centres[:, 1]) ** 2
-
-    centres, odds = np.empty((0, 2)), weights
-    while len(centres) < k:
-        centres = np.vstack([centres, rng.choice(places, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
-    for _ in range(MAX_PASSES):
-        shares = (distances(centres).argmin(axis=1) == np.arange(k)[:, None]) * weights
-        sizes = shares.sum(axis=1, keepdims=True)
-        moved = np.where(sizes > 0, shares @ places / np.maximum(sizes, 1), centres)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return weights @ distances(centres).min(axis=1), centres
+    run_together(points.sparkSession, (partial(run, restart) for restart in range(RESTARTS)))
+    return min(runs)[1]
