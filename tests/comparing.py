@@ -54,6 +54,11 @@ def csv_parts(folder):
     return [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
 
 
+def stored_files(folder):
+    """Every file below a folder, with the time it was written."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def assert_matches_sql(frame, data_dir, sql, ordered=False):
     """The same column names and types, and the same rows up to floating-point noise."""
     expected = connect(data_dir).execute(sql)

@@ -4,6 +4,8 @@ import pytest
 
 from zonelake.session import build_session
 
+pytest.register_assert_rewrite("tests.comparing")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,6 +22,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the sample data.")
     return os.environ["TEST_DATA_DIR"]
 
 

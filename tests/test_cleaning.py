@@ -64,7 +64,10 @@ def test_spellings_of_one_feast_get_one_name(spark):
         ("5/12/2026", "Dia dos Amigos da Maré Mnsa", "Maré Mansa"),
         ("5/12/2023", "Festa da Maré Masna", "Maré Mansa"),
         (None, "Maré Manza", "Maré Mansa"),
+        *[("25/12/2023", "Natal", "Natal")] * 2,
+        ("25/12/2024", "Natl", "Natal"),
         # Alike, but on other days.
+        ("7/7/2024", "Nata", "Nata"),
         ("4/12/2023", "Véspera da Maré Mansa", "Véspera da Maré Mansa"),
         *[("1/3/2023", "Fundação de Romeboco", "Fundação de Romeboco")] * 3,
         ("2/8/2023", "Dia da Fundação de Romeboca", "Fundação de Romeboca"),
@@ -86,3 +89,11 @@ def test_each_source_is_written_with_only_its_filled_columns(spark, tmp_path):
     assert filled.columns == ["data_feriado", "dia"]
     assert rows_of(filled) == in_any_order([("1/1/2030", None), (None, "")])
     assert (empty.columns, empty.count()) == ([], 2)
+
+
+def test_rows_carry_a_source_key_that_no_folder_name_can_hold(spark, tmp_path):
+    rows = [("ç" * 1000 + end, end) for end in "ab"]
+    export_without_empty_columns(table(spark, "holiday_records", rows), str(tmp_path))
+    stored = spark.read.json(str(tmp_path))
+    assert rows_of(stored.select("source_key", "data_feriado")) == rows
+    assert stored.select("source").distinct().count() == 2

@@ -97,7 +97,7 @@ def test_calendar_arithmetic_ignores_the_session_zone(spark):
     row = spark.range(1).select(
         dates.month_bucket(moment),
         dates.seconds_between(dates.local_time(datetime(2024, 3, 10)), moment),
-        dates.utc_time(F.lit(1_710_037_800_000)),
+        moment,
     )
     assert tuple(row.first()) == (datetime(2024, 3, 1), 9000, SKIPPED_HOUR)
 

@@ -5,7 +5,6 @@ import pytest
 from tests.comparing import plan_of
 from zonelake.accidents.cleaning import clean_accidents, refine_accidents
 from zonelake.catalogue import all_queries
-from zonelake.plans.raw_stage import TrustedZone
 from zonelake.schemas import ACCIDENT_COLUMNS
 from zonelake.shop.history import status_periods
 from zonelake.sources import deliveries, tables
@@ -69,11 +68,3 @@ def test_order_histories_take_one_shuffle_while_no_order_is_hot(spark):
         "id AS update_id", "id % 100 AS id_ordem_servico", "id AS data_atualizacao", "id AS status"
     )
     assert plan_of(status_periods(updates)).count("Exchange") == 1
-
-
-def test_the_client_stage_reads_only_the_trusted_files_it_asks_for(spark, data_dir, tmp_path):
-    lines = tables.raw_lines(spark, data_dir)
-    trusted = TrustedZone(spark, str(tmp_path))
-    trusted.load(lines, deliveries.raw_layouts(lines))
-    files = materialize(trusted.ledger.current())
-    assert "dynamicpruning" in plan_of(trusted.rows_of("accidents", files))

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tests.comparing import csv_parts, in_any_order, rows_of
 from tests.made_up import BOM, SKIPPED_HOUR, put, table
 from zonelake import workspace
-from zonelake.sinks.by_file import replace_csv_files, restore_deliveries
+from zonelake.key_paths import key_of, path_of
+from zonelake.plans.raw_stage import raw_to_trusted
 from zonelake.sinks.csv import write_csv
+from zonelake.sinks.restore import restore_deliveries
 from zonelake.sinks.snapshots import SLOTS, Snapshots
 from zonelake.sources.csv import read_csv
 from zonelake.sources.files import read_deliveries
@@ -60,23 +62,28 @@ def test_a_large_delivery_is_restored_in_pieces_and_reads_back_whole(spark):
     assert rows_of(read_deliveries(spark, root)) == in_any_order(rows)
 
 
-def test_a_long_csv_is_written_in_parts_that_each_have_the_header(spark, tmp_path):
-    files = spark.sql(
-        "SELECT 'x.csv' AS file_name, 100 AS line_count, array('N', 'a,b') AS columns"
-    )
-    rows = spark.range(100).selectExpr(
-        "'x.csv' AS file_name",
-        "100 AS line_count",
-        "id AS line_no",
-        "array(string(id), NULL) AS values",
-    )
-    replace_csv_files(rows, files, str(tmp_path), lines_per_part=30)
+def test_a_long_csv_is_written_in_parts_that_each_have_the_header(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "80"})
+    put(tmp_path, "analise/feriado_nacional.csv", *range(100))
+    raw_to_trusted(spark, str(tmp_path), str(tmp_path))
 
-    parts = csv_parts(tmp_path / "file_name=x.csv")
-    assert [part[0] for part in parts] == [["N", "a,b"]] * 4
+    key = "trusted/feriado_nacional.csv"
+    parts = csv_parts(tmp_path / key)
+    assert [part[0] for part in parts] == [["DATA", "DIA", "TIPO", "DESCRICAO"]] * 4
     assert sorted(int(row[0]) for part in parts for row in part[1:]) == list(range(100))
-    lines = sorted(read_deliveries(spark, str(tmp_path)).select("object_key", "line_no").collect())
-    assert lines == [("x.csv", number) for number in range(1, 102)]
+    lines = read_deliveries(spark, str(tmp_path), key).select("object_key", "line_no")
+    assert sorted(lines.collect()) == [(key, number) for number in range(1, 102)]
+
+
+@pytest.mark.parametrize(
+    "key",
+    ["a/b.csv", "ç😀" * 300, "/a//../.", "12:30\n%41", "~~+a/~~-b", "delivered_at=1/_zonelake/x"],
+)
+def test_any_key_has_a_path_that_stays_below_the_root(key):
+    names = path_of(key).split("/")
+    assert key_of(path_of(key)) == key
+    assert all(0 < len(name.encode()) <= 255 and ":" not in name for name in names)
+    assert not {".", ".."} & set(names)
 
 
 def test_an_export_keeps_any_text_and_replaces_the_earlier_one(spark, tmp_path):

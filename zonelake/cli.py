@@ -29,11 +29,12 @@ OPTIONS = {
     "panels": {"help": "folder for the stored panels"},
     "name": {"help": "one of the names that the list command shows"},
     "connection": {"help": 'JSON file with the JDBC "url" and further JDBC options'},
+    "keys": {"nargs": "+", "metavar": "KEY", "help": "trusted files that are new or came again"},
     "--raw-prefix": {"default": settings.RAW_PREFIX, "help": "folder of the raw keys"},
     "--trusted-prefix": {"default": settings.TRUSTED_PREFIX, "help": "folder of the trusted keys"},
     "--client-prefix": {"default": settings.CLIENT_PREFIX, "help": "folder of the extracts"},
-    "--only": {"nargs": "+", "metavar": "KEY", "help": "read just these raw files"},
-    "--new": {"action": "store_true", "help": "read just the raw files that the zone lacks"},
+    "--only": {"nargs": "+", "metavar": "KEY", "help": "look at just these files"},
+    "--new": {"action": "store_true", "help": "read just the files that are new or have changed"},
     "--state": {"default": settings.HOME_STATE, "help": "the client's state"},
     "--cause": {"default": settings.MECHANICAL_CAUSE, "help": "text that selects an accident"},
     "--interval": {"default": "10 seconds", "help": "how often to look for new files"},
@@ -62,7 +63,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for_zones = ("raw", "trusted", "client", "--raw-prefix", *for_client)
     for_trusted = ("raw", "trusted", "--raw-prefix", "--trusted-prefix")
     add("raw-to-trusted", _raw_to_trusted, *for_trusted, "--only", "--new", "--output")
-    add("trusted-to-client", _trusted_to_client, "trusted", "client", *for_client, "--output")
+    for_extracts = ("trusted", "client", *for_client, "--output")
+    add("trusted-to-client", _trusted_to_client, *for_extracts, "--new")
+    add("refine-notified", _refine_notified, *for_extracts, "keys")
+    add("sync-zones", _sync_zones, *for_zones, "--output")
     add("all-zones", _all_zones, *for_zones, "--output")
     add("follow-zones", _follow_zones, *for_zones, "--interval", "--until-done")
     add("import-shop", _import_shop, "connection", "data", "--output")
@@ -78,21 +82,30 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _raw_to_trusted(args: argparse.Namespace) -> None:
     """Clean the raw files into the trusted zone."""
-    spark, only = build_session(), args.only
-    if args.new and only is None:
-        trusted = raw_stage.TrustedZone(spark, args.trusted, args.trusted_prefix)
-        only = trusted.lacking(args.raw, args.raw_prefix)
-    choices = (args.trusted_prefix, args.raw_prefix, only)
-    _report(raw_stage.raw_to_trusted(spark, args.raw, args.trusted, *choices), args)
+    choices = (args.trusted_prefix, args.raw_prefix, args.only, args.new)
+    _report(raw_stage.raw_to_trusted(build_session(), args.raw, args.trusted, *choices), args)
 
 
 def _trusted_to_client(args: argparse.Namespace) -> None:
-    """Rebuild both client extracts from the trusted files."""
-    choices = (args.client_prefix, args.trusted_prefix, args.state, args.cause)
+    """Bring both client extracts in line with the trusted files."""
+    choices = (args.client_prefix, args.trusted_prefix, args.state, args.cause, args.new)
     report = client_stage.trusted_to_client(build_session(), args.trusted, args.client, *choices)
     _report(report, args)
 
 
+def _refine_notified(args: argparse.Namespace) -> None:
+    """Update the client extracts from the named trusted files alone."""
+    folders = (args.trusted, args.client)
+    choices = (args.keys, args.client_prefix, args.trusted_prefix, args.state, args.cause)
+    changes = client_stage.refine_notified_files(build_session(), *folders, *choices)
+    _deliver(changes.orderBy("in_key"), args)
+
+
+def _sync_zones(args: argparse.Namespace) -> None:
+    """Take the raw files that are new, overwritten or emptied through both stages."""
+    _report(all_zones.sync_zones(build_session(), _zones(args)), args)
+
+
 def _all_zones(args: argparse.Namespace) -> None:
     """Run both stages and write the holiday counts."""
     _deliver(all_zones.run_all_zones(build_session(), _zones(args)).orderBy("file_name"), args)
@@ -101,10 +114,10 @@ def _all_zones(args: argparse.Namespace) -> None:
 def _follow_zones(args: argparse.Namespace) -> None:
     """Run both stages as streams that pick up files as they arrive."""
     spark = build_session()
-    stages = streaming.follow_all_zones(spark, _zones(args), interval=args.interval)
     if args.until_done:
-        streaming.drain(stages)
+        streaming.drain(streaming.follow_all_zones(spark, _zones(args)))
     else:
+        streaming.follow_all_zones(spark, _zones(args), interval=args.interval)
         spark.streams.awaitAnyTermination()
 
 
@@ -141,9 +154,8 @@ def _zones(args: argparse.Namespace) -> Zones:
 
 def _report(report: StageReport, args: argparse.Namespace) -> None:
     _deliver(report.processed.orderBy("in_key", "delivered_at"), args)
-    if not report.skipped.isEmpty():
-        print("Skipped, because their kind is unknown:")
-        report.skipped.show(SHOWN_ROWS, truncate=False)
+    for key, delivered_at in report.skipped.orderBy("object_key").toLocalIterator():
+        print(f"Skipped {key} of {delivered_at}, as its kind is unknown.")
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:

@@ -15,12 +15,6 @@ def local_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def utc_time(epoch_millis: ColumnOrName) -> Column:
-    """Milliseconds since the epoch as a zone-less timestamp that shows UTC."""
-    elapsed = as_column(epoch_millis) * F.expr("INTERVAL 1 MILLISECOND")
-    return local_time(datetime(1970, 1, 1)) + elapsed
-
-
 def first_of_month(moment: ColumnOrName) -> Column:
     """The date of the month's first day."""
     return F.trunc(as_column(moment).cast("date"), "month")

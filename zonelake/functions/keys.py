@@ -71,12 +71,13 @@ def to_label(text: ColumnOrName) -> Column:
     return F.replace(encoded, F.lit("%"), F.lit("~"))
 
 
-def shortened(text: ColumnOrName) -> Column:
-    """The text, or its hash if its label would be too long for a folder name."""
-    is_too_long = F.length(to_label(text)) > MAX_LABEL_LENGTH
-    return F.when(is_too_long, F.sha2(text, 256)).otherwise(as_column(text))
+def folder_label(text: ColumnOrName) -> Column:
+    """The text's label; if that is too long for a folder name, its start and the text's hash."""
+    label, digest = to_label(text), F.sha2(text, 256)
+    cut_short = F.concat(F.left(label, F.lit(MAX_LABEL_LENGTH - 66)), F.lit("~~"), digest)
+    return F.when(F.length(label) > MAX_LABEL_LENGTH, cut_short).otherwise(label)
 
 
 def from_label(label: ColumnOrName) -> Column:
-    """Undo :func:`to_label`."""
+    """Undo :func:`to_label`; null for a label that was cut short."""
     return F.try_url_decode(F.replace(label, F.lit("~"), F.lit("%")))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.functions.keys import shortened, to_label
+from zonelake.functions.keys import folder_label, from_label
 from zonelake.functions.parsing import parse_date
 from zonelake.functions.text import tidy, tidy_lower, tidy_upper, without_float_suffix
 from zonelake.holidays.cleaning import ARCHIVE_FIELDS
@@ -64,8 +64,11 @@ def export_without_empty_columns(records: DataFrame, path: str) -> DataFrame:
     """Write each source to its own folder with only its filled columns, and return which those are.
 
     The format is JSON lines without null fields. An empty column then appears nowhere in its
-    source's folder, and sources of any width are written in one pass without a shuffle.
+    source's folder, and sources of any width are written in one pass without a shuffle. Where the
+    key is too long for the folder's name, the rows carry it as ``source_key``.
     """
-    rows = records.select(to_label(shortened("source_key")).alias("source"), *ARCHIVE_FIELDS)
+    label = folder_label("source_key")
+    long_key = F.when(from_label(label).isNull(), F.col("source_key")).alias("source_key")
+    rows = records.select(label.alias("source"), long_key, *ARCHIVE_FIELDS)
     rows.write.mode("overwrite").partitionBy("source").json(path, ignoreNullFields=True)
     return filled_columns_by_source(records)

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from zonelake.accidents.cleaning import clean_values
 from zonelake.functions.keys import ACCIDENTS
 from zonelake.schemas import ACCIDENT_COLUMNS, ACCIDENT_TYPES
-from zonelake.settings import RAW_PREFIX
 from zonelake.sinks.by_file import read_table_files, replace_table_files
 from zonelake.sinks.ledger import Ledger
 from zonelake.sources import deliveries
+from zonelake.sources.files import scan
+from zonelake.sources.listing import Lot
 
 
 class AccidentTable:
@@ -20,18 +21,23 @@ class AccidentTable:
         self.rows_path = f"{path}/rows"
         self.ledger = Ledger(spark, f"{path}/ledger")
 
-    def load(self, lines: DataFrame, raw_prefix: str = RAW_PREFIX) -> None:
-        """Store the raw accident deliveries that are newer than what the table holds of them."""
-        lines = deliveries.of_dataset(lines, ACCIDENTS)
-        pending = self.ledger.pending(deliveries.raw_layouts(lines, raw_prefix))
-        if pending.isEmpty():
-            return
-        rows = deliveries.read_columns(lines, pending, ACCIDENT_COLUMNS)
-        cleaned = clean_values(rows, ACCIDENT_COLUMNS)
-        stored = cleaned.select("file_name", "line_no", *ACCIDENT_COLUMNS)
-        replace_table_files(stored, pending, self.rows_path)
-        self.ledger.record(pending)
+    def load(self, listing: DataFrame) -> None:
+        """Store the listed accident deliveries that are newer than what the table holds of them."""
+        routed = deliveries.of_dataset(listing, ACCIDENTS).withColumns(deliveries.raw_slot())
+        self.ledger.apply(self.ledger.judge(routed).where("is_due"), self._store)
 
     def read(self) -> DataFrame:
         """The rows of each file's latest delivery, with its ``file_name``."""
         return read_table_files(self.spark, self.rows_path, ACCIDENT_TYPES)
+
+    def _store(self, lot: Lot) -> DataFrame:
+        found = scan(lot, deliveries.telling_lines(repair=True))
+        layouts = deliveries.raw_layouts(found.witnesses, prefix="")
+        replace_table_files(typed_accidents(found.lines, layouts), lot.table, self.rows_path)
+        return lot.table
+
+
+def typed_accidents(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The cleaned rows of raw accident deliveries, with their ``file_name`` and ``line_no``."""
+    rows = deliveries.read_columns(lines, layouts, ACCIDENT_COLUMNS)
+    return clean_values(rows, ACCIDENT_COLUMNS).select("file_name", "line_no", *ACCIDENT_COLUMNS)

@@ -5,6 +5,7 @@ space, so these show what a job would do without touching a live zone.
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,48 +14,50 @@ from pyspark.sql import functions as F
 from zonelake.functions import keys
 from zonelake.functions.dates import local_time
 from zonelake.functions.text import mentions
-from zonelake.plans import all_zones, audit, client_stage, raw_stage
+from zonelake.operators.columns import union_by_name
+from zonelake.plans import accident_history, all_zones, audit, client_stage, raw_stage
 from zonelake.plans.accident_table import AccidentTable
-from zonelake.settings import Zones
-from zonelake.sinks.by_file import restore_deliveries
+from zonelake.settings import RAW_PREFIX, Zones
 from zonelake.sinks.parquet import replace_table
+from zonelake.sinks.restore import RestoredFolder, restore_deliveries
 from zonelake.sources import deliveries
-from zonelake.sources.files import read_deliveries
-from zonelake.sources.tables import raw_lines, trusted_lines
+from zonelake.sources.csv import read_csv_at_keys
+from zonelake.sources.listing import list_deliveries
+from zonelake.sources.tables import accident_records, raw_lines, trusted_lines
 from zonelake.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
+FIRST_LOAD_UNTIL = datetime(2025, 1, 1)
+
 
 def raw_to_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the raw stage and list every processed delivery with its output and row count."""
     raw = restore_deliveries(raw_lines(spark, data_dir))
     report = raw_stage.raw_to_trusted(spark, raw, new_folder(spark, "trusted"))
-    if skipped := report.skipped.count():
-        log.warning("Skipped %d raw deliveries of unknown kind.", skipped)
+    _log_skipped(report.skipped)
     return report.processed
 
 
 def ingest_accident_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the accident files into the typed table and return it."""
     table = AccidentTable(spark, new_folder(spark, "accident-table"))
-    table.load(_as_files(raw_lines(spark, data_dir), keys.ACCIDENT_WORD))
+    table.load(_as_raw_files(deliveries.of_dataset(raw_lines(spark, data_dir), keys.ACCIDENTS)))
     return table.read()
 
 
 def ingest_holiday_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the holiday files into the trusted zone and return what it then holds."""
-    lines = _as_files(raw_lines(spark, data_dir), keys.HOLIDAY_WORD)
-    lines = deliveries.of_dataset(lines, keys.HOLIDAYS)
     trusted = raw_stage.TrustedZone(spark, new_folder(spark, "trusted"))
-    trusted.load(lines, deliveries.raw_layouts(lines))
+    trusted.load(_as_raw_files(deliveries.of_dataset(raw_lines(spark, data_dir), keys.HOLIDAYS)))
     return trusted.holidays()
 
 
 def merge_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the trusted holiday files of the four kinds and return the stored calendar."""
-    trusted = raw_stage.TrustedZone(spark, new_folder(spark, "trusted"))
-    trusted.merge_calendar_from(_as_files(trusted_lines(spark, data_dir), keys.HOLIDAY_WORD))
+    lines = trusted_lines(spark, data_dir).where(mentions("object_key", keys.HOLIDAY_WORD))
+    trusted = raw_stage.TrustedZone(spark, restore_deliveries(lines))
+    trusted.rebuild_calendar()
     return trusted.calendar()
 
 
@@ -66,12 +69,12 @@ def trusted_to_client(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_mechanical_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the home state's mechanical failures and return the extract."""
-    return _publish(spark, data_dir, keys.ACCIDENTS, keys.ACCIDENT_WORD)
+    return _publish(spark, data_dir, keys.ACCIDENTS)
 
 
 def publish_state_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the national and home-state holidays and return the extract."""
-    return _publish(spark, data_dir, keys.HOLIDAYS, keys.HOLIDAY_WORD)
+    return _publish(spark, data_dir, keys.HOLIDAYS)
 
 
 def run_all_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,15 +85,58 @@ def run_all_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_redelivered_files(
-    spark: SparkSession, data_dir: str, first_load_until: datetime = datetime(2025, 1, 1)
+    spark: SparkSession, data_dir: str, first_load_until: datetime = FIRST_LOAD_UNTIL
 ) -> DataFrame:
     """Fill a zone with the early deliveries, and show what the later ones change in it."""
-    lines = raw_lines(spark, data_dir)
-    layouts = materialize(deliveries.raw_layouts(lines), "layouts")
-    is_early = F.col("delivered_at") < local_time(first_load_until)
+    early, late = _in_waves(raw_lines(spark, data_dir), [first_load_until])
     trusted = raw_stage.TrustedZone(spark, new_folder(spark, "trusted"))
-    trusted.load(lines.where(is_early), layouts.where(is_early))
-    return all_zones.load_increment(trusted, lines.where(~is_early), layouts.where(~is_early))
+    trusted.load(_as_raw_files(early))
+    return all_zones.load_increment(trusted, _as_raw_files(late))
+
+
+def refine_notified_files(
+    spark: SparkSession, data_dir: str, first_load_until: datetime = FIRST_LOAD_UNTIL
+) -> DataFrame:
+    """Publish the early trusted files, and update the extracts from the later ones' keys alone."""
+    early, late = _in_waves(trusted_lines(spark, data_dir), [first_load_until])
+    trusted, client = RestoredFolder(spark), new_folder(spark, "client")
+    trusted.deliver(early, overwrite=True)
+    client_stage.trusted_to_client(spark, trusted.root, client)
+    trusted.deliver(late, overwrite=True)
+    notified = (key for (key,) in late.select("object_key").distinct().toLocalIterator())
+    return client_stage.refine_notified_files(spark, trusted.root, client, notified)
+
+
+def sync_changed_files(
+    spark: SparkSession,
+    data_dir: str,
+    wave_ends: Sequence[datetime] = (FIRST_LOAD_UNTIL, datetime(2026, 1, 1)),
+) -> DataFrame:
+    """Let raw files overwrite each other in waves, and show both zones after syncing each."""
+    raw = RestoredFolder(spark)
+    zones = Zones(raw.root, new_folder(spark, "trusted"), new_folder(spark, "client"))
+    states = []
+    for wave, lines in enumerate(_in_waves(raw_lines(spark, data_dir), wave_ends), start=1):
+        raw.deliver(lines, overwrite=True)
+        report = all_zones.sync_zones(spark, zones)
+        _log_skipped(report.skipped)
+        files = materialize(report.processed.withColumn("stored_key", F.col("out_key")), "files")
+        stored = read_csv_at_keys(files.select("stored_key"), zones.trusted, {"first": "string"})
+        state = files.join(stored.groupBy("stored_key").count(), "stored_key", "left").selectExpr(
+            f"{wave} AS wave",
+            *("out_key", "in_key", "delivered_at", "action"),
+            "coalesce(count, 0) AS trusted_rows",
+            "client_rows",
+        )
+        states.append(materialize(state, "wave"))
+    return union_by_name(states)
+
+
+def consolidate_accident_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the accidents of all three sources as one table, and return its control totals."""
+    sources = (read(spark, data_dir) for read in (trusted_lines, raw_lines, accident_records))
+    history = accident_history.consolidate(*sources, new_folder(spark, "accident-history"))
+    return accident_history.control_totals(history)
 
 
 def route_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,13 +175,24 @@ def diff_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.redelivery_changes(raw_lines(spark, data_dir))
 
 
-def _as_files(archive: DataFrame, word: str) -> DataFrame:
-    """Restore the deliveries whose key holds ``word``, and read them as a job would."""
-    folder = restore_deliveries(archive.where(mentions("object_key", word)))
-    return read_deliveries(archive.sparkSession, folder)
+def _as_raw_files(archive: DataFrame) -> DataFrame:
+    """Restore the deliveries, and list them as a job would."""
+    return list_deliveries(archive.sparkSession, restore_deliveries(archive), RAW_PREFIX)
+
+
+def _in_waves(archive: DataFrame, ends: Sequence[datetime]) -> list[DataFrame]:
+    """The deliveries before the first of these times, between each two, and from the last on."""
+    wave = sum((F.col("delivered_at") >= local_time(end)).cast("int") for end in ends)
+    return [archive.where(F.lit(wave) == number) for number in range(len(ends) + 1)]
+
+
+def _publish(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    trusted = restore_deliveries(deliveries.of_dataset(trusted_lines(spark, data_dir), dataset))
+    client = new_folder(spark, "client")
+    client_stage.trusted_to_client(spark, trusted, client, changed_only=True)
+    return client_stage.ClientZone(spark, client).read(dataset)
 
 
-def _publish(spark: SparkSession, data_dir: str, dataset: str, word: str) -> DataFrame:
-    client = client_stage.ClientZone(spark, new_folder(spark, "client"))
-    client_stage.publish_extract(_as_files(trusted_lines(spark, data_dir), word), client, dataset)
-    return client.read(dataset)
+def _log_skipped(skipped: DataFrame) -> None:
+    for key, delivered_at in skipped.coalesce(1).toLocalIterator():
+        log.warning("Skipped %s of %s, as its kind is unknown.", key, delivered_at)

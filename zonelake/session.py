@@ -16,6 +16,11 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM does not compile longer methods; Spark then does better with several short ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams keep state for every order or accident ever seen, more than a heap can hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -47,6 +52,16 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def with_fixed_tasks(frame: DataFrame) -> DataFrame:
+    """The same rows, dealt to tasks in the same way by every job that reads them.
+
+    Spark otherwise plans a scan anew each time, by the number of executors it then has.
+    """
+    spark, rows = frame.sparkSession, frame._jdf.queryExecution().toRdd()
+    fixed = spark._jsparkSession.internalCreateDataFrame(rows, frame._jdf.schema(), False)
+    return DataFrame(fixed, spark)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

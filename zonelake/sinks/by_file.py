@@ -3,110 +3,100 @@
 Spark's dynamic partition overwrite replaces just the folders that receive rows. Each named file
 therefore gets at least one row, a header or a placeholder, which clears a file that is now empty.
 
-The writers take ``files``, one row per ``file_name`` to replace with its ``line_count``, and
-``rows`` that carry the same two columns and their ``line_no``.
+An output that gathers many files keeps each one's *share* in a folder ``source=<label>``.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake import storage
-from zonelake.functions import name_array
+from zonelake.functions import ColumnOrName
 from zonelake.functions.csv_text import format_line
-from zonelake.functions.keys import from_label, to_label
+from zonelake.functions.keys import folder_label
+from zonelake.key_paths import path_of
 from zonelake.operators.columns import union_by_name
-from zonelake.schemas import DELIVERY
-from zonelake.session import estimated_bytes, shuffle_partitions
-from zonelake.sources.tables import read_or_empty
-from zonelake.workspace import new_folder
+from zonelake.sinks.folders import write_folders
+from zonelake.sources.listing import Lot
+from zonelake.sources.tables import empty_table, read_or_empty
 
-LINES_PER_PART = 250_000
-STORED_BYTES_PER_TASK = 32 * 2**20
+_MARKS = -1
+
+
+@dataclass(frozen=True)
+class CsvOutput:
+    """The columns that hold one output's ``key``, its ``header``, and a line's ``values``.
+
+    A delivery with a null key is not written, and a line with null values gives no row.
+    """
+
+    key: str
+    header: str
+    values: str
 
 
 def replace_csv_files(
-    rows: DataFrame,
-    files: DataFrame,
-    path: str,
-    folders: Sequence[str] = (),
-    lines_per_part: int = LINES_PER_PART,
-) -> None:
-    """Write each file's ``values`` arrays as CSV under its own ``columns`` array as the header.
-
-    Files may differ in their columns and are still written by one Spark job. Long files are
-    spread over several parts, each with the header. ``folders`` are columns of both tables that
-    name further folder levels above the files.
+    lines: DataFrame, lot: Lot, outputs: Sequence[CsvOutput], mark: Column, root: str, staging: str
+) -> DataFrame:
+    """Write a lot's outputs as CSV at their keys below ``root``, from the tasks that scan it.
+
+    ``lines`` are all lines of the lot's scan, with the lot's columns. Files may differ in their
+    columns, and every part has its header. The same pass notes the lines whose ``mark`` is not
+    null, and those are returned with their ``delivery_no``, to be read before the next write.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    parts = F.least(F.ceil(F.col("line_count") / lines_per_part), F.lit(tasks))
-    place = [*folders, to_label("file_name").alias("file_name")]
-    headers = files.select(
-        *place,
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
-        format_line("columns").alias("line"),
-    )
-    body = rows.select(
-        *place,
-        F.pmod(F.xxhash64("line_no"), parts).alias("part"),
-        format_line("values").alias("line"),
-        "line_no",
-    )
-    # Parts go to tasks by number: two that met in one task would put two headers in one file.
-    task = F.pmod(F.hash("file_name") + F.col("part"), F.lit(tasks)).cast("int")
-    lines = (
-        union_by_name([headers, body])
-        .repartitionById(tasks, task)
-        .sortWithinPartitions(*folders, "file_name", F.asc_nulls_first("line_no"))
-    )
-    _replacing(lines.select(*folders, "file_name", "line"), folders).text(path)
-
-
-def replace_csv_shares(
-    rows: DataFrame, files: DataFrame, path: str, columns: Sequence[str]
-) -> None:
-    """Replace the files' shares of one CSV that gathers the ``columns`` of many files."""
-    if storage.holds_parts(rows.sparkSession, path):
+    places, entries = {}, []
+    for index, output in enumerate(outputs):
+        keys = enumerate(row[output.key] for row in lot.rows)
+        places |= {number * len(outputs) + index: path_of(key) for number, key in keys if key}
+        header = F.when(F.col("opens_part"), format_line(output.header))
+        has_content = F.col("opens_part") | F.isnotnull(output.values)
+        is_written = F.isnotnull(output.key) & has_content
+        line = F.when(is_written, F.concat_ws("\n", header, format_line(output.values)))
+        entries += [F.expr(f"delivery_no * {len(outputs)} + {index}"), line]
+    # Opening lines are noted even without a mark, so the notes of the last write always go.
+    note = F.when(mark.isNotNull() | F.col("opens_part"), F.concat_ws(",", "delivery_no", mark))
+    stacked = F.stack(F.lit(len(outputs) + 1), *entries, F.lit(_MARKS), note)
+    dealt = lines.select("line_no", stacked.alias("folder_no", "line")).where("line IS NOT NULL")
+    write_folders(dealt, root, places, staging)
+    notes = lines.sparkSession.read.schema("delivery_no int, mark string")
+    return notes.csv(f"{staging}/folder_no={_MARKS}")
+
+
+def share_key(output_key: ColumnOrName, source_key: ColumnOrName) -> Column:
+    """The key of a source's share of an output."""
+    return F.concat(output_key, F.lit("/source="), folder_label(source_key))
+
+
+def require_shares(spark: SparkSession, path: str) -> None:
+    """Refuse to add shares to a CSV whose rows would then stand in it twice."""
+    if storage.holds_parts(spark, path):
         raise ValueError(f"{path} was published whole and cannot be updated file by file.")
-    values = F.expr(f"array({', '.join(f'string({name})' for name in columns)})")
-    headed = files.withColumn("columns", name_array(columns))
-    replace_csv_files(rows.withColumn("values", values), headed, path)
+
+
+def clear_shares(spark: SparkSession, path: str) -> None:
+    """Replace the CSV at ``path``, if there is one, with one of no shares."""
+    if storage.exists(spark, path):
+        nothing = empty_table(spark, {"line": "string", "source": "string"})
+        nothing.write.mode("overwrite").partitionBy("source").text(path)
+
+
+def ensure_header(spark: SparkSession, path: str, columns: Sequence[str]) -> None:
+    """Give a CSV that no file has had a share of yet its header."""
+    if not storage.exists(spark, path):
+        storage.write_bytes(spark, f"{path}/source=~/part-0.txt", f"{','.join(columns)}\n".encode())
 
 
 def replace_table_files(rows: DataFrame, files: DataFrame, path: str) -> None:
-    """Write each file's rows to a Parquet table, after a placeholder with a null ``line_no``."""
+    """Write each ``file_name``'s rows to a Parquet table, with a placeholder of no ``line_no``."""
     stacked = union_by_name([rows, files.select("file_name")])
-    _replacing(stacked.withColumn("file_name", to_label("file_name"))).parquet(path)
+    writer = stacked.withColumn("source", folder_label("file_name")).write.partitionBy("source")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def read_table_files(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
     """The rows that :func:`replace_table_files` stored, with their ``file_name``."""
-    stored = read_or_empty(spark, path, {**types, "line_no": "bigint", "file_name": "string"})
-    rows = stored.where(F.col("line_no").isNotNull())
-    return rows.select(from_label("file_name").alias("file_name"), *types)
-
-
-def restore_deliveries(lines: DataFrame) -> str:
-    """Write an archived line table out as files again, byte for byte, to process it anew.
-
-    Each delivery becomes a folder of consecutive pieces, so a huge one is written in parallel.
-    Returns the new root folder, which lies in the scratch space.
-    """
-    spark, order = lines.sparkSession, [*DELIVERY, "line_no"]
-    needed = estimated_bytes(lines) // STORED_BYTES_PER_TASK
-    tasks = min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
-    labelled = lines.repartitionByRange(tasks, *order).select(
-        to_label("object_key").alias("object_key"),
-        to_label(F.col("delivered_at").cast("string")).alias("delivered_at"),
-        "line_no",
-        F.col("content").cast("string"),
-    )
-    root = new_folder(spark, "restored")
-    labelled.sortWithinPartitions(*order).drop("line_no").write.partitionBy(*DELIVERY).text(root)
-    return root
-
-
-def _replacing(frame: DataFrame, folders: Sequence[str] = ()) -> DataFrameWriter:
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return writer.partitionBy(*folders, "file_name")
+    origin = {"file_name": "string", "line_no": "bigint", "source": "string"}
+    stored = read_or_empty(spark, path, types | origin)
+    return stored.where(F.col("line_no").isNotNull()).select("file_name", *types)

@@ -1,29 +1,35 @@
 """A record of which deliveries an output holds."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake.operators.columns import union_by_name
 from zonelake.operators.ranking import keep_newest
-from zonelake.sources.deliveries import SLOT, VERSION, current
+from zonelake.sources.deliveries import SLOT, VERSION
+from zonelake.sources.listing import Lot, in_lots
 from zonelake.sources.tables import read_or_empty
-from zonelake.workspace import materialize
+from zonelake.workspace import new_folder, scratch_scope
 
-LEDGER_TYPES = {
+ENTRY_TYPES = {
     "dataset": "string",
     "file_name": "string",
     "object_key": "string",
     "delivered_at": "timestamp_ntz",
-    "line_count": "bigint",
+    "fingerprint": "string",
+    "stored_key": "string",
+    "row_count": "bigint",
+    "skipped_lines": "bigint",
 }
+LEDGER_TYPES = {**ENTRY_TYPES, "noted_at": "timestamp"}
 
 
 class Ledger:
-    """An append-only Parquet table with one row per delivery that was applied.
+    """An append-only Parquet table with one row per delivery that was applied, and its counts.
 
-    A job asks for the :meth:`pending` deliveries, writes them, and only then calls
-    :meth:`record`. If it stops in between, the next run writes the same files again. Deliveries
-    that were applied before, or that come after a newer version, are never pending.
+    A delivery is recorded only after its rows are written. If a job stops in between, the next run
+    writes the same files again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -31,19 +37,73 @@ class Ledger:
         self.path = path
 
     def current(self) -> DataFrame:
-        """The delivery that each stored file came from."""
-        return current(self._entries())
+        """The entry that each stored file has now; later loads do not change this table."""
+        return keep_newest(self._entries(), SLOT, [*VERSION, "noted_at"])
+
+    def judge(self, listing: DataFrame) -> DataFrame:
+        """The listed deliveries that have a ``dataset`` and a ``file_name``, each once.
+
+        One ``is_due`` if it is the newest version of its file and not yet stored as it is now,
+        which includes being overwritten or emptied in place. Where both datasets use one file
+        name, the one that ``holds_name`` is that stored first, or else that delivered last.
+        """
+        offered = listing.where("dataset IS NOT NULL").withColumn("offered", F.lit(True))
+        version = f"struct({', '.join(VERSION)})"
+        newest_first = "ORDER BY delivered_at DESC, object_key DESC, place"
+        return (
+            union_by_name([offered, self._entries()])
+            .repartition("file_name")
+            .selectExpr(
+                *offered.columns,
+                f"{version} AS own",
+                f"max(if(offered, NULL, struct({version} AS version, noted_at, fingerprint)))"
+                " OVER (PARTITION BY file_name, dataset) AS stored",
+                f"lag({version}) OVER (PARTITION BY file_name, dataset, offered {newest_first})"
+                " AS newer",
+                "coalesce(min_by(dataset, if(offered, NULL, struct(noted_at, length(stored_key))))"
+                f" OVER (PARTITION BY file_name), max_by(dataset, {version})"
+                " OVER (PARTITION BY file_name)) AS holder",
+            )
+            .where("offered AND NOT own <=> newer")
+            .selectExpr(
+                *listing.columns,
+                "newer IS NULL AND (stored IS NULL OR own > stored.version"
+                " OR own = stored.version AND fingerprint != stored.fingerprint) AS is_due",
+                "dataset = holder AS holds_name",
+            )
+        )
 
-    def pending(self, layouts: DataFrame) -> DataFrame:
-        """The layouts of known datasets that are the newest version of their file so far."""
-        offered = layouts.where(F.col("dataset").isNotNull()).withColumn("applied", F.lit(False))
-        versions = union_by_name([offered, self._entries().withColumn("applied", F.lit(True))])
-        newest = keep_newest(versions, SLOT, [*VERSION, "applied"])
-        return materialize(newest.where("NOT applied").drop("applied"), "pending")
+    def apply(self, judged: DataFrame, store: Callable[[Lot], DataFrame]) -> DataFrame:
+        """Call ``store`` on lot after lot, record its due deliveries, and return all entries.
+
+        ``store`` writes the due deliveries, and returns the lot's table with the counts it has.
+        """
+        folder = new_folder(self.spark, "applied")
+        for number, lot in enumerate(in_lots(judged)):
+            path = f"{folder}/lot={number}"
+            with scratch_scope(self.spark):
+                store(lot).coalesce(1).write.parquet(path)
+            if any(row.is_due for row in lot.rows):
+                counted = read_or_empty(self.spark, path, {**ENTRY_TYPES, "is_due": "boolean"})
+                self.record(counted.where("is_due"))
+        return read_or_empty(self.spark, folder, ENTRY_TYPES).select(*ENTRY_TYPES)
 
     def record(self, applied: DataFrame) -> None:
         """Note that these deliveries are now stored."""
-        applied.select(*LEDGER_TYPES).write.mode("append").parquet(self.path)
+        noted = applied.select(*ENTRY_TYPES, F.current_timestamp().alias("noted_at"))
+        noted.write.mode("append").parquet(self.path)
+
+    def changes_since(self, earlier: DataFrame) -> DataFrame:
+        """The current entries, with their ``action`` and ``rows_before`` against earlier ones.
+
+        The action is ``added``, ``replaced`` or ``kept``. No stored file is read for this.
+        """
+        before = earlier.selectExpr(*SLOT, "noted_at AS noted_before", "row_count AS rows_before")
+        action = F.when(F.col("noted_before").isNull(), "added").when(
+            F.col("noted_before") == F.col("noted_at"), "kept"
+        )
+        joined = self.current().join(before, list(SLOT), "left")
+        return joined.withColumn("action", action.otherwise("replaced")).drop("noted_before")
 
     def _entries(self) -> DataFrame:
         return read_or_empty(self.spark, self.path, LEDGER_TYPES)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake import schemas, storage
-from zonelake.functions.keys import from_label
+from zonelake.key_paths import path_of
 from zonelake.operators.columns import apply_types
-from zonelake.sources.tables import empty_table
+from zonelake.operators.joins import lookup_join
+from zonelake.sources.files import plain_path, without_wildcards
+from zonelake.sources.tables import empty_table, local_table
 
 # UTF-8, commas, a header, doubled quotes, and text exactly as it stands.
 DIALECT = {
@@ -36,20 +38,26 @@ def read_csv(
     return apply_types(rows, types)
 
 
-def read_csv_by_file(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
-    """Read a folder with one CSV per ``file_name``, adding that name and a ``line_no``.
+def read_csv_at_keys(files: DataFrame, root: str, types: dict[str, str]) -> DataFrame:
+    """Read the CSV at each ``stored_key`` below ``root``, adding its file's other columns.
 
-    The number only tells the splits of a long file apart, which is enough to spread its rows.
     Files may hold fewer or more columns than declared: the rest are null or left out, and Spark
     logs a harmless warning about the header.
     """
-    types = {**types, "file_name": "string"}
-    if not storage.exists(spark, path):
-        return empty_table(spark, {**types, "line_no": "bigint"})
+    spark, base = files.sparkSession, storage.locate(files.sparkSession, root)[1]
+    base_uri, base_path = base.toString(), base.toUri().getPath()
+    # A reader must be told its paths, and Spark's file index holds them all in any case.
+    places = [(*row, path_of(row.stored_key)) for row in files.toLocalIterator()]
+    if not places:
+        return empty_table(spark, dict(files.dtypes) | types)
+    uris = [without_wildcards(f"{base_uri}/{place}") for *_, place in places]
+    rows = _reader(spark, types).csv(uris, pathGlobFilter="part-*", recursiveFileLookup=True)
+    folder = F.regexp_replace(plain_path("_metadata.file_path"), r"/[^/]*+\z", "")
     split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
-    rows = _reader(spark, types).csv(path)
-    named = rows.withColumns({"file_name": from_label("file_name"), "line_no": split})
-    return apply_types(named, types)
+    rows = apply_types(rows.withColumns({"folder": folder, "split": split}), types)
+    folders = [(*known, f"{base_path}/{place}") for *known, place in places]
+    lookup = local_table(spark, dict(files.dtypes) | {"folder": "string"}, folders)
+    return lookup_join(rows, lookup, ["folder"], spread_by=["split"]).drop("folder", "split")
 
 
 def _reader(spark: SparkSession, columns: Iterable[str]) -> DataFrameReader:

@@ -22,12 +22,12 @@ from zonelake.schemas import ACCIDENT_RENAMES, DELIVERY, HOLIDAY_COLUMNS
 from zonelake.settings import RAW_PREFIX, TRUSTED_PREFIX
 
 MISQUOTED = "misquoted"
+BAD_HEADER = "bad_header"
 TOO_WIDE = "too_wide"
 
 # Deliveries that agree in SLOT are versions of one file, and the greatest VERSION is current.
-# The line count lets a complete read win over one that caught the file while it was arriving.
 SLOT = ("dataset", "file_name")
-VERSION = ("delivered_at", "object_key", "line_count")
+VERSION = ("delivered_at", "object_key")
 
 
 def describe(lines: DataFrame, *more: Column, repair: bool) -> DataFrame:
@@ -44,6 +44,28 @@ def describe(lines: DataFrame, *more: Column, repair: bool) -> DataFrame:
     return named.drop("content")
 
 
+@cache
+def telling_lines(repair: bool) -> list[Column]:
+    """The kinds of lines whose first, with a delivery's very first line, settle its layout."""
+    content = F.col("content")
+    first_byte = F.substring(content, 1, 1)
+    starts_with_text = first_byte.between(b"!", b"~") & (first_byte != b",")
+
+    # What is blank depends on the encoding, which only the whole file tells; so track both.
+    def has_text(latin1: bool) -> Column:
+        text = csv_text.decode_line(content, F.lit(latin1), is_first=F.lit(True))
+        repaired = csv_text.without_trailing_comma(text) if repair else text
+        return starts_with_text | csv_text.has_text(repaired)
+
+    return [~csv_text.is_utf8(content), has_text(latin1=False), has_text(latin1=True)]
+
+
+@cache
+def raw_slot() -> dict[str, Column]:
+    """The ``dataset`` that a raw key feeds, null if unknown, and the ``file_name`` it has there."""
+    return {"dataset": keys.dataset_of("object_key"), "file_name": keys.trusted_name("object_key")}
+
+
 def raw_layouts(lines: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     """The layout of each CSV delivered to the raw zone; ``dataset`` is null for unknown kinds.
 
@@ -59,7 +81,8 @@ def trusted_layouts(lines: DataFrame, prefix: str = TRUSTED_PREFIX) -> DataFrame
     """The layout of each CSV delivered to the trusted zone: commas and a header, taken as written.
 
     A trusted file is replaced only under the same key, so its ``file_name`` is the whole key.
-    Older files say ``MUNICIPIO``, which ``names`` takes for an absent ``CIDADE``.
+    Older files say ``MUNICIPIO``, which ``names`` takes for an absent ``CIDADE``. A file without
+    a state column is ``nationwide``.
     """
     files = describe(lines.where(keys.is_zone_csv("object_key", prefix)), repair=False)
     headed = _with_header(files.withColumn("delimiter", F.lit(",")))
@@ -71,11 +94,6 @@ def of_dataset(frame: DataFrame, dataset: str) -> DataFrame:
     return frame.where(keys.dataset_of("object_key") == dataset)
 
 
-def datasets_in(layouts: DataFrame) -> set[str]:
-    """Which of the two datasets the deliveries feed."""
-    return set(layouts.agg(F.collect_set("dataset")).first()[0])
-
-
 def current(layouts: DataFrame) -> DataFrame:
     """The layouts of the deliveries that no later one has replaced."""
     return keep_newest(layouts, SLOT, VERSION)
@@ -118,7 +136,26 @@ def read_values(lines: DataFrame, located: DataFrame) -> DataFrame:
 
 def read_columns(lines: DataFrame, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The usable lines with one text column per wanted name, found through each file's layout."""
-    rows = read_values(lines, locate(layouts, name_array(columns)))
+    return with_named_values(read_values(lines, locate(layouts, name_array(columns))), columns)
+
+
+def parse_in_place(lines: DataFrame, located: DataFrame, lot: DataFrame) -> DataFrame:
+    """All lines of one lot, each still in its task, with the lot's columns.
+
+    Lines that give a row have their ``values``, and skipped ones their ``problem``. A lot is
+    bounded, so its layouts can always be broadcast.
+    """
+    files = located.drop(*(set(lot.columns) - set(DELIVERY))).join(lot, list(DELIVERY))
+    decoded = _with_text(lines.join(F.broadcast(files), list(DELIVERY)))
+    tokens, problem = _tokens_and_problem()
+    is_body = F.expr("NOT line_no <=> header_no") & csv_text.has_text("text")
+    checked = computed_once(decoded, tokens=F.when(is_body, tokens)).withColumn("problem", problem)
+    is_usable = F.expr("tokens IS NOT NULL AND problem IS NULL")
+    return computed_once(checked, values=F.when(is_usable, _values()))
+
+
+def with_named_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add one text column for each of the ``values``."""
     return rows.selectExpr(
         "*", *(f"`values`[{index}] AS {quoted(name)}" for index, name in enumerate(columns))
     )
@@ -138,23 +175,14 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 @cache
 def _summary(repair: bool) -> list[Column]:
-    content = F.col("content")
-    first_byte = F.substring(content, 1, 1)
-    starts_with_text = first_byte.between(b"!", b"~") & (first_byte != b",")
-
-    # What is blank depends on the encoding, which only the whole file tells; so track both.
-    def head_if(latin1: bool) -> Column:
-        text = csv_text.decode_line(content, F.lit(latin1), is_first=F.lit(True))
-        has_text = csv_text.has_text(csv_text.without_trailing_comma(text) if repair else text)
-        return F.min(F.when(starts_with_text | has_text, F.struct("line_no", "content")))
-
+    is_not_utf8, has_utf8_text, has_latin1_text = telling_lines(repair)
+    line = F.struct("line_no", "content")
     return [
-        F.count("*").alias("line_count"),
         F.min("line_no").alias("first_line_no"),
-        F.bool_or(~csv_text.is_utf8(content)).alias("latin1"),
+        F.bool_or(is_not_utf8).alias("latin1"),
         F.lit(repair).alias("repair"),
-        head_if(latin1=False).alias("utf8_head"),
-        head_if(latin1=True).alias("latin1_head"),
+        F.min(F.when(has_utf8_text, line)).alias("utf8_head"),
+        F.min(F.when(has_latin1_text, line)).alias("latin1_head"),
     ]
 
 
@@ -181,9 +209,10 @@ def _header_fields() -> tuple[Column, Column]:
 def _tokens_and_problem() -> tuple[Column, Column]:
     delimiter = F.col("delimiter")
     misquoted = F.when(csv_text.is_misquoted("tokens", delimiter), MISQUOTED)
+    too_many = F.when(F.col("width") == 0, BAD_HEADER).otherwise(TOO_WIDE)
     return (
         csv_text.tokenize(F.col("text"), delimiter),
-        misquoted.when(F.expr("size(tokens) > width"), TOO_WIDE),
+        misquoted.when(F.expr("size(tokens) > width"), too_many),
     )
 
 
@@ -199,11 +228,7 @@ def _raw_route() -> dict[str, Column]:
     found = F.when(dataset == keys.ACCIDENTS, F.when(head.contains(";"), ";")).otherwise(
         csv_text.first_delimiter(head, [",", ";"])
     )
-    return {
-        "dataset": dataset,
-        "file_name": keys.trusted_name("object_key"),
-        "delimiter": F.coalesce(found, F.lit(",")),
-    }
+    return {**raw_slot(), "delimiter": F.coalesce(found, F.lit(","))}
 
 
 @cache
@@ -231,7 +256,8 @@ def _trusted_columns() -> dict[str, Column]:
 
     return {
         "dataset": keys.dataset_of("object_key"),
-        "file_name": keys.shortened("object_key"),
+        "file_name": F.col("object_key"),
         "header_no": F.col("head_no"),
         "names": F.transform("header", renamed),
+        "nationwide": ~F.array_contains("header", "ESTADO"),
     }

@@ -1,185 +1,156 @@
-"""Read a folder of delivered files as a line table.
+"""Read listed deliveries as a line table, from where they lie.
 
-A delivery takes one of three forms below the root folder:
-
-``any/folder/name.csv``
-    A plain file. Its key is that path, and it was delivered when it was last modified.
-``any/folder/file_name=<label>/part-*``
-    A CSV written in parallel, as the zone jobs do. Every part repeats the header.
-``object_key=<label>/delivered_at=<label>/part-*``
-    A file cut into consecutive pieces, as restored from an archive.
-
-A folder ``delivered_at=<label>`` anywhere in a path states the time of delivery and is no part of
-the key, so several versions of one file can lie side by side.
+A first pass counts the lines of every split of every file, which gives each line its number, and
+keeps the few lines that tell a file's format. The line table then reads the same splits again.
+Neither pass copies or shuffles a line.
 """
 
 import re
 from collections.abc import Sequence
-from functools import cache
-from urllib.parse import unquote
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake import storage
 from zonelake.functions import ColumnOrName
 from zonelake.functions.csv_text import BYTE_ORDER_MARK
-from zonelake.functions.dates import utc_time
-from zonelake.functions.keys import from_label
-from zonelake.operators.columns import computed_once
-from zonelake.operators.joins import lookup_join
+from zonelake.operators.columns import union_by_name
 from zonelake.schemas import DELIVERY, LINE_TYPES
-from zonelake.sources.tables import empty_table
-from zonelake.workspace import materialize
+from zonelake.session import with_fixed_tasks
+from zonelake.sources.listing import Lot, in_lots, list_deliveries
+from zonelake.sources.tables import empty_table, local_table
+from zonelake.workspace import materialize, new_folder
+
+_SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
+_FILE_TYPES = {
+    "object_key": "string",
+    "delivered_at": "timestamp_ntz",
+    "repeats_header": "boolean",
+    "part_no": "int",
+    "path": "string",
+}
+_SCANNED = {
+    "uri": ("string", "_metadata.file_path"),
+    "file_size": ("bigint", "_metadata.file_size"),
+    "split_start": ("bigint", "_metadata.file_block_start"),
+    "row": ("bigint", "monotonically_increasing_id()"),
+    "content": ("binary", "binary(value)"),
+}
+
+
+@dataclass(frozen=True)
+class Scan:
+    """A lot's ``lines``, the ``witnesses`` among them, and each delivery's ``line_count``.
+
+    Lines are numbered from 1 and have their exact bytes. ``opens_part`` marks the first line of
+    a delivery in each task. A file of no bytes counts as one blank line, so that it still
+    replaces its earlier version.
+    """
 
-LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.[cC][sS][vV],part-*.txt}"}
+    lines: DataFrame
+    witnesses: DataFrame
+    sizes: DataFrame
 
-# Spark shares out a table by the bytes of its row groups. For parsing to be shared out evenly,
-# these must be small, and repeated lines must not shrink to nothing in a dictionary.
-_COPY_OPTIONS = {"parquet.block.size": str(4 * 2**20), "parquet.enable.dictionary#content": "false"}
 
-# A part file, with the folder that gathers the parts of one delivery as group 1.
-_PART = r"((?:\A|/)(?:file_name=[^/]*|object_key=[^/]*/delivered_at=[^/]*))/part-([0-9]+)[^/]*\z"
+def scan(lot: Lot, telling: Sequence[Column] = ()) -> Scan:
+    """Read a lot. Each split's first line is a witness, and its first of each ``telling`` kind."""
+    spark = lot.table.sparkSession
+    files = [
+        (row.object_key, row.delivered_at, row.repeats_header, number, uri)
+        for row in lot.rows
+        for number, uri in enumerate([_readable(spark, uri) for uri in row.uris] or [None])
+    ]
+    scanned = _scanned(spark, [uri for *_, uri in files if uri])
+    paths = [(*known, uri and re.sub(_SCHEME_AND_HOST, "", uri)) for *known, uri in files]
+    splits = _numbered(_splits(scanned, telling), local_table(spark, _FILE_TYPES, paths))
+    splits = materialize(splits, "file-splits")
 
+    firsts = splits.where("part_no = 0 AND coalesce(split_start, 0) = 0")
+    blanks = firsts.where("line_count IS NULL").selectExpr(*DELIVERY, "1L", "X''", "true")
+    # A lot has a row for each file and each 128 MB, so this stays small enough to broadcast.
+    joined = scanned.join(F.broadcast(splits.drop("witnesses")), ["uri", "split_start"])
+    kept = splits.selectExpr("*", "inline(array_distinct(array_compact(witnesses)))")
+    sizes = firsts.selectExpr(*DELIVERY, "coalesce(line_count, 1) AS line_count")
+    return Scan(_as_lines(joined).union(blanks), _as_lines(kept).union(blanks), sizes)
 
-def read_deliveries(spark: SparkSession, root: str, only: Sequence[str] | None = None) -> DataFrame:
-    """One row per line of every CSV file below ``root``, numbered from 1, with its exact bytes.
 
-    Files are read once, in splits, into a scratch table. Later passes read that copy, so a file
-    that is sent again while a job runs cannot change under it. A file of no bytes counts as one
-    blank line, so that it still replaces its earlier version.
+def read_deliveries(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """One row per line of every delivery below ``root`` whose key starts with ``prefix``."""
+    lots = in_lots(list_deliveries(spark, root, prefix).dropDuplicates(list(DELIVERY)))
+    tables = [scan(lot).lines.select(*LINE_TYPES) for lot in lots]
+    return union_by_name(tables or [empty_table(spark, LINE_TYPES)])
 
-    ``only`` limits the read to some deliveries, given as paths below the root.
-    """
-    if only is not None and not only:
-        return empty_table(spark, LINE_TYPES)
-    paths = [root] if only is None else [f"{root}/{_without_wildcards(path)}" for path in only]
-    text = spark.read.options(**LISTING_OPTIONS).text(sorted(set(paths)), lineSep="\n")
-    copy = materialize(_scan(text), "delivered-lines", **_COPY_OPTIONS)
-    depth = storage.depth(spark, root)
-    splits = materialize(_describe_splits(copy, depth), "file-splits")
-    lines = (
-        lookup_join(copy, splits, ["uri", "split_start"], spread_by=["row"])
-        .where("row >= first_row + repeated_headers")
-        .selectExpr(
-            *DELIVERY,
-            "lines_before + row - first_row - repeated_headers + 1 AS line_no",
-            f"if(had_mark AND row = first_row, X'{BYTE_ORDER_MARK.hex()}' || content, content)",
-        )
-        .toDF(*LINE_TYPES)
-    )
-    scanned = splits.where("split_start = 0")
-    if scanned.count() == len(text.inputFiles()):
-        return lines
-    empty = _without_lines(text.inputFiles(), scanned, depth).withColumns(_delivery_of_file())
-    return lines.unionByName(empty.selectExpr(*DELIVERY, "1L AS line_no", "X'' AS content"))
 
+def plain_path(uri: ColumnOrName) -> Column:
+    """A file's ``_metadata.file_path`` without scheme, host and URL encoding."""
+    path = F.regexp_replace(uri, _SCHEME_AND_HOST, "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
-def list_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """The key, time and ``location`` of each delivery below ``root``, without reading any."""
-    listing = spark.read.format("binaryFile").options(**LISTING_OPTIONS).load(root)
-    depth = storage.depth(spark, root)
-    parts = listing.groupBy(delivery_location("_metadata.file_path", depth).alias("location"))
-    filled = parts.agg(F.max(F.unix_millis("modificationTime")).alias("modified"))
-    listed = filled.unionByName(_without_lines(listing.inputFiles(), filled, depth))
-    return listed.withColumns(_delivery_of_file()).select(*DELIVERY, "location")
 
+def without_wildcards(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
-def count_files(spark: SparkSession, root: str) -> int:
-    """How many files the deliveries below ``root`` consist of."""
-    return len(spark.read.options(**LISTING_OPTIONS).text(root).inputFiles())
 
+def _readable(spark: SparkSession, uri: str) -> str:
+    """No Spark reader opens a file whose own name starts with ``_`` or ``.``; that takes a copy."""
+    if not uri.rpartition("/")[2].startswith(("_", ".")):
+        return uri
+    return storage.copy_file(spark, uri, f"{new_folder(spark, 'renamed')}/delivery.csv")
 
-def delivery_location(uri: ColumnOrName, depth: int) -> Column:
-    """Where the delivery that a file belongs to lies below a root folder of the given depth.
 
-    That is the file's folder if it is one of several parts, and else the file itself.
-    """
-    relative = F.regexp_replace(uri, rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/", "")
-    path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(path, _PART, "$1")
-
-
-def _scan(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_size AS file_size",
-        "unix_millis(_metadata.file_modification_time) AS modified",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS row",
-        "binary(value) AS content",
-    )
+def _scanned(spark: SparkSession, uris: list[str]) -> DataFrame:
+    if not uris:
+        return empty_table(spark, {name: kind for name, (kind, _) in _SCANNED.items()})
+    text = spark.read.text([*map(without_wildcards, uris)], lineSep="\n", recursiveFileLookup=True)
+    rows = text.selectExpr(*(f"{value} AS {name}" for name, (_, value) in _SCANNED.items()))
+    # Both passes must deal the splits out alike, or their rows' ids would differ.
+    return with_fixed_tasks(rows)
 
 
-def _describe_splits(copy: DataFrame, depth: int) -> DataFrame:
-    """One row per split of a file: its delivery and how many lines of that come before it."""
-    splits = copy.groupBy("uri", "file_size", "modified", "split_start").agg(
+def _splits(scanned: DataFrame, telling: Sequence[Column]) -> DataFrame:
+    line = F.struct("row", "content")
+    splits = scanned.groupBy("uri", "split_start").agg(
         F.expr("min(row) AS first_row"),
         F.expr("count(*) AS lines"),
         F.expr("sum(length(content) + 1) AS bytes_read"),
+        # Beside a collecting aggregate, Spark finds the least structs without sorting the lines.
+        F.expr("collect_set(file_size)[0] AS file_size"),
+        F.array(F.min(line), *(F.min(F.when(kind, line)) for kind in telling)).alias("witnesses"),
     )
-    in_order = "(PARTITION BY location ORDER BY part_no, uri, split_start)"
-    splits = computed_once(splits, **_place_of_file(depth)).selectExpr(
-        "* EXCEPT (modified)",
-        "max(modified) OVER (PARTITION BY location) AS modified",
-        f"int(repeats_header AND split_start = 0 AND row_number() OVER {in_order} > 1)"
-        " AS repeated_headers",
-        # The text source swallows a byte order mark, which shows as bytes that no line holds.
-        "split_start = 0 AND file_size > sum(bytes_read) OVER (PARTITION BY location, uri)"
-        " AS had_mark",
-    )
-    return splits.withColumns(_delivery_of_file()).selectExpr(
-        *DELIVERY,
-        "location",
-        "uri",
-        "split_start",
-        "first_row",
-        "repeated_headers",
-        "had_mark",
-        f"sum(lines - repeated_headers) OVER {in_order} - lines + repeated_headers AS lines_before",
-    )
+    return splits.withColumn("path", plain_path("uri"))
 
 
-def _without_lines(uris: list[str], scanned: DataFrame, depth: int) -> DataFrame:
-    """The ``location`` and time ``modified`` of the empty files, which no Spark scan returns."""
-    spark = scanned.sparkSession
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    listed = listed.withColumn("location", delivery_location("uri", depth))
-    empty = {
-        row.location: storage.modified_millis(spark, unquote(row.uri))
-        for row in listed.join(scanned, "location", "left_anti").collect()
-    }
-    return spark.createDataFrame(list(empty.items()), "location string, modified bigint")
-
-
-@cache
-def _place_of_file(depth: int) -> dict[str, Column]:
-    """From a ``uri``: its delivery's location below a root of that depth, and its part in it."""
-    return {
-        "location": delivery_location("uri", depth),
-        "part_no": F.get(F.regexp_extract_all("uri", F.lit(_PART), 2), 0).cast("bigint"),
-        "repeats_header": F.regexp_extract("uri", _PART, 1).startswith("/file_name="),
-    }
-
-
-@cache
-def _delivery_of_file() -> dict[str, Column]:
-    """From a ``location`` and when it was ``modified``: the delivery's key and time."""
-    stated_time = F.regexp_extract("location", r"(?:\A|/)delivered_at=([^/]*)", 1)
-    path = F.regexp_replace("location", r"\Adelivered_at=[^/]*/|/delivered_at=[^/]*", "")
-    labelled = r"(?s)\A(.*/)?(?:file_name|object_key)=([^/]*)\z"
-    decoded = F.concat(
-        F.regexp_extract(path, labelled, 1), from_label(F.regexp_extract(path, labelled, 2))
+def _numbered(splits: DataFrame, files: DataFrame) -> DataFrame:
+    """Each split, or empty file, with its delivery and how many lines of that come before it."""
+    of_delivery = f"PARTITION BY {', '.join(DELIVERY)}"
+    so_far = f"({of_delivery} ORDER BY part_no, split_start)"
+    return (
+        files.join(splits, "path", "left")
+        .selectExpr(
+            "*",
+            f"int(repeats_header AND split_start = 0 AND sum(lines) OVER {so_far} > lines) AS skip",
+            # The text source swallows a byte order mark, which shows as bytes that no line holds.
+            f"file_size > sum(bytes_read) OVER ({of_delivery}, part_no) AS mark",
+        )
+        .selectExpr(
+            *DELIVERY,
+            *("uri", "part_no", "split_start", "witnesses"),
+            "first_row + skip AS first_line",
+            "if(mark AND split_start = 0, first_row, NULL) AS marked_row",
+            f"sum(lines - skip) OVER {so_far} - lines + skip AS lines_before",
+            f"sum(lines - skip) OVER ({of_delivery}) AS line_count",
+            "min(if(lines > skip, first_row + skip, NULL))"
+            f" OVER ({of_delivery}, shiftright(first_row, 33)) AS first_in_task",
+        )
     )
-    return {
-        "object_key": F.when(path.rlike(labelled), decoded).otherwise(path),
-        "delivered_at": F.coalesce(
-            from_label(stated_time).try_cast("timestamp_ntz"), utc_time("modified")
-        ),
-    }
 
 
-def _without_wildcards(path: str) -> str:
-    """Escape the characters that Spark's readers would take for a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+def _as_lines(rows: DataFrame) -> DataFrame:
+    return rows.where("row >= first_line").selectExpr(
+        *DELIVERY,
+        "lines_before + row - first_line + 1 AS line_no",
+        f"if(row = marked_row, X'{BYTE_ORDER_MARK.hex()}' || content, content) AS content",
+        "row = first_in_task AS opens_part",
+    )

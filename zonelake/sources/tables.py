@@ -1,7 +1,12 @@
 """The stored input tables. A data folder holds each as ``<name>.parquet``, file or folder."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from zonelake import schemas, storage
 
@@ -22,6 +27,14 @@ def empty_table(spark: SparkSession, types: dict[str, str]) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def local_table(spark: SparkSession, types: dict[str, str], rows: Sequence[tuple]) -> DataFrame:
+    """A few rows as a table of known size, which no Python task is needed to read."""
+    if not rows:
+        return empty_table(spark, types)
+    schema = StructType.fromDDL(schemas.ddl(types))
+    return spark.createDataFrame(pa.table([*zip(*rows)], schema=to_arrow_schema(schema)), schema)
+
+
 def read_or_empty(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
     """Read a Parquet table that may not have been written yet."""
     if not storage.exists(spark, path):

@@ -8,7 +8,6 @@ from zonelake.functions.parsing import parse_date
 from zonelake.functions.text import is_state, mentions, without_holiday_prefix
 from zonelake.holidays import cleaning as holidays
 from zonelake.operators import columns
-from zonelake.plans.client_stage import source_layouts, trusted_rows
 from zonelake.schemas import (
     CLIENT_HOLIDAY_TYPES,
     DELIVERY,
@@ -16,7 +15,7 @@ from zonelake.schemas import (
     UNUSED_ACCIDENT_COLUMNS,
 )
 from zonelake.settings import HOME_STATE, MECHANICAL_CAUSE
-from zonelake.sources.deliveries import of_dataset
+from zonelake.sources.deliveries import of_dataset, read_columns, trusted_layouts
 from zonelake.sources.tables import accident_records, holiday_records, trusted_lines
 
 
@@ -89,7 +88,8 @@ def union_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_state_if_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of trusted holiday files that name the home state or have no state column."""
     lines = of_dataset(trusted_lines(spark, data_dir), keys.HOLIDAYS)
-    passing = trusted_rows(lines, source_layouts(lines)).where(holidays.is_client_holiday())
+    rows = read_columns(lines, trusted_layouts(lines), HOLIDAY_COLUMNS)
+    passing = rows.where(holidays.is_client_holiday())
     return passing.select(*DELIVERY, "line_no", *HOLIDAY_COLUMNS)
 
 

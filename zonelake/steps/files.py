@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from zonelake.accidents.cleaning import clean_accidents
 from zonelake.functions import keys, name_array
 from zonelake.operators.columns import apply_types
-from zonelake.operators.joins import lookup_join, measured
 from zonelake.plans.accident_table import AccidentTable
 from zonelake.plans.raw_stage import report_deliveries
 from zonelake.schemas import (
@@ -17,11 +16,12 @@ from zonelake.schemas import (
     RAW_ACCIDENT_FIELDS,
 )
 from zonelake.settings import RAW_PREFIX
-from zonelake.sinks.by_file import restore_deliveries
 from zonelake.sinks.csv import write_csv
+from zonelake.sinks.restore import restore_deliveries
 from zonelake.sources import deliveries
 from zonelake.sources.csv import read_csv
 from zonelake.sources.files import read_deliveries
+from zonelake.sources.listing import list_deliveries
 from zonelake.sources.tables import accident_records, raw_lines, trusted_lines
 from zonelake.workspace import materialize, new_folder
 
@@ -30,8 +30,7 @@ LINE = (*DELIVERY, "line_no")
 
 def scan_zone_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the raw zone's CSV files, as the jobs read them from a folder."""
-    lines = read_deliveries(spark, restore_deliveries(raw_lines(spark, data_dir)))
-    return lines.where(keys.is_zone_csv("object_key", RAW_PREFIX))
+    return read_deliveries(spark, restore_deliveries(raw_lines(spark, data_dir)), RAW_PREFIX)
 
 
 def route_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,11 +108,12 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_replace_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows per accident file after its first version and then all versions came."""
-    lines = raw_lines(spark, data_dir)
-    first_versions = lines.groupBy("object_key").agg(F.min("delivered_at").alias("delivered_at"))
+    raw = restore_deliveries(deliveries.of_dataset(raw_lines(spark, data_dir), keys.ACCIDENTS))
+    listing = list_deliveries(spark, raw, RAW_PREFIX)
+    first_times = listing.groupBy("object_key").agg(F.min("delivered_at").alias("delivered_at"))
     table = AccidentTable(spark, new_folder(spark, "accident-table"))
-    table.load(lookup_join(lines, measured(first_versions), DELIVERY, ["line_no"], "left_semi"))
-    table.load(lines)
+    table.load(listing.join(first_times, list(DELIVERY)))
+    table.load(listing)
     return table.read().groupBy("file_name").agg(F.count("*").alias("row_count"))
 
 

@@ -22,15 +22,12 @@ def holds_parts(spark: SparkSession, uri: str) -> bool:
     return bool(system.globStatus(pattern))
 
 
-def depth(spark: SparkSession, uri: str) -> int:
-    """How many names lie between the file system's root and ``uri``, its own included."""
-    return locate(spark, uri)[1].depth()
-
-
-def modified_millis(spark: SparkSession, uri: str) -> int:
-    """When a file was last written, in milliseconds since the epoch."""
-    system, path = locate(spark, uri)
-    return system.getFileStatus(path).getModificationTime()
+def copy_file(spark: SparkSession, uri: str, new_uri: str) -> str:
+    """Copy a file, and return the qualified URI of the copy."""
+    (system, path), (new_system, new_path) = locate(spark, uri), locate(spark, new_uri)
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(system, path, new_system, new_path, False, system.getConf())
+    return new_path.toString()
 
 
 def make_folder(spark: SparkSession, uri: str) -> None:
