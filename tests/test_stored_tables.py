@@ -62,6 +62,32 @@ def test_stale_updates_lose_even_in_a_later_merge(spark, tmp_path):
     assert merge((4, 1, None, "f", 1, EARLY)) == unchanged
 
 
+def test_a_one_row_merge_leaves_the_other_buckets_untouched(spark, tmp_path):
+    orders = StoredOrders(spark, str(tmp_path / "orders"))
+    orders.load(table(spark, "ordem_de_servicos", [(number,) for number in range(99)]))
+    accidents = CurrentAccidents(spark, str(tmp_path / "accidents"))
+    reports = made_up.accidents(*({"id": str(number % 99)} for number in range(100)))
+    accidents.merge(table(spark, "accident_records", reports[1:]))
+
+    for stored, change in [
+        (orders, table(spark, "order_updates", [(1, 7)])),
+        (accidents, table(spark, "accident_records", reports[:1])),
+    ]:
+        before = set(stored.read().inputFiles())
+        stored.merge(change)
+        after = set(stored.read().inputFiles())
+        assert (len(before - after), len(after - before), len(after)) == (1, 1, 8)
+        assert stored.read().count() == 99
+
+
+def test_a_merge_that_is_not_published_changes_nothing(spark, tmp_path, monkeypatch):
+    orders = StoredOrders(spark, str(tmp_path))
+    orders.load(table(spark, "ordem_de_servicos", [(1, None, "a")]))
+    monkeypatch.setattr(orders.store, "publish", lambda tables: None)
+    orders.merge(table(spark, "order_updates", [(1, 1, None, "b")]))
+    assert rows_of(orders.read().select("status")) == [("a",)]
+
+
 def test_a_refresh_from_unfit_tables_leaves_the_previous_panels(spark, tmp_path):
     data_dir, path = made_up.write_data_folder(tmp_path / "data", SHOP), str(tmp_path / "panels")
     stored = dashboard.refresh_dashboard(spark, data_dir, path)

@@ -1,5 +1,6 @@
 """Streams are stopped, fed made-up late, stale and repeated input, and started again."""
 
+import time
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -14,6 +15,7 @@ from zonelake.plans.raw_stage import TrustedZone, raw_to_trusted
 from zonelake.settings import Zones
 from zonelake.sinks.snapshots import Snapshots
 from zonelake.streaming import panels, revenue, zones
+from zonelake.streaming.arrivals import for_each_arrival
 
 JANUARY, FEBRUARY = datetime(2024, 1, 1), datetime(2024, 2, 1)
 
@@ -37,7 +39,11 @@ def out(tmp_path):
 
 def test_revenue_follows_orders_that_move_or_are_deleted(spark, feed, out):
     def panel_after(*updates):
-        revenue.follow_monthly_revenue(feed("order_updates", updates), out).awaitTermination()
+        stream = revenue.follow_monthly_revenue(feed("order_updates", updates), out)
+        stream.awaitTermination()
+        (state,) = stream.recentProgress[0]["stateOperators"]
+        assert state["operatorName"] == "stateStoreSave"
+        assert "rocksdbPutCount" in state["customMetrics"]
         return rows_of(revenue.read_monthly_revenue(spark, out))
 
     first = (1, 1, Decimal("10.50"), "ABERTO", 1, JANUARY)
@@ -88,7 +94,8 @@ def test_a_return_lets_an_unchanged_product_move_up(spark, feed, out):
 def test_orders_stall_as_the_feed_moves_on_and_leave_when_touched(spark, feed, out):
     def list_after(*updates):
         panels.follow_stalled_orders(feed("order_updates", updates), out).awaitTermination()
-        return rows_of(panels.read_panel(spark, out).select("id_ordem_servico", "idle_days"))
+        stalled = panels.read_stalled_orders(spark, out)
+        return rows_of(stalled.select("id_ordem_servico", "idle_days"))
 
     opened = [(1, 1, None, "ABERTO", 1, JANUARY), (2, 2, None, None, 1, JANUARY)]
     assert list_after(*opened, (3, 3, None, "CANCELADO", 1, datetime(2024, 1, 31))) == []
@@ -166,7 +173,7 @@ def test_both_stages_resume_and_forget_superseded_rows(spark, tmp_path, out):
     client = ClientZone(spark, out)
 
     def extracts():
-        zones.drain(zones.follow_all_zones(spark, folders, interval="100 milliseconds"))
+        zones.drain(zones.follow_all_zones(spark, folders))
         holidays = client.read("holidays").select("DIA").collect()
         return in_any_order(holidays + client.read("accidents").select("ID").collect())
 
@@ -175,3 +182,70 @@ def test_both_stages_resume_and_forget_superseded_rows(spark, tmp_path, out):
     assert extracts() == [("Paz",), (7,)]
     put(folders.raw, "delivered_at=2024-01-02/analise/b/feriado_nacional.csv", "1/5/2024,Ofício")
     assert extracts() == [("Ofício",), (7,)]
+
+
+@pytest.mark.parametrize("job", ["table", "calendar", "extract", "both stages"])
+def test_overwritten_and_emptied_files_are_seen_after_a_restart(spark, tmp_path, out, job):
+    root, client = str(tmp_path / "in"), ClientZone(spark, out)
+    stored, trusted = AccidentTable(spark, out), TrustedZone(spark, out)
+    name, lines, follow, read = {
+        "table": (
+            "analise/datatran_{}.csv",
+            "id\n{}",
+            lambda: [zones.follow_accident_files(root, stored)],
+            lambda: stored.read().select("ID"),
+        ),
+        "calendar": (
+            "analise/feriado_nacional_{}.csv",
+            ",{}",
+            lambda: [zones.follow_raw_zone(root, trusted)],
+            lambda: trusted.calendar().select("DIA"),
+        ),
+        "extract": (
+            "trusted/feriado_{}.csv",
+            "DIA\n{}",
+            lambda: [zones.follow_trusted_zone(root, client)],
+            lambda: client.read("holidays").select("DIA"),
+        ),
+        "both stages": (
+            "analise/_feriado_nacional_{}.csv",
+            ",{}",
+            lambda: zones.follow_all_zones(spark, Zones(root, out, out)),
+            lambda: client.read("holidays").select("DIA"),
+        ),
+    }[job]
+
+    def numbers():
+        zones.drain(follow())
+        return sorted(int(number) for (number,) in read().collect())
+
+    put(root, f"delivered_at=2024-01-01/{name.format('a')}", lines.format(1))
+    put(root, name.format("b"), lines.format(2))
+    assert numbers() == [1, 2]
+    put(root, f"delivered_at=2024-01-02/{name.format('a')}")
+    put(root, name.format("b"), lines.format(22))
+    assert numbers() == [22]
+
+
+def test_a_running_stream_reports_each_arrival_once(spark, tmp_path, out):
+    seen = []
+
+    def note(listing):
+        seen.extend(row.object_key for row in listing.collect())
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert not stream.awaitTermination(0.1) and time.monotonic() < deadline
+
+    path = put(tmp_path, "in/a.csv", "1")
+    stream = for_each_arrival(spark, str(tmp_path), "in/", note, out, interval="50 milliseconds")
+    try:
+        wait_until(lambda: seen)
+        path.write_bytes(b"")
+        wait_until(lambda: len(seen) == 2)
+        batch = stream.lastProgress["batchId"]
+        wait_until(lambda: stream.lastProgress["batchId"] > batch + 2)
+    finally:
+        stream.stop()
+    assert seen == ["in/a.csv"] * 2

@@ -7,6 +7,7 @@ from zonelake.accidents.cleaning import clean_accidents
 from zonelake.functions.parsing import parse_integer
 from zonelake.operators.merge import merge_changes
 from zonelake.operators.ranking import newest_row
+from zonelake.sinks.buckets import BucketedTable
 from zonelake.sinks.snapshots import Snapshots
 from zonelake.workspace import materialize
 
@@ -17,7 +18,8 @@ class CurrentAccidents:
     """Per accident ``ID``, the report received last and the number of ``versions`` seen.
 
     Each merge notes the ``record_id`` values it took in, so a record that is offered again,
-    alone or within another increment, is not counted twice.
+    alone or within another increment, is not counted twice. Accidents and those notes are stored
+    in buckets, and a merge reads and writes only the ones that its records fall into.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -25,7 +27,7 @@ class CurrentAccidents:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.store.read("accidents")
+        return BucketedTable(self.store, "accidents", "ID").read()
 
     def set_aside(self) -> DataFrame:
         """The raw records that could not be merged because their id is no integer."""
@@ -33,7 +35,12 @@ class CurrentAccidents:
 
     def merge(self, records: DataFrame) -> None:
         """Take in raw records of any age. If this fails, the table stays as it was."""
-        unseen = self._unseen(records)
+        notes = BucketedTable(self.store, "merged_records", "record_id")
+        offered = records.select("record_id")
+        noted_buckets = notes.touched_by(offered)
+        noted = notes.read_like(offered, noted_buckets)
+        repeated = materialize(noted.join(offered, "record_id", "left_semi"), "repeated-records")
+        unseen = records.join(repeated, "record_id", "left_anti")
         cleaned = clean_accidents(unseen).select(
             "ID",
             F.col("RECORD_ID").alias("record_id"),
@@ -42,22 +49,16 @@ class CurrentAccidents:
             *VALUES,
         )
         cleaned = materialize(cleaned, "cleaned-reports")
-        stored = self.store.read_like("accidents", cleaned)
+        usable = cleaned.dropna(subset="ID")
+        accidents = BucketedTable(self.store, "accidents", "ID")
+        buckets = accidents.touched_by(usable)
+        merged = merge_changes(accidents.read_like(usable, buckets), usable, "ID", _collapse)
         self.store.publish(
-            {"accidents": merge_changes(stored, cleaned.dropna(subset="ID"), "ID", _collapse)},
-            logs={
-                "merged_records": cleaned.select("record_id"),
-                "set_aside": unseen.where(parse_integer("id", "bigint").isNull()),
-            },
+            accidents.stage(merged, buckets)
+            | notes.stage(noted.union(cleaned.select("record_id")), noted_buckets),
+            logs={"set_aside": unseen.where(parse_integer("id", "bigint").isNull())},
         )
 
-    def _unseen(self, records: DataFrame) -> DataFrame:
-        if self.store.version() is None:
-            return records
-        offered = records.select("record_id")
-        repeated = self.store.read_log("merged_records").join(offered, "record_id", "left_semi")
-        return records.join(materialize(repeated, "repeated-records"), "record_id", "left_anti")
-
 
 def _collapse(versions: DataFrame) -> DataFrame:
     last = newest_row(["record_id", "received_at", *VALUES], ["received_at", "record_id"])

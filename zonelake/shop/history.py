@@ -10,6 +10,7 @@ from zonelake.operators.ordered import exact_median, value_runs
 from zonelake.operators.ranking import keep_newest, newest_row
 from zonelake.schemas import ORDERS_TABLE, SHOP_TYPES
 from zonelake.shop.panels import active
+from zonelake.sinks.buckets import BucketedTable
 from zonelake.sinks.snapshots import Snapshots
 from zonelake.workspace import materialize
 
@@ -95,7 +96,7 @@ class StoredOrders:
     """The service orders as a stored table that the feed of changes keeps current.
 
     Each row remembers the ``update_id`` it came from, so stale and repeated updates lose against
-    it in whichever merge they arrive.
+    it in whichever merge they arrive. A merge reads and writes only the buckets of its orders.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -103,17 +104,28 @@ class StoredOrders:
 
     def read(self) -> DataFrame:
         """The orders, with the ``action`` of the last merge: inserted, updated or kept."""
-        return self.store.read("orders").drop("update_id")
+        is_fresh = F.col("written_in") == self.store.version()
+        action = F.when(is_fresh, F.col("action")).otherwise("kept")
+        return self._table().read().withColumn("action", action).drop("update_id", "written_in")
 
     def load(self, orders: DataFrame) -> None:
         """Replace the table with an extract of the orders."""
-        self.store.publish({"orders": _as_stored(orders, F.lit(None), "kept")})
+        rows = _as_stored(orders, F.lit(None), "kept")
+        self.store.publish(self._table().stage(self._stamped(rows)))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a feed. If this fails, the table stays as it was."""
-        changes = _as_stored(updates, F.col("update_id"), "inserted")
-        stored = self.store.read_like("orders", changes).withColumn("action", F.lit("kept"))
-        self.store.publish({"orders": merge_changes(stored, changes, ORDER_ID, _winners)})
+        table, changes = self._table(), _as_stored(updates, F.col("update_id"), "inserted")
+        buckets = table.touched_by(changes)
+        stored = table.read_like(changes, buckets).withColumn("action", F.lit("kept"))
+        merged = merge_changes(stored, changes, ORDER_ID, _winners)
+        self.store.publish(table.stage(self._stamped(merged), buckets))
+
+    def _table(self) -> BucketedTable:
+        return BucketedTable(self.store, "orders", ORDER_ID)
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("written_in", F.lit(self.store.next_version()))
 
 
 def _status_runs(updates: DataFrame) -> DataFrame:

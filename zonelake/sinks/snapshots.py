@@ -31,6 +31,11 @@ class Snapshots:
         marked = [storage.read_marker(self.spark, self._marker(slot)) for slot in range(SLOTS)]
         return max((number for number in marked if number is not None), default=None)
 
+    def next_version(self) -> int:
+        """The number that the next version will have."""
+        current = self.version()
+        return 0 if current is None else current + 1
+
     def read(self, name: str) -> DataFrame:
         """One table of the current version."""
         return self.spark.read.parquet(f"{self._folder(self._published())}/{name}")
@@ -54,8 +59,7 @@ class Snapshots:
 
         ``tables`` replace their earlier content, while ``logs`` only add rows to theirs.
         """
-        current = self.version()
-        version = 0 if current is None else current + 1
+        version = self.next_version()
         targets = {f"{self._folder(version)}/{name}": frame for name, frame in tables.items()}
         for name, frame in (logs or {}).items():
             targets[f"{self.path}/{name}/version={version}"] = frame

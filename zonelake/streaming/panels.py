@@ -10,12 +10,14 @@ from zonelake.operators.columns import with_overall
 from zonelake.settings import CANCELLED, FINISHED
 from zonelake.shop import panels
 from zonelake.shop.history import ORDER_ID, current_versions
+from zonelake.sinks.buckets import BucketedTable
 from zonelake.sinks.snapshots import Snapshots
-from zonelake.streaming.batches import publish_each_batch
+from zonelake.streaming.batches import commit_state, publish_each_batch
+from zonelake.workspace import materialize
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    """What one of the jobs below has stored at ``path`` after its latest batch."""
+    """The best sellers or daily failures stored at ``path`` after the latest batch."""
     return Snapshots(spark, path).read("panel")
 
 
@@ -29,9 +31,12 @@ def follow_top_products(
     """Keep the ``k`` best sellers of the static catalogue current as ``items`` arrive.
 
     Returns can push a product down, so each batch ranks all products' totals, not only its own.
+    Each task passes on just its ``k`` best from the state store, and no total is written out.
     """
 
     def rank(totals: DataFrame, _store: Snapshots) -> dict[str, DataFrame]:
+        if products.isEmpty():
+            commit_state(totals)
         best = panels.best_sellers(totals, products, k)
         total = F.col("total_vendido")
         # Number the k rows as one sorted array: nulls last, totals descending, then by id.
@@ -76,29 +81,39 @@ def follow_daily_failures(
 
 
 def follow_stalled_orders(
-    updates: DataFrame, path: str, max_idle_days: int = 30, interval: str | None = None
+    updates: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the list of open orders that have been idle for more than ``max_idle_days`` current.
+    """Keep the list that :func:`read_stalled_orders` shows current.
 
-    Idle time runs up to the newest change in the feed, so a replay gives the same list. Only the
-    open orders are carried from batch to batch; closed ones rest in the stream's state.
+    Every order's idle time moves with every batch, so what is stored is the open orders and the
+    time of the feed's newest change. A batch rewrites only the buckets of the orders it changes.
     """
 
-    def relist(changed: DataFrame, store: Snapshots) -> dict[str, DataFrame]:
+    def relist(batch: DataFrame, store: Snapshots) -> dict[str, DataFrame]:
+        changed = materialize(batch, "changed-orders")
         times = changed.select(F.col("data_atualizacao").alias("now"))
         clock = store.read_like("clock", times).unionByName(times).agg(F.max("now").alias("now"))
 
         is_open = F.col("status").isNull() | ~F.col("status").isin(FINISHED, CANCELLED)
         opened = panels.active(changed).where(is_open)
         opened = opened.select(ORDER_ID, "status", "data_atualizacao")
-        unchanged = store.read_like("open", opened).join(changed, ORDER_ID, "left_anti")
-        still_open = unchanged.unionByName(opened)
-
-        idle = seconds_between("data_atualizacao", "now")
-        stalled = with_overall(still_open, clock, now=F.max("now"))
-        stalled = stalled.where(idle > max_idle_days * SECONDS_PER_DAY)
-        idle_days = F.floor(F.floor(idle) / SECONDS_PER_DAY).cast("int")
-        panel = stalled.withColumn("idle_days", idle_days).drop("now")
-        return {"clock": clock, "open": still_open, "panel": panel}
+        open_orders = BucketedTable(store, "open", ORDER_ID)
+        buckets = open_orders.touched_by(changed)
+        unchanged = open_orders.read_like(opened, buckets).join(changed, ORDER_ID, "left_anti")
+        return {"clock": clock, **open_orders.stage(unchanged.unionByName(opened), buckets)}
 
     return publish_each_batch(current_versions(updates), relist, path, interval, "update")
+
+
+def read_stalled_orders(spark: SparkSession, path: str, max_idle_days: int = 30) -> DataFrame:
+    """The open orders that have been idle for more than ``max_idle_days``, as of the latest batch.
+
+    Idle time runs up to the newest change in the feed, so a replay gives the same list.
+    """
+    store = Snapshots(spark, path)
+    open_orders = BucketedTable(store, "open", ORDER_ID).read()
+    idle = seconds_between("data_atualizacao", "now")
+    stalled = with_overall(open_orders, store.read("clock"), now=F.max("now"))
+    stalled = stalled.where(idle > max_idle_days * SECONDS_PER_DAY)
+    idle_days = F.floor(F.floor(idle) / SECONDS_PER_DAY).cast("int")
+    return stalled.withColumn("idle_days", idle_days).drop("now")

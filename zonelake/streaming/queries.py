@@ -10,10 +10,10 @@ from zonelake.plans.accident_table import AccidentTable
 from zonelake.plans.client_stage import ClientZone
 from zonelake.plans.raw_stage import TrustedZone
 from zonelake.settings import Zones
-from zonelake.sinks.by_file import restore_deliveries
+from zonelake.sinks.restore import restore_deliveries
 from zonelake.sources import tables
 from zonelake.sources.deliveries import of_dataset
-from zonelake.sources.files import count_files
+from zonelake.sources.listing import list_deliveries
 from zonelake.streaming import panels, revenue, zones
 from zonelake.streaming.replay import batch_size, replay_table
 from zonelake.workspace import new_folder
@@ -47,7 +47,7 @@ def stream_all_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take arriving raw files through both stages, and return the holiday extract."""
     raw, pace = _arriving(tables.raw_lines(spark, data_dir))
     folders = Zones(raw, new_folder(spark, "trusted"), new_folder(spark, "client"))
-    zones.drain(zones.follow_all_zones(spark, folders, interval="100 milliseconds", **pace))
+    zones.drain(zones.follow_all_zones(spark, folders, **pace))
     return ClientZone(spark, folders.client).read(HOLIDAYS)
 
 
@@ -81,10 +81,11 @@ def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "stalled-orders")
     updates = replay_table(tables.order_updates(spark, data_dir))
     panels.follow_stalled_orders(updates, path).awaitTermination()
-    return panels.read_panel(spark, path)
+    return panels.read_stalled_orders(spark, path)
 
 
 def _arriving(archive: DataFrame) -> tuple[str, dict[str, int]]:
     """A folder with the archived deliveries, and the pace that reads it in several batches."""
     root = restore_deliveries(archive)
-    return root, {"files_per_batch": batch_size(count_files(archive.sparkSession, root))}
+    deliveries = list_deliveries(archive.sparkSession, root).count()
+    return root, {"files_per_batch": batch_size(deliveries)}

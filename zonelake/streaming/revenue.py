@@ -1,52 +1,28 @@
 """Keep the monthly revenue panel current from the feed of order changes.
 
 A change can move an order to another month or delete it, so a streaming sum is not enough. The
-stream remembers each order's current version and, when a newer one comes, emits the old figures
-with a minus sign and the new ones with a plus. A batch costs what it changes, not the history.
+stream's state picks each order's current version. What every order adds to the panel is stored
+beside it, so a batch can take the changed orders' old figures out and put their new ones in.
 """
 
-import sys
-from collections.abc import Iterator
-from datetime import datetime
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from zonelake.functions.dates import first_of_month, local_time, seconds_between
+from zonelake.functions.dates import month_bucket
+from zonelake.shop.history import ORDER_ID, current_versions
+from zonelake.shop.panels import active
+from zonelake.sinks.buckets import BucketedTable
 from zonelake.sinks.snapshots import Snapshots
 from zonelake.streaming.batches import publish_each_batch
-
-# Tasks receive the functions below by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# One state entry holds up to 2^10 consecutive order ids, so that Python works on arrays.
-BLOCK_BITS = 10
-# A version as integers: what orders it, then what it adds to the panel.
-FIGURES = ["order_count", "priced_count", "cents"]
-COLUMNS = ["order_id", "changed_at", "update_id", "month", *FIGURES]
-UNDATED = -(2**63)
+from zonelake.workspace import materialize
 
 
 def follow_monthly_revenue(
     updates: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Update the panel at ``path`` after each batch of ``updates``, which may come in any order."""
-    schema = ", ".join(f"{name} bigint" for name in COLUMNS)
-    changes = (
-        _as_integers(updates)
-        .mapInPandas(_thin_out, schema)
-        .withColumn("block", F.shiftright("order_id", BLOCK_BITS))
-        .groupBy("block")
-        .applyInPandasWithState(
-            _replace_versions, schema, "versions binary", "append", GroupStateTimeout.NoTimeout
-        )
-    )
-    return publish_each_batch(changes, _add_to_panel, path, interval, "append")
+    return publish_each_batch(current_versions(updates), _apply, path, interval, "update")
 
 
 def read_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
@@ -54,53 +30,16 @@ def read_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
     return Snapshots(spark, path).read("panel").drop("priced_count")
 
 
-def _as_integers(updates: DataFrame) -> DataFrame:
-    counts = F.col("ativo").eqNullSafe(1)
-    micros = seconds_between(local_time(datetime(1970, 1, 1)), "data_atualizacao") * 1_000_000
-    values = [
-        F.col("id_ordem_servico"),
-        F.coalesce(micros.cast("bigint"), F.lit(UNDATED)),
-        F.col("update_id"),
-        F.coalesce(F.unix_date(first_of_month("data_atualizacao")), F.lit(UNDATED)),
-        counts,
-        counts & F.col("valor_total").isNotNull(),
-        F.coalesce(F.when(counts, F.col("valor_total") * 100), F.lit(0)),
-    ]
-    return updates.select(*(value.cast("bigint") for value in values)).toDF(*COLUMNS)
-
-
-def _newest(versions: pd.DataFrame) -> pd.DataFrame:
-    ordered = versions[COLUMNS].sort_values(["changed_at", "update_id"])
-    return ordered.drop_duplicates("order_id", keep="last")
-
-
-def _thin_out(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Before the shuffle, so that an order saved a million times does not flood one task."""
-    return map(_newest, chunks)
+def _apply(batch: DataFrame, store: Snapshots) -> dict[str, DataFrame]:
+    changed = materialize(batch, "changed-orders")
+    month = month_bucket("data_atualizacao").alias("time")
+    new = active(changed).select(ORDER_ID, month, "valor_total")
+    counted = BucketedTable(store, "counted", ORDER_ID)
+    buckets = counted.touched_by(changed)
+    stored = counted.read_like(new, buckets)
+    old, kept = (stored.join(changed, ORDER_ID, how) for how in ("left_semi", "left_anti"))
 
-
-def _replace_versions(
-    _block: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    stored = np.frombuffer(state.get[0] if state.exists else b"", "<i8")
-    before = after = pd.DataFrame(stored.reshape(-1, len(COLUMNS)), columns=COLUMNS)
-    for chunk in chunks:
-        after = _newest(pd.concat([after, chunk[COLUMNS]]))
-    state.update((after.to_numpy("<i8").tobytes(),))
-
-    withdrawn = before[~before["update_id"].isin(after["update_id"])].copy()
-    withdrawn[FIGURES] *= -1
-    yield pd.concat([withdrawn, after[~after["update_id"].isin(before["update_id"])]])
-
-
-def _add_to_panel(changes: DataFrame, store: Snapshots) -> dict[str, DataFrame]:
-    month = F.date_from_unix_date(F.nullif("month", F.lit(UNDATED)).cast("int"))
-    changes = changes.select(
-        month.cast("timestamp_ntz").alias("time"),
-        "order_count",
-        "priced_count",
-        (F.col("cents").cast("decimal(20,0)") / 100).cast("decimal(28,2)").alias("faturamento"),
-    )
+    changes = _figures(new, 1).unionByName(_figures(old, -1))
     revenue = F.when(F.sum("priced_count") > 0, F.sum("faturamento"))
     months = (
         store.read_like("panel", changes)
@@ -112,4 +51,14 @@ def _add_to_panel(changes: DataFrame, store: Snapshots) -> dict[str, DataFrame]:
             revenue.cast("decimal(28,2)").alias("faturamento"),
         )
     )
-    return {"panel": months.where(F.col("order_count") > 0)}
+    panel = months.where(F.col("order_count") > 0)
+    return {"panel": panel, **counted.stage(kept.unionByName(new), buckets)}
+
+
+def _figures(orders: DataFrame, sign: int) -> DataFrame:
+    return orders.select(
+        "time",
+        F.lit(sign).cast("bigint").alias("order_count"),
+        (F.col("valor_total").isNotNull().cast("bigint") * sign).alias("priced_count"),
+        (F.col("valor_total") * sign).cast("decimal(28,2)").alias("faturamento"),
+    )
