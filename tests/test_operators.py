@@ -17,6 +17,7 @@ from zonelake.operators.grid_clusters import cluster_cells
 from zonelake.operators.kmeans import cluster_points
 from zonelake.operators.merge import merge_changes
 from zonelake.operators.proximity import close_pairs
+from zonelake.workspace import materialize
 
 
 def test_headers_are_normalised_and_the_first_of_equal_names_wins(spark):
@@ -162,6 +163,23 @@ def test_close_pairs_are_found_once_across_cell_borders(spark, as_if_large):
     )
 
 
+def test_a_crowded_cell_is_spread_over_the_tasks(spark):
+    points = materialize(spark.range(6000).selectExpr("id", "1 AS key", "id AS t"))
+    pairs = close_pairs(points, ["key"], {"t": 1000}, "id")
+    tasks = dict(pairs.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(tasks.values()) == sum(6000 - gap for gap in range(1, 1001))
+    assert max(tasks.values()) < 0.3 * sum(tasks.values())
+
+
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark):
+    wide, narrow = (
+        materialize(spark.range(20_000).selectExpr("id", f"repeat('x', {width}) AS text"))
+        for width in (1000, 10)
+    )
+    assert not joins.fits_broadcast(wide)
+    assert joins.fits_broadcast(narrow)
+
+
 def flood_fill(cells):
     unseen, clusters = set(cells), []
     while unseen:
@@ -191,7 +209,7 @@ def test_few_points_each_get_their_own_centre(spark, distinct):
     assert rows_of(found) == [(n, *place, 2, 0.0) for n, place in enumerate(places, 1)]
 
 
-def test_centres_are_found_among_points_that_the_summary_cannot_tell_apart(spark):
+def test_centres_are_found_among_points_that_nearly_coincide(spark):
     places = [(90.0, 90.0), *((1 + step, 1.0) for step in np.linspace(0, 1e-9, 20).tolist())]
     found = cluster_points(table(spark, "x double, y double", places), 4, 0.001).collect()
     assert sorted(row.centre_no for row in found) == [1, 2, 3, 4]

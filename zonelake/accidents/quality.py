@@ -14,7 +14,7 @@ from zonelake.functions.dates import SECONDS_PER_DAY, first_of_month
 from zonelake.functions.parsing import parse_date, parse_integer, parse_second_of_day
 from zonelake.functions.text import strip
 from zonelake.operators.columns import computed_once, union_by_name
-from zonelake.operators.joins import lookup_join, measured
+from zonelake.operators.joins import lookup_join, many_to_many_join, measured
 from zonelake.operators.proximity import close_pairs
 from zonelake.schemas import RAW_ACCIDENT_FIELDS
 from zonelake.settings import HOME_STATE
@@ -120,17 +120,18 @@ def double_reports(
     reports = materialize(reports, "placed-reports")
 
     sightings = reports.groupBy(*sighting).agg(F.min("record_id").alias("sighting_no"))
+    sightings = materialize(sightings, "sightings")
     tolerances = {"km": max_km, "second": max_seconds}
     pairs = close_pairs(sightings, ["estado", "br"], tolerances, identity="accident_id")
     pairs = materialize(pairs, "pairs")
 
     paired = measured(pairs.select(F.inline(F.array("a", "b"))).distinct())
     copies = lookup_join(reports, paired, sighting, spread_by=["record_id"])
+    copies = materialize(copies.select("sighting_no", "record_id"), "copies")
     for side in ("a", "b"):
-        records_of_side = copies.select(
-            F.col("sighting_no").alias(f"{side}_no"), F.col("record_id").alias(f"{side}_record")
-        )
-        pairs = pairs.join(records_of_side, F.col(side)["sighting_no"] == F.col(f"{side}_no"))
+        numbered = pairs.withColumn("sighting_no", F.col(side)["sighting_no"])
+        records_of_side = copies.withColumnRenamed("record_id", f"{side}_record")
+        pairs = many_to_many_join(numbered, records_of_side, ["sighting_no"], [f"{side}_record"])
     return pairs.select(
         F.least("a_record", "b_record").alias("record_a"),
         F.greatest("a_record", "b_record").alias("record_b"),

@@ -1,18 +1,29 @@
-"""Joins of a large table to a lookup that stay balanced when one key holds most of the rows."""
+"""Joins that stay balanced when one key holds most of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.operators.heavy_hitters import HotKeys
-from zonelake.session import broadcast_limit, estimated_bytes
+from zonelake.operators.heavy_hitters import PARTS_PER_TASK, HotKeys
+from zonelake.session import broadcast_limit, estimated_bytes, shuffle_partitions
 from zonelake.workspace import materialize
 
+# In a join of many rows to many, each part of a key holds about this many of the right side's.
+MATCHES_PER_PART = 256
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
+    """Whether the rows, at their full width, are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate is that of compressed files, so a table that passes it is also measured.
+    """
+    limit = broadcast_limit(frame.sparkSession)
+    if estimated_bytes(frame) > limit:
+        return False
+    fixed_width = 8 * (len(frame.columns) + 1)
+    in_memory = frame.selectExpr(f"sum({fixed_width} + octet_length(string(struct(*))))").first()[0]
+    return (in_memory or 0) <= limit
 
 
 def measured(lookup: DataFrame) -> DataFrame:
@@ -20,7 +31,8 @@ def measured(lookup: DataFrame) -> DataFrame:
 
     Spark estimates an aggregate at the size of its input, which would rule out a broadcast.
     """
-    return lookup if fits_broadcast(lookup) else materialize(lookup, "lookup")
+    looks_small = estimated_bytes(lookup) <= broadcast_limit(lookup.sparkSession)
+    return lookup if looks_small else materialize(lookup, "lookup")
 
 
 def lookup_join(
@@ -61,3 +73,27 @@ def salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
     copies = hot.with_parts(lookup).withColumn("_salt", every_salt)
     return salted.drop("_parts").join(copies.drop("_parts"), [*on, "_salt"], how).drop("_salt")
+
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner join that shares out a key's matches, which can be far more than its rows.
+
+    Adaptive execution goes by bytes, so it leaves 100,000 small rows on either side to one task.
+    Here a crowded key's right rows are dealt into parts by ``spread_by``, its left rows visit
+    every part, and the tasks are not merged again.
+    """
+    tasks = shuffle_partitions(left.sparkSession)
+    parts = F.least(F.ceil(F.count("*") / MATCHES_PER_PART), F.lit(tasks * PARTS_PER_TASK))
+    crowded = materialize(right.groupBy(*on).agg(parts.alias("_parts")).where("_parts > 1"), "keys")
+    if crowded.isEmpty():
+        return left.join(right, list(on))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = lookup_join(side, crowded, on, side.columns, "left").fillna({"_parts": 1})
+        return sized.withColumn("_salt", salt).drop("_parts").repartition(tasks, *on, "_salt")
+
+    visitors = salted(left, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    dealt = salted(right, F.pmod(F.xxhash64(*spread_by), "_parts"))
+    return visitors.join(dealt.hint("merge"), [*on, "_salt"]).drop("_salt")

@@ -6,6 +6,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonelake.operators.joins import many_to_many_join
+
 # A cell is this many tolerances wide, so only one row in four also looks into a second one.
 CELL_WIDTH = 8
 
@@ -19,8 +21,8 @@ def close_pairs(
     ``identity``; rows with the same identity never pair.
 
     Rows meet through an equi-join on grid cells, so each is compared only with its neighbours and
-    a busy key is spread over its cells. Both sides come straight from a shuffle, which lets
-    adaptive execution split a cell that is still too large. Merge copies beforehand.
+    a busy key is spread over its cells. A cell that is still crowded is split over the tasks.
+    Merge copies beforehand.
     """
 
     def cell(name: str, shift: int) -> Column:
@@ -34,7 +36,8 @@ def close_pairs(
         probes = probes.withColumn(column, F.explode(F.sequence(cell(name, -1), cell(name, 1))))
 
     on, row = [*keys, *cells], F.struct(*points.columns)
-    pairs = probes.select(*on, row.alias("a")).join(homes.select(*on, row.alias("b")), on)
+    sides = probes.select(*on, row.alias("a")), homes.select(*on, row.alias("b"))
+    pairs = many_to_many_join(*sides, on, spread_by=["b"])
     for name, tolerance in tolerances.items():
         pairs = pairs.where(F.abs(F.col("a")[name] - F.col("b")[name]) <= F.lit(tolerance))
     return pairs.where(F.col("a")[identity] < F.col("b")[identity]).select("a", "b")
