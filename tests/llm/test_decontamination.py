@@ -84,5 +84,6 @@ def test_odd_rows_and_short_items_in_one_block_or_several(spark, block_bytes):
 
 def test_empty_tables(spark):
     no_items, items = (table(spark, rows, ["item_id", "text"]) for rows in ([], ITEMS))
-    assert rows_of(find_contamination(table(spark, [(1, "a")]), no_items)) == [(1, 1, [], [], False)]
+    documents = table(spark, [(1, "a")])
+    assert rows_of(find_contamination(documents, no_items)) == [(1, 1, [], [], False)]
     assert rows_of(find_contamination(table(spark, []), items)) == []

@@ -49,15 +49,17 @@ def test_the_languages_of_held_out_documents_change_nothing(spark, tmp_path_fact
 
 def test_odd_texts_and_a_long_one_that_changes_its_language(spark, classifier):
     long_text = f"{prose(1, 160_000, 'east')} {prose(2, 700_000, 'south')}"
-    rows = [(1, None), (2, ""), (3, "12 ... 😀"), (4, long_text), (5, "КОЛИ"), (5, "КОЛИ"), (None, "the")]
+    rows = [(1, None), (2, ""), (3, "12 ... 😀"), (4, long_text)]
+    rows += [(5, "КОЛИ"), (5, "КОЛИ"), (None, "the")]
     assert classifier.languages == LANGUAGES
     found = rows_of(identify_languages(table(spark, rows), classifier))
     assert found[:3] == [(1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0)]
-    assert [row[:2] for row in found[3:]] == [(4, "south"), (5, "east"), (5, "east"), (None, "north")]
+    assert [row[:2] for row in found[3:]] == [(4, "south"), *[(5, "east")] * 2, (None, "north")]
 
 
 def test_the_filter_rejects_unwanted_and_unknown_languages(spark, classifier):
-    rows = [(1, prose(1, 20)), (2, prose(2, 20, "east")), (3, "漢字仮名交じり文"), (4, "42"), (5, None)]
+    rows = [(1, prose(1, 20)), (2, prose(2, 20, "east"))]
+    rows += [(3, "漢字仮名交じり文"), (4, "42"), (5, None)]
     documents = corpora.with_clashing_columns(table(spark, rows))
     known = keep_languages(documents, classifier)
     assert plan_of(known).count("by_chunk(") == 1

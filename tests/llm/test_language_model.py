@@ -23,7 +23,7 @@ def events(text, order):
 
 class Counts:
     def __init__(self, texts, order):
-        grams = [event[at:] for text in texts for event in events(text, order) for at in range(order)]
+        grams = [own[at:] for text in texts for own in events(text, order) for at in range(order)]
         self.grams, self.contexts = Counter(grams), Counter(gram[:-1] for gram in grams)
 
     def estimate(self, event, outcomes):

@@ -39,13 +39,12 @@ def unigram_model(byte_fallback, normaliser, more_pieces=()):
     listed = [("<unk>", 0.0, piece_model.UNKNOWN), ("<s>", 0.0, piece_model.CONTROL)]
     listed += [(f"<0x{byte:02X}>", 0.0, piece_model.BYTE) for byte in range(256 * byte_fallback)]
     listed += [(text, -2 - 5 * rng.random(), piece_model.NORMAL) for text in known]
-    return b"".join(
-        [
-            *(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in listed),
-            field(2, field(3, piece_model.UNIGRAM) + field(35, byte_fallback)),
-            field(3, normaliser),
-        ]
+    vocabulary = b"".join(
+        field(1, field(1, text.encode()) + field(2, score) + field(3, kind))
+        for text, score, kind in listed
     )
+    trainer = field(3, piece_model.UNIGRAM) + field(35, byte_fallback)
+    return vocabulary + field(2, trainer) + field(3, normaliser)
 
 
 def compatibility_forms():
@@ -83,7 +82,9 @@ def test_whole_documents_have_parity_and_survive_a_round_trip(spark, sample_dir,
     encoded = queries.piece_ids(spark, corpora.data_folder(tmp_path, documents=rows))
     assert "Exchange" not in plan_of(encoded) and plan_of(encoded).count("by_chunk(") == 1
     expected = zip(rows, original.encode([text or "" for _, text in rows]))
-    assert rows_of(encoded) == in_any_order((row[0], len(ids), ids, True, True) for row, ids in expected)
+    assert rows_of(encoded) == in_any_order(
+        (doc_id, len(ids), ids, True, True) for (doc_id, _), ids in expected
+    )
     assert rows_of(decode_documents(encoded)) == in_any_order((n, text or "") for n, text in rows)
 
 

@@ -44,11 +44,11 @@ def test_odd_rows_are_scored_and_held_out_labels_change_nothing(spark, tmp_path_
     labels = [(n, min(n % 3, 1)) for n in range(120)]
     labels += [(None, 1), (5, None), (9001, 0), (9006, 1), (9006, 1), (12345, 0)]
     flipped = [(n, 1 - own if own is not None and is_held_out(n) else own) for n, own in labels]
-    first, second = (
-        rows_of(queries.quality_scores(spark, corpora.data_folder(folder, documents=rows, labels=own)))
+    folders = (
+        corpora.data_folder(tmp_path_factory.mktemp("corpus"), documents=rows, labels=own)
         for own in (labels, flipped)
-        for folder in [tmp_path_factory.mktemp("corpus")]
     )
+    first, second = (rows_of(queries.quality_scores(spark, folder)) for folder in folders)
     assert first == second
     assert in_any_order(row[:1] for row in first) == in_any_order(row[:1] for row in rows)
     assert all(0 <= score <= 1 for _, _, score, _ in first)

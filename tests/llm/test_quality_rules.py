@@ -30,7 +30,8 @@ def brute_force(rows):
 
 def test_counts_match_brute_force_and_verdicts_follow_the_labels(spark, sample_dir, tmp_path):
     rows = corpora.sample_rows(sample_dir, columns=COLUMNS) + corpora.odd_rows()
-    rows += [(-1, "a a a"), (-2, "a a a a"), (-3, "a b\n \n \na b\na b\r\na\xa0b"), (-4, "x y " * 50_000)]
+    rows += [(-1, "a a a"), (-2, "a a a a"), (-3, "a b\n \n \na b\na b\r\na\xa0b")]
+    rows += [(-4, "x y " * 50_000)]
     verdicts = queries.quality_verdicts(spark, corpora.data_folder(tmp_path, documents=rows))
     assert rows_of(verdicts.drop("kept", "failed_rules")) == in_any_order(brute_force(rows))
 

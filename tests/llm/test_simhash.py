@@ -36,7 +36,8 @@ def groups_of(nodes, links):
 
 
 def close_pairs(prints, radius):
-    return [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) & ALL_BITS).bit_count() <= radius]
+    pairs = combinations(prints, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= radius]
 
 
 def brute_force(rows):
@@ -68,7 +69,7 @@ def test_odd_rows_and_large_groups_of_copies(spark):
     assert in_any_order(unsigned) == in_any_order(brute_force(rows))
 
 
-@pytest.mark.parametrize(("radius", "limit"), [(0, 50), (1, 3000), (2, 3000), (3, 60_000), (4, 10**6)])
+@pytest.mark.parametrize(("radius", "limit"), [*enumerate([50, 3000, 3000, 60_000, 10**6])])
 def test_balls_meet_for_exactly_the_close_pairs_even_in_crowded_prefixes(spark, radius, limit):
     rng = random.Random(radius)
     prints = {0, ALL_BITS}

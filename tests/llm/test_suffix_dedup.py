@@ -70,7 +70,8 @@ def test_other_lengths_on_texts_that_nearly_repeat_everywhere(spark, length):
     rng = random.Random(length)
     pieces = ["".join(rng.choices("ab", k=1 + length // 6)) for _ in range(4)]
     rows = [(n, "".join(rng.choices(pieces, k=rng.randint(0, 40)))) for n in range(80)]
-    assert found(find_repeats(table(spark, rows), length)) == in_any_order(brute_force(rows, length))
+    repeats = find_repeats(table(spark, rows), length)
+    assert found(repeats) == in_any_order(brute_force(rows, length))
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -40,7 +40,8 @@ def find_contamination(
     ``benchmark`` has an ``item_id`` and a ``text``. Hit words are given by position from 0, and
     the ids of the items whose windows occur as strings; both lists are sorted.
     """
-    rows, hits = _with_hits(documents.select("doc_id", "text"), benchmark, window_words, block_bytes)
+    texts = documents.select("doc_id", "text")
+    rows, hits = _with_hits(texts, benchmark, window_words, block_bytes)
     return rows.select("doc_id", hits.alias("hits")).select(
         "doc_id",
         "hits.n_words",

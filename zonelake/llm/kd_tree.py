@@ -88,7 +88,7 @@ def _boxes(points: DataFrame) -> list[Row]:
 
 
 def _split(points: DataFrame, splits: list[_Split], searches: list[_Search]) -> DataFrame:
-    share = F.try_divide(F.get("coordinates", F.col("axis").cast("int")) - F.col("origin"), "extent")
+    share = F.expr("try_divide(coordinates[axis] - origin, extent)")
     coordinate = F.floor(F.coalesce(share, F.lit(0.0)) * ((1 << _COORDINATE_BITS) - 1))
     place = F.shiftleft(coordinate, _TIE_BITS) + F.shiftrightunsigned("point", 64 - _TIE_BITS)
     placed = _join_nodes(points, splits, "left").withColumn("place", place)
@@ -106,7 +106,9 @@ def _medians(placed: DataFrame, searches: list[_Search]) -> list[_Cut]:
         inside = _join_nodes(placed, searches).where("place BETWEEN low AND high")
         own_bin = F.expr(f"(place - low) div ((high - low) div {HISTOGRAM_BINS} + 1)")
         bins = inside.groupBy("node", "goal", own_bin).agg(
-            F.min("place").alias("low"), F.max("place").alias("high"), F.sum("weight").alias("weight")
+            F.min("place").alias("low"),
+            F.max("place").alias("high"),
+            F.sum("weight").alias("weight"),
         )
         before = F.sum("weight").over(Window.partitionBy("node").orderBy("low")) - F.col("weight")
         rests = bins.select("node", "low", "high", "weight", (F.col("goal") - before).alias("rest"))

@@ -200,6 +200,7 @@ def _calibrate(held_back: DataFrame, weights: np.ndarray) -> float:
             found = [values @ weights[features] for _, features, values in each_example(batch)]
             yield pa.record_batch({"turn": batch["turn"], "label": batch["label"], "logits": found})
 
-    rows = sorted(held_back.mapInArrow(logits, "turn long, label int, logits array<float>").collect())
+    scored = held_back.mapInArrow(logits, "turn long, label int, logits array<float>")
+    rows = sorted(scored.collect())
     matrix = np.array([row.logits for row in rows]).reshape(len(rows), weights.shape[1])
     return best_temperature(matrix, np.array([row.label for row in rows], int))

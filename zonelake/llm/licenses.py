@@ -29,7 +29,8 @@ SLACK = 3
 
 _CELLS_AT_ONCE = 1 << 20
 _MATCH = np.dtype([("text", "i8"), ("start", "i8"), ("template", "i4"), ("score", "f8")])
-_RESULT = "n_words long, matches array<struct<template int, label string, start long, score double>>"
+_MATCHES = "array<struct<template int, label string, start long, score double>>"
+_RESULT = f"n_words long, matches {_MATCHES}"
 
 
 def scan_licenses(
@@ -140,7 +141,12 @@ class _Index:
         return as_struct(n_words=words.counts, matches=as_lists(fields, per_text))
 
     def _verify(
-        self, template: int, texts: np.ndarray, starts: np.ndarray, words: Words, numbers: np.ndarray
+        self,
+        template: int,
+        texts: np.ndarray,
+        starts: np.ndarray,
+        words: Words,
+        numbers: np.ndarray,
     ) -> list[np.ndarray]:
         pattern, found = self._patterns[template], []
         around = np.arange(-SLACK, len(pattern.words) + SLACK)

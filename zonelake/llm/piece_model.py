@@ -68,7 +68,8 @@ class PieceModel:
     def tokenizer(self) -> Tokenizer:
         """A tokenizer for text that has been normalised and has its leading space."""
         unknown = [piece.kind for piece in self.pieces].index(UNKNOWN)
-        built = Tokenizer(self._unigram(unknown) if self.algorithm == UNIGRAM else self._bpe(unknown))
+        segmenter = self._unigram if self.algorithm == UNIGRAM else self._bpe
+        built = Tokenizer(segmenter(unknown))
         built.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
         built.add_tokens([piece.text for piece in self.pieces if piece.kind == USER_DEFINED])
         return built

@@ -1,6 +1,6 @@
 """Encode texts as SentencePiece ids with the tokenizers library, and decode them again.
 
-The model is rebuilt on each executor from its file (``piece_model``). Unless one of its pieces spans
+The model is rebuilt on each executor from its file (``piece_model``). Unless a piece of it spans
 two words, words are encoded independently, so each worker encodes only the words that are new to
 it, in multithreaded batches. Each of them is also encoded by the sentencepiece library, and a
 document has ``parity`` if the two agree on all its words. Nothing is shuffled.
@@ -39,7 +39,7 @@ _REMEMBERED_BYTES = 12 << 20
 _ENCODED = "token_ids array<int>, parity boolean, round_trip boolean"
 
 # Whole texts on which a rebuilt model must agree with the original, normalising included.
-_PROBES = ("", " ", "The  quick fox ", "\ttabs\nand lines\r\n", "Ünï ﬁ ① 漢字 🙂", "<s> 12.5", " " * 37)
+_PROBES = ("", " ", "The  fox ", "\ttabs\nlines\r\n", "Ünï ﬁ ① 漢字 🙂", "<s> 12.5", " " * 37)
 
 
 def default_model() -> Path:
@@ -163,7 +163,8 @@ class PieceCodec:
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         batch = words.to_pylist()
-        ids = [own.ids for own in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+        encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
         agreed = map(operator.eq, ids, self._original.encode(batch, num_threads=1))
         return (
             np.fromiter(chain.from_iterable(ids), np.int32),
