@@ -64,8 +64,12 @@ def assert_matches_sql(frame, data_dir, sql, ordered=False):
     expected = connect(data_dir).execute(sql)
     columns = [(name, str(kind)) for name, kind, *_ in expected.description]
     assert frame.dtypes == [(name, SPARK_TYPES.get(kind, kind.lower())) for name, kind in columns]
+    assert_same_rows(frame.collect(), expected.fetchall(), ordered)
+
+
+def assert_same_rows(found, wanted, ordered=False):
     arrange = list if ordered else in_any_order
-    found, wanted = arrange(map(tuple, frame.collect())), arrange(expected.fetchall())
+    found, wanted = arrange(map(tuple, found)), arrange(wanted)
     assert len(found) == len(wanted)
     for row, wanted_row in zip(found, wanted):
         if row != wanted_row:

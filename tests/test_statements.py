@@ -1,4 +1,7 @@
-"""Every query that SQL can state returns what its statement does."""
+"""Every query that SQL can state returns what its statement does.
+
+The odd tables run with broadcasts off, so that they take the paths of large ones.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -32,8 +35,11 @@ def comparisons(request, spark, data_root, tmp_path_factory):
         "empty": made_up.write_data_folder(tmp_path_factory.mktemp("empty"), {}),
     }
 
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
     def compare(name, tables):
-        result = STATED[name](spark, folders[tables])
+        result = STATED[name](as_if_large if tables == "odd" else spark, folders[tables])
         assert_matches_statement(result, folders[tables], name, ordered=name in SORTED)
 
     selected = [item for item in request.session.items if item.module is request.module]
