@@ -21,6 +21,11 @@ def document_key() -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64(text_bytes()).cast("string"))
 
 
+def is_drawn(hashed: Column, share: Column) -> Column:
+    """Whether a hash falls into a sample of this share; unlike chance, it survives a retry."""
+    return F.pmod(hashed, F.lit(1 << 40)) / (1 << 40) < share
+
+
 def unused_name(frame: DataFrame, stem: str) -> str:
     """A column name that ``frame`` does not have in any case."""
     taken = {name.lower() for name in frame.columns}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from zonelake.llm.arrays import as_lists, as_struct, bounds_of, run_bounds
 from zonelake.llm.batches import count_over_texts, over_texts
-from zonelake.llm.frames import store
+from zonelake.llm.frames import is_drawn, store
 from zonelake.llm.ftrl import Ftrl, best_temperature, each_example, softmax
 from zonelake.workspace import release
 
@@ -169,7 +169,7 @@ def _choose_examples(
     label = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
     shares = F.lit([min(1.0, quota / size) for size in sizes.values()])
     drawn = labelled.select(label.alias("label"), F.xxhash64("text", "lang").alias("turn"), "text")
-    drawn = drawn.where(F.pmod("turn", F.lit(1 << 40)) / (1 << 40) < shares[F.col("label")])
+    drawn = drawn.where(is_drawn(F.col("turn"), shares[F.col("label")]))
     rank = F.row_number().over(Window.partitionBy("label").orderBy("turn"))
     ranks = drawn.select("label", "turn").distinct().withColumn("rank", rank)
     places = ranks.where(F.col("rank") <= quota).select(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from zonelake.llm.additive_model import AdditiveModel, fit_additive_model
 from zonelake.llm.batches import over_texts
+from zonelake.llm.frames import is_drawn
 
 MAX_EXAMPLES = 50_000
 
@@ -53,11 +54,13 @@ def train_quality_classifier(
 ) -> AdditiveModel:
     """Learn ``labels.quality``, 0 or 1, for the documents with the same ``doc_id``.
 
-    At most ``max_examples`` labelled documents are used, those whose ids have the least hashes.
+    At most ``max_examples`` labelled documents are used, chosen by the hash of their id.
     """
     usable = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")
     present = usable.join(documents.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
-    chosen = present.orderBy(F.xxhash64("doc_id"), "quality").limit(max_examples)
+    share = max_examples / max(present.count(), 1)
+    drawn = present.where(is_drawn(F.xxhash64("doc_id"), F.lit(share)))
+    chosen = drawn.orderBy(F.xxhash64("doc_id"), "quality").limit(max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     measured = over_texts(lambda chunk: pa.array(list(text_statistics(chunk))), "array<double>")
     examples = texts.select("quality", measured.alias("values")).distinct()
