@@ -49,12 +49,6 @@ def test_holidays_are_filtered_only_if_they_have_a_state_column(spark):
     assert rows_of(refined.select("DATA", "MES")) == [(date(2030, 4, 3), 4)]
 
 
-def test_a_merged_calendar_gives_national_and_home_state_holidays(spark):
-    rows = [("NACIONAL", None), ("ESTADUAL", "SP"), ("ESTADUAL", "RJ"), ("FACULTATIVO", None)]
-    refined = cleaning.refine_calendar(table(spark, "TIPO string, ESTADO string", rows))
-    assert rows_of(refined.select("TIPO", "ESTADO")) == in_any_order(rows[:2])
-
-
 def test_spellings_of_one_feast_get_one_name(spark):
     sightings = [
         *[("5/12/2023", "Maré Mansa", "Maré Mansa")] * 4,

@@ -32,11 +32,6 @@ def test_only_strings_are_stripped(spark):
     assert rows_of(stripped) == in_any_order([("x y", 1), (None, 2), (None, 3)])
 
 
-def test_only_wholly_null_columns_are_dropped(spark):
-    frame = table(spark, "a string, b string", [(None, ""), (None, None)])
-    assert columns.drop_empty_columns(frame).columns == ["b"]
-
-
 def test_stacking_needs_a_table():
     with pytest.raises(ValueError, match="no table"):
         columns.union_by_name([])

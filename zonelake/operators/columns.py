@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.functions import as_column, quoted
+from zonelake.functions import quoted
 from zonelake.functions.parsing import parse_as
 from zonelake.functions.text import WHITE_SPACE, tidy_each
 
@@ -42,12 +42,6 @@ def apply_types(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
-def drop_empty_columns(frame: DataFrame) -> DataFrame:
-    """Drop the columns that are null in every row. Costs one pass over the table."""
-    counts = frame.agg(*(F.count(as_column(name)) for name in frame.columns)).first()
-    return frame.select(*(as_column(name) for name, count in zip(frame.columns, counts) if count))
-
-
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. Missing columns are null and repeated rows stay."""
     frames = list(frames)
