@@ -24,7 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     that Spark can split, so no task needs all the links of one node.
     """
     ship_library(links.sparkSession)
-    links = store(links.mapInArrow(_merge_in_task, LINKS), "links")
+    # Links that a Python step makes are stored first, or each task would need two workers.
+    given = store(links, "links")
+    links = store(given.mapInArrow(_merge_in_task, LINKS), "links")
+    release(given)
     while not _are_stars(links):
         stepped = _small_star(_large_star(links)).distinct()
         earlier, links = links, store(stepped.mapInArrow(_merge_in_task, LINKS), "links")

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonelake.llm.arrays import portions
 from zonelake.llm.components import LINKS, as_stars
 from zonelake.llm.frames import store
 from zonelake.operators.joins import lookup_join
@@ -28,6 +29,8 @@ VARIANTS_PER_GROUP = 2_000_000
 # A crowded prefix grows by this many bits at a time.
 REFINING_BITS = 8
 
+_VARIANTS_AT_ONCE = 1 << 18
+
 
 def hamming_links(
     fingerprints: DataFrame, radius: int, variants_per_group: int = VARIANTS_PER_GROUP
@@ -39,7 +42,7 @@ def hamming_links(
     """
     ship_library(fingerprints.sparkSession)
     reach = math.ceil(radius / 2)
-    groups = 2 * fingerprints.count() * _ball_size(64, reach) / variants_per_group
+    groups = 2 * fingerprints.count() * _ball_sizes(64, reach)[-1] / variants_per_group
     bits = min(64, math.ceil(math.log2(max(groups, 2))))
     unrouted = fingerprints.selectExpr("fingerprint", "0L AS prefix", f"{reach} AS flips_left")
     routes, settled = _lengthen(unrouted, 0, bits, reach), []
@@ -59,8 +62,9 @@ def hamming_links(
     return all_routes.groupBy("bits", "prefix").applyInArrow(collide, LINKS)
 
 
-def _ball_size(bits: int, flips: int) -> int:
-    return sum(math.comb(bits, count) for count in range(flips + 1))
+def _ball_sizes(bits: int, reach: int) -> np.ndarray:
+    """The number of variants within each number of flips up to ``reach``."""
+    return np.cumsum([math.comb(bits, flips) for flips in range(reach + 1)])
 
 
 @cache
@@ -89,7 +93,7 @@ def _lengthen(routes: DataFrame, bits: int, longer: int, reach: int) -> DataFram
 
 
 def _crowded_prefixes(routes: DataFrame, bits: int, reach: int, limit: int) -> DataFrame:
-    sizes = F.array(*(F.lit(_ball_size(64 - bits, flips)) for flips in range(reach + 1)))
+    sizes = F.lit(_ball_sizes(64 - bits, reach).tolist())
     loads = routes.groupBy("prefix").agg(F.sum(sizes[F.col("flips_left")]).alias("variants"))
     return store(loads.where(F.col("variants") > limit).select("prefix"), "crowded-prefixes")
 
@@ -104,10 +108,13 @@ def _collisions(group: pa.Table, radius: int) -> pa.RecordBatch:
     fingerprints = group["fingerprint"].to_numpy().view(np.uint64)
     flips_left = group["flips_left"].to_numpy()
     hubs, hub_variants = _variants(fingerprints, flips_left - radius % 2, free_bits)
-    members, variants = _variants(fingerprints, flips_left, free_bits)
 
-    met = pc.index_in(variants, pa.array(hub_variants)).fill_null(-1).to_numpy()
-    pairs = np.unique(members[met >= 0].astype(np.int64) << 32 | hubs[met[met >= 0]])
+    met = []
+    for some in portions(_ball_sizes(free_bits, flips_left.max())[flips_left], _VARIANTS_AT_ONCE):
+        members, variants = _variants(fingerprints[some], flips_left[some], free_bits)
+        at = pc.index_in(variants, pa.array(hub_variants)).fill_null(-1).to_numpy()
+        met.append((some.start + members[at >= 0].astype(np.int64)) << 32 | hubs[at[at >= 0]])
+    pairs = np.unique(np.concatenate(met))
     left, right = fingerprints[pairs >> 32], fingerprints[pairs & 0xFFFFFFFF]
     close = (left != right) & (np.bitwise_count(left ^ right) <= radius)
     return as_stars(left[close].view(np.int64), right[close].view(np.int64))
