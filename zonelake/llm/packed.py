@@ -28,7 +28,8 @@ def bucket_count(spark: SparkSession, amount: float, per_bucket: int) -> int:
 
 def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
     """The rows grouped by ``bucket``, with consecutive buckets in different tasks."""
-    return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+    tasks = min(buckets, shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(tasks, "bucket").groupBy("bucket")
 
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
