@@ -2,8 +2,8 @@
 
 The shards are the leaves of a k-d tree (``kd_tree``) over the metadata, so a reader who wants one
 language, source or range of lengths can skip most of them. Equal texts stay in one shard, unless
-their group is so heavy that it would unbalance it. All of it is built-in Spark, and texts are only
-moved when the shards are written.
+a cut runs through a heavy group of them. All of it is built-in Spark, and texts are only moved
+when the shards are written.
 
 A document's size is its UTF-8 bytes plus one, so a null or empty text has size 1 and checksum 0.
 A null category is a value of its own, and a null number counts as 0. Repeated rows share a shard
@@ -79,17 +79,19 @@ def _sharded_rows(
     total, largest = (size or 0 for size in rows.agg(F.sum("size"), F.max("size")).first())
     shards = shards or max(1, math.ceil(total / target_bytes))
 
-    groups = rows.groupBy("digest").agg(F.sum("size").alias("group_size"))
+    least = F.array(*(F.min(F.col("coordinates")[axis]) for axis in range(len(coordinates))))
+    as_point = F.sum("size").alias("weight"), least.alias("coordinates")
     limit = max(2 * largest, LARGEST_GROUP_SHARE * total / shards)
-    heavy = groups.where(F.col("group_size") > limit)
-    rows = lookup_join(rows, store(heavy, "heavy-groups"), ["digest"], ["key"], "left")
-    together = F.col("group_size").isNull()
-    rows = rows.withColumn("point", F.when(together, F.col("digest")).otherwise(F.xxhash64("key")))
-
-    least = [F.min(F.col("coordinates")[axis]) for axis in range(len(coordinates))]
-    points = rows.groupBy("point").agg(
-        F.sum("size").alias("weight"), F.array(*least).alias("coordinates")
+    heavy = rows.groupBy("digest").agg(*as_point).where(F.col("weight") > limit)
+    heavy = store(heavy.selectExpr("digest", "coordinates AS shared"), "heavy-groups")
+
+    # A heavy group's rows are points of their own, but lie next to each other on every axis.
+    neighbour = F.col("digest").bitwiseXOR(F.shiftrightunsigned(F.xxhash64("key"), 24))
+    point = F.when(F.col("shared").isNull(), F.col("digest")).otherwise(neighbour)
+    rows = lookup_join(rows, heavy, ["digest"], ["key"], "left").withColumns(
+        {"point": point, "coordinates": F.coalesce("shared", "coordinates")}
     )
+    points = rows.groupBy("point").agg(*as_point)
     sharded = rows.join(assign_leaves(points, shards), "point")
     return sharded.select("doc_id", "key", "size", "text_crc32", F.col("leaf").alias("shard"))
 
