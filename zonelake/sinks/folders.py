@@ -23,6 +23,9 @@ def write_folders(
     """
     spark, table = lines.sparkSession, f"zonelake_folders_{uuid.uuid4().hex}"
     base, home = (storage.locate(spark, uri)[1].toString() for uri in (root, staging))
+    # Spark would make the folders one by one, and to overwrite them would make each a second time.
+    are_new = storage.make_folders(spark, root, places.values())
+    is_first = are_new and not storage.exists(spark, staging)
     spark.sql(
         f"CREATE TABLE {table} (line STRING, folder_no INT) USING text PARTITIONED BY (folder_no)"
         f" OPTIONS (partitionOverwriteMode '{'static' if clear_first else 'dynamic'}',"
@@ -36,7 +39,7 @@ def write_folders(
             )
             spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
         in_order = lines.sortWithinPartitions("folder_no", "line_no").select("line", "folder_no")
-        in_order.write.insertInto(table, overwrite=True)
+        in_order.write.insertInto(table, overwrite=not is_first)
     finally:
         spark.sql(f"DROP TABLE {table}")
 

@@ -1,5 +1,8 @@
 """Small questions to the file system, asked through Hadoop so that any Spark URI works."""
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +39,19 @@ def make_folder(spark: SparkSession, uri: str) -> None:
     system.mkdirs(path)
 
 
+def make_folders(spark: SparkSession, root: str, places: Iterable[str]) -> bool:
+    """Create folders below ``root``, several at a time, and tell whether all of them are new."""
+    system, base = locate(spark, root)
+    base_uri, as_path = base.toString(), spark._jvm.org.apache.hadoop.fs.Path
+
+    def make(place: str) -> bool:
+        path = as_path(f"{base_uri}/{place}")
+        return not system.exists(path) and system.mkdirs(path)
+
+    with ThreadPoolExecutor() as pool:
+        return all(list(pool.map(make, places)))
+
+
 def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
     """Write a small file."""
     system, path = locate(spark, uri)
