@@ -28,7 +28,10 @@ WINDOW_WORDS = 3
 # A threshold lies this many interquartile ranges beyond its quartile.
 FENCE = 3.0
 MIN_GROUP_SIZE = 50
-SKETCH_ACCURACY = 10_000
+# A KLL sketch of this size is exact for as many values, and beyond that off by about 0.5% in rank.
+SKETCH_SIZE = 400
+# Sketches are merged in two steps, so that no task has to merge all those of a large group.
+MERGE_FAN_IN = 1000
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -179,25 +182,37 @@ def _thresholds(
     measured: DataFrame, rules: Sequence[Rule], fence: float, min_group_size: int
 ) -> DataFrame:
     """For each ``group``, the ``low`` and ``high`` thresholds of all rules."""
-    sketches = [F.percentile_approx(rule.ratio, [0.25, 0.75], SKETCH_ACCURACY) for rule in rules]
-    levels = measured.rollup("language", "group").agg(
-        (F.count_if(F.col("n_words") > 0) >= min_group_size).alias("large"),
-        F.array(*sketches).alias("own"),
-    )
-    levels = store(levels, "quartiles")
-    languages = levels.where("group IS NULL AND language IS NOT NULL AND large")
-    of_corpus = levels.where("language IS NULL").select("own").scalar()
-    groups = levels.where("group IS NOT NULL").join(
-        languages.select("language", F.col("own").alias("of_language")), "language", "left"
-    )
-    chosen = F.coalesce(F.when(F.col("large"), F.col("own")), F.col("of_language"), of_corpus)
+    names = [f"sketch_{at}" for at in range(len(rules))]
+
+    def merged(sketches: DataFrame, *keys: str | Column) -> DataFrame:
+        merges = (F.kll_merge_agg_double(name, SKETCH_SIZE).alias(name) for name in names)
+        return sketches.groupBy(*keys).agg(*merges)
+
+    def quartiles(min_size: int) -> Column:
+        def of(name: str) -> Column:
+            pair = F.kll_sketch_get_quantile_double(name, F.lit([0.25, 0.75]))
+            return F.when(F.kll_sketch_get_n_double(name) >= max(min_size, 1), pair)
+
+        return F.array(*map(of, names))
+
+    sketches = (F.kll_sketch_agg_double(rule.ratio, SKETCH_SIZE) for rule in rules)
+    tasks = F.floor(F.spark_partition_id() / MERGE_FAN_IN).alias("tasks")
+    partial = measured.select("*", tasks).groupBy("language", "group", "tasks")
+    partial = partial.agg(*(sketch.alias(name) for sketch, name in zip(sketches, names)))
+    groups = store(merged(partial, "language", "group"), "group-sketches")
+    some_groups = merged(groups, "language", F.hash("group") % MERGE_FAN_IN)
+    languages = store(merged(some_groups, "language"), "language-sketches")
+
+    of_group = groups.select("language", "group", quartiles(min_group_size).alias("of_group"))
+    of_language = languages.select("language", quartiles(min_group_size).alias("of_language"))
+    levels = lookup_join(of_group, of_language, ["language"], ["group"])
+    levels = levels.withColumn("of_corpus", merged(languages).select(quartiles(1)).scalar())
 
     lows, highs = [], []
     for at, rule in enumerate(rules):
-        first, third = F.col("quartiles")[at][0], F.col("quartiles")[at][1]
+        chosen = F.coalesce(*(F.col(own)[at] for own in ("of_group", "of_language", "of_corpus")))
+        first, third = chosen[0], chosen[1]
         margin = fence * F.greatest(third - first, F.lit(rule.least_spread))
         lows.append(first - margin if rule.two_sided else F.lit(0.0))
         highs.append(third + margin)
-    return groups.select("group", chosen.alias("quartiles")).select(
-        "group", F.array(*lows).alias("low"), F.array(*highs).alias("high")
-    )
+    return levels.select("group", F.array(*lows).alias("low"), F.array(*highs).alias("high"))
