@@ -75,6 +75,19 @@ def test_a_long_csv_is_written_in_parts_that_each_have_the_header(spark, configu
     assert sorted(lines.collect()) == [(key, number) for number in range(1, 102)]
 
 
+def test_the_header_comes_first_in_whichever_order_a_task_reads(spark, configure, tmp_path):
+    configure({"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "1"})
+    pieces = "analise/datatran.csv/delivered_at=2024-01-01"
+    put(tmp_path, f"{pieces}/part-0.txt", "id", 1)
+    put(tmp_path, f"{pieces}/part-1.txt", *range(2, 10))
+    put(tmp_path, "analise/datatran_empty.csv")
+    raw_to_trusted(spark, str(tmp_path), str(tmp_path))
+
+    (part,) = csv_parts(tmp_path / "trusted/datatran.csv")
+    assert [row[0] for row in part] == ["ID", *"123456789"]
+    assert csv_parts(tmp_path / "trusted/datatran_empty.csv") == [part[:1]]
+
+
 @pytest.mark.parametrize(
     "key",
     ["a/b.csv", "ç😀" * 300, "/a//../.", "12:30\n%41", "~~+a/~~-b", "delivered_at=1/_zonelake/x"],

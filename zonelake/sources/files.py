@@ -43,8 +43,8 @@ _SCANNED = {
 class Scan:
     """A lot's ``lines``, the ``witnesses`` among them, and each delivery's ``line_count``.
 
-    Lines are numbered from 1 and have their exact bytes. ``opens_part`` marks the first line of
-    a delivery in each task. A file of no bytes counts as one blank line, so that it still
+    Lines are numbered from 1 and have their exact bytes. ``opens_part`` marks a delivery's
+    earliest line in each task. A file of no bytes counts as one blank line, so that it still
     replaces its earlier version.
     """
 
@@ -141,7 +141,7 @@ def _numbered(splits: DataFrame, files: DataFrame) -> DataFrame:
             "if(mark AND split_start = 0, first_row, NULL) AS marked_row",
             f"sum(lines - skip) OVER {so_far} - lines + skip AS lines_before",
             f"sum(lines - skip) OVER ({of_delivery}) AS line_count",
-            "min(if(lines > skip, first_row + skip, NULL))"
+            "min_by(first_row + skip, if(lines > skip, struct(part_no, split_start), NULL))"
             f" OVER ({of_delivery}, shiftright(first_row, 33)) AS first_in_task",
         )
     )
