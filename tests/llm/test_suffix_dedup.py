@@ -83,7 +83,10 @@ def test_ranks_sort_like_the_suffixes_even_if_one_fills_several_tasks(spark, con
     prefixes = {start + at: string[at : at + 30] for start, string in rows for at in range(61)}
     ship_library(spark)
     ranked = rank_suffixes(spark.createDataFrame(rows, "origin long, bytes binary"), 30)
-    ranks = dict(ranked.collect())
+    suffixes = ranked.selectExpr("origin", "inline(arrays_zip(offsets, ranks, leaders))").collect()
+    ranks = {origin + offset: rank for origin, offset, rank, _ in suffixes}
+    firsts = {prefix: position for position, prefix in reversed(prefixes.items())}
+    assert all(firsts[prefixes[origin + at]] == leader for origin, at, _, leader in suffixes)
 
     times = Counter(prefixes.values())
     assert {position for position, prefix in prefixes.items() if times[prefix] > 1} <= set(ranks)

@@ -11,6 +11,7 @@ per task then tells which of their ranks stand for the same pair.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from zonelake.llm.arrays import bounds_of, leading_words, owners_of, run_bounds, scramble
+from zonelake.llm.arrays import as_lists, bounds_of, leading_words, owners_of, run_bounds, scramble
 from zonelake.llm.batches import gathered
 from zonelake.llm.frames import store
-from zonelake.llm.packed import Layout, Records, bucket_count, by_bucket, concatenate
+from zonelake.llm.packed import Layout, Records, bucket_count, by_bucket, concatenate, take
 from zonelake.workspace import release
 
 # Strings are shorter than this, and the position of each one's first byte is a multiple of it.
@@ -33,26 +34,28 @@ SUFFIXES_PER_BUCKET = 1 << 20
 
 _RANKS_PER_TASK = 1 << 40
 _RANKS = Layout(position=np.int64, rank=np.int64)
+_FINAL_RANKS = Layout(**_RANKS.fields, leader=np.int64)
 _PAIRS = "head long, tail long, position long"
 _SEED_PAIRS = ("head", "head_end", "tail", "tail_end", "position")
 
 
 def rank_suffixes(strings: DataFrame, depth: int) -> DataFrame:
-    """The ``rank`` of each ``position`` by the ``depth`` bytes that start there.
+    """For each string, its suffixes' ``offsets``, ``ranks`` by ``depth`` bytes, and ``leaders``.
 
     ``strings`` has the ``bytes`` and the position of the first one, ``origin``. Ranks sort like
-    the bytes and are equal only for equal bytes. Suffixes shorter than ``depth`` are left out,
-    and so are nearly all unique ones.
+    the bytes and are equal only for equal bytes; a leader is the least position of its rank.
+    Suffixes shorter than ``depth`` are left out, and so are nearly all unique ones.
     """
     seed_bytes, offsets = _schedule(depth)
     total_bytes = strings.agg(F.sum(F.length("bytes"))).first()[0] or 0
     buckets = bucket_count(strings.sparkSession, total_bytes, SUFFIXES_PER_BUCKET)
 
-    ranking = _sort_and_rank(_seed_pairs(strings, depth, seed_bytes, offsets), buckets)
-    for offset in offsets[1:]:
+    layouts = [*[_RANKS] * (len(offsets) - 1), _FINAL_RANKS]
+    ranking = _sort_and_rank(_seed_pairs(strings, depth, seed_bytes, offsets), buckets, layouts[0])
+    for offset, layout in zip(offsets[1:], layouts[1:]):
         if ranking.all_unique:
             break
-        shorter, ranking = ranking, _sort_and_rank(ranking.pairs(offset), buckets)
+        shorter, ranking = ranking, _sort_and_rank(ranking.pairs(offset), buckets, layout)
         release(shorter.table)
     return ranking.rows()
 
@@ -96,18 +99,19 @@ def _seed_pairs(strings: DataFrame, depth: int, seed_bytes: int, offsets: list[i
 
 @dataclass(frozen=True)
 class _Ranking:
-    """Stored ranks, bucketed by string, and the true rank of each task's first pair."""
+    """Stored ranks, bucketed by string, and the true rank and leader of each task's first pair."""
 
     table: DataFrame
     buckets: int
-    first_ranks: np.ndarray
+    layout: Layout
+    openings: Records
 
     @property
     def all_unique(self) -> bool:
-        return len(self.first_ranks) == 0
+        return len(self.openings["rank"]) == 0
 
     def pairs(self, offset: int) -> DataFrame:
-        def pair_up(position: np.ndarray, rank: np.ndarray) -> Records:
+        def pair_up(position: np.ndarray, rank: np.ndarray) -> dict:
             later = np.minimum(np.searchsorted(position, position + offset), len(position) - 1)
             paired = position[later] == position + offset
             return {"head": rank[paired], "tail": rank[later[paired]], "position": position[paired]}
@@ -115,27 +119,37 @@ class _Ranking:
         return self._map_buckets(pair_up, _PAIRS)
 
     def rows(self) -> DataFrame:
-        return self._map_buckets(
-            lambda position, rank: {"position": position, "rank": rank}, "position long, rank long"
-        )
-
-    def _map_buckets(self, compute: Callable[..., Records], schema: str) -> DataFrame:
-        first_ranks = self.first_ranks
+        def by_string(position: np.ndarray, rank: np.ndarray, leader: np.ndarray) -> dict:
+            string, offset = np.divmod(position, STRIDE)
+            bounds = run_bounds(string)
+            return {
+                "origin": string[bounds[:-1]] * STRIDE,
+                "offsets": as_lists(offset.astype(np.int32), bounds),
+                "ranks": as_lists(rank, bounds),
+                "leaders": as_lists(leader, bounds),
+            }
+
+        schema = "origin long, offsets array<int>, ranks array<long>, leaders array<long>"
+        return self._map_buckets(by_string, schema)
+
+    def _map_buckets(self, compute: Callable[..., dict], schema: str) -> DataFrame:
+        layout, openings = self.layout, self.openings
 
         def in_text_order(rows: pa.Table) -> pa.Table:
-            suffixes = _RANKS.read(rows)
-            order = np.argsort(suffixes["position"])
-            rank = suffixes["rank"][order]
-            task, within_task = np.divmod(rank, _RANKS_PER_TASK)
-            rank = np.where(within_task == 0, first_ranks[task], rank)
-            return pa.table(compute(suffixes["position"][order], rank))
+            suffixes = layout.read(rows)
+            suffixes = take(suffixes, np.argsort(suffixes["position"]))
+            opening = np.flatnonzero(suffixes["rank"] & (_RANKS_PER_TASK - 1) == 0)
+            task = suffixes["rank"][opening] // _RANKS_PER_TASK
+            for name in suffixes.keys() & openings.keys():
+                suffixes[name][opening] = openings[name][task]
+            return pa.table(compute(**suffixes))
 
         ranks = self.table.where("bucket IS NOT NULL").drop("edges")
         return by_bucket(ranks, self.buckets).applyInArrow(in_text_order, schema)
 
 
-def _sort_and_rank(pairs: DataFrame, buckets: int) -> _Ranking:
-    edges_field = pa.field("edges", pa.list_(pa.int64()))
+def _sort_and_rank(pairs: DataFrame, buckets: int, layout: Layout) -> _Ranking:
+    edges_field = pa.field("edges", pa.list_(pa.list_(pa.int64())))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranker = _Ranker(TaskContext.get().partitionId())
@@ -143,56 +157,67 @@ def _sort_and_rank(pairs: DataFrame, buckets: int) -> _Ranking:
         for parts in gathered(map(ranker.rank, batches), _count, SUFFIXES_PER_BUCKET):
             suffixes = concatenate(parts)
             string = (suffixes["position"] // STRIDE).view(np.uint64)
-            rows = _RANKS.deal(suffixes, scramble(string) % np.uint64(buckets))
+            rows = layout.deal(suffixes, scramble(string) % np.uint64(buckets))
             rows = rows.append_column(edges_field, pa.nulls(len(rows), edges_field.type))
             yield rows
         if rows is not None:
-            yield pa.RecordBatch.from_pylist([{"edges": ranker.edges()}], rows.schema)
+            edges = [[run.rank, run.leader, *run.pair] for run in (ranker.first, ranker.last)]
+            yield pa.RecordBatch.from_pylist([{"edges": edges}], rows.schema)
 
-    in_order = pairs.orderBy(*pairs.columns)
-    table = store(in_order.mapInArrow(rank, f"{_RANKS.schema}, edges array<long>"), "suffix-ranks")
+    schema = f"{layout.schema}, edges array<array<long>>"
+    table = store(pairs.orderBy(*pairs.columns).mapInArrow(rank, schema), "suffix-ranks")
     summaries = table.where("bucket IS NULL").select("edges").collect()
-    return _Ranking(table, buckets, _first_ranks(summaries))
+    return _Ranking(table, buckets, layout, _openings(summaries))
 
 
 def _count(suffixes: Records) -> int:
     return len(suffixes["rank"])
 
 
+class _Run(NamedTuple):
+    """The suffixes that have one pair."""
+
+    rank: int
+    leader: int
+    pair: list[int]
+
+
 class _Ranker:
     """Numbers the distinct pairs of one task as its sorted batches pass by."""
 
     def __init__(self, task: int):
-        self._task = task
-        self._first_pair = self._last_pair = None
-        self._last_rank = task * _RANKS_PER_TASK - 1
+        self.first, self.last = None, _Run(task * _RANKS_PER_TASK - 1, 0, [])
 
     def rank(self, batch: pa.RecordBatch) -> Records:
         *pair, position = (column.to_numpy() for column in batch.columns)
-        sizes = np.diff(run_bounds(*pair))
-        first_pair, last_pair = ([int(part[end]) for part in pair] for end in (0, -1))
-        ranks = self._last_rank + (first_pair != self._last_pair) + np.arange(len(sizes))
-        self._first_pair = self._first_pair or first_pair
-        self._last_pair, self._last_rank = last_pair, int(ranks[-1])
+        bounds = run_bounds(*pair)
+        sizes, leaders = np.diff(bounds), position[bounds[:-1]]
+        ranks = self.last.rank + 1 + np.arange(len(sizes))
+        if [part[0] for part in pair] == self.last.pair:
+            ranks, leaders[0] = ranks - 1, self.last.leader
+        first, self.last = (
+            _Run(int(ranks[end]), int(leaders[end]), [int(part[end]) for part in pair])
+            for end in (0, -1)
+        )
+        self.first = self.first or first
 
-        stays = np.repeat(sizes > 1, sizes)
+        stays = sizes > 1
         # The pairs at a batch's ends may go on in its neighbours.
         stays[[0, -1]] = True
-        return {"position": position[stays], "rank": np.repeat(ranks, sizes)[stays]}
-
-    def edges(self) -> list[int]:
-        return [self._task, self._last_rank, *self._first_pair, *self._last_pair]
-
-
-def _first_ranks(summaries: list[Row]) -> np.ndarray:
-    """A task's first pair keeps the rank it had in the task before, if it began there."""
-    edges = sorted(row.edges for row in summaries)
-    first_ranks = np.arange(edges[-1][0] + 1 if edges else 0) * _RANKS_PER_TASK
-    open_pair = open_rank = None
-    for task, last_rank, *pairs in edges:
-        first_pair, last_pair = pairs[: len(pairs) // 2], pairs[len(pairs) // 2 :]
-        if first_pair == open_pair:
-            first_ranks[task] = open_rank
-        open_pair = last_pair
-        open_rank = first_ranks[task] if first_pair == last_pair else last_rank
-    return first_ranks
+        return {
+            "position": position[np.repeat(stays, sizes)],
+            "rank": np.repeat(ranks[stays], sizes[stays]),
+            "leader": np.repeat(leaders[stays], sizes[stays]),
+        }
+
+
+def _openings(summaries: list[Row]) -> Records:
+    """A task's first pair keeps the rank and leader it had in the task where it began."""
+    edges = sorted([_Run(*run[:2], run[2:]) for run in row.edges] for row in summaries)
+    openings = np.zeros((edges[-1][0].rank // _RANKS_PER_TASK + 1 if edges else 0, 2), np.int64)
+    unfinished = _Run(0, 0, [])
+    for first, last in edges:
+        begun = unfinished if first.pair == unfinished.pair else first
+        openings[first.rank // _RANKS_PER_TASK] = begun.rank, begun.leader
+        unfinished = begun if first == last else last
+    return {"rank": openings[:, 0], "leader": openings[:, 1]}

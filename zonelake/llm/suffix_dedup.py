@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelake.llm.arrays import portions
@@ -22,7 +22,7 @@ from zonelake.llm.batches import CHUNK_BYTES
 from zonelake.llm.frames import store, text_bytes, unused_name
 from zonelake.llm.phrases import shared_phrases
 from zonelake.llm.prefix_doubling import STRIDE, rank_suffixes
-from zonelake.operators.joins import lookup_join
+from zonelake.operators.ordered import running_totals
 from zonelake.workspace import release, ship_library
 
 MIN_BYTES = 50
@@ -79,27 +79,21 @@ def _with_spans(documents: DataFrame, min_bytes: int) -> tuple[DataFrame, str]:
 def _spans_by_document(texts: DataFrame, min_bytes: int) -> DataFrame:
     shared = store(shared_phrases(texts, min_bytes), "shared-phrases")
     phrases = store(_spelled_out(shared.where("contested"), texts), "phrases")
-    ranked = rank_suffixes(phrases, min_bytes).select(
-        "rank",
-        (F.col("position") - F.col("position") % STRIDE).alias("origin"),
-        (F.col("position") % STRIDE).cast("int").alias("offset"),
-    )
-    suffixes = store(ranked.join(phrases.select("origin", "doc_id"), "origin"), "suffixes")
-
-    owners = suffixes.groupBy("rank").agg(F.min("doc_id").alias("owner"))
+    ranked = rank_suffixes(phrases, min_bytes).join(phrases, "origin")
+    repeats = F.filter("offsets", lambda _, at: F.col("leaders")[at] < F.col("document_origin"))
     # All windows of a phrase overlap, so those that go form a single range.
-    cuts = (
-        lookup_join(suffixes, owners, ["rank"], ["origin"])
-        .where("doc_id > owner")
-        .groupBy("origin")
-        .agg(F.min("offset").alias("first"), (F.max("offset") + min_bytes).alias("after"))
+    places = ranked.withColumn("repeats", repeats).select(
+        "doc_id",
+        "tag",
+        F.explode(F.when(F.size("repeats") > 0, F.col("places"))).alias("place"),
+        F.array_min("repeats").alias("first"),
+        (F.array_max("repeats") + min_bytes).alias("after"),
     )
-    places = cuts.join(phrases, "origin").withColumn("place", F.explode("places"))
     in_part = places.selectExpr("doc_id", "tag", "place + first AS start", "place + after AS end")
     ranges = in_part.unionByName(shared.where("NOT contested").drop("contested"))
     merged = F.arrow_udf(_merged, _SPANS)("ranges").alias("spans")
     spans = store(_by_document(ranges).select("doc_id", "tag", merged), "repeated-spans")
-    release(shared, phrases, suffixes)
+    release(shared, phrases)
     return spans
 
 
@@ -109,23 +103,33 @@ def _by_document(ranges: DataFrame) -> DataFrame:
 
 
 def _spelled_out(contested: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each document's distinct contested phrases: their ``bytes``, ``places`` and ``origin``."""
+    """Each document's distinct contested phrases: their ``bytes``, ``places`` and ``origin``.
+
+    Positions grow with ``doc_id``, so all those below ``document_origin`` are earlier documents'.
+    """
     phrase_type = pa.struct({"bytes": pa.binary(), "places": pa.list_(pa.int32())})
 
     def spell(contents: pa.Array, ranges: pa.Array) -> pa.Array:
         spelled = []
         for cell, own_ranges in zip(contents, ranges):
             text, places = cell.as_py(), {}
-            for start, end in set(_pairs(own_ranges)):
+            for start, end in sorted(set(_pairs(own_ranges))):
                 places.setdefault(text[start:end], []).append(start)
             spelled.append(list(places.items()))
         return pa.array(spelled, pa.list_(phrase_type))
 
     spelled = F.arrow_udf(spell, "array<struct<bytes: binary, places: array<int>>>")
+    room = {"room": F.size("ranges").cast("long") * STRIDE}
+    placed = running_totals(_by_document(contested), [], ["doc_id", "tag"], room)
+    first_of_id = F.min("room_before").over(Window.partitionBy("doc_id"))
     return (
-        texts.join(_by_document(contested), ["doc_id", "tag"])
-        .select("doc_id", "tag", F.inline_outer(spelled("text", "ranges")))
-        .withColumn("origin", F.monotonically_increasing_id() * STRIDE)
+        texts.join(placed.withColumn("document_origin", first_of_id), ["doc_id", "tag"])
+        .withColumn("phrases", spelled("text", "ranges"))
+        .drop("text", "ranges")
+        .dropDuplicates(["doc_id", "tag"])
+        .select("*", F.posexplode_outer("phrases"))
+        .withColumn("origin", F.col("room_before") + F.col("pos").cast("long") * STRIDE)
+        .select("doc_id", "tag", "document_origin", "origin", "col.*")
     )
 
 
