@@ -117,13 +117,16 @@ class PieceCodec:
         content = memoryview(spelled.buffers()[2])
         bounds = offsets[bounds_of(id_lists.value_lengths().fill_null(0).to_numpy())]
         starts, ends = bounds[:-1].copy(), bounds[1:]
-        if self._model.dummy_prefix:
-            filled = starts < ends
-            first_piece = ids[np.searchsorted(offsets, starts[filled], side="right") - 1]
-            starts[filled] += self._opens_word[first_piece]
+        squeezes = self._model.squeeze_spaces
+        # A text's first marker is no space. Where spaces are squeezed, no leading one is.
+        leading = np.flatnonzero((starts < ends) & (self._model.dummy_prefix or squeezes))
+        while len(leading):
+            piece = np.searchsorted(offsets, starts[leading], side="right") - 1
+            starts[leading] += self._opens_word[ids[piece]]
+            was_bare = (starts[leading] == offsets[piece + 1]) & (starts < ends)[leading]
+            leading = leading[was_bare & squeezes]
         spans = map(slice, starts.tolist(), ends.tolist())
-        texts = pa.array([str(content[span], "utf-8", "replace") for span in spans], pa.string())
-        return pc.utf8_ltrim(texts, " ") if self._model.squeeze_spaces else texts
+        return pa.array([str(content[span], "utf-8", "replace") for span in spans], pa.string())
 
     def _normalise(self, content: bytes) -> bytes:
         text = content.decode(errors="replace")
