@@ -24,6 +24,7 @@ DEFAULTS = {
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -32,7 +33,11 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     No job needs these settings for a right result, so any other session works too.
     """
     builder = SparkSession.builder.appName("zonelake").config(map={**DEFAULTS, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Spark lists files with one task per path, which on one machine costs more than the listing.
+    if spark.sparkContext.master.startswith("local[") and not spark.conf.get(_LISTING_TASKS, None):
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:

@@ -139,16 +139,19 @@ def read_columns(lines: DataFrame, layouts: DataFrame, columns: Sequence[str]) -
     return with_named_values(read_values(lines, locate(layouts, name_array(columns))), columns)
 
 
-def parse_in_place(lines: DataFrame, located: DataFrame, lot: DataFrame) -> DataFrame:
+def parse_in_place(
+    lines: DataFrame, located: DataFrame, lot: DataFrame, promising: Column | bool = True
+) -> DataFrame:
     """All lines of one lot, each still in its task, with the lot's columns.
 
-    Lines that give a row have their ``values``, and skipped ones their ``problem``. A lot is
-    bounded, so its layouts can always be broadcast.
+    Lines that give a row have their ``values``, and skipped ones their ``problem``. Those whose
+    ``text`` is not ``promising`` are not split at all. A lot is bounded, so its layouts can always
+    be broadcast.
     """
     files = located.drop(*(set(lot.columns) - set(DELIVERY))).join(lot, list(DELIVERY))
     decoded = _with_text(lines.join(F.broadcast(files), list(DELIVERY)))
     tokens, problem = _tokens_and_problem()
-    is_body = F.expr("NOT line_no <=> header_no") & csv_text.has_text("text")
+    is_body = F.expr("NOT line_no <=> header_no") & csv_text.has_text("text") & promising
     checked = computed_once(decoded, tokens=F.when(is_body, tokens)).withColumn("problem", problem)
     is_usable = F.expr("tokens IS NOT NULL AND problem IS NULL")
     return computed_once(checked, values=F.when(is_usable, _values()))
