@@ -10,7 +10,7 @@ from tests.comparing import in_any_order, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import prose, table
 from zonelake.llm import queries
-from zonelake.llm.quality_rules import filter_documents, judge_documents
+from zonelake.llm.quality_rules import Rule, filter_documents, judge_documents
 
 COLUMNS = ("doc_id", "text", "lang", "source")
 WORD = r"[^\x20\x09-\x0D]+"
@@ -65,6 +65,19 @@ def test_thresholds_adapt_to_the_source_and_small_groups_borrow_theirs(spark):
     corpora.assert_clashing_columns_survive(kept)
 
 
+def test_verdicts_do_not_depend_on_how_rows_are_dealt_to_tasks(spark):
+    opening = prose("opening", 60)
+    rows = [(n, opening + "b" * n, "north", "books") for n in range(5000)]
+    # Without a fence the thresholds are the quartiles, so any change in those shows.
+    strict = {"rules": [Rule("word_length", "word_chars", "n_words", 0, True)], "fence": 0}
+    in_one, in_many = (
+        rows_of(judge_documents(table(spark, rows, COLUMNS, tasks), **strict).where("kept"))
+        for tasks in (1, 7)
+    )
+    assert in_one == in_many
+    assert len(in_one) == pytest.approx(len(rows) / 2, rel=0.02)
+
+
 def test_tables_without_words_or_rows(spark):
     wordless = judge_documents(table(spark, [(1, None, None, None)], COLUMNS))
     assert rows_of(wordless) == [(1, 0, 0, 0, 0, 0, True, False, [])]

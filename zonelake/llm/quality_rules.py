@@ -8,7 +8,7 @@ per document is ever stored or shuffled.
 
 Words are the runs between ASCII white space. A null or empty text has none, so it fails the base
 rule. A null ``lang`` or ``source`` is a value like any other. A ratio on a threshold passes.
-Repeated rows are counted, and each gets its own result.
+Repeated rows are counted, and each gets its own result. The same rows always get the same verdicts.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.llm.frames import document_key, store, unused_name
+from zonelake.llm.quantile_sketch import merge, quantiles, sketch
 from zonelake.operators.joins import lookup_join
 
 # The base rule: a document needs so many words, and at most this percentage in repeated windows.
@@ -28,10 +29,6 @@ WINDOW_WORDS = 3
 # A threshold lies this many interquartile ranges beyond its quartile.
 FENCE = 3.0
 MIN_GROUP_SIZE = 50
-# A KLL sketch of this size is exact for as many values, and beyond that off by about 0.5% in rank.
-SKETCH_SIZE = 400
-# Sketches are merged in two steps, so that no task has to merge all those of a large group.
-MERGE_FAN_IN = 1000
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -108,7 +105,7 @@ def _judged(
     )
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return (
-        lookup_join(measured, thresholds, ["group"], ["key"])
+        lookup_join(measured, thresholds, ["group"], ["key"], "left")
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
         .withColumn("failed_rules", F.array_compact(F.array(*verdicts)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
@@ -181,32 +178,20 @@ def _repeated(elements: Column, key: Callable[[Column], Column]) -> Column:
 def _thresholds(
     measured: DataFrame, rules: Sequence[Rule], fence: float, min_group_size: int
 ) -> DataFrame:
-    """For each ``group``, the ``low`` and ``high`` thresholds of all rules."""
-    names = [f"sketch_{at}" for at in range(len(rules))]
-
-    def merged(sketches: DataFrame, *keys: str | Column) -> DataFrame:
-        merges = (F.kll_merge_agg_double(name, SKETCH_SIZE).alias(name) for name in names)
-        return sketches.groupBy(*keys).agg(*merges)
-
-    def quartiles(min_size: int) -> Column:
-        def of(name: str) -> Column:
-            pair = F.kll_sketch_get_quantile_double(name, F.lit([0.25, 0.75]))
-            return F.when(F.kll_sketch_get_n_double(name) >= max(min_size, 1), pair)
-
-        return F.array(*map(of, names))
-
-    sketches = (F.kll_sketch_agg_double(rule.ratio, SKETCH_SIZE) for rule in rules)
-    tasks = F.floor(F.spark_partition_id() / MERGE_FAN_IN).alias("tasks")
-    partial = measured.select("*", tasks).groupBy("language", "group", "tasks")
-    partial = partial.agg(*(sketch.alias(name) for sketch, name in zip(sketches, names)))
-    groups = store(merged(partial, "language", "group"), "group-sketches")
-    some_groups = merged(groups, "language", F.hash("group") % MERGE_FAN_IN)
-    languages = store(merged(some_groups, "language"), "language-sketches")
-
-    of_group = groups.select("language", "group", quartiles(min_group_size).alias("of_group"))
-    of_language = languages.select("language", quartiles(min_group_size).alias("of_language"))
+    """For each ``group`` that has words, the ``low`` and ``high`` thresholds of all rules."""
+    each_ratio = F.posexplode(F.array(*(rule.ratio for rule in rules))).alias("rule", "ratio")
+    ratios = measured.select("language", "group", each_ratio)
+    sketches = store(sketch(ratios, ["language", "group", "rule"], "ratio"), "sketches")
+
+    def quartiles(name: str, keys: list[str], min_size: int) -> DataFrame:
+        found = quantiles(merge(sketches, [*keys, "rule"]), [*keys, "rule"], [0.25, 0.75])
+        entry = F.struct("rule", F.when(F.col("size") >= min_size, F.col("quantiles")))
+        return found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias(name))
+
+    of_group = quartiles("of_group", ["language", "group"], min_group_size)
+    of_language = store(quartiles("of_language", ["language"], min_group_size), "quartiles")
     levels = lookup_join(of_group, of_language, ["language"], ["group"])
-    levels = levels.withColumn("of_corpus", merged(languages).select(quartiles(1)).scalar())
+    levels = levels.withColumn("of_corpus", quartiles("of_corpus", [], 1).scalar())
 
     lows, highs = [], []
     for at, rule in enumerate(rules):
