@@ -28,6 +28,7 @@ def strip_strings(frame: DataFrame, among: Sequence[str] | None = None) -> DataF
     names = [name for name, kind in frame.dtypes if kind == "string" and name in chosen]
     # An array function takes the projection out of whole-stage code generation. On a wide table
     # that would give one method too long for the JVM to compile, which runs four times slower.
+    # In a session that sets ``hugeMethodLimit``, both forms are equally fast.
     return frame.withColumns({name: tidy_each(f"array({quoted(name)})")[0] for name in names})
 
 
