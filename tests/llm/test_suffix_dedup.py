@@ -10,7 +10,7 @@ import pytest
 from tests.comparing import in_any_order, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import prose, table
-from zonelake.llm import queries
+from zonelake.llm import prefix_doubling, queries
 from zonelake.llm.prefix_doubling import STRIDE, rank_suffixes
 from zonelake.llm.suffix_dedup import find_repeats, remove_repeats
 from zonelake.workspace import ship_library
@@ -94,6 +94,34 @@ def test_ranks_sort_like_the_suffixes_even_if_one_fills_several_tasks(spark, con
     assert all(a[0] < b[0] and a[1] < b[1] for a, b in zip(classes, classes[1:]))
 
 
+def test_suffixes_travel_packed_to_even_ranges_though_most_are_equal(spark, monkeypatch):
+    rng = random.Random(2)
+    strings = [bytes(120)] * 300 + [bytes(rng.choices(b"\0\0\0\0\0 \xff", k=120))] * 2
+    strings += [bytes(rng.choices(b"\0" * 30 + b"\x80", k=120)) for _ in range(100)] + [b"", b"a"]
+    rows = [(n * STRIDE, string) for n, string in enumerate(strings)]
+    prefixes = {start + at: own[at : at + 50] for start, own in rows for at in range(len(own) - 49)}
+    passes = []
+
+    def watched(cells, buckets, group=prefix_doubling.by_bucket):
+        if "entry" in cells.columns:
+            passes.append(cells.selectExpr("bucket", "length(entry) AS bytes").toPandas())
+        return group(cells, buckets)
+
+    monkeypatch.setattr(prefix_doubling, "by_bucket", watched)
+    monkeypatch.setattr(prefix_doubling, "SUFFIXES_PER_BUCKET", 2000)
+    ship_library(spark)
+    ranked = rank_suffixes(spark.createDataFrame(rows, "origin long, bytes binary").coalesce(4), 50)
+    suffixes = ranked.selectExpr("origin", "inline(arrays_zip(offsets, leaders))").collect()
+    leaders = {origin + at: leader for origin, at, leader in suffixes}
+    firsts = {prefix: position for position, prefix in reversed(prefixes.items())}
+    assert all(leaders.get(at, at) == firsts[prefix] for at, prefix in prefixes.items())
+
+    assert len(passes) == 2
+    for cells in passes:
+        assert len(cells) < len(prefixes) / 10
+        assert cells.groupby("bucket").bytes.sum().max() < cells.bytes.sum() / 3
+
+
 def test_removal_keeps_whole_characters_and_other_columns(spark):
     shared = prose("shared", 30)
     rows = [(1, f"é{shared}é"), (2, f"xũ{shared}èy"), (3, shared), (4, None), (5, "")]

@@ -1,14 +1,18 @@
 """Rank the suffixes of many strings by distributed prefix doubling.
 
 A suffix's rank by its first ``2h`` bytes follows from two ranks by ``h`` bytes: its own, and that
-of the suffix ``h`` bytes on. Each pass lets Spark sort those pairs and numbers the distinct ones.
-A suffix that has become unique leaves (Dementiev et al., 2008), and so in the next pass does every
-suffix that would be paired with it.
+of the suffix ``h`` bytes on. Each pass sorts those pairs and numbers the distinct ones. A suffix
+that has become unique leaves (Dementiev et al., 2008), and so in the next pass does every suffix
+that would be paired with it.
 
-The sort includes the position, so a pair that is very common is spread over many tasks. One row
-per task then tells which of their ranks stand for the same pair.
+There are too many pairs to give each a row. A sample fixes ranges of about equal size, Spark
+shuffles all pairs to their ranges in packed cells, and each range is sorted as one array.
+
+The ranges' bounds include the position, so a pair that is very common is spread over many tasks.
+One row per range then tells which of their ranks stand for the same pair.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,27 +20,33 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from zonelake.llm.arrays import as_lists, bounds_of, leading_words, owners_of, run_bounds, scramble
+from zonelake.llm.arrays import as_lists, bounds_of, owners_of, run_bounds, scramble
 from zonelake.llm.batches import gathered
 from zonelake.llm.frames import store
-from zonelake.llm.packed import Layout, Records, bucket_count, by_bucket, concatenate, take
+from zonelake.llm.packed import Layout, Records, bucket_count, by_bucket, take, unpack
 from zonelake.workspace import release
 
 # Strings are shorter than this, and the position of each one's first byte is a multiple of it.
 STRIDE = 1024
-# So many bytes are their own rank without any sorting, as they fit two signed 64-bit numbers.
+# So many bytes are their own rank without any sorting.
 SEED_BYTES = 14
 SUFFIXES_PER_BUCKET = 1 << 20
 
-_RANKS_PER_TASK = 1 << 40
+# The bounds of the ranges are drawn from this share of the strings. They only balance the tasks.
+_SAMPLED_SHARE = 1 / 16
+_SAMPLES_PER_RANGE = 64
+
+_RANKS_PER_RANGE = 1 << 40
 _RANKS = Layout(position=np.int64, rank=np.int64)
 _FINAL_RANKS = Layout(**_RANKS.fields, leader=np.int64)
-_PAIRS = "head long, tail long, position long"
-_SEED_PAIRS = ("head", "head_end", "tail", "tail_end", "position")
+_EDGES = "edges array<struct<rank: long, leader: long, pair: binary>>"
+_ARROW_EDGES = pa.list_(pa.struct({"rank": pa.int64(), "leader": pa.int64(), "pair": pa.binary()}))
+
+# Makes rows of entries. An entry is a pair and then its position, as bytes that sort like them.
+_Emit = Callable[[np.ndarray], pa.RecordBatch]
 
 
 def rank_suffixes(strings: DataFrame, depth: int) -> DataFrame:
@@ -47,15 +57,12 @@ def rank_suffixes(strings: DataFrame, depth: int) -> DataFrame:
     Suffixes shorter than ``depth`` are left out, and so are nearly all unique ones.
     """
     seed_bytes, offsets = _schedule(depth)
-    total_bytes = strings.agg(F.sum(F.length("bytes"))).first()[0] or 0
-    buckets = bucket_count(strings.sparkSession, total_bytes, SUFFIXES_PER_BUCKET)
-
     layouts = [*[_RANKS] * (len(offsets) - 1), _FINAL_RANKS]
-    ranking = _sort_and_rank(_seed_pairs(strings, depth, seed_bytes, offsets), buckets, layouts[0])
+    ranking = _sort_and_rank(_seed_pairs(strings, depth, seed_bytes, offsets), layouts[0])
     for offset, layout in zip(offsets[1:], layouts[1:]):
-        if ranking.all_unique:
+        if not ranking.suffixes:
             break
-        shorter, ranking = ranking, _sort_and_rank(ranking.pairs(offset), buckets, layout)
+        shorter, ranking = ranking, _sort_and_rank(ranking.pairs(offset), layout)
         release(shorter.table)
     return ranking.rows()
 
@@ -69,54 +76,86 @@ def _schedule(depth: int) -> tuple[int, list[int]]:
     return depth, offsets
 
 
-def _seed_pairs(strings: DataFrame, depth: int, seed_bytes: int, offsets: list[int]) -> DataFrame:
+class _Pairs(NamedTuple):
+    """At most ``most`` pairs of ``width`` bytes, from strings that fall into ``buckets``.
+
+    ``rows(emit, schema, n)`` passes the entries of the first ``n`` buckets through ``emit``.
+    """
+
+    width: int
+    most: int
+    buckets: int
+    rows: Callable[[_Emit, str, int], DataFrame]
+
+
+def _seed_pairs(strings: DataFrame, depth: int, seed_bytes: int, offsets: list[int]) -> _Pairs:
     """The first pairs, for the positions that the rank of some long enough suffix rests on."""
     reaches = {0}
     for offset in offsets[1:]:
         reaches |= {reach + offset for reach in reaches}
-    halves = [start + half for start in (0, offsets[0]) for half in (0, seed_bytes // 2)]
-    unused_bits = np.uint64(64 - 8 * (seed_bytes - seed_bytes // 2))
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.binary_length(batch["bytes"]).to_numpy()
-            bounds = bounds_of(lengths)
-            string = owners_of(bounds)
-            at, last_start = np.arange(bounds[-1]) - bounds[string], lengths[string] - depth
-            needed = np.zeros(len(at), bool)
-            for reach in reaches:
-                needed |= (at >= reach) & (at <= last_start + reach)
-            chosen = np.flatnonzero(needed)
-            words = leading_words(b"".join(batch["bytes"].to_pylist()))
-            seeds = (words >> unused_bits).view(np.int64)
-            position = batch["origin"].to_numpy()[string[chosen]] + at[chosen]
-            columns = [*(seeds[chosen + half] for half in halves), position]
-            yield pa.record_batch(columns, names=_SEED_PAIRS)
-
-    schema = ", ".join(f"{name} long" for name in _SEED_PAIRS)
-    return strings.select("origin", "bytes").mapInArrow(pairs, schema)
+    width = offsets[0] + seed_bytes
+    length = F.length("bytes")
+    per_string = F.least((length - depth + 1) * len(reaches), length - width + 1)
+    most = strings.where(length >= depth).agg(F.sum(per_string)).first()[0] or 0
+    spark = strings.sparkSession
+    busy = spark.sparkContext.defaultParallelism
+    buckets = max(bucket_count(spark, most, SUFFIXES_PER_BUCKET), busy)
+
+    def entries(batch: pa.RecordBatch) -> np.ndarray:
+        lengths = pc.binary_length(batch["bytes"]).to_numpy()
+        bounds = bounds_of(lengths)
+        string = owners_of(bounds)
+        at, last_start = np.arange(bounds[-1]) - bounds[string], lengths[string] - depth
+        needed = np.zeros(len(at), bool)
+        for reach in reaches:
+            needed |= (at >= reach) & (at <= last_start + reach)
+        chosen = np.flatnonzero(needed)
+        data = unpack(batch["bytes"], np.uint8).tobytes() + bytes(width)
+        pairs = np.ndarray(len(at), f"S{width}", data, strides=(1,))
+        return _entries(pairs[chosen], batch["origin"].to_numpy()[string[chosen]] + at[chosen])
+
+    def rows(emit: _Emit, schema: str, first_buckets: int) -> DataFrame:
+        def in_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for parts in gathered(map(entries, batches), len, SUFFIXES_PER_BUCKET):
+                yield emit(np.concatenate(parts))
+
+        chosen = strings.where(F.pmod(F.xxhash64("origin"), F.lit(buckets)) < first_buckets)
+        return chosen.select("origin", "bytes").mapInArrow(in_lots, schema)
+
+    return _Pairs(width, most, buckets, rows)
+
+
+def _entry_type(width: int) -> np.dtype:
+    return np.dtype([("pair", f"S{width}"), ("position", ">i8")])
+
+
+def _entries(pairs: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    entries = np.empty(len(pairs), _entry_type(pairs.itemsize))
+    entries["pair"], entries["position"] = pairs, positions
+    return entries.view(f"S{entries.itemsize}")
 
 
 @dataclass(frozen=True)
 class _Ranking:
-    """Stored ranks, bucketed by string, and the true rank and leader of each task's first pair."""
+    """Stored ranks, bucketed by string, and the true rank and leader of each range's first pair."""
 
     table: DataFrame
+    suffixes: int
     buckets: int
     layout: Layout
     openings: Records
 
-    @property
-    def all_unique(self) -> bool:
-        return len(self.openings["rank"]) == 0
+    def pairs(self, offset: int) -> _Pairs:
+        def rows(emit: _Emit, schema: str, first_buckets: int) -> DataFrame:
+            def pair_up(position: np.ndarray, rank: np.ndarray) -> pa.RecordBatch:
+                later = np.minimum(np.searchsorted(position, position + offset), len(position) - 1)
+                paired = position[later] == position + offset
+                pairs = np.stack([rank[paired], rank[later[paired]]], axis=1).astype(">i8")
+                return emit(_entries(pairs.ravel().view("S16"), position[paired]))
 
-    def pairs(self, offset: int) -> DataFrame:
-        def pair_up(position: np.ndarray, rank: np.ndarray) -> dict:
-            later = np.minimum(np.searchsorted(position, position + offset), len(position) - 1)
-            paired = position[later] == position + offset
-            return {"head": rank[paired], "tail": rank[later[paired]], "position": position[paired]}
+            return self._map_buckets(pair_up, schema, first_buckets)
 
-        return self._map_buckets(pair_up, _PAIRS)
+        return _Pairs(16, self.suffixes, self.buckets, rows)
 
     def rows(self) -> DataFrame:
         def by_string(position: np.ndarray, rank: np.ndarray, leader: np.ndarray) -> dict:
@@ -130,48 +169,61 @@ class _Ranking:
             }
 
         schema = "origin long, offsets array<int>, ranks array<long>, leaders array<long>"
-        return self._map_buckets(by_string, schema)
+        return self._map_buckets(by_string, schema, self.buckets)
 
-    def _map_buckets(self, compute: Callable[..., dict], schema: str) -> DataFrame:
+    def _map_buckets(self, compute: Callable, schema: str, first_buckets: int) -> DataFrame:
         layout, openings = self.layout, self.openings
 
         def in_text_order(rows: pa.Table) -> pa.Table:
             suffixes = layout.read(rows)
             suffixes = take(suffixes, np.argsort(suffixes["position"]))
-            opening = np.flatnonzero(suffixes["rank"] & (_RANKS_PER_TASK - 1) == 0)
-            task = suffixes["rank"][opening] // _RANKS_PER_TASK
+            opening = np.flatnonzero(suffixes["rank"] & (_RANKS_PER_RANGE - 1) == 0)
+            its_range = suffixes["rank"][opening] // _RANKS_PER_RANGE
             for name in suffixes.keys() & openings.keys():
-                suffixes[name][opening] = openings[name][task]
+                suffixes[name][opening] = openings[name][its_range]
             return pa.table(compute(**suffixes))
 
-        ranks = self.table.where("bucket IS NOT NULL").drop("edges")
-        return by_bucket(ranks, self.buckets).applyInArrow(in_text_order, schema)
+        ranks = self.table.where(F.col("bucket") < first_buckets).select("bucket", *layout.fields)
+        return by_bucket(ranks, first_buckets).applyInArrow(in_text_order, schema)
+
+
+def _sort_and_rank(pairs: _Pairs, layout: Layout) -> _Ranking:
+    buckets, entry_type = pairs.buckets, _entry_type(pairs.width)
+    cells = Layout(entry=f"S{entry_type.itemsize}")
+    bounds = _range_bounds(pairs, cells)
+
+    def to_ranges(entries: np.ndarray) -> pa.RecordBatch:
+        return cells.deal({"entry": entries}, np.searchsorted(bounds, entries, side="right"))
 
+    def rank(rows: pa.Table) -> pa.Table:
+        first_rank = rows["bucket"][0].as_py() * _RANKS_PER_RANGE
+        suffixes, edges = _rank_range(unpack(rows["entry"], entry_type), first_rank)
+        string = (suffixes["position"] // STRIDE).view(np.uint64)
+        dealt = pa.table(layout.deal(suffixes, scramble(string) % np.uint64(buckets)))
+        summary = pa.table({"suffixes": [len(string)], "edges": pa.array([edges], _ARROW_EDGES)})
+        return pa.concat_tables([dealt, summary], promote_options="default")
 
-def _sort_and_rank(pairs: DataFrame, buckets: int, layout: Layout) -> _Ranking:
-    edges_field = pa.field("edges", pa.list_(pa.list_(pa.int64())))
+    ranges = by_bucket(pairs.rows(to_ranges, cells.schema, buckets), len(bounds) + 1)
+    schema = f"{layout.schema}, suffixes long, {_EDGES}"
+    table = store(ranges.applyInArrow(rank, schema), "suffix-ranks")
+    summaries = table.where("bucket IS NULL").select("suffixes", "edges").collect()
+    suffixes = sum(row.suffixes for row in summaries)
+    return _Ranking(table, suffixes, buckets, layout, _openings(summaries))
 
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranker = _Ranker(TaskContext.get().partitionId())
-        rows = None
-        for parts in gathered(map(ranker.rank, batches), _count, SUFFIXES_PER_BUCKET):
-            suffixes = concatenate(parts)
-            string = (suffixes["position"] // STRIDE).view(np.uint64)
-            rows = layout.deal(suffixes, scramble(string) % np.uint64(buckets))
-            rows = rows.append_column(edges_field, pa.nulls(len(rows), edges_field.type))
-            yield rows
-        if rows is not None:
-            edges = [[run.rank, run.leader, *run.pair] for run in (ranker.first, ranker.last)]
-            yield pa.RecordBatch.from_pylist([{"edges": edges}], rows.schema)
 
-    schema = f"{layout.schema}, edges array<array<long>>"
-    table = store(pairs.orderBy(*pairs.columns).mapInArrow(rank, schema), "suffix-ranks")
-    summaries = table.where("bucket IS NULL").select("edges").collect()
-    return _Ranking(table, buckets, layout, _openings(summaries))
+def _range_bounds(pairs: _Pairs, cells: Layout) -> np.ndarray:
+    """The entries at which the ranges after the first begin; at most one range for each bucket."""
+    sampled = math.ceil(pairs.buckets * _SAMPLED_SHARE)
+    one_in = max(1, pairs.most * sampled // (pairs.buckets**2 * _SAMPLES_PER_RANGE))
+    entry_type = _entry_type(pairs.width)
 
+    def draw(entries: np.ndarray) -> pa.RecordBatch:
+        hashes = scramble(entries.view(entry_type)["position"].astype(np.uint64))
+        return pa.record_batch({"entry": [entries[hashes % np.uint64(one_in) == 0].tobytes()]})
 
-def _count(suffixes: Records) -> int:
-    return len(suffixes["rank"])
+    sample = np.sort(cells.read(pairs.rows(draw, "entry binary", sampled).toArrow())["entry"])
+    step = max(_SAMPLES_PER_RANGE, math.ceil(len(sample) / pairs.buckets))
+    return sample[step::step].copy()
 
 
 class _Run(NamedTuple):
@@ -179,45 +231,56 @@ class _Run(NamedTuple):
 
     rank: int
     leader: int
-    pair: list[int]
-
-
-class _Ranker:
-    """Numbers the distinct pairs of one task as its sorted batches pass by."""
-
-    def __init__(self, task: int):
-        self.first, self.last = None, _Run(task * _RANKS_PER_TASK - 1, 0, [])
-
-    def rank(self, batch: pa.RecordBatch) -> Records:
-        *pair, position = (column.to_numpy() for column in batch.columns)
-        bounds = run_bounds(*pair)
-        sizes, leaders = np.diff(bounds), position[bounds[:-1]]
-        ranks = self.last.rank + 1 + np.arange(len(sizes))
-        if [part[0] for part in pair] == self.last.pair:
-            ranks, leaders[0] = ranks - 1, self.last.leader
-        first, self.last = (
-            _Run(int(ranks[end]), int(leaders[end]), [int(part[end]) for part in pair])
-            for end in (0, -1)
-        )
-        self.first = self.first or first
-
-        stays = sizes > 1
-        # The pairs at a batch's ends may go on in its neighbours.
-        stays[[0, -1]] = True
-        return {
-            "position": position[np.repeat(stays, sizes)],
-            "rank": np.repeat(ranks[stays], sizes[stays]),
-            "leader": np.repeat(leaders[stays], sizes[stays]),
-        }
+    pair: bytes
+
+
+def _rank_range(entries: np.ndarray, first_rank: int) -> tuple[Records, list[_Run]]:
+    """The suffixes of one range that may share their pair, and the range's first and last run."""
+    order = _order_by_pair(entries)
+    pairs, position = entries["pair"][order], entries["position"].astype(np.int64)[order]
+    bounds = run_bounds(pairs)
+    sizes, leaders = np.diff(bounds), np.minimum.reduceat(position, bounds[:-1])
+    ranks = first_rank + np.arange(len(sizes))
+
+    stays = sizes > 1
+    # The pairs at a range's ends may go on in its neighbours.
+    stays[[0, -1]] = True
+    suffixes = {
+        "position": position[np.repeat(stays, sizes)],
+        "rank": np.repeat(ranks[stays], sizes[stays]),
+        "leader": np.repeat(leaders[stays], sizes[stays]),
+    }
+    edges = [_Run(int(ranks[end]), int(leaders[end]), bytes(pairs[end])) for end in (0, -1)]
+    return suffixes, edges
+
+
+def _order_by_pair(entries: np.ndarray) -> np.ndarray:
+    """Sort by a few bytes at a time, the last first: NumPy is far faster on numbers than strings.
+
+    Each number ends in the entry's place so far, which keeps that order among equal bytes.
+    """
+    count, width = len(entries), entries["pair"].itemsize
+    place_bits = count.bit_length()
+    step = (64 - place_bits) // 8
+    order, places = np.arange(count), np.arange(count, dtype=np.uint64)
+    for start in reversed(range(0, width, step)):
+        keys = np.ndarray(count, ">u8", entries, start, entries.strides).astype(np.uint64)[order]
+        keys >>= np.uint64(64 - 8 * min(step, width - start))
+        keys <<= np.uint64(place_bits)
+        keys |= places
+        keys.sort()
+        keys &= np.uint64((1 << place_bits) - 1)
+        order = order[keys.view(np.int64)]
+    return order
 
 
 def _openings(summaries: list[Row]) -> Records:
-    """A task's first pair keeps the rank and leader it had in the task where it began."""
-    edges = sorted([_Run(*run[:2], run[2:]) for run in row.edges] for row in summaries)
-    openings = np.zeros((edges[-1][0].rank // _RANKS_PER_TASK + 1 if edges else 0, 2), np.int64)
-    unfinished = _Run(0, 0, [])
+    """A range's first pair keeps the rank and leader it had in the range where it began."""
+    edges = sorted([_Run(*run) for run in row.edges] for row in summaries)
+    openings = np.zeros((edges[-1][0].rank // _RANKS_PER_RANGE + 1 if edges else 0, 2), np.int64)
+    unfinished = None
     for first, last in edges:
-        begun = unfinished if first.pair == unfinished.pair else first
-        openings[first.rank // _RANKS_PER_TASK] = begun.rank, begun.leader
+        begun = unfinished if unfinished and first.pair == unfinished.pair else first
+        openings[first.rank // _RANKS_PER_RANGE] = begun.rank, begun.leader
         unfinished = begun if first == last else last
     return {"rank": openings[:, 0], "leader": openings[:, 1]}
