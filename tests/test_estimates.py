@@ -8,12 +8,13 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import made_up
 from tests.comparing import connect
 from zonelake.accidents import queries as accidents
 from zonelake.accidents import statistics
-from zonelake.models import daily_counts, order_value, suggestions
+from zonelake.models import daily_counts, order_value, robust_fit, suggestions
 from zonelake.models import queries as models
 from zonelake.shop import products, trends
 from zonelake.shop import queries as shop
@@ -166,6 +167,42 @@ def test_a_stored_price_model_prices_every_product_and_size_despite_odd_orders(s
     )
 
 
+def priced_terms(spark, orders):
+    rng = random.Random(orders)
+    lines = [(0, n // 3, rng.randrange(40), rng.randint(0, 4)) for n in range(3 * orders)]
+    prices = [100] * orders
+    for _, order, product, units in lines:
+        prices[order] += units * (10 + product)
+    priced = made_up.table(spark, "ordem_de_servicos", [*enumerate(map(Decimal, prices))])
+    return order_value.with_terms(priced, made_up.table(spark, "itens_produtos", lines))
+
+
+def test_further_training_steps_do_not_store_the_orders_again(spark, tmp_path, monkeypatch):
+    terms, stored = priced_terms(spark, 500), []
+
+    def counted(writer, path, write=DataFrameWriter.parquet, **options):
+        write(writer, path, **options)
+        stored[-1] += spark.read.parquet(path).count()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    for steps in (1, 3):
+        stored.append(0)
+        monkeypatch.setattr(order_value, "MAX_STEPS", steps)
+        order_value.train(terms, str(tmp_path / f"model-{steps}"))
+    assert 0 < stored[1] - stored[0] < 50
+
+
+def test_prices_are_the_same_in_one_block_and_in_many(spark, tmp_path, monkeypatch):
+    terms, prices = priced_terms(spark, 30), []
+    monkeypatch.setattr(order_value, "MAX_STEPS", 3)
+    for size in (robust_fit.SHARES_PER_BLOCK, 16):
+        monkeypatch.setattr(robust_fit, "SHARES_PER_BLOCK", size)
+        order_value.train(terms, str(tmp_path / f"model-{size}"))
+        prices.append(dict(spark.read.parquet(str(tmp_path / f"model-{size}")).collect()))
+    assert prices[0]["unit"] > 0
+    assert prices[1] == pytest.approx(prices[0], rel=1e-9)
+
+
 def test_every_training_day_counts_as_it_was_without_misleading(spark, tmp_path, monkeypatch):
     days = [day for day in pd.date_range("2025-01-01", "2025-12-31") if day.month != 6]
     times = [day.to_pydatetime() for day in days] * 20 + [datetime(2025, 3, 3)] * 4000

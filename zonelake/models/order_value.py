@@ -6,17 +6,16 @@ per unit. The model is a table with one row per term, and so has a price for eve
 
 Every order takes part with its true price and all its products. Errors are measured per unit, and
 the loss grows only linearly in large ones, so neither a typing error nor a bulk order can outvote
-the rest. It is minimised by preconditioned conjugate gradients, with two joins per step.
+the rest. It is minimised by ``robust_fit``.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.operators.columns import union_by_name
+from zonelake.models.robust_fit import minimise
 from zonelake.operators.joins import lookup_join
 from zonelake.sinks.parquet import replace_table
-from zonelake.workspace import materialize, release
+from zonelake.workspace import materialize
 
 ORDER_ID = "id_ordem_servico"
 # Each product's difference is pulled to zero as if by an order in which it has this share.
@@ -25,8 +24,6 @@ MAX_STEPS = 30
 # The fit has converged once a step lowers the mean loss by less than this.
 TOLERANCE = 1e-4
 
-_STRIDES = np.append(0.0, 2.0 ** np.arange(-6, 5)).tolist()
-
 
 def with_terms(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row per order and ``term``, with its ``amount`` and the order's ``item_count``.
@@ -63,13 +60,13 @@ def train(priced: DataFrame, path: str) -> None:
 
     # An equation asks that an order's terms add up to its price, or that a difference be zero.
     of_order = F.col(ORDER_ID).cast("string").alias("equation")
-    products = priced.select("term").where("try_cast(term AS bigint) IS NOT NULL").distinct()
+    products = priced.select("term").where("term NOT IN ('labour', 'item', 'unit')").distinct()
     priors = products.selectExpr("'~' || term AS equation", "term", f"{PRIOR_SHARE}D AS share")
     shares = priced.select(of_order, "term", (F.col("amount") / F.col("size")).alias("share"))
     shares = materialize(shares.union(priors), "shares")
-    errors = orders.select(of_order, (F.col("per_unit") / spread).alias("error"))
-    prices = _minimise(shares, errors.union(priors.selectExpr("equation", "0D")))
-    replace_table(prices.select("term", (F.col("price") * spread).alias("price")), path)
+    targets = orders.select(of_order, (F.col("per_unit") / spread).alias("target"))
+    prices = minimise(shares, targets, MAX_STEPS, TOLERANCE)
+    replace_table(prices.select("term", (F.col("value") * spread).alias("price")), path)
 
 
 def predict(terms: DataFrame, path: str) -> DataFrame:
@@ -81,55 +78,3 @@ def predict(terms: DataFrame, path: str) -> DataFrame:
     estimate = F.coalesce(F.sum(F.col("amount") * F.col("price")), F.lit(0.0))
     about_order = [name for name in terms.columns if name not in ("term", "amount", "size")]
     return priced.groupBy(*about_order).agg(estimate.alias("estimate"))
-
-
-def _weight(error: Column) -> Column:
-    """The slope of the loss ``sqrt(1 + error ** 2)`` per error, which also bounds its curvature."""
-    return 1 / F.hypot(error, 1.0)
-
-
-def _minimise(shares: DataFrame, errors: DataFrame) -> DataFrame:
-    """Each ``term``'s ``price``, given each ``equation``'s ``error`` while all prices are zero."""
-    prices = shares.selectExpr("term", "0D AS price", "0D AS direction", "0D AS last_pull").limit(0)
-    error, share, spent = F.col("error"), F.col("share"), []
-    last_descent = np.inf
-    for _ in range(MAX_STEPS):
-        weighted = shares.join(errors, "equation").select(
-            "term",
-            (_weight(error) * share * error).alias("slope"),
-            (_weight(error) * share**2).alias("curvature"),
-        )
-        terms = _summed_by("term", weighted, prices)
-        terms = materialize(terms.selectExpr("*", "nvl(try_divide(slope, curvature), 0) AS pull"))
-        descent, overlap = terms.selectExpr("sum(slope * pull)", "sum(slope * last_pull)").first()
-        if not descent:
-            break
-        # The Polak-Ribiere rule.
-        momentum, last_descent = max(0.0, (descent - overlap) / last_descent), descent
-        moves = terms.withColumn("direction", F.col("pull") + momentum * F.col("direction"))
-
-        effects = shares.join(moves, "term").selectExpr("equation", "share * direction AS effect")
-        equations = materialize(_summed_by("equation", effects, errors))
-        stride, gain = _best_stride(equations)
-        errors = equations.select("equation", (error - stride * F.col("effect")).alias("error"))
-        price = (F.col("price") + stride * F.col("direction")).alias("price")
-        prices = moves.select("term", price, "direction", F.col("pull").alias("last_pull"))
-        release(*spent)
-        spent = [terms, equations]
-        if gain < TOLERANCE:
-            break
-    return prices
-
-
-def _summed_by(key: str, *tables: DataFrame) -> DataFrame:
-    stacked = union_by_name(tables).fillna(0)
-    return stacked.groupBy(key).agg(*(F.sum(own).alias(own) for own in stacked.drop(key).columns))
-
-
-def _best_stride(equations: DataFrame) -> tuple[float, float]:
-    """How far along a direction the mean loss keeps falling, and by about how much."""
-    remaining = (F.col("error") - stride * F.col("effect") for stride in _STRIDES)
-    averages = (F.avg(-F.col("effect") * own * _weight(own)) for own in remaining)
-    slopes = equations.agg(*averages).first()
-    stride = float(np.interp(0, slopes, _STRIDES))
-    return stride, -stride * slopes[0] / 2
